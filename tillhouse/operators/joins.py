@@ -1,4 +1,4 @@
-"""Joins whose left side may repeat one key very often."""
+"""Joins on keys that may be repeated very often."""
 
 from __future__ import annotations
 
@@ -7,6 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.frames import union_all
+
+TILE_ROWS = 1000
+
 _ROUTE = "_route"
 
 
@@ -31,3 +35,29 @@ def flag_matches(facts: DataFrame, unique_keys: DataFrame, flag: str) -> DataFra
     """
     marked = lookup(facts, unique_keys.withColumn(flag, F.lit(True)), unique_keys.columns, "left")
     return marked.withColumn(flag, F.col(flag).isNotNull())
+
+
+def many_to_many(left: DataFrame, right: DataFrame, on: str, tile: int = TILE_ROWS) -> DataFrame:
+    """The inner join of two frames that may both repeat a key often, with each key's output shared out over tasks.
+
+    Adaptive execution balances a join's input, not what it produces. Here each side of a busy key is cut into
+    groups of about ``tile`` rows, and every group of the left meets every group of the right in a task of its own.
+    """
+    sides = {"_left": left, "_right": right}
+    keys = union_all(rows.select(on, F.lit(side).alias("side")) for side, rows in sides.items())
+    groups = [F.ceil(F.count_if(F.col("side") == side) / tile).alias(f"{side}_groups") for side in sides]
+    busy = keys.groupBy(on).agg(*groups).filter(F.greatest("_left_groups", "_right_groups") > 1)
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def tiled(own: str, other: str) -> DataFrame:
+        rows = sides[own]
+        own_groups, other_groups = (F.greatest(f"{side}_groups", F.lit(1)) for side in (own, other))
+        return (
+            lookup(rows, busy, on, "left")
+            .withColumn(own, F.pmod(F.xxhash64(*rows.columns), own_groups))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), other_groups - 1)))
+            .select(*rows.columns, *sides)
+            .repartition(tasks, on, *sides)
+        )
+
+    return tiled("_left", "_right").join(tiled("_right", "_left"), [on, *sides]).drop(*sides)
