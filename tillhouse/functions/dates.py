@@ -11,7 +11,7 @@ from tillhouse.schema import TIME
 SECONDS_PER_HOUR = 3600
 
 
-def moment(text: str) -> Column:
+def moment(text: str | None) -> Column:
     """A literal time, from ``yyyy-MM-dd`` with an optional time of day."""
     return F.lit(text).cast(TIME)
 

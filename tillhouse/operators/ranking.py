@@ -26,13 +26,13 @@ def top_ranked(df: DataFrame, limit: int, order: Order) -> DataFrame:
     return df.orderBy(*order).limit(limit).withColumn("rank", F.row_number().over(Window.orderBy(*order)))
 
 
-def top_per_key(df: DataFrame, key: Sequence[str], limit: int, order: Order) -> DataFrame:
-    """Each key's first ``limit`` rows, numbered in ``rank``.
+def top_per_key(df: DataFrame, key: Sequence[str], limit: int, order: Order, name: str = "rank") -> DataFrame:
+    """Each key's first ``limit`` rows, numbered in ``name``.
 
     Spark recognises the filter on the row number and trims every key before the shuffle.
     """
     rank = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
-    return df.withColumn("rank", rank).filter(F.col("rank") <= limit)
+    return df.withColumn(name, rank).filter(F.col(name) <= limit)
 
 
 def sorted_slices(df: DataFrame, order: Order) -> DataFrame:

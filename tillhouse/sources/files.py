@@ -22,6 +22,11 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
+    def make(self, name: str) -> str:
+        """The path of a subfolder, which is created if need be."""
+        self._files.mkdirs(self._child(name))
+        return f"{self.path}/{name}"
+
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names of the entries that match a glob pattern."""
         return sorted(status.getPath().getName() for status in self._files.globStatus(self._child(pattern)) or [])

@@ -13,11 +13,12 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.operators.frames import union_all
+from tillhouse.operators.ranking import top_per_key
 from tillhouse.session import in_parallel, new_folder
 from tillhouse.sources.files import Folder
 
@@ -36,6 +37,10 @@ class Part:
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(self.schema).parquet(self.path)
 
+    def narrowed(self, columns: Sequence[str]) -> Part:
+        """The same files, seen through some of their columns."""
+        return Part(self.path, StructType([self.schema[name] for name in columns]))
+
 
 @dataclass(frozen=True)
 class Replace:
@@ -55,7 +60,7 @@ class Append:
 
 @dataclass(frozen=True)
 class Upsert:
-    """These rows replace those with the same key, or are added. Only they are written."""
+    """These rows, one per key, replace those with the same key or are added. Only they are written."""
 
     table: str
     rows: DataFrame | Part
@@ -107,6 +112,16 @@ class Store:
         rows.write.parquet(path)
         return Part(path, rows.schema)
 
+    def write_split(self, table: str, rows: DataFrame, condition: Column) -> tuple[Part, Part]:
+        """Like ``write``, but in one pass into two parts: the rows that meet ``condition``, and the others."""
+        folder = Folder(self.spark, f"{self.path}/{table}/{uuid.uuid4().hex}")
+        rows.withColumn("side", F.when(condition, "yes").otherwise("no")).write.parquet(folder.path, partitionBy="side")
+        return Part(folder.make("side=yes"), rows.schema), Part(folder.make("side=no"), rows.schema)
+
+    def start_over(self) -> None:
+        """Let the next version begin from no tables. Readers see the current ones until it is published."""
+        self.marks, self._tables = {}, {}
+
     def publish(self, *changes: Change, **marks) -> None:
         """Make all changes, at most one per table, visible at once.
 
@@ -144,6 +159,6 @@ class Store:
         )
         same_key = [F.col(f"base.{name}").eqNullSafe(F.col(f"patch.{name}")) for name in entry["key"]]
         untouched = base.alias("base").join(patches.alias("patch"), same_key, "left_anti")
-        age = F.row_number().over(Window.partitionBy(*entry["key"]).orderBy(F.desc("_patch")))
-        newest = patches.withColumn("_age", age).filter(F.col("_age") == 1)
-        return untouched.unionByName(newest.select(*base.columns))
+        if len(entry["patches"]) > 1:
+            patches = top_per_key(patches, entry["key"], 1, [F.desc("_patch")], "_age")
+        return untouched.unionByName(patches.select(*base.columns))
