@@ -57,7 +57,7 @@ def opening_alerts(stock: DataFrame) -> DataFrame:
 
 
 def stock_alerts(lines: DataFrame, unresolved: DataFrame) -> DataFrame:
-    """The ``unresolved`` alerts from before and those that the decided ``lines`` raise, as they stand afterwards.
+    """The ``unresolved`` alerts from before and those that the decided ``lines`` raise, marked by ``is_new``.
 
     The product's next restock resolves an alert, even if stock stays low. Numbering the restocks turns that
     search into an equi-join. Alerts are numbered on from the lines' ``alert_count``.
@@ -71,13 +71,14 @@ def stock_alerts(lines: DataFrame, unresolved: DataFrame) -> DataFrame:
     number = F.col("alert_count") + F.col("falls")
     message = F.format_string(FALL_MESSAGE, "new_stock", "safety_stock")
     raised = _open_alerts(events.filter(falls_low()), number, F.col("request_id"), message, "requested_at", "restocks")
-    waiting = unresolved.withColumn("restocks", F.lit(0).cast(LONG)).unionByName(raised)
+    earlier = unresolved.withColumns({"restocks": F.lit(0).cast(LONG), "is_new": F.lit(False)})
+    waiting = earlier.unionByName(raised.withColumn("is_new", F.lit(True)))
     next_restock = events.filter(is_type(*RESTOCKS)).select(
         "product_id", (F.col("restocks") - 1).alias("restocks"), F.col("requested_at").alias("restocked_at")
     )
     resolution = {"is_resolved": F.col("restocked_at").isNotNull(), "resolved_at": F.col("restocked_at")}
     resolved = lookup(waiting, next_restock, ["product_id", "restocks"], "left").withColumns(resolution)
-    return resolved.select(*unresolved.columns)
+    return resolved.select(*unresolved.columns, "is_new")
 
 
 def review_alerts(reviews: DataFrame, items: DataFrame) -> DataFrame:

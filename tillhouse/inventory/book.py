@@ -131,8 +131,9 @@ class StockBook:
         applied_part, refused_part = self.store.write_split("requests", lines, is_applied())
         applied = applied_part.read(self.shop.spark)
         unresolved = self.store.read(STOCK_ALERTS).filter(~F.col("is_resolved"))
+        alerts = stock_alerts(applied, unresolved).filter(F.col("is_new") | F.col("is_resolved")).drop("is_new")
         changes = [
-            Upsert(STOCK_ALERTS, stock_alerts(applied, unresolved), ["product_id", "alert_no"]),
+            Upsert(STOCK_ALERTS, alerts, ["product_id", "alert_no"]),
             Append(LOG, log_entries(applied)),
             Upsert(STOCK, closing_stock(applied), ["product_id"]),
             Append(APPLIED, applied_part),

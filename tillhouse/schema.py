@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from enum import Enum, auto
 
 from pyspark.sql import types as T
 
@@ -18,12 +19,20 @@ DEGREES = T.DecimalType(12, 8)
 ORDER_STATUSES = ("created", "approved", "invoiced", "processing", "shipped", "delivered", "canceled", "unavailable")
 
 
+class OnDelete(Enum):
+    """Whether a child row blocks the deletion of its parent, goes with it, or forgets it."""
+
+    RESTRICT = auto()
+    CASCADE = auto()
+    SET_NULL = auto()
+
+
 @dataclass(frozen=True)
 class Field:
     """One column and the rules that a load enforces on it.
 
-    ``parent`` names the table whose key the value must be found in. A ``trimmed`` column loses its outer
-    spaces on load, and ``default`` stands in for a null.
+    ``parent`` names the table whose key the value must be found in, and ``on_delete`` what happens when that
+    row is deleted. A ``trimmed`` column loses its outer spaces on load, and ``default`` stands in for a null.
     """
 
     name: str
@@ -36,6 +45,7 @@ class Field:
     default: str | int | None = None
     trimmed: bool = False
     parent: str | None = None
+    on_delete: OnDelete = OnDelete.RESTRICT
 
 
 @dataclass(frozen=True)
@@ -60,8 +70,8 @@ class Table:
         return [field for field in self.fields if field.parent]
 
 
-def _id(name: str, parent: str | None = None) -> Field:
-    return Field(name, TEXT, max_length=32, parent=parent)
+def _id(name: str, parent: str | None = None, on_delete: OnDelete = OnDelete.RESTRICT) -> Field:
+    return Field(name, TEXT, max_length=32, parent=parent, on_delete=on_delete)
 
 
 def _optional(name: str, data_type: T.DataType) -> Field:
@@ -110,7 +120,13 @@ PRODUCTS = Table(
     fields=(
         _id("product_id"),
         Field(
-            "product_category_name", TEXT, required=False, max_length=50, trimmed=True, parent="category_translation"
+            "product_category_name",
+            TEXT,
+            required=False,
+            max_length=50,
+            trimmed=True,
+            parent="category_translation",
+            on_delete=OnDelete.SET_NULL,
         ),
         _optional("product_name_lenght", INT),
         _optional("product_description_lenght", INT),
@@ -141,7 +157,7 @@ ORDER_ITEMS = Table(
     "order_items",
     key=("order_id", "order_item_id"),
     fields=(
-        _id("order_id", parent="shop_orders"),
+        _id("order_id", parent="shop_orders", on_delete=OnDelete.CASCADE),
         Field("order_item_id", INT),
         _id("product_id", parent="products"),
         _id("seller_id", parent="sellers"),
@@ -169,7 +185,7 @@ ORDER_REVIEWS = Table(
     key=("review_id",),
     fields=(
         _id("review_id"),
-        _id("order_id", parent="shop_orders"),
+        _id("order_id", parent="shop_orders", on_delete=OnDelete.CASCADE),
         Field("review_score", INT, minimum=1, maximum=5),
         Field("review_comment_title", TEXT, required=False, max_length=255, trimmed=True),
         Field("review_comment_message", TEXT, required=False, trimmed=True),
@@ -182,7 +198,7 @@ INVENTORY = Table(
     "inventory",
     key=("product_id",),
     fields=(
-        _id("product_id", parent="products"),
+        _id("product_id", parent="products", on_delete=OnDelete.CASCADE),
         Field("stock_qty", INT, minimum=0, default=100),
         Field("safety_stock", INT, minimum=0, default=20),
         _optional("last_updated", TIME),

@@ -31,6 +31,10 @@ class Folder:
         """The sorted names of the entries that match a glob pattern."""
         return sorted(status.getPath().getName() for status in self._files.globStatus(self._child(pattern)) or [])
 
+    def largest_file(self) -> int:
+        """The size in bytes of the largest file directly inside."""
+        return max((status.getLen() for status in self._files.listStatus(self._hadoop_path(self.path))), default=0)
+
     def read_text(self, name: str) -> str:
         with closing(self._files.open(self._child(name))) as stream:
             return bytes(stream.readAllBytes()).decode()

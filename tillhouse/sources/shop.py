@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import threading
+from collections import ChainMap
 from collections.abc import Callable, Hashable, Mapping
 from typing import TypeVar
 
@@ -28,10 +29,12 @@ class Shop:
     Tables come from ``tables`` or else from ``<folder>/<name>.parquet``, read with their declared schemas.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, tables: Mapping[str, DataFrame] | None = None):
+    def __init__(
+        self, spark: SparkSession, folder: str | None = None, tables: Mapping[str, DataFrame] | Store | None = None
+    ):
         self.spark = spark
         self._folder = folder
-        self._given = dict(tables or {})
+        self._given = {} if tables is None else tables
         self._shared: dict[Hashable, object] = {}
         self._locks: dict[Hashable, threading.Lock] = {}
 
@@ -42,12 +45,16 @@ class Shop:
             return source
         if not Folder(spark, source).exists(VERSIONS):
             return cls(spark, str(source))
-        store = Store(spark, source)
-        return cls(spark, tables={name: store.read(name) for name in store.tables})
+        return cls(spark, tables=Store(spark, source))
 
     def with_tables(self, **tables: DataFrame) -> Shop:
         """The same shop with some tables replaced."""
-        return Shop(self.spark, self._folder, {**self._given, **tables})
+        return Shop(self.spark, self._folder, ChainMap(tables, self._given))
+
+    def __contains__(self, name: str) -> bool:
+        if self.has_files(name):
+            return name in TABLES and Folder(self.spark, self._folder).exists(f"{name}.parquet")
+        return name in self._given
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._given[name] if name in self._given else self.files(name).read(self.spark)
@@ -58,8 +65,8 @@ class Shop:
     def files(self, name: str) -> Part:
         """Where the table's Parquet files lie."""
         if not self.has_files(name):
-            raise KeyError(f"this shop has no files for {name}")
-        return Part(f"{self._folder}/{name}.parquet", TABLES[name].schema)
+            raise KeyError(f"this shop has no table {name}")
+        return Part((f"{self._folder}/{name}.parquet",), TABLES[name].schema)
 
     def copy_into(self, store: Store, name: str) -> Part:
         """The table as the first part of a working copy. Its files are shared rather than copied if it has any."""

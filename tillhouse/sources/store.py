@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.operators.frames import union_all
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import top_per_key
 from tillhouse.session import in_parallel, new_folder
 from tillhouse.sources.files import Folder
@@ -29,17 +30,22 @@ MAX_PATCHES = 16
 
 @dataclass(frozen=True)
 class Part:
-    """A Parquet folder that exists already. Publishing it copies nothing."""
+    """Rows in Parquet folders that exist already. Publishing them copies nothing."""
 
-    path: str
+    paths: tuple[str, ...]
     schema: StructType
 
+    @classmethod
+    def combined(cls, parts: Sequence[Part]) -> Part:
+        """Parts with the same columns as one."""
+        return cls(tuple(path for part in parts for path in part.paths), parts[0].schema)
+
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(self.schema).parquet(self.path)
+        return spark.read.schema(self.schema).parquet(*self.paths)
 
     def narrowed(self, columns: Sequence[str]) -> Part:
         """The same files, seen through some of their columns."""
-        return Part(self.path, StructType([self.schema[name] for name in columns]))
+        return Part(self.paths, StructType([self.schema[name] for name in columns]))
 
 
 @dataclass(frozen=True)
@@ -100,23 +106,25 @@ class Store:
             raise KeyError(f"{self.path} has no table {table}; it has {self.tables}")
         return self._read(self._tables[table])
 
+    __getitem__ = read
+
     def unseen(self, rows: DataFrame, table: str, key: Sequence[str]) -> DataFrame:
         """The rows whose key isn't in ``table`` yet, which is what makes an append safe to repeat."""
         if table not in self:
             return rows
-        return rows.join(self.read(table).select(*key), list(key), "left_anti").select(*rows.columns)
+        return lookup(rows, self.read(table).select(*key), key, "left_anti").select(*rows.columns)
 
     def write(self, table: str, rows: DataFrame) -> Part:
         """Write rows for later stages of the job to read. Other readers don't see them until they are published."""
         path = f"{self.path}/{table}/{uuid.uuid4().hex}"
         rows.write.parquet(path)
-        return Part(path, rows.schema)
+        return Part((path,), rows.schema)
 
     def write_split(self, table: str, rows: DataFrame, condition: Column) -> tuple[Part, Part]:
         """Like ``write``, but in one pass into two parts: the rows that meet ``condition``, and the others."""
         folder = Folder(self.spark, f"{self.path}/{table}/{uuid.uuid4().hex}")
         rows.withColumn("side", F.when(condition, "yes").otherwise("no")).write.parquet(folder.path, partitionBy="side")
-        return Part(folder.make("side=yes"), rows.schema), Part(folder.make("side=no"), rows.schema)
+        return Part((folder.make("side=yes"),), rows.schema), Part((folder.make("side=no"),), rows.schema)
 
     def start_over(self) -> None:
         """Let the next version begin from no tables. Readers see the current ones until it is published."""
@@ -141,10 +149,10 @@ class Store:
         part = change.rows if isinstance(change.rows, Part) else self.write(change.table, change.rows)
         current = self._tables.get(change.table)
         if current is None or isinstance(change, Replace):
-            return {"schema": part.schema.jsonValue(), "parts": [part.path], "patches": []}
+            return {"schema": part.schema.jsonValue(), "parts": list(part.paths), "patches": []}
         if isinstance(change, Append):
-            return {**current, "parts": [*current["parts"], part.path]}
-        patched = {**current, "key": list(change.key), "patches": [*current["patches"], part.path]}
+            return {**current, "parts": [*current["parts"], *part.paths]}
+        patched = {**current, "key": list(change.key), "patches": [*current["patches"], part.paths]}
         if len(patched["patches"]) < MAX_PATCHES:
             return patched
         return self._apply(Replace(change.table, self._read(patched)))
@@ -155,7 +163,7 @@ class Store:
         if not entry["patches"]:
             return base
         patches = union_all(
-            reader.parquet(path).withColumn("_patch", F.lit(number)) for number, path in enumerate(entry["patches"])
+            reader.parquet(*paths).withColumn("_patch", F.lit(number)) for number, paths in enumerate(entry["patches"])
         )
         same_key = [F.col(f"base.{name}").eqNullSafe(F.col(f"patch.{name}")) for name in entry["key"]]
         untouched = base.alias("base").join(patches.alias("patch"), same_key, "left_anti")
