@@ -98,9 +98,13 @@ def closing_stock(applied: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Posting:
-    """Decided requests that aren't published yet: the ``applied`` lines, and all ``changes`` that follow from them."""
+    """Decided requests that aren't published yet: the ``applied`` lines, and all ``changes`` that follow from them.
+
+    ``stock`` is the one among them that updates the inventory.
+    """
 
     applied: DataFrame
+    stock: Upsert
     changes: list[Change]
 
 
@@ -132,14 +136,15 @@ class StockBook:
         applied = applied_part.read(self.shop.spark)
         unresolved = self.store.read(STOCK_ALERTS).filter(~F.col("is_resolved"))
         alerts = stock_alerts(applied, unresolved).filter(F.col("is_new") | F.col("is_resolved")).drop("is_new")
+        stock = Upsert(STOCK, closing_stock(applied), ["product_id"])
         changes = [
             Upsert(STOCK_ALERTS, alerts, ["product_id", "alert_no"]),
             Append(LOG, log_entries(applied)),
-            Upsert(STOCK, closing_stock(applied), ["product_id"]),
+            stock,
             Append(APPLIED, applied_part),
             Append(REFUSED, refused_part),
         ]
-        return Posting(applied, changes)
+        return Posting(applied, stock, changes)
 
     def prepare_new(self, only: Collection[str] = (), until: str | None = None) -> Posting:
         """Decide the shop's requests that the book hasn't seen, leaving out those made at or after ``until``.

@@ -10,17 +10,18 @@ from tillhouse.operators.ranking import top_per_key
 from tillhouse.quality.rules import is_accepted
 from tillhouse.schema import SHOP_ORDERS
 from tillhouse.sources.shop import Shop, Source
-from tillhouse.sources.store import Append, Change, Store, Upsert
+from tillhouse.sources.store import Append, Store, Upsert
 
 ORDERS = SHOP_ORDERS.name
 # The record that each delivered order currently stands at, and the records that were of no use.
 VERSIONS, IGNORED = "order_versions", "ignored_order_records"
 
 
-def merge_changes(store: Store, records: DataFrame) -> list[Change]:
-    """The changes that let each order's sound record with the largest id replace its whole row.
+def merge_changes(store: Store, records: DataFrame) -> tuple[Upsert, Upsert, Append]:
+    """The changes to the orders, their versions and the ignored records.
 
-    The store remembers that id, so records may come in any order and any number of times.
+    An order's sound record with the largest id replaces its whole row. The store remembers that id, so records
+    may come in any order and any number of times.
     """
     checked = checked_records(store.unseen(records, IGNORED, ["record_id"]), SHOP_ORDERS)
     sound, ignored = store.write_split("order_records", checked, is_accepted())
@@ -31,11 +32,11 @@ def merge_changes(store: Store, records: DataFrame) -> list[Change]:
         is_newer = F.col("current_id").isNull() | (F.col("record_id") > F.col("current_id"))
         newest = newest.join(current, "order_id", "left").filter(is_newer).drop("current_id")
     written = store.write(VERSIONS, newest)
-    return [
+    return (
         Upsert(ORDERS, written.narrowed(SHOP_ORDERS.columns), SHOP_ORDERS.key),
         Upsert(VERSIONS, written, SHOP_ORDERS.key),
         Append(IGNORED, ignored.narrowed(QUARANTINE_COLUMNS)),
-    ]
+    )
 
 
 def order_status_upsert(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -27,6 +28,15 @@ class Folder:
         self._files.mkdirs(self._child(name))
         return f"{self.path}/{name}"
 
+    @contextmanager
+    def scratch(self) -> Iterator[str]:
+        """An unused path inside the folder. Whatever is written there is removed at the end of the block."""
+        name = f"scratch-{uuid.uuid4().hex}"
+        try:
+            yield f"{self.path}/{name}"
+        finally:
+            self._files.delete(self._child(name), True)
+
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names of the entries that match a glob pattern."""
         return sorted(status.getPath().getName() for status in self._files.globStatus(self._child(pattern)) or [])

@@ -76,6 +76,12 @@ class Upsert:
 Change = Replace | Append | Upsert
 
 
+def _overlay(base: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    same_key = [F.col(f"base.{name}").eqNullSafe(F.col(f"patch.{name}")) for name in key]
+    untouched = base.alias("base").join(rows.alias("patch"), same_key, "left_anti")
+    return untouched.unionByName(rows.select(*base.columns))
+
+
 class Store:
     """The tables published in one folder, as of the moment it was opened or last published to."""
 
@@ -108,6 +114,11 @@ class Store:
 
     __getitem__ = read
 
+    def preview(self, change: Upsert) -> DataFrame:
+        """The table as it will be once ``change`` is published."""
+        rows = change.rows.read(self.spark) if isinstance(change.rows, Part) else change.rows
+        return _overlay(self.read(change.table), rows, change.key) if change.table in self else rows
+
     def unseen(self, rows: DataFrame, table: str, key: Sequence[str]) -> DataFrame:
         """The rows whose key isn't in ``table`` yet, which is what makes an append safe to repeat."""
         if table not in self:
@@ -165,8 +176,6 @@ class Store:
         patches = union_all(
             reader.parquet(*paths).withColumn("_patch", F.lit(number)) for number, paths in enumerate(entry["patches"])
         )
-        same_key = [F.col(f"base.{name}").eqNullSafe(F.col(f"patch.{name}")) for name in entry["key"]]
-        untouched = base.alias("base").join(patches.alias("patch"), same_key, "left_anti")
         if len(entry["patches"]) > 1:
             patches = top_per_key(patches, entry["key"], 1, [F.desc("_patch")], "_age")
-        return untouched.unionByName(patches.select(*base.columns))
+        return _overlay(base, patches, entry["key"])
