@@ -2,17 +2,14 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_shop import odd_tables
-from tests.support import write_shop
+from tests.support import settings, write_shop
 from tillhouse import build_session
 
-pytest.register_assert_rewrite("tests.support")
-
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -27,6 +24,12 @@ def sample_shop() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_sample_shop() -> str:
+    """The generated marketplace with about 30,000 orders."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_shop(tmp_path_factory) -> str:
     return write_shop(tmp_path_factory.mktemp("odd"), **odd_tables(seed=1))
@@ -37,20 +40,14 @@ def empty_shop(tmp_path_factory) -> str:
     return write_shop(tmp_path_factory.mktemp("empty"))
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in values}
-    try:
-        for name, value in values.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+@pytest.fixture
+def output_dir(tmp_path) -> str:
+    return str(tmp_path / "output")
 
 
 @pytest.fixture
 def many_slices(spark) -> Iterator[None]:
     """Keep Spark from merging small partitions, so that a busy key is cut up as it would be at scale."""
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "16"}):
+    changed = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "16"}
+    with settings(spark, changed):
         yield

@@ -23,7 +23,7 @@ CATEGORIES = {
     "loja": "hobbyist",
     "órgãos": "órgãos",
 }
-CITIES = ["São Paulo", "sao paulo", "SÃO PAULO ", "São Paulo", " sao paulo", "d'oeste", "ü" * 51, None]
+CITIES = ["São Paulo", "sao paulo", "SÃO PAULO ", "Sa\N{COMBINING TILDE}o Paulo", " sao paulo", "d'oeste", "ü" * 51, None]
 STATES = ["QB", "QB", "QB", "ZJ", "KL", "qb", "QB-QB", None]
 ZIPS = ["00100", "00200", "09999", "100", "77777", "0" * 11, None]
 TEXTS = ["fine", "  padded  ", "   ", 'said "no", twice', "two\nlines", "crlf\r\nend", "back\\", "🙂" * 40, "é" * 256, None]
@@ -195,7 +195,7 @@ class _Maker(random.Random):
         records = []
         for day, table, columns in [*files, (0, "coupons", ["code"])]:
             rows = [makers.get(table, dict)() for _ in range(25)]
-            texts = ["﻿" + ",".join(columns), *[self.record_text(row, columns) for row in rows]]
+            texts = ["\N{BYTE ORDER MARK}" + ",".join(columns), *[self.record_text(row, columns) for row in rows]]
             for number, text in enumerate(texts, 1):
                 place = {"file_name": f"{day}/{table}.csv", "target_table": table, "record_no": number}
                 records.append({**place, "record_id": len(records), "received_at": at(24 * day), "record_text": text})

@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
+import itertools
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillhouse.definitions import definition
 from tillhouse.schema import TABLES
+from tillhouse.sources.files import Folder
 
 NEW_YEAR = datetime(2025, 1, 1)
 
@@ -52,6 +57,50 @@ def read_table(folder: str, name: str) -> list[dict]:
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
 
+def read_tables(folder: str) -> dict[str, list[dict]]:
+    return {name: read_table(folder, name) for name in TABLES}
+
+
+def values(rows: Iterable[Mapping]) -> list[tuple]:
+    return in_order(tuple(row.values()) for row in rows)
+
+
+def items_of(baskets: Mapping[str, Iterable[str]], **columns) -> list[dict]:
+    """Order items for each order's products, at a price of 10 and freight of 1 unless given otherwise."""
+    usual = {"seller_id": "s", "price": 10, "freight_value": 1, **columns}
+    return [
+        {"order_id": order, "order_item_id": number, "product_id": product, **usual}
+        for order, products in baskets.items()
+        for number, product in enumerate(products, 1)
+    ]
+
+
+@contextmanager
+def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in changed}
+    try:
+        for name, value in changed.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+@contextmanager
+def crash_when_publishing(call: int) -> Iterator[None]:
+    """Expect the block to die at its so-manyth publication, after the data is written but before it is visible."""
+    create_text, calls = Folder.create_text, itertools.count(1)
+
+    def flaky(folder: Folder, name: str, text: str) -> None:
+        if next(calls) == call:
+            raise OSError("simulated crash")
+        create_text(folder, name, text)
+
+    with mock.patch.object(Folder, "create_text", flaky), pytest.raises(Exception, match="simulated crash"):
+        yield
+
+
 def run_sql(folder: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in TABLES:
@@ -61,14 +110,13 @@ def run_sql(folder: str, statement: str) -> pa.Table:
 
 def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
     """The frame's rows, or some of their columns, as sorted tuples."""
-    table = (df.select(*columns) if columns else df).toArrow()
-    return in_order(tuple(row.values()) for row in table.to_pylist())
+    return values((df.select(*columns) if columns else df).toArrow().to_pylist())
 
 
 def in_order(rows: Iterable[Sequence]) -> list[tuple]:
     def sortable(row: Sequence) -> tuple:
-        exact = [(value is not None, value) for value in row if not isinstance(value, float) and value is not None]
-        return [value is None for value in row], exact, [value for value in row if isinstance(value, float)]
+        exact = [(value is not None, value) for value in row if not isinstance(value, float)]
+        return [isinstance(value, float) for value in row], exact, [value for value in row if isinstance(value, float)]
 
     return sorted(map(tuple, rows), key=sortable)
 
@@ -84,14 +132,14 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
-def assert_matches_sql(df: DataFrame, folder: str, statement: str) -> None:
-    """The frame has the columns, types and rows that ``statement`` gives on the same tables."""
-    actual, expected = df.toArrow(), run_sql(folder, statement)
+def assert_matches_sql(result: DataFrame | pa.Table, folder: str, statement: str) -> None:
+    """The result has the columns, types and rows that ``statement`` gives on the same tables."""
+    actual, expected = result if isinstance(result, pa.Table) else result.toArrow(), run_sql(folder, statement)
     assert [(field.name, field.type) for field in actual.schema] == [
         (field.name, field.type) for field in expected.schema
     ]
-    assert_same_rows(*([tuple(row.values()) for row in table.to_pylist()] for table in (actual, expected)))
+    assert_same_rows(values(actual.to_pylist()), values(expected.to_pylist()))
 
 
-def assert_matches_definition(df: DataFrame, folder: str, name: str) -> None:
-    assert_matches_sql(df, folder, definition(name))
+def assert_matches_definition(result: DataFrame | pa.Table, folder: str, name: str) -> None:
+    assert_matches_sql(result, folder, definition(name))

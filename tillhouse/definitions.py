@@ -23,6 +23,10 @@ def _with_dependencies(name: str, found: dict[str, str]) -> dict[str, str]:
     return found
 
 
+def defined_names() -> list[str]:
+    return sorted(_FILES)
+
+
 def definition(name: str) -> str:
     """One self-contained statement over the shop's tables that computes ``name``."""
     steps = ",\n".join(f"{step} AS (\n{text})" for step, text in _with_dependencies(name, {}).items())

@@ -18,13 +18,11 @@ MEMBERS, PROFILES = "customer_clusters", "cluster_profiles"
 STARTS = 3
 
 
-def _standardised(buyers: DataFrame) -> Column:
-    """Recency and the logarithms of frequency and money, each scaled to mean 0 and variance 1, or 0 if constant."""
+def _standardised(buyers: DataFrame) -> list[Column]:
+    """Recency and the logarithms of frequency and money, scaled to mean 0 and variance 1. A constant one is left out."""
     axes = [F.col("recency"), F.log("frequency"), F.log1p("monetary")]
     spreads = buyers.agg(*[F.struct(F.avg(axis), F.stddev_pop(axis), F.min(axis) < F.max(axis)) for axis in axes]).first()
-    return feature_vector(
-        [(axis - mean) / deviation if varies else F.lit(0) for axis, (mean, deviation, varies) in zip(axes, spreads)]
-    )
+    return [(axis - mean) / deviation for axis, (mean, deviation, varies) in zip(axes, spreads) if varies]
 
 
 def rfm_clusters(
@@ -36,10 +34,11 @@ def rfm_clusters(
     """
     store = Store.for_job(spark, output_dir, "customer-clusters")
     buyers = Shop.open(spark, source).shared(buyer_measures)
-    points = materialize(buyers.select("*", _standardised(buyers)))
-    if points.isEmpty():
+    axes = _standardised(buyers)
+    if not axes:
         assigned = buyers.withColumn("prediction", F.lit(0))
     else:
+        points = buyers.select("*", feature_vector(axes))
         starts = [KMeans(k=clusters, seed=seed + start, maxIter=40, tol=0.01) for start in range(STARTS)]
         models = in_parallel(spark, lambda estimator: estimator.fit(points), starts)
         assigned = min(models, key=lambda model: model.summary.trainingCost).transform(points)
