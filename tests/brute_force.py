@@ -45,7 +45,9 @@ def read_value(text: str, field: Field):
             raise ValueError("not the time format")
         return time
     pieces = text.removeprefix("-").split(".")
-    if len(pieces) > (2 if isinstance(field.type, T.DecimalType) else 1) or not all(p and set(p) <= DIGITS for p in pieces):
+    if len(pieces) > (2 if isinstance(field.type, T.DecimalType) else 1) or not all(
+        p and set(p) <= DIGITS for p in pieces
+    ):
         raise ValueError("not a number")
     if isinstance(field.type, T.IntegerType):
         number, fits = int(text), -(2**31) <= int(text) < 2**31

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from tests.odd_shop import odd_tables
 from tests.support import settings, write_shop
 from tillhouse import build_session
+from tillhouse.operators import baskets
 
 
 @pytest.fixture(scope="session")
@@ -45,6 +46,13 @@ def output_dir(tmp_path) -> str:
     return str(tmp_path / "output")
 
 
+@pytest.fixture
+def small_baskets(monkeypatch) -> None:
+    """Let baskets of a size that a test can afford take the ways of the large and of the oversized ones."""
+    monkeypatch.setattr(baskets, "SMALL_BASKET", 64)
+    monkeypatch.setattr(baskets, "GATHERED_ROWS", 95)
+
+
 @pytest.fixture
 def many_slices(spark) -> Iterator[None]:
     """Keep Spark from merging small partitions, so that a busy key is cut up as it would be at scale."""

@@ -23,10 +23,30 @@ CATEGORIES = {
     "loja": "hobbyist",
     "órgãos": "órgãos",
 }
-CITIES = ["São Paulo", "sao paulo", "SÃO PAULO ", "Sa\N{COMBINING TILDE}o Paulo", " sao paulo", "d'oeste", "ü" * 51, None]
+CITIES = [
+    "São Paulo",
+    "sao paulo",
+    "SÃO PAULO ",
+    "Sa\N{COMBINING TILDE}o Paulo",
+    " sao paulo",
+    "d'oeste",
+    "ü" * 51,
+    None,
+]
 STATES = ["QB", "QB", "QB", "ZJ", "KL", "qb", "QB-QB", None]
 ZIPS = ["00100", "00200", "09999", "100", "77777", "0" * 11, None]
-TEXTS = ["fine", "  padded  ", "   ", 'said "no", twice', "two\nlines", "crlf\r\nend", "back\\", "🙂" * 40, "é" * 256, None]
+TEXTS = [
+    "fine",
+    "  padded  ",
+    "   ",
+    'said "no", twice',
+    "two\nlines",
+    "crlf\r\nend",
+    "back\\",
+    "🙂" * 40,
+    "é" * 256,
+    None,
+]
 BAD_FIELDS = [
     *["", '""', " 1", "1 ", "+1", "-0", "007", "1.", ".5", "1e2", '"1,5"', "-0.004", "2.345", "-2.345", "1\n", "٣"],
     *["2147483648", "99999999.995", "0." + "9" * 45, "9" * 45, 'a"b', '"a"b', '"open', '"a""b"', "x" * 51],
@@ -61,7 +81,11 @@ class _Maker(random.Random):
         return self.maybe(start + timedelta(hours=self.randrange(-30, days * 24)))
 
     def address(self, owner: str) -> dict:
-        values = {"zip_code_prefix": ZIPS[:4] * 4 + ZIPS, "city": CITIES[:6] * 3 + CITIES, "state": STATES[:6] * 3 + STATES}
+        values = {
+            "zip_code_prefix": ZIPS[:4] * 4 + ZIPS,
+            "city": CITIES[:6] * 3 + CITIES,
+            "state": STATES[:6] * 3 + STATES,
+        }
         return {f"{owner}_{name}": self.choice(choices) for name, choices in values.items()}
 
     def category_translation(self, name: str) -> dict:

@@ -19,14 +19,28 @@ from tillhouse.inventory.reports import inventory_status, inventory_turnover, lo
 
 def small_shop(folder, stock: int, safety: int, *requests: tuple) -> str:
     """One product 'a', and for each (type, quantity) a sound request an hour after the last."""
-    usual = {"product_id": "a", "customer_id": "c", "seller_id": "s", "price": 10, "freight_value": 1, "reason": "why" * 20}
+    usual = {
+        "product_id": "a",
+        "customer_id": "c",
+        "seller_id": "s",
+        "price": 10,
+        "freight_value": 1,
+        "reason": "why" * 20,
+    }
     return write_shop(
         folder,
         customers=[{"customer_id": "c"}],
         sellers=[{"seller_id": "s"}],
         inventory=[{"product_id": "a", "stock_qty": stock, "safety_stock": safety, "last_updated": at(0)}],
         stock_requests=[
-            {**usual, "request_id": n, "requested_at": at(n), "received_at": at(n), "request_type": kind, "quantity": units}
+            {
+                **usual,
+                "request_id": n,
+                "requested_at": at(n),
+                "received_at": at(n),
+                "request_type": kind,
+                "quantity": units,
+            }
             for n, (kind, units) in enumerate(requests, 1)
         ],
     )
@@ -118,7 +132,10 @@ def test_claims_are_stored_with_the_remaining_stock(spark, tmp_path, output_dir)
     item_stock_deduction(spark, folder, output_dir)
     store = Store(spark, output_dir)
     assert rows_of(store.read("accepted_items"), "order_id", "order_item_id") == [("o1", 1), ("o1", 2)]
-    assert rows_of(store.read("refused_items"), "order_id", "outcome") == [("o1", "unknown_product"), ("o2", "insufficient_stock")]
+    assert rows_of(store.read("refused_items"), "order_id", "outcome") == [
+        ("o1", "unknown_product"),
+        ("o2", "insufficient_stock"),
+    ]
     assert rows_of(store.read("inventory"), "product_id", "stock_qty") == [("a", 0), ("b", 2)]
 
 
@@ -138,7 +155,9 @@ def test_classes_change_exactly_at_their_thresholds(spark, tmp_path):
 
 def test_opening_stock_is_random_but_repeatable(spark, output_dir):
     def shop_of(count: int) -> Shop:
-        return Shop(spark, tables={"products": spark.range(count).select(F.md5(F.col("id").cast("string")).alias("product_id"))})
+        return Shop(
+            spark, tables={"products": spark.range(count).select(F.md5(F.col("id").cast("string")).alias("product_id"))}
+        )
 
     drawn = rows_of(inventory_initialize(spark, shop_of(20_000), output_dir))
     assert {stock for _, stock, _, _ in drawn} == {*range(1, 9), *range(50, 500)}

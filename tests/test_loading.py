@@ -150,12 +150,19 @@ def test_csv_folders_round_trip(spark, odd_shop, tmp_path, output_dir):
 
     for table in SOURCE_TABLES:
         trimmed = [field.name for field in table.fields if field.trimmed]
-        rows = [{**row, **{name: (row[name] or "").strip(" ") or None for name in trimmed}} for row in tables[table.name]]
+        rows = [
+            {**row, **{name: (row[name] or "").strip(" ") or None for name in trimmed}} for row in tables[table.name]
+        ]
         assert rows_of(Store(spark, output_dir).read(table.name)) == values(rows)
         for field in table.fields:
             present = [row[field.name] for row in rows if row[field.name] is not None]
             characters = sum(map(len, present)) if field.type.typeName() == "string" else None
-            assert profile[table.name, field.name] == (len(rows), len(rows) - len(present), len(set(present)), characters)
+            assert profile[table.name, field.name] == (
+                len(rows),
+                len(rows) - len(present),
+                len(set(present)),
+                characters,
+            )
 
 
 @pytest.mark.parametrize("table", [ORDER_REVIEWS, ORDER_ITEMS], ids=["with line breaks", "without"])

@@ -21,9 +21,9 @@ from tillhouse.models.segments import PROFILES, rfm_clusters
 from tillhouse.models.shipping import delivery_days_model, freight_model
 from tillhouse.models.tastes import learned_customer_recommendations
 from tillhouse.models.training import CUTOFF, METRICS, MODEL_PATH
+from tillhouse.schema import DELIVERED, PURCHASED
 
 SPLIT = datetime.fromisoformat(CUTOFF)
-BOUGHT, DELIVERED = "order_purchase_timestamp", "order_delivered_customer_date"
 BOTH_SHOPS = pytest.mark.parametrize("shop_name", ["sample_shop", "odd_shop"])
 
 
@@ -33,7 +33,9 @@ def metrics(spark, output_dir: str) -> dict:
 
 def check_regression(spark, output_dir: str, predicted: list[tuple], cases: dict[tuple, tuple]) -> float:
     """``cases`` has each key's purchase time and true value. Returns the error as a share of the baseline's."""
-    assert [row[:-1] for row in predicted] == sorted((*key, value) for key, (time, value) in cases.items() if time >= SPLIT)
+    assert [row[:-1] for row in predicted] == sorted(
+        (*key, value) for key, (time, value) in cases.items() if time >= SPLIT
+    )
     assert all(0 <= row[-1] < math.inf for row in predicted)
     median = np.median([float(value) for time, value in cases.values() if time < SPLIT])
     error = np.mean([abs(float(row[-2]) - row[-1]) for row in predicted])
@@ -43,16 +45,16 @@ def check_regression(spark, output_dir: str, predicted: list[tuple], cases: dict
 
 
 def later_orders(shop: Shop):
-    return shop["shop_orders"].select("order_id", (F.col(BOUGHT) >= moment(CUTOFF)).alias("later"))
+    return shop["shop_orders"].select("order_id", (F.col(PURCHASED) >= moment(CUTOFF)).alias("later"))
 
 
 @BOTH_SHOPS
 def test_delivery_days(spark, request, shop_name, output_dir):
     folder = request.getfixturevalue(shop_name)
     cases = {
-        (row["order_id"],): (row[BOUGHT], (row[DELIVERED].date() - row[BOUGHT].date()).days)
+        (row["order_id"],): (row[PURCHASED], (row[DELIVERED].date() - row[PURCHASED].date()).days)
         for row in read_tables(folder)["shop_orders"]
-        if row["order_status"] == "delivered" and row[DELIVERED] and row[DELIVERED] >= row[BOUGHT]
+        if row["order_status"] == "delivered" and row[DELIVERED] and row[DELIVERED] >= row[PURCHASED]
     }
     share = check_regression(spark, output_dir, rows_of(delivery_days_model(spark, folder, output_dir)), cases)
     assert share < 0.7 or shop_name == "odd_shop"
@@ -62,11 +64,13 @@ def test_delivery_days(spark, request, shop_name, output_dir):
 def test_freight(spark, request, shop_name, output_dir):
     folder = request.getfixturevalue(shop_name)
     tables = read_tables(folder)
-    bought = {row["order_id"]: row[BOUGHT] for row in tables["shop_orders"]}
+    bought = {row["order_id"]: row[PURCHASED] for row in tables["shop_orders"]}
     cases = {
         (row["order_id"], row["order_item_id"]): (bought[row["order_id"]], row["freight_value"])
         for row in tables["order_items"]
-        if row["order_id"] in bought and all(row[name] is not None and row[name] >= 0 for name in ("price", "freight_value"))
+        if row["order_id"] in bought and all(
+            row[name] is not None and row[name] >= 0 for name in ("price", "freight_value")
+        )
     }
     share = check_regression(spark, output_dir, rows_of(freight_model(spark, folder, output_dir)), cases)
     assert share < 0.45 or shop_name == "odd_shop"
@@ -80,7 +84,7 @@ def test_review_risk(spark, request, shop_name, output_dir):
         if row["review_score"] in range(1, 6):
             scores[row["order_id"]].append(row["review_score"])
     risks = rows_of(negative_review_model(spark, folder, output_dir))
-    tested = [row["order_id"] for row in tables["shop_orders"] if row[BOUGHT] >= SPLIT and row["order_id"] in scores]
+    tested = [row["order_id"] for row in tables["shop_orders"] if row[PURCHASED] >= SPLIT and row["order_id"] in scores]
     assert [row[:2] for row in risks] == sorted((order, min(scores[order]) <= 2) for order in tested)
     assert all(0 <= risk <= 1 for *_, risk in risks)
     bad, other = (np.array([risk for _, negative, risk in risks if negative == side]) for side in (True, False))
@@ -92,7 +96,7 @@ def test_review_risk(spark, request, shop_name, output_dir):
 @pytest.mark.parametrize(
     ("job", "table", "column", "changed"),
     [
-        (delivery_days_model, "shop_orders", DELIVERED, lambda old: F.when(old >= F.col(BOUGHT), old + days(9))),
+        (delivery_days_model, "shop_orders", DELIVERED, lambda old: F.when(old >= F.col(PURCHASED), old + days(9))),
         (freight_model, "order_items", "freight_value", lambda old: (old * 3).cast("decimal(10,2)")),
         (negative_review_model, "order_reviews", "review_score", lambda old: 6 - old),
     ],
@@ -101,7 +105,9 @@ def test_review_risk(spark, request, shop_name, output_dir):
 def test_outcomes_after_the_cutoff_do_not_move_predictions(spark, odd_shop, job, table, column, changed):
     shop = Shop.open(spark, odd_shop)
     rows = shop[table].join(later_orders(shop), "order_id", "left")
-    altered = rows.withColumn(column, F.when(F.col("later"), changed(F.col(column))).otherwise(F.col(column))).drop("later")
+    altered = rows.withColumn(
+        column, F.when(F.col("later"), changed(F.col(column))).otherwise(F.col(column))
+    ).drop("later")
     before, after = (rows_of(job(spark, source)) for source in (shop, shop.with_tables(**{table: altered})))
     assert before != after
     assert_same_rows(*([(*row[:-2], round(row[-1], 3)) for row in result] for result in (before, after)))
@@ -111,8 +117,10 @@ def test_outcomes_after_the_cutoff_do_not_move_predictions(spark, odd_shop, job,
 def test_demand_forecast(spark, request, shop_name, output_dir):
     folder, start = request.getfixturevalue(shop_name), datetime(2024, 12, 25)
     tables = read_tables(folder)
-    weeks = {row["order_id"]: (row[BOUGHT] - start) // timedelta(weeks=1) for row in tables["shop_orders"]}
-    sold = Counter((row["product_id"], weeks[row["order_id"]]) for row in tables["order_items"] if row["order_id"] in weeks)
+    weeks = {row["order_id"]: (row[PURCHASED] - start) // timedelta(weeks=1) for row in tables["shop_orders"]}
+    sold = Counter(
+        (row["product_id"], weeks[row["order_id"]]) for row in tables["order_items"] if row["order_id"] in weeks
+    )
     stock = {row["product_id"]: row for row in tables["inventory"]}
     forecast = rows_of(demand_forecast_week(spark, folder, output_dir))
 
@@ -128,8 +136,10 @@ def test_demand_forecast(spark, request, shop_name, output_dir):
         assert figures["forecast_units"] == pytest.approx(figures["actual_units"], rel=0.2)
 
     shop = Shop.open(spark, folder)
-    past = shop.with_tables(shop_orders=shop["shop_orders"].filter(F.col(BOUGHT) < moment("2024-12-25")))
-    assert_same_rows(rows_of(demand_forecast_week(spark, past), "product_id", "forecast_units"), [row[:2] for row in forecast])
+    past = shop.with_tables(shop_orders=shop["shop_orders"].filter(F.col(PURCHASED) < moment("2024-12-25")))
+    assert_same_rows(
+        rows_of(demand_forecast_week(spark, past), "product_id", "forecast_units"), [row[:2] for row in forecast]
+    )
 
 
 @BOTH_SHOPS
@@ -142,7 +152,7 @@ def test_learned_recommendations(spark, request, shop_name, output_dir):
     for item in tables["order_items"]:
         if item["order_id"] in orders and item["product_id"] in products:
             order = orders[item["order_id"]]
-            (owned if order[BOUGHT] < SPLIT else later)[persons[order["customer_id"]]].add(item["product_id"])
+            (owned if order[PURCHASED] < SPLIT else later)[persons[order["customer_id"]]].add(item["product_id"])
     lists = defaultdict(list)
     for person, *entry in rows_of(learned_customer_recommendations(spark, folder, output_dir)):
         lists[person].append(entry)
@@ -155,7 +165,9 @@ def test_learned_recommendations(spark, request, shop_name, output_dir):
         assert ranks == tuple(range(1, min(10, len(eligible)) + 1)) and list(scores) == sorted(scores, reverse=True)
         assert len(set(listed) & set(eligible)) == len(listed)
         new = later[person] - bought
-        hits.update(test_persons=bool(new), hits=bool(new & set(listed)), best_seller_hits=bool(new & set(eligible[:10])))
+        hits.update(
+            test_persons=bool(new), hits=bool(new & set(listed)), best_seller_hits=bool(new & set(eligible[:10]))
+        )
     assert set(lists) <= set(owned) and metrics(spark, output_dir) == hits
     assert hits["hits"] > 1.2 * hits["best_seller_hits"] or shop_name == "odd_shop"
 
@@ -175,7 +187,14 @@ def test_clusters_are_compact(spark, sample_shop, output_dir):
 
 @pytest.mark.parametrize(
     "job",
-    [delivery_days_model, freight_model, negative_review_model, demand_forecast_week, learned_customer_recommendations, rfm_clusters],
+    [
+        delivery_days_model,
+        freight_model,
+        negative_review_model,
+        demand_forecast_week,
+        learned_customer_recommendations,
+        rfm_clusters,
+    ],
 )
 def test_models_cope_with_next_to_no_data(spark, empty_shop, tmp_path, job):
     assert job(spark, empty_shop).isEmpty()
@@ -186,7 +205,7 @@ def test_models_cope_with_next_to_no_data(spark, empty_shop, tmp_path, job):
         products=[{"product_id": "a"}],
         inventory=[{"product_id": "a", "stock_qty": 0, "safety_stock": 0}],
         shop_orders=[
-            {"order_id": order, "customer_id": "c", "order_status": "delivered", BOUGHT: time, DELIVERED: time}
+            {"order_id": order, "customer_id": "c", "order_status": "delivered", PURCHASED: time, DELIVERED: time}
             for order, time in times.items()
         ],
         order_items=items_of(dict.fromkeys(times, "a")),
@@ -200,7 +219,10 @@ def test_models_cope_with_next_to_no_data(spark, empty_shop, tmp_path, job):
 def test_routes_go_through_the_nearest_proven_hub(spark, tmp_path):
     # All places lie on one meridian, where a degree is 111 km, and every degree takes a parcel one day.
     latitudes = {"far": -30, "hub": -5, "untried": -1, "slow": 0, "fast": -28}
-    shipments = [("far", "slow")] * 4 + [("hub", "slow")] * 2 + [("untried", "slow")] + [("far", "fast"), ("hub", "fast")] * 2
+    shipments = [("far", "slow")] * 4 + [("hub", "slow")] * 2 + [("untried", "slow")] + [
+        ("far", "fast"),
+        ("hub", "fast"),
+    ] * 2
     own_delay = {"slow": 10, "fast": 1}
 
     def places(party: str) -> list[dict]:
@@ -209,7 +231,11 @@ def test_routes_go_through_the_nearest_proven_hub(spark, tmp_path):
     folder = write_shop(
         tmp_path,
         geolocation=[
-            {"geolocation_zip_code_prefix": place, "geolocation_lat": lat, "geolocation_lng": -50} for place, lat in latitudes.items()
+            {
+                "geolocation_zip_code_prefix": place,
+                "geolocation_lat": lat,
+                "geolocation_lng": -50,
+            } for place, lat in latitudes.items()
         ],
         customers=places("customer"),
         sellers=places("seller"),
@@ -218,12 +244,14 @@ def test_routes_go_through_the_nearest_proven_hub(spark, tmp_path):
                 "order_id": str(number),
                 "customer_id": end,
                 "order_status": "delivered",
-                BOUGHT: SPLIT,
+                PURCHASED: SPLIT,
                 DELIVERED: SPLIT + timedelta(days=abs(latitudes[start] - latitudes[end]) + own_delay[end]),
             }
             for number, (start, end) in enumerate(shipments)
         ],
-        order_items=[item for n, (start, _) in enumerate(shipments) for item in items_of({str(n): "a"}, seller_id=start)],
+        order_items=[
+            item for n, (start, _) in enumerate(shipments) for item in items_of({str(n): "a"}, seller_id=start)
+        ],
     )
     assert rows_of(delivery_route_plan(spark, folder)) == in_order(
         [(1, "far", "hub", "slow", 4, 3336.0, 2780.0, 556.0, 40.0, 15.0, 100.0)]

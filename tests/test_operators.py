@@ -18,6 +18,7 @@ from tillhouse.operators.baskets import SMALL_BASKET, Baskets
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.frames import small_frame
 from tillhouse.operators.joins import lookup, many_to_many
+from tillhouse.operators.leaders import leading_items
 from tillhouse.operators.quantiles import add_tiles, exact_median
 from tillhouse.operators.ranking import SLICE, number_rows, running_totals, sorted_slices
 
@@ -44,7 +45,9 @@ def test_balances_of_a_key_that_spans_many_slices(spark, many_slices, amounts):
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "37"}):
         actual = rows_of(add_balances(sliced, "key", "opening", "change", "before"), "key", "step", "before")
     assert actual == in_order(
-        (key, step, balance) for key in changes for step, balance in enumerate(balances_before(openings[key] or 0, changes[key]))
+        (key, step, balance) for key in changes for step, balance in enumerate(
+            balances_before(openings[key] or 0, changes[key])
+        )
     )
 
 
@@ -54,7 +57,9 @@ def test_running_totals_and_row_numbers_carry_over_between_slices(spark, many_sl
     totals = running_totals(sorted_slices(rows, ["key", "id"]), "key", total=F.col("id"))
     assert rows_of(totals, "id", "total") == rows_of(rows.select("id", so_far))
     order = [F.desc("key"), "id"]
-    assert rows_of(number_rows(rows, order, "n"), "id", "n") == rows_of(rows.select("id", F.row_number().over(Window.orderBy(*order))))
+    assert rows_of(number_rows(rows, order, "n"), "id", "n") == rows_of(
+        rows.select("id", F.row_number().over(Window.orderBy(*order)))
+    )
 
 
 @pytest.mark.parametrize("count", [1, 3, 5, 7, 503])
@@ -67,28 +72,42 @@ def test_tiles_equal_ntile(spark, many_slices, count):
 
 def test_exact_median(spark):
     dice = random.Random(3)
-    groups = {size: [dice.choice([0.0, 0.25, -3.5, dice.uniform(-9, 9)]) for _ in range(size)] for size in (1, 2, 3, 10, 401)}
+    groups = {
+        size: [dice.choice([0.0, 0.25, -3.5, dice.uniform(-9, 9)]) for _ in range(size)] for size in (1, 2, 3, 10, 401)
+    }
     rows = [(size, value) for size, group in groups.items() for value in [*group, None]]
     medians = exact_median(small_frame(spark, rows, "key int, value double"), ["key"], "value", 1, "median")
     assert_same_rows(rows_of(medians), [(size, statistics.median(group)) for size, group in groups.items()])
 
 
 def test_ratios_round_half_away_from_zero_without_rounding_twice(spark):
-    cases = [(1005, 1000, "1.01"), (-1005, 1000, "-1.01"), (10**13 // 200 - 1, 10**13, "0.00"), (2, 3, "0.67"), (1, 0, None)]
-    ratios = small_frame(spark, [case[:2] for case in cases], "a long, b long").select("a", "b", rounded_ratio("a", "b", 2))
+    cases = [
+        (1005, 1000, "1.01"),
+        (-1005, 1000, "-1.01"),
+        (10**13 // 200 - 1, 10**13, "0.00"),
+        (2, 3, "0.67"),
+        (1, 0, None),
+    ]
+    ratios = small_frame(spark, [case[:2] for case in cases], "a long, b long").select(
+        "a", "b", rounded_ratio("a", "b", 2)
+    )
     assert rows_of(ratios) == in_order((a, b, ratio and Decimal(ratio)) for a, b, ratio in cases)
 
 
 @pytest.mark.parametrize("min_count", [1, 2, 5])
-def test_frequent_pairs_with_large_baskets(spark, min_count):
+def test_frequent_pairs_with_large_baskets(spark, small_baskets, min_count):
     dice = random.Random(min_count)
-    sizes = [1, 2, 3, 6] * 40 + [SMALL_BASKET, SMALL_BASKET + 1, 70, 70, 90, 100, 110, 140]
+    sizes = [1, 2, 3, 6] * 40 + [64, 65, 70, 70, 90, 100, 110, 140]
     baskets = [dice.sample(range(max(size, dice.choice([12, 140]))), size) for size in sizes] + [[1, 2] * 200]
-    members = small_frame(spark, [(n, item) for n, basket in enumerate(baskets) for item in basket], "basket int, item int")
+    members = small_frame(
+        spark, [(n, item) for n, basket in enumerate(baskets) for item in basket], "basket int, item int"
+    )
     gathered = Baskets.gather(members)
     counts = Counter(pair for basket in baskets for pair in itertools.combinations(sorted(set(basket)), 2))
     assert gathered.count == len(baskets)
-    assert rows_of(gathered.frequent_pairs(min_count)) == sorted((*pair, n) for pair, n in counts.items() if n >= min_count)
+    assert rows_of(gathered.frequent_pairs(min_count)) == sorted(
+        (*pair, n) for pair, n in counts.items() if n >= min_count
+    )
 
 
 def test_a_basket_with_the_whole_catalogue_is_never_paired_up(spark):
@@ -108,6 +127,48 @@ def test_components_of_a_long_chain_and_a_hub(spark):
     assert rows_of(found) == sorted(expected.items())
 
 
+def leaders_of(spark, lists: dict, owners: dict, excluded: dict, limit: int) -> tuple[list[tuple], int]:
+    """The leaders when every third item scores one less than its sum, and how many candidates were scored."""
+    rows = [(name, item, value) for name, entries in lists.items() for item, value in entries.items()]
+    entries = small_frame(spark, rows, "list int, item int, value long")
+    rows = [(owner, name, len(excluded[owner])) for owner, names in owners.items() for name in names]
+    readers = small_frame(spark, rows, "owner int, list int, exclusions int")
+    barred = small_frame(spark, [(owner, item) for owner in owners for item in excluded[owner]], "owner int, item int")
+    scored = []
+
+    def score(candidates):
+        scored.append(candidates.count())
+        found = candidates.join(readers, "owner").join(entries, ["list", "item"]).groupBy("owner", "item")
+        return found.agg((F.sum("value") - (F.col("item") % 3 == 0).cast("int")).alias("value"))
+
+    return rows_of(leading_items(entries, readers, barred, score, limit), "owner", "rank", "item", "value"), sum(scored)
+
+
+@pytest.mark.parametrize("limit", [1, 5, 30])
+def test_leading_items_equal_a_full_count(spark, many_slices, limit):
+    dice = random.Random(limit)
+    shapes = itertools.product([1, 3, 8, 9, 16, 17, 70, 200], [[1], [1, 1, 1, 2], [1, 1, 2, 2, 3, 4, 9], range(1, 90)])
+    lists = {
+        name: {item: dice.choice(values) for item in dice.sample(range(220), length)}
+        for name, (length, values) in enumerate(shapes)
+    }
+    owners = {owner: dice.sample(sorted(lists), dice.choice([1, 2, 2, 3, 7])) for owner in range(400)}
+    excluded = {owner: dice.sample(range(220), dice.choice([0, 4, 60, 220])) for owner in owners}
+    expected = []
+    for owner, names in owners.items():
+        sums = sum((Counter(lists[name]) for name in names), Counter())
+        ranked = sorted(((item % 3 == 0) - total, item) for item, total in sums.items() if item not in excluded[owner])
+        expected += [(owner, rank, item, -value) for rank, (value, item) in enumerate(ranked[:limit], 1)]
+    assert leaders_of(spark, lists, owners, excluded, limit)[0] == expected
+
+
+def test_a_long_list_of_ties_is_not_read_to_its_end(spark):
+    lists = {0: dict.fromkeys(range(1, 30_000, 3), 2), 1: {29_998: 1}}
+    best, scored = leaders_of(spark, lists, {7: [0, 1]}, {7: [1]}, limit=2)
+    assert best == [(7, 1, 29_998, 3), (7, 2, 4, 2)]
+    assert scored < 10
+
+
 def test_many_to_many_equals_a_join_and_spreads_a_busy_key(spark):
     left = spark.range(300).select(F.col("id").alias("x"), F.least(F.col("id"), F.lit(20)).alias("key"))
     right = spark.range(10, 200).select(F.col("id").alias("y"), F.least(F.col("id"), F.lit(20)).alias("key"))
@@ -118,7 +179,9 @@ def test_many_to_many_equals_a_join_and_spreads_a_busy_key(spark):
 
 
 def test_lookup_lets_spark_split_a_hot_key_even_between_aggregates(spark):
-    facts = spark.range(0, 300_000, 1, 16).select("id", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key"))
+    facts = spark.range(0, 300_000, 1, 16).select(
+        "id", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")
+    )
     dimension = spark.range(600_000).groupBy((F.col("id") % 300_000).alias("key")).count()
     small_scale = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -35,7 +35,9 @@ def without_payments(spark, folder: str) -> Shop:
 
 def expected_report(tables: dict) -> list[tuple]:
     _, counts = brute_force.build(tables)
-    return sorted((t.name, len(tables[t.name]), *[counts[t.name, outcome] for outcome in OUTCOMES]) for t in SOURCE_TABLES)
+    return sorted(
+        (t.name, len(tables[t.name]), *[counts[t.name, outcome] for outcome in OUTCOMES]) for t in SOURCE_TABLES
+    )
 
 
 def test_a_build_keeps_exactly_the_sound_rows_and_replaces_the_last(spark, sample_shop, odd_shop, output_dir):
@@ -50,7 +52,9 @@ def test_a_build_keeps_exactly_the_sound_rows_and_replaces_the_last(spark, sampl
     for name, rows in kept.items():
         assert rows_of(store.read(name)) == values(rows)
         rejected = rows_of(store.read(f"rejected_{name}"), "copies", "reason")
-        assert sum(copies for copies, _ in rejected) == len(tables[name]) - len(rows) and all(why for _, why in rejected)
+        assert sum(copies for copies, _ in rejected) == len(tables[name]) - len(rows) and all(
+            why for _, why in rejected
+        )
 
     counts = dict(rows_of(store.read(ROW_COUNTS)))
     low = store.read("inventory").filter(F.col("stock_qty") <= F.col("safety_stock")).count()
@@ -71,7 +75,10 @@ def test_a_lenient_load_keeps_repeat_buyers_but_not_repeated_keys(spark, tmp_pat
     shop = Shop.open(spark, write_shop(tmp_path / "shop", customers=rows))
     customers = sift_tables(shop, Store(spark, output_dir), one_row_per_person=False)["customers"]
     assert rows_of(customers.kept.read(spark), "customer_id", "customer_city") == [("1", "a"), ("2", "c")]
-    assert rows_of(customers.rejected.read(spark), "customer_city", "outcome", "copies") == [("a", "duplicate", 2), ("b", "duplicate", 1)]
+    assert rows_of(customers.rejected.read(spark), "customer_city", "outcome", "copies") == [
+        ("a", "duplicate", 2),
+        ("b", "duplicate", 1),
+    ]
 
 
 def test_stored_analyses_equal_the_single_queries(spark, odd_shop, output_dir):
@@ -89,7 +96,9 @@ def test_stored_analyses_equal_the_single_queries(spark, odd_shop, output_dir):
 
 def test_a_failing_chart_stops_no_other(spark, odd_shop, output_dir):
     shop = without_payments(spark, odd_shop)
-    listing = rows_of(analyses.chart_data_export(spark, shop.with_tables(inventory=shop["inventory"].limit(0)), output_dir))
+    listing = rows_of(
+        analyses.chart_data_export(spark, shop.with_tables(inventory=shop["inventory"].limit(0)), output_dir)
+    )
     assert [row[2] for row in listing] == [{4: "failed", 14: "empty"}.get(number, "written") for number in range(1, 16)]
     assert listing[3][3:] == (None, None) and listing[13][3] == 0
     assert "disk on fire" in Store(spark, output_dir).read(analyses.CHART_LIST).filter("chart_no = 4").first().error
@@ -110,10 +119,22 @@ def test_sql_users_get_the_same_answers(spark, sample_shop):
     product = spark.table("product_pair_rules").groupBy("product_a").count().orderBy(F.desc("count")).first()[0]
     person = spark.table("customer_rfm").orderBy(F.desc("frequency")).first()[0]
     calls = {
-        "state_revenue('QB', 2024)": ("state_monthly_revenue", "state, purchase_year", "state = 'QB' AND purchase_year = 2024"),
+        "state_revenue('QB', 2024)": (
+            "state_monthly_revenue",
+            "state, purchase_year",
+            "state = 'QB' AND purchase_year = 2024",
+        ),
         "low_stock_products()": ("low_stock_report", "rank", "true"),
-        f"suggest_for_product('{product}', 3)": ("product_recommendations", "product_id", f"product_id = '{product}' AND rank <= 3"),
-        f"suggest_for_person('{person}', 7)": ("peer_candidates", "customer_unique_id", f"customer_unique_id = '{person}' AND rank <= 7"),
+        f"suggest_for_product('{product}', 3)": (
+            "product_recommendations",
+            "product_id",
+            f"product_id = '{product}' AND rank <= 3",
+        ),
+        f"suggest_for_person('{person}', 7)": (
+            "peer_candidates",
+            "customer_unique_id",
+            f"customer_unique_id = '{person}' AND rank <= 7",
+        ),
     }
     for call, (name, hidden, condition) in calls.items():
         expected = f"SELECT * EXCLUDE ({hidden}) FROM ({definition(name)}) WHERE {condition}"

@@ -34,7 +34,9 @@ def working_copy(spark, odd_shop, output_dir) -> str:
 def test_rule_violations(spark, request, shop_name, output_dir):
     folder = request.getfixturevalue(shop_name)
     tables = read_tables(folder)
-    broken = [(table.name, brute_force.broken_rules(row, table)) for table in AUDITED_TABLES for row in tables[table.name]]
+    broken = [
+        (table.name, brute_force.broken_rules(row, table)) for table in AUDITED_TABLES for row in tables[table.name]
+    ]
     counts = Counter((name, *rule) for name, rules in broken for rule in rules)
     assert rows_of(rule_violation_counts(spark, folder, output_dir)) == sorted(
         (*key, count, len(tables[key[0]])) for key, count in counts.items()
@@ -43,7 +45,13 @@ def test_rule_violations(spark, request, shop_name, output_dir):
 
 
 def test_a_breaking_row_is_stored_with_every_rule_it_breaks(spark, tmp_path, output_dir):
-    fine = {"order_id": "", "payment_sequential": 1, "payment_type": "🙂" * 20, "payment_installments": 1, "payment_value": 0}
+    fine = {
+        "order_id": "",
+        "payment_sequential": 1,
+        "payment_type": "🙂" * 20,
+        "payment_installments": 1,
+        "payment_value": 0,
+    }
     bad = {**fine, "payment_type": "x" * 21, "payment_installments": None, "payment_value": -0.01}
     rule_violation_counts(spark, write_shop(tmp_path / "shop", order_payments=[fine, bad]), output_dir)
     (stored,) = Store(spark, output_dir).read(BREAKING_ROWS).collect()
@@ -81,7 +89,9 @@ def test_retiring_refuses_sold_products_and_takes_the_records_of_the_others(spar
 
 
 def test_a_seller_with_items_cannot_be_deleted(spark, tmp_path):
-    folder = write_shop(tmp_path, sellers=[{"seller_id": "s"}, {"seller_id": "idle"}], order_items=items_of({"o": "ab"}))
+    folder = write_shop(
+        tmp_path, sellers=[{"seller_id": "s"}, {"seller_id": "idle"}], order_items=items_of({"o": "ab"})
+    )
     store = delete_rows(spark, folder, "sellers", ["s", "idle"]).store
     assert rows_of(store.read("sellers"), "seller_id") == [("s",)]
     assert rows_of(store.read(REFUSED_DELETES)) == [("s", 2, "named in order_items")]

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from tests.support import assert_matches_definition, crash_when_publishing, items_of, rows_of, write_shop
 from tillhouse import Shop, Store
 from tillhouse.operators.frames import small_frame
-from tillhouse.recommend import peers
+from tillhouse.recommend import peer_tallies, peers
 from tillhouse.recommend.bundles import frequent_product_sets
 from tillhouse.recommend.categories import cross_sell_matrix, wide_matrix
 from tillhouse.recommend.products import RULES, product_recommendations, recommendation_publish, suggestions_for
-from tillhouse.recommend.rules import product_pair_rules
+from tillhouse.recommend.rules import order_baskets, product_pair_rules
 
 
 def shop_of(folder, baskets: dict[str, str]) -> str:
@@ -38,7 +38,10 @@ def one_rule(tmp_path_factory) -> str:
 
 def test_confidence_support_and_lift(spark, one_rule):
     assert rows_of(product_pair_rules(spark, one_rule)) == [("A", "B", 6, 75.0, 30.0, 1.6667)]
-    assert rows_of(product_pair_rules(spark, one_rule, min_orders=4), "product_a", "lift") == [("A", 1.6667), ("C", 5.0)]
+    assert rows_of(product_pair_rules(spark, one_rule, min_orders=4), "product_a", "lift") == [
+        ("A", 1.6667),
+        ("C", 5.0),
+    ]
 
 
 def test_a_pair_suggests_one_way_unless_asked_for_both(spark, one_rule):
@@ -71,7 +74,9 @@ def test_the_wide_matrix_holds_the_same_cells(spark, odd_shop, output_dir):
 
 
 def test_category_names_that_differ_only_in_case_get_their_own_columns(spark):
-    cells = small_frame(spark, [("a.b", "A.b", 1), ("a.b", "a.b", 0)], "category_a string, category_b string, co_purchase_count long")
+    cells = small_frame(
+        spark, [("a.b", "A.b", 1), ("a.b", "a.b", 0)], "category_a string, category_b string, co_purchase_count long"
+    )
     assert [row.asDict() for row in wide_matrix(cells).collect()] == [{"category_a": "a.b", "A.b": 1, "a.b_": 0}]
 
 
@@ -81,22 +86,32 @@ def test_a_peer_counts_once_however_many_products_are_shared(spark, tmp_path):
     assert peers.customer_recommendations_lookup(spark, folder, "stranger").isEmpty()
 
 
-@pytest.mark.parametrize("tracked", [63, 2])
-def test_wholesalers_change_the_method_but_not_the_result(spark, odd_shop, monkeypatch, tracked):
-    monkeypatch.setattr(peers, "SHOPPER_PRODUCTS", 9)
-    monkeypatch.setattr(peers, "TRACKED_WHOLESALERS", tracked)
-    assert_matches_definition(peers.customer_recommendations_all(spark, odd_shop), odd_shop, "customer_recommendations_all")
+@pytest.mark.parametrize("job", [product_pair_rules, frequent_product_sets])
+def test_large_orders_change_the_method_but_not_the_result(spark, odd_shop, small_baskets, job):
+    shop = Shop.open(spark, odd_shop)
+    assert shop.shared(order_baskets).has_large
+    assert_matches_definition(job(spark, shop), odd_shop, job.__name__)
+
+
+@pytest.mark.parametrize(("tracked", "marked"), [(63, 10), (2, 1)])
+def test_wholesalers_change_the_method_but_not_the_result(spark, odd_shop, monkeypatch, tracked, marked):
+    monkeypatch.setattr(peer_tallies, "SHOPPER_PRODUCTS", 9)
+    monkeypatch.setattr(peer_tallies, "TRACKED_WHOLESALERS", tracked)
+    monkeypatch.setattr(peer_tallies, "MARKED_PARTNERS", marked)
+    recommended = peers.customer_recommendations_all(spark, odd_shop)
+    assert_matches_definition(recommended, odd_shop, "customer_recommendations_all")
 
 
-def test_buyers_of_a_best_seller_are_not_paired_with_each_other(spark):
+def test_buyers_of_the_same_best_sellers_are_not_paired_with_each_other(spark):
     persons = spark.range(30_000).select(F.col("id"), F.col("id").cast("string").alias("name"))
     second = F.format_string("p%05d", F.floor(F.col("id") / 3))
+    basket = F.array(F.lit("hit"), F.lit("second hit"), F.lit("third hit"), second)
     shop = Shop(
         spark,
         tables={
             "customers": persons.select(F.col("name").alias("customer_id"), F.col("name").alias("customer_unique_id")),
             "shop_orders": persons.select(F.col("name").alias("order_id"), F.col("name").alias("customer_id")),
-            "order_items": persons.select(F.col("name").alias("order_id"), F.explode(F.array(F.lit("hit"), second)).alias("product_id")),
+            "order_items": persons.select(F.col("name").alias("order_id"), F.explode(basket).alias("product_id")),
             "products": persons.select(second.alias("product_id")).distinct(),
         },
     )

@@ -40,9 +40,13 @@ def test_totals_repeat_per_review_unless_switched_off(spark, tmp_path):
 
 def test_order_functions_in_sql(spark, tmp_path):
     times = {"order_purchase_timestamp": at(23.99), "order_delivered_customer_date": at(24.01)}
-    folder = write_shop(tmp_path, shop_orders=[{"order_id": "o", **times}, {"order_id": "bare"}], order_items=items_of({"o": "ab"}))
+    folder = write_shop(
+        tmp_path, shop_orders=[{"order_id": "o", **times}, {"order_id": "bare"}], order_items=items_of({"o": "ab"})
+    )
     order_days_and_total(spark, folder)
-    called = spark.sql("SELECT id, shipping_days(id), order_total(id) FROM VALUES ('o'), ('bare'), ('unknown') AS ids(id)")
+    called = spark.sql(
+        "SELECT id, shipping_days(id), order_total(id) FROM VALUES ('o'), ('bare'), ('unknown') AS ids(id)"
+    )
     assert rows_of(called) == [("bare", None, 0), ("o", 1, 22), ("unknown", None, 0)]
 
 
@@ -56,7 +60,9 @@ def test_cities_fold_case_accents_and_trailing_spaces_only(spark, tmp_path):
     cities = ["São Paulo", "São Paulo", "SA\N{COMBINING TILDE}O PAULO  ", " sao paulo", "sao-paulo"]
     folder = write_shop(
         tmp_path,
-        customers=[{"customer_id": str(n), "customer_city": city, "customer_state": "QB"} for n, city in enumerate(cities)],
+        customers=[
+            {"customer_id": str(n), "customer_city": city, "customer_state": "QB"} for n, city in enumerate(cities)
+        ],
         shop_orders=[{"order_id": str(n), "customer_id": str(n), "order_status": "delivered"} for n in range(5)],
         order_items=items_of({str(n): "a" for n in range(5)}),
     )
@@ -69,7 +75,11 @@ def test_cities_fold_case_accents_and_trailing_spaces_only(spark, tmp_path):
 
 def test_times_ignore_the_session_zone(spark, tmp_path):
     skipped_hour = datetime(2024, 3, 10, 2, 30)
-    order = {"order_id": "o", "order_purchase_timestamp": skipped_hour, "order_approved_at": datetime(2024, 3, 11, 2, 30)}
+    order = {
+        "order_id": "o",
+        "order_purchase_timestamp": skipped_hour,
+        "order_approved_at": datetime(2024, 3, 11, 2, 30),
+    }
     folder = write_shop(tmp_path, shop_orders=[order])
     with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
         for job in (hourly_order_pattern, order_stage_durations):
@@ -91,7 +101,9 @@ def test_the_sample_is_fair_and_independent_of_row_order(spark, large_sample_sho
         assert abs(sum(map(test, sample)) / 3000 - sum(map(test, eligible)) / len(eligible)) < 0.03
 
     shop = Shop.open(spark, large_sample_shop)
-    assert rows_of(price_freight_sample(spark, shop.with_tables(order_items=shop["order_items"].repartition(5)))) == sample
+    assert rows_of(
+        price_freight_sample(spark, shop.with_tables(order_items=shop["order_items"].repartition(5)))
+    ) == sample
     assert rows_of(price_freight_sample(spark, shop, seed=1)) != sample
     assert rows_of(price_freight_sample(spark, shop, size=len(eligible) + 1)) == eligible
 
@@ -124,7 +136,9 @@ def test_estimated_delivery_percentiles(spark, request, shop_name):
     for (state, count, *percentiles), (true_state, hours) in zip(estimated, exact, strict=True):
         assert (state, count) == (true_state, len(hours))
         for share, estimate in zip((0.5, 0.9, 0.99), percentiles):
-            lowest, highest = max(math.floor((share - 0.001) * count), 1), min(math.ceil((share + 0.001) * count) + 1, count)
+            lowest, highest = max(math.floor((share - 0.001) * count), 1), min(
+                math.ceil((share + 0.001) * count) + 1, count
+            )
             assert hours[lowest - 1] - 1e-9 <= estimate <= hours[highest - 1] + 1e-9
 
 
@@ -136,7 +150,9 @@ def test_estimated_scores(spark, request, shop_name):
     for place, sign in enumerate((-1, 1, 1), 1):
         ordered = sorted(sign * row[place] for row in scored)
         levels = sorted({(sign * row[place], row[place + 3]) for row in scored})
-        assert len(levels) == len(set(ordered)) and [score for _, score in levels] == sorted(score for _, score in levels)
+        assert len(levels) == len(set(ordered)) and [score for _, score in levels] == sorted(
+            score for _, score in levels
+        )
         for value, score in levels:
             worse, slack = bisect.bisect_left(ordered, value) / len(ordered), 0.001 + 1 / len(ordered)
             assert math.floor(5 * (worse - slack)) <= score - 1 <= math.floor(5 * (worse + slack))

@@ -68,14 +68,18 @@ def run_with_two_crashes(job, *arguments):
         (pairs.stream_pair_counts, "order_items", "pair_counts"),
     ],
 )
-def test_arrival_order_and_crashes_do_not_matter(spark, odd_shop, tmp_path, output_dir, job, table, name):
+def test_arrival_order_and_crashes_do_not_matter(
+    spark, odd_shop, small_baskets, tmp_path, output_dir, job, table, name
+):
     feed = shuffled_inbox(odd_shop, table, tmp_path / "inbox")
     assert_matches_definition(run_with_two_crashes(job, spark, odd_shop, output_dir, feed), odd_shop, name)
 
 
 def test_intake_stores_each_request_once(spark, odd_shop, output_dir):
     requests.stream_request_intake(spark, odd_shop, output_dir)
-    delays = {row["request_id"]: row["received_at"] - row["requested_at"] for row in read_table(odd_shop, "stock_requests")}
+    delays = {
+        row["request_id"]: row["received_at"] - row["requested_at"] for row in read_table(odd_shop, "stock_requests")
+    }
     for table, is_late in [(requests.CLEAN, False), (requests.LATE, True)]:
         expected = sorted((number,) for number, delay in delays.items() if (delay > timedelta(hours=24)) == is_late)
         assert rows_of(Store(spark, output_dir).read(table), "request_id") == expected
@@ -86,7 +90,9 @@ def expected_status_mix(folder: str) -> list[tuple]:
     versions = brute_force.delivered_versions(tables)
     current = {**{row["order_id"]: row for row in tables["shop_orders"]}, **versions}
     streamed = Counter(row["order_status"] for row in versions.values())
-    return in_order((status, n, streamed[status]) for status, n in Counter(r["order_status"] for r in current.values()).items())
+    return in_order(
+        (status, n, streamed[status]) for status, n in Counter(r["order_status"] for r in current.values()).items()
+    )
 
 
 def test_status_mix(spark, sample_shop):
@@ -100,13 +106,17 @@ def test_status_mix_in_any_order_with_crashes(spark, odd_shop, tmp_path, output_
 
 
 def test_a_replay_goes_on_after_crashes(spark, odd_shop, output_dir):
-    demand = run_with_two_crashes(requests.stream_daily_order_demand, spark, odd_shop, output_dir, Feed(replay_batches=3))
+    demand = run_with_two_crashes(
+        requests.stream_daily_order_demand, spark, odd_shop, output_dir, Feed(replay_batches=3)
+    )
     assert_matches_definition(demand, odd_shop, "stream_daily_order_demand")
 
 
 def test_live_stock_with_crashes_equals_the_replay(spark, odd_shop, tmp_path, output_dir):
     inbox = tmp_path / "inbox"
-    deliver(inbox, "stock_requests", sorted(read_table(odd_shop, "stock_requests"), key=lambda row: row["received_at"]), 4)
+    deliver(
+        inbox, "stock_requests", sorted(read_table(odd_shop, "stock_requests"), key=lambda row: row["received_at"]), 4
+    )
     feed = Feed(inbox=str(inbox), files_per_batch=1, is_final=True)
     run_with_two_crashes(stock.stream_stock_ledger, spark, odd_shop, output_dir, feed)
     for job in (stock.stream_stock_ledger, stock.stream_low_stock_alerts, stock.stream_inventory_health):

@@ -37,7 +37,8 @@ def item_stock_deduction(spark: SparkSession, source: Source, output_dir: str |
     )
     accepted, refused = store.write_split("claims", claims, F.col("outcome") == "accepted")
     taken = accepted.read(spark).groupBy("product_id").count()
-    remaining = inventory.join(taken, "product_id", "left").withColumn("stock_qty", (stock - or_zero("count")).cast(INT))
+    left_over = (stock - or_zero("count")).cast(INT)
+    remaining = inventory.join(taken, "product_id", "left").withColumn("stock_qty", left_over)
     store.publish(
         Replace("accepted_items", accepted),
         Replace("refused_items", refused),

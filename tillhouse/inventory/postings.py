@@ -72,7 +72,7 @@ def place_orders(
 def inventory_close(
     spark: SparkSession, source: Source, output_dir: str | None = None, until: str | None = None
 ) -> DataFrame:
-    """Post all requests, or those made before ``until``, and return each product's way from opening to closing stock."""
+    """Post all requests, or those made before ``until``. Returns each product's way from opening to closing stock."""
     book = StockBook.for_job(spark, source, output_dir)
     book.post_new(until=until)
     movements = {"units_ordered": -_units(ORDER), "units_restocked": _units(*RESTOCKS), "net_adjusted": _units(ADJUST)}

@@ -31,7 +31,7 @@ def is_applied() -> Column:
 
 
 def request_lines(requests: DataFrame) -> DataFrame:
-    """One row for each product that a distinct request names, numbered in ``entry_no``. Only a bulk restock has several."""
+    """One row per product that a distinct request names, numbered in ``entry_no``. Only a bulk restock has several."""
     listed = F.split(F.coalesce("product_id_list", F.lit("")), ",")
     is_bulk = is_type(BULK_RESTOCK)
     entries = F.posexplode(F.when(is_bulk, listed).otherwise(F.array("product_id"))).alias("place", "entry")
@@ -75,8 +75,11 @@ def _refusal(overdraws: Column) -> Column:
     adjust = first_that_applies(
         unknown_product=unknown_product, bad_quantity=F.col("quantity").isNull(), negative_stock=overdraws
     )
-    return F.when(is_type(ORDER), order).when(is_type(*RESTOCKS), restock).when(is_type(ADJUST), adjust).otherwise(
-        "unknown_type"
+    return (
+        F.when(is_type(ORDER), order)
+        .when(is_type(*RESTOCKS), restock)
+        .when(is_type(ADJUST), adjust)
+        .otherwise("unknown_type")
     )
 
 

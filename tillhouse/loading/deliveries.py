@@ -71,7 +71,10 @@ def _judge(records: DataFrame, table: Table, store: Store, parents: Mapping[str,
     judged = reject_orphans(checked_records(records, table), table, parents)
     if table.key:
         judged = _reject_duplicates(materialize(judged), table, store.read(table.name))
-    final = {"outcome": F.coalesce("outcome", F.lit(LOADED)), "record_text": F.when(~is_accepted(), F.col("record_text"))}
+    final = {
+        "outcome": F.coalesce("outcome", F.lit(LOADED)),
+        "record_text": F.when(~is_accepted(), F.col("record_text")),
+    }
     return store.write_split(table.name, judged.withColumns(final), F.col("outcome") == LOADED)
 
 

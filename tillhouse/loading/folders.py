@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,30 +16,41 @@ from tillhouse.sources.csv_files import read_csv
 from tillhouse.sources.store import Replace, Store
 
 
-def column_profile(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Rows, nulls, distinct values and, for text, characters of every column: enough to show that a copy lost nothing."""
-    key = ["table_name", "column_name"]
-    cells = union_all(
-        rows.select([F.col(column).cast(TEXT) for column in rows.columns])
-        .unpivot([], rows.columns, "column_name", "value")
-        .withColumn("table_name", F.lit(name))
-        for name, rows in tables.items()
-    )
-    measures = (
-        cells.groupBy(*key, "value")
+def _measures(cells: DataFrame) -> DataFrame:
+    """The measures per ``column_no`` of cells whose ``value`` has one type."""
+    characters = F.length("value") if cells.schema["value"].dataType == TEXT else F.lit(0)
+    return (
+        cells.groupBy("column_no", "value")
         .count()
-        .groupBy(*key)
+        .groupBy("column_no")
         .agg(
             F.sum("count").alias("row_count"),
             F.sum(F.when(F.col("value").isNull(), F.col("count"))).alias("null_count"),
             F.count("value").alias("distinct_count"),
-            F.sum(F.length("value") * F.col("count")).alias("total_chars"),
+            F.sum(characters * F.col("count")).alias("total_chars"),
         )
     )
-    declared = [(name, field.name, field.dataType == TEXT) for name, rows in tables.items() for field in rows.schema]
-    columns = small_frame(spark, declared, "table_name string, column_name string, is_text boolean")
-    return columns.join(measures, key, "left").select(
-        *key,
+
+
+def column_profile(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows, nulls, distinct values and, for text, characters of every column: enough to show that a copy is whole.
+
+    The columns of one type are measured together, so that no value has to be turned into text.
+    """
+    declared, cells = [], defaultdict(list)
+    for name, rows in tables.items():
+        of_type = defaultdict(list)
+        for field in rows.schema:
+            cell = F.struct(F.lit(len(declared)).alias("column_no"), F.col(field.name).alias("value"))
+            of_type[field.dataType].append(cell)
+            declared.append((len(declared), name, field.name, field.dataType == TEXT))
+        for data_type, numbered in of_type.items():
+            cells[data_type].append(rows.select(F.inline(F.array(*numbered))))
+    measures = union_all(_measures(union_all(parts)) for parts in cells.values())
+    columns = small_frame(spark, declared, "column_no int, table_name string, column_name string, is_text boolean")
+    return columns.join(measures, "column_no", "left").select(
+        "table_name",
+        "column_name",
         *[or_zero(name).alias(name) for name in ("row_count", "null_count", "distinct_count")],
         F.when(F.col("is_text"), or_zero("total_chars")).alias("total_chars"),
     )

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.frames import small_frame, union_all
 from tillhouse.operators.joins import lookup
 from tillhouse.quality.rules import DUPLICATE, INVALID, ORPHAN, is_accepted, reject_invalid, reject_orphans, tidied
-from tillhouse.reports.customers import PERSON
-from tillhouse.schema import CUSTOMERS, LOAD_TIERS, LONG, Table
+from tillhouse.schema import CUSTOMERS, LOAD_TIERS, LONG, PERSON, Table
 from tillhouse.session import in_parallel, materialize
 from tillhouse.sources.shop import Shop
 from tillhouse.sources.store import Part, Store
@@ -23,7 +22,7 @@ _OUTCOMES = (_KEPT, INVALID, ORPHAN, DUPLICATE)
 
 @dataclass(frozen=True)
 class Sifted:
-    """A table's written rows. The ``rejected`` have an ``outcome`` and a ``reason``, and each stands for ``copies`` rows."""
+    """A table's written rows. Each ``rejected`` one has an ``outcome``, a ``reason`` and its number of ``copies``."""
 
     kept: Part
     rejected: Part
@@ -83,11 +82,12 @@ def sift_tables(shop: Shop, store: Store, one_row_per_person: bool = True) -> di
 def load_report(shop: Shop, sifted: Mapping[str, Sifted]) -> DataFrame:
     """For each table the rows read, kept and rejected by outcome, counted from what was written."""
     names = small_frame(shop.spark, [(name,) for name in sifted], "table_name string")
-    rows = union_all(
-        part.read(shop.spark).select(F.lit(name).alias("table_name"), outcome.alias("outcome"), copies.alias("copies"))
-        for name, table in sifted.items()
-        for part, outcome, copies in [(table.kept, F.lit(_KEPT), F.lit(1)), (table.rejected, F.col("outcome"), F.col("copies"))]
-    )
+
+    def outcomes(table: Sifted) -> DataFrame:
+        kept = table.kept.read(shop.spark).select(F.lit(_KEPT).alias("outcome"), F.lit(1).alias("copies"))
+        return kept.unionByName(table.rejected.read(shop.spark).select(*kept.columns))
+
+    rows = union_all(outcomes(table).withColumn("table_name", F.lit(name)) for name, table in sifted.items())
     counts = rows.groupBy("table_name").agg(
         F.sum("copies").alias("rows_read"),
         *[F.sum(F.when(F.col("outcome") == name, F.col("copies"))).alias(f"rows_{name}") for name in _OUTCOMES],

@@ -13,8 +13,7 @@ from tillhouse.functions.arithmetic import or_zero
 from tillhouse.functions.dates import moment
 from tillhouse.models.training import publish_with_metrics
 from tillhouse.operators.joins import lookup
-from tillhouse.reports.revenue import PURCHASED
-from tillhouse.schema import LONG
+from tillhouse.schema import LONG, PURCHASED
 from tillhouse.session import materialize
 from tillhouse.sources.shop import Shop, Source
 from tillhouse.sources.store import Store

@@ -18,8 +18,8 @@ from tillhouse.models.training import (
     with_track_records,
 )
 from tillhouse.operators.joins import lookup
-from tillhouse.reports.delivery import DELIVERED
 from tillhouse.reports.reviews import order_review_totals
+from tillhouse.schema import DELIVERED
 from tillhouse.session import materialize
 from tillhouse.sources.shop import Shop, Source
 from tillhouse.sources.store import Store
@@ -91,7 +91,11 @@ def negative_review_model(
     store = Store.for_job(spark, output_dir, "review-model")
     examples = _examples(Shop.open(spark, source), cutoff)
     scored, path = train_and_score(examples, LogisticRegression(family="binomial", regParam=0.01, tol=1e-5), store)
-    risk = F.lit(0.5) if scored is None else F.round(vector_to_array("probability")[1], RISK_PLACES)
-    risks = store.write(RISKS, (examples if scored is None else scored).select("order_id", "is_negative", risk.alias("risk")))
-    publish_with_metrics(store, RISKS, risks, {"area_under_roc": ranking_quality(risks.read(spark))}, **{MODEL_PATH: path})
+    if scored is None:
+        rated = examples.withColumn("risk", F.lit(0.5))
+    else:
+        rated = scored.withColumn("risk", F.round(vector_to_array("probability")[1], RISK_PLACES))
+    risks = store.write(RISKS, rated.select("order_id", "is_negative", "risk"))
+    quality = {"area_under_roc": ranking_quality(risks.read(spark))}
+    publish_with_metrics(store, RISKS, risks, quality, **{MODEL_PATH: path})
     return store.read(RISKS)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.arithmetic import money_mean
 from tillhouse.models.training import feature_vector
 from tillhouse.reports.customers import buyer_measures
-from tillhouse.session import in_parallel, materialize
+from tillhouse.session import in_parallel
 from tillhouse.sources.shop import Shop, Source
 from tillhouse.sources.store import Replace, Store
 
@@ -19,9 +19,10 @@ STARTS = 3
 
 
 def _standardised(buyers: DataFrame) -> list[Column]:
-    """Recency and the logarithms of frequency and money, scaled to mean 0 and variance 1. A constant one is left out."""
+    """Recency and the logarithms of frequency and money, at mean 0 and variance 1. A constant one is left out."""
     axes = [F.col("recency"), F.log("frequency"), F.log1p("monetary")]
-    spreads = buyers.agg(*[F.struct(F.avg(axis), F.stddev_pop(axis), F.min(axis) < F.max(axis)) for axis in axes]).first()
+    summaries = [F.struct(F.avg(axis), F.stddev_pop(axis), F.min(axis) < F.max(axis)) for axis in axes]
+    spreads = buyers.agg(*summaries).first()
     return [(axis - mean) / deviation for axis, (mean, deviation, varies) in zip(axes, spreads) if varies]
 
 

@@ -23,10 +23,9 @@ from tillhouse.models.training import (
     with_track_records,
 )
 from tillhouse.operators.joins import lookup
-from tillhouse.reports.delivery import DELIVERED
 from tillhouse.reports.estimates import RANK_ACCURACY
 from tillhouse.reports.geography import located, seller_to_customer_km
-from tillhouse.reports.revenue import PURCHASED
+from tillhouse.schema import DELIVERED, PURCHASED
 from tillhouse.session import materialize
 from tillhouse.sources.shop import Shop, Source
 from tillhouse.sources.store import Store
@@ -50,7 +49,8 @@ def _predict(
     scored, path = train_and_score(examples, LinearRegression(regParam=RIDGE, solver="normal"), store)
     if scored is None:
         scored = examples.withColumn("prediction", F.lit(0.0))
-    median, highest = examples.filter("learning").agg(F.percentile_approx(actual, 0.5, RANK_ACCURACY), F.max(actual)).first()
+    learning = examples.filter("learning")
+    median, highest = learning.agg(F.percentile_approx(actual, 0.5, RANK_ACCURACY), F.max(actual)).first()
     estimate = F.greatest(F.least(F.expm1("prediction"), F.lit(highest or 0.0)), F.lit(0.0))
     results = store.write(table, scored.select(*shown, F.round(estimate, 4).alias(predicted)))
     errors = results.read(store.spark).agg(
@@ -95,7 +95,9 @@ def delivery_days_model(
     return _predict(store, "delivery_predictions", described, features, ["order_id", "actual_days"], "predicted_days")
 
 
-def freight_model(spark: SparkSession, source: Source, output_dir: str | None = None, cutoff: str = CUTOFF) -> DataFrame:
+def freight_model(
+    spark: SparkSession, source: Source, output_dir: str | None = None, cutoff: str = CUTOFF
+) -> DataFrame:
     """Estimate the freight of the items bought from ``cutoff`` on, from billable weight, distance and price."""
     shop = Shop.open(spark, source)
     orders = lookup(shop["shop_orders"], located(shop, "customer"), "customer_id", "left")

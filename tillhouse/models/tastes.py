@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.models.training import CUTOFF, before, publish_with_metrics
-from tillhouse.operators.baskets import Baskets
+from tillhouse.operators.baskets import Baskets, both_ways
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import number_rows, top_per_key
 from tillhouse.recommend.peers import bought_units
-from tillhouse.reports.customers import PERSON
+from tillhouse.schema import PERSON
 from tillhouse.session import materialize
 from tillhouse.sources.shop import Shop, Source
 from tillhouse.sources.store import Replace, Store
@@ -32,8 +32,7 @@ PRIOR_BUYERS = 10
 def _affinities(owned: DataFrame, buyers: DataFrame) -> DataFrame:
     """The ``score`` that owning ``product_id`` gives the product ``suggested``."""
     pairs = Baskets.gather(owned.toDF("basket", "item")).frequent_pairs(MIN_SHARED_BUYERS)
-    directions = [F.struct(F.col(first).alias("product_id"), F.col(second).alias("suggested")) for first, second in ("ab", "ba")]
-    directed = lookup(pairs.select(F.inline(F.array(*directions)), "count"), buyers, "product_id")
+    directed = lookup(both_ways(pairs, "product_id", "suggested"), buyers, "product_id")
     chance = F.col("count") / (F.col("buyers") + PRIOR_BUYERS)
     return directed.select("product_id", "suggested", chance.alias("score")).filter(F.col("score") >= MIN_CHANCE)
 
@@ -41,7 +40,8 @@ def _affinities(owned: DataFrame, buyers: DataFrame) -> DataFrame:
 def _best_new(candidates: DataFrame, owned: DataFrame, limit: int) -> DataFrame:
     scores = candidates.groupBy(PERSON, "product_id").agg(F.max("score").alias("score"))
     new = scores.join(owned, [PERSON, "product_id"], "left_anti")
-    return top_per_key(new, [PERSON], limit, [F.desc("score"), "product_id"]).select(PERSON, "rank", "product_id", "score")
+    best = top_per_key(new, [PERSON], limit, [F.desc("score"), "product_id"])
+    return best.select(PERSON, "rank", "product_id", "score")
 
 
 def _hits(lists: DataFrame, later: DataFrame, name: str) -> DataFrame:
@@ -60,12 +60,12 @@ def learned_customer_recommendations(
     bought = bought_units(shop).groupBy(PERSON, "product_id").agg(F.max(before(cutoff)).alias("early"))
     history = materialize(lookup(bought, shop["products"].select("product_id"), "product_id", "left_semi"))
     owned, later = (history.filter(F.col("early") == early).select(PERSON, "product_id") for early in (True, False))
-    buyers = owned.groupBy("product_id").agg(F.count("*").alias("buyers"))
+    buyers = materialize(owned.groupBy("product_id").agg(F.count("*").alias("buyers")))
     persons = materialize(owned.groupBy(PERSON).agg(F.count("*").alias("breadth")))
 
     affinities = store.write(AFFINITIES, _affinities(owned, buyers))
     related = lookup(owned, affinities.read(spark), "product_id").select(PERSON, "suggested", "score")
-    charts = number_rows(buyers, [F.desc("buyers"), "product_id"], "place")
+    charts = materialize(number_rows(buyers, [F.desc("buyers"), "product_id"], "place"))
     # However many of the best sellers a person owns, this many places leave enough that they don't.
     places = persons.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("breadth") + limit)))
     share = (F.col("buyers") / max(persons.count(), 1)).alias("score")

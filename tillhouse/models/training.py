@@ -15,7 +15,7 @@ from tillhouse.functions.arithmetic import or_zero
 from tillhouse.functions.dates import moment
 from tillhouse.operators.frames import small_frame
 from tillhouse.operators.joins import lookup
-from tillhouse.reports.revenue import PURCHASED
+from tillhouse.schema import PURCHASED
 from tillhouse.sources.store import Change, Part, Replace, Store
 
 logger = logging.getLogger(__name__)
@@ -53,8 +53,8 @@ def with_track_records(rows: DataFrame, keys: Sequence[str], values: Sequence[st
             / (F.col(f"_cases_{value}") - own.isNotNull().cast("int") + PRIOR_CASES)
             for value, own in excess.items()
         }
-        joined = lookup(described, totals, key, "left")
-        described = joined.select(*described.columns, *[or_zero(record).alias(name) for name, record in records.items()])
+        added = [or_zero(record).alias(name) for name, record in records.items()]
+        described = lookup(described, totals, key, "left").select(*described.columns, *added)
     return described
 
 

@@ -20,7 +20,10 @@ from tillhouse.operators.joins import lookup, many_to_many
 from tillhouse.operators.ranking import top_per_key
 from tillhouse.session import materialize
 
-SMALL_BASKET = 64
+# A basket with more different items than this is large.
+SMALL_BASKET = 256
+# One with more rows than this is taken to be large unseen, so that it is never gathered in one place.
+GATHERED_ROWS = 2048
 
 
 @dataclass(frozen=True)
@@ -37,13 +40,15 @@ class Baskets:
     @classmethod
     def gather(cls, members: DataFrame) -> Baskets:
         """Pack rows of ``basket`` and ``item``. An item that is repeated in a basket counts once."""
-        sizes = members.groupBy("basket").agg(F.count("*").alias("large_size"))
-        shard = F.pmod(F.xxhash64("item"), F.ceil(F.col("large_size") / SMALL_BASKET))
+        sizes = members.groupBy("basket").agg(F.count("*").alias("rows"))
+        oversized = materialize(sizes.filter(F.col("rows") > GATHERED_ROWS))
+        shard = F.pmod(F.xxhash64("item"), F.ceil(F.col("rows") / SMALL_BASKET))
+        large_size = F.coalesce("rows", F.when(F.size("items") > SMALL_BASKET, F.size("items")))
         packed = materialize(
-            lookup(members, sizes.filter(F.col("large_size") > SMALL_BASKET), "basket", "left")
-            .groupBy("basket", "large_size", shard)
+            lookup(members, oversized, "basket", "left")
+            .groupBy("basket", "rows", shard)
             .agg(F.sort_array(F.collect_set("item")).alias("items"))
-            .select("basket", "large_size", "items")
+            .select("basket", large_size.alias("large_size"), "items")
         )
         is_large = F.col("large_size").isNotNull()
         small, large = packed.agg(F.count_if(~is_large), F.count_distinct(F.when(is_large, F.col("basket")))).first()
@@ -63,13 +68,18 @@ class Baskets:
         return self.packed.select(F.explode("items").alias("item")).groupBy("item").count()
 
     def meetings(self, min_count: int) -> DataFrame:
-        """Rows of ``basket``, ``a``, ``b``: complete for every pair in at least ``min_count`` baskets, and never repeated."""
+        """Distinct rows of ``basket``, ``a``, ``b``, complete for every pair in at least ``min_count`` baskets."""
         small = pairs_within(self.small)
         return small.unionByName(large_meetings(self.large_members, small, min_count)) if self.has_large else small
 
     def frequent_pairs(self, min_count: int) -> DataFrame:
         """The pairs in at least ``min_count`` baskets, with their exact ``count``."""
-        return self.meetings(min_count).groupBy("a", "b").count().filter(F.col("count") >= min_count)
+        return count_frequent(self.meetings(min_count), min_count)
+
+
+def count_frequent(meetings: DataFrame, min_count: int) -> DataFrame:
+    """The pairs with at least ``min_count`` meetings, and their ``count``."""
+    return meetings.groupBy("a", "b").count().filter(F.col("count") >= min_count)
 
 
 def pairs_within(small: DataFrame) -> DataFrame:
@@ -79,6 +89,12 @@ def pairs_within(small: DataFrame) -> DataFrame:
     return firsts.withColumn("b", F.explode(later)).drop("items", "place", "large_size")
 
 
+def both_ways(pairs: DataFrame, first: str, second: str) -> DataFrame:
+    """Every pair once in each direction, with its sides named ``first`` and ``second``."""
+    ways = [F.struct(F.col(one).alias(first), F.col(other).alias(second)) for one, other in ("ab", "ba")]
+    return pairs.select(F.inline(F.array(*ways)), "*").drop("a", "b")
+
+
 def large_meetings(members: DataFrame, met_elsewhere: DataFrame, min_count: int) -> DataFrame:
     """Where the pairs that can reach ``min_count`` meet in large baskets.
 

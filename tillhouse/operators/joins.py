@@ -8,12 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import union_all
+from tillhouse.session import materialize
 
 TILE_ROWS = 1000
 
 _ROUTE = "_route"
 
 
+def _as_list(columns: str | Sequence[str]) -> list[str]:
+    return [columns] if isinstance(columns, str) else list(columns)
+
+
 def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``facts`` to ``dimension`` in a shape that lets Spark split a hot key over many tasks.
 
@@ -22,7 +27,7 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how:
     join's partitioning: an aggregate on the key, before or after, silently turns that off. Adding the key's
     hash to the join condition gives the join a partitioning of its own, so both conditions always hold.
     """
-    keys = [on] if isinstance(on, str) else list(on)
+    keys = _as_list(on)
     route = F.xxhash64(*[F.col(key).cast("string") for key in keys])
     joined = facts.withColumn(_ROUTE, route).join(dimension.withColumn(_ROUTE, route), [_ROUTE, *keys], how)
     return joined.drop(_ROUTE)
@@ -37,27 +42,28 @@ def flag_matches(facts: DataFrame, unique_keys: DataFrame, flag: str) -> DataFra
     return marked.withColumn(flag, F.col(flag).isNotNull())
 
 
-def many_to_many(left: DataFrame, right: DataFrame, on: str, tile: int = TILE_ROWS) -> DataFrame:
+def many_to_many(left: DataFrame, right: DataFrame, on: str | Sequence[str], tile: int = TILE_ROWS) -> DataFrame:
     """The inner join of two frames that may both repeat a key often, with each key's output shared out over tasks.
 
     Adaptive execution balances a join's input, not what it produces. Here each side of a busy key is cut into
     groups of about ``tile`` rows, and every group of the left meets every group of the right in a task of its own.
+    Both frames are read twice.
     """
-    sides = {"_left": left, "_right": right}
-    keys = union_all(rows.select(on, F.lit(side).alias("side")) for side, rows in sides.items())
+    keys, sides = _as_list(on), {"_left": left, "_right": right}
+    occurrences = union_all(rows.select(*keys, F.lit(side).alias("side")) for side, rows in sides.items())
     groups = [F.ceil(F.count_if(F.col("side") == side) / tile).alias(f"{side}_groups") for side in sides]
-    busy = keys.groupBy(on).agg(*groups).filter(F.greatest("_left_groups", "_right_groups") > 1)
+    busy = materialize(occurrences.groupBy(*keys).agg(*groups).filter(F.greatest("_left_groups", "_right_groups") > 1))
     tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def tiled(own: str, other: str) -> DataFrame:
         rows = sides[own]
         own_groups, other_groups = (F.greatest(f"{side}_groups", F.lit(1)) for side in (own, other))
         return (
-            lookup(rows, busy, on, "left")
+            lookup(rows, busy, keys, "left")
             .withColumn(own, F.pmod(F.xxhash64(*rows.columns), own_groups))
             .withColumn(other, F.explode(F.sequence(F.lit(0), other_groups - 1)))
             .select(*rows.columns, *sides)
-            .repartition(tasks, on, *sides)
+            .repartition(tasks, *keys, *sides)
         )
 
-    return tiled("_left", "_right").join(tiled("_right", "_left"), [on, *sides]).drop(*sides)
+    return tiled("_left", "_right").join(tiled("_right", "_left"), [*keys, *sides]).drop(*sides)

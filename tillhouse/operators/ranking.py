@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.arithmetic import or_zero
-from tillhouse.session import materialize
+from tillhouse.session import freeze
 
 SLICE = "slice_no"
 POSITION = "slice_position"
@@ -39,10 +39,10 @@ def sorted_slices(df: DataFrame, order: Order) -> DataFrame:
     """Sort ``df`` into consecutive slices, one per partition, and add ``SLICE`` and ``POSITION``.
 
     ``order`` must not leave ties. ``POSITION`` rises with it, in steps of one within a slice. The slice
-    borders come from a sample, so the result is materialized to make every later pass see the same ones.
+    borders come from a sample, so the result is frozen to make every later pass see the same ones.
     """
     placed = {SLICE: F.spark_partition_id(), POSITION: F.monotonically_increasing_id()}
-    return materialize(df.orderBy(*order).withColumns(placed))
+    return freeze(df.orderBy(*order).withColumns(placed))
 
 
 def number_rows(df: DataFrame, order: Order, name: str) -> DataFrame:

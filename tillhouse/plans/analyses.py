@@ -93,19 +93,16 @@ def write_analyses(shop: Shop, store: Store) -> list[Replace]:
     They run side by side and share what they have in common. No further one starts after a failure.
     """
 
-    def run(number: int) -> _Written:
+    def run(number: int) -> tuple[_Written, tuple]:
         name, report = ANALYSES[number - 1]
         try:
-            return _write(shop, store, f"analysis_{number:02d}_{name}", report)
+            done = _write(shop, store, f"analysis_{number:02d}_{name}", report)
         except Exception as error:
             raise AnalysisError(f"analysis {number} ({name}) failed") from error
+        return done, (number, name, done.row_count, done.path)
 
-    results = in_parallel(shop.spark, run, range(1, len(ANALYSES) + 1))
-    listing = small_frame(
-        shop.spark,
-        [(number, name, done.row_count, done.path) for number, ((name, _), done) in enumerate(zip(ANALYSES, results), 1)],
-        "analysis_no int, query_name string, row_count long, output_path string",
-    )
+    results, rows = zip(*in_parallel(shop.spark, run, range(1, len(ANALYSES) + 1)))
+    listing = small_frame(shop.spark, rows, "analysis_no int, query_name string, row_count long, output_path string")
     return [*[Replace(done.table, done.part) for done in results], Replace(ANALYSIS_LIST, listing)]
 
 

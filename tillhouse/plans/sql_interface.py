@@ -62,7 +62,8 @@ TABLE_FUNCTIONS = {
         )
         SELECT * FROM (
             SELECT row_number() OVER (ORDER BY co_customer_count DESC, product_id) AS rank, product_id, category,
-                   co_customer_count, CAST(round(CAST(units AS DECIMAL(20)) / co_customer_count, 2) AS DOUBLE) AS avg_peer_purchase
+                   co_customer_count,
+                   CAST(round(CAST(units AS DECIMAL(20)) / co_customer_count, 2) AS DOUBLE) AS avg_peer_purchase
             FROM offered LEFT ANTI JOIN owned USING (product_id) JOIN product_catalog USING (product_id)
         )
         WHERE rank <= how_many
@@ -71,7 +72,7 @@ TABLE_FUNCTIONS = {
 
 
 def register_sql(spark: SparkSession, source: Source) -> None:
-    """Make the shop's tables, ``REPORT_VIEWS``, ``TABLE_FUNCTIONS``, ``shipping_days`` and ``order_total`` usable in SQL.
+    """Offer the shop's tables, ``REPORT_VIEWS``, ``TABLE_FUNCTIONS``, ``shipping_days`` and ``order_total`` in SQL.
 
     The views show the shop as it is now. Customer scores and pair counts are computed here, once; the rest on use.
     """

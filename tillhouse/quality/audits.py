@@ -11,8 +11,7 @@ from tillhouse.functions.arithmetic import money_sum, or_zero
 from tillhouse.functions.logic import first_that_applies
 from tillhouse.operators.frames import union_all
 from tillhouse.quality.rules import is_invalid, violations
-from tillhouse.reports.customers import PERSON
-from tillhouse.schema import INVENTORY, MONEY_TOTAL, SOURCE_TABLES, TABLES, Table
+from tillhouse.schema import INVENTORY, MONEY_TOTAL, PERSON, SOURCE_TABLES, TABLES, Table
 from tillhouse.sources.shop import Shop, Source
 from tillhouse.sources.store import Replace, Store
 
@@ -48,10 +47,11 @@ def _breaking_rows(rows: DataFrame, table: Table) -> DataFrame:
 
 
 def rule_violation_counts(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
-    """Publish every row that breaks a required, length or range rule, with all that it breaks, and count them per rule."""
+    """Publish the rows that break required, length or range rules, with all they break, and count them per rule."""
     shop = Shop.open(spark, source)
     store = Store.for_job(spark, output_dir, "rule-audit")
-    store.publish(Replace(BREAKING_ROWS, union_all(_breaking_rows(shop[table.name], table) for table in AUDITED_TABLES)))
+    breaking = union_all(_breaking_rows(shop[table.name], table) for table in AUDITED_TABLES)
+    store.publish(Replace(BREAKING_ROWS, breaking))
     return (
         store.read(BREAKING_ROWS)
         .select("table_name", F.inline("broken_rules"))

@@ -38,7 +38,10 @@ class Deletion:
 
 def _children(shop: Shop, parent: str, rule: OnDelete) -> list[str]:
     children = [
-        table.name for table in TABLES.values() for link in table.links if (link.parent, link.on_delete) == (parent, rule)
+        table.name
+        for table in TABLES.values()
+        for link in table.links
+        if (link.parent, link.on_delete) == (parent, rule)
     ]
     if (parent, rule) == ("products", OnDelete.CASCADE):
         children += [name for name in PRODUCT_RECORDS if name in shop]
@@ -63,8 +66,9 @@ def delete_rows(spark: SparkSession, source: Source, table: str, keys: Keys, out
     store = Store.for_job(spark, output_dir, "delete")
     changes, doomed = [], listed
 
+    blocking_rows = F.count("*").alias("blocking_rows")
     blockers = [
-        _rows_per_key(shop[child], listed, F.count("*").alias("blocking_rows"), F.lit(f"named in {child}").alias("reason"))
+        _rows_per_key(shop[child], listed, blocking_rows).withColumn("reason", F.lit(f"named in {child}"))
         for child in _children(shop, table, OnDelete.RESTRICT)
     ]
     if blockers:
@@ -83,7 +87,7 @@ def delete_rows(spark: SparkSession, source: Source, table: str, keys: Keys, out
 
 
 def purge_canceled_orders(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
-    """Delete the canceled orders with their items and reviews. Returns what went with each, and the payments that stay."""
+    """Delete the canceled orders with their items and reviews. Returns what went with each, and its payments."""
     shop = Shop.open(spark, source)
     canceled = shop["shop_orders"].filter(F.col("order_status") == "canceled")
     deleted = report = delete_rows(spark, shop, "shop_orders", canceled, output_dir).listed
@@ -100,7 +104,7 @@ def purge_canceled_orders(spark: SparkSession, source: Source, output_dir: str |
 def retire_sold_out_products(
     spark: SparkSession, source: Source, output_dir: str | None = None, products: Keys | None = None
 ) -> DataFrame:
-    """Delete ``products``, by default the sold-out ones, with their stock rows. One that was ever ordered is refused."""
+    """Delete ``products``, by default the sold-out ones, with their stock. One that was ever ordered is refused."""
     shop = Shop.open(spark, source)
     if products is None:
         products = shop["inventory"].filter(F.col("stock_qty") == 0)
@@ -129,9 +133,13 @@ def drop_categories(
     """
     shop = Shop.open(spark, source)
     if categories is None:
-        categories = shop["category_translation"].filter(F.col("product_category_name_english").startswith(english_prefix))
+        has_prefix = F.col("product_category_name_english").startswith(english_prefix)
+        categories = shop["category_translation"].filter(has_prefix)
     dropped = delete_rows(spark, shop, "category_translation", categories, output_dir).listed
     category = F.col("product_category_name")
     return flag_matches(shop["products"], dropped, "changed").select(
-        "product_id", category.alias("old_category"), F.when(~F.col("changed"), category).alias("new_category"), "changed"
+        "product_id",
+        category.alias("old_category"),
+        F.when(~F.col("changed"), category).alias("new_category"),
+        "changed",
     )

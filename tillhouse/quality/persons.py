@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.reports.customers import PERSON
-from tillhouse.schema import CUSTOMERS, SHOP_ORDERS
+from tillhouse.schema import CUSTOMERS, PERSON, SHOP_ORDERS
 from tillhouse.sources.shop import Shop, Source
 from tillhouse.sources.store import Part, Replace, Store
 
@@ -24,7 +23,8 @@ def merge_repeat_customers(spark: SparkSession, source: Source, output_dir: str
         "customers", lookup(shop["customers"], survivors, PERSON), F.col("customer_id") == F.col("survivor_id")
     )
     ids = {"old_customer_id": F.col("customer_id"), "customer_id": F.coalesce("survivor_id", "customer_id")}
-    repointed = lookup(shop["shop_orders"], Part.combined([kept, merged]).read(spark), "customer_id", "left").withColumns(ids)
+    everyone = Part.combined([kept, merged]).read(spark)
+    repointed = lookup(shop["shop_orders"], everyone, "customer_id", "left").withColumns(ids)
     orders = store.write("shop_orders", repointed.select(*SHOP_ORDERS.columns, "old_customer_id", PERSON))
     store.publish(
         Replace("customers", kept.narrowed(CUSTOMERS.columns)),

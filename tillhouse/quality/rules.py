@@ -24,7 +24,8 @@ def trimmed(rows: DataFrame, table: Table) -> DataFrame:
 def tidied(rows: DataFrame, table: Table) -> DataFrame:
     """The rows trimmed, and with the defaults in place of nulls."""
     defaulted = [field for field in table.fields if field.default is not None]
-    return trimmed(rows, table).withColumns({field.name: F.coalesce(field.name, F.lit(field.default)) for field in defaulted})
+    filled = {field.name: F.coalesce(field.name, F.lit(field.default)) for field in defaulted}
+    return trimmed(rows, table).withColumns(filled)
 
 
 def _field_rules(field: Field) -> dict[str, Column]:
@@ -75,10 +76,11 @@ def reject_invalid(rows: DataFrame, table: Table) -> DataFrame:
 
 
 def reject_orphans(rows: DataFrame, table: Table, parents: Mapping[str, DataFrame]) -> DataFrame:
-    """Reject the rows with a non-null reference that its table among ``parents`` lacks. Other references aren't checked."""
+    """Reject the rows with a non-null reference that its table among ``parents`` lacks. Others aren't checked."""
     for link in table.links:
         if link.parent in parents:
-            flagged = flag_matches(rows, parents[link.parent].select(*TABLES[link.parent].key).toDF(link.name), "has_parent")
+            parent_keys = parents[link.parent].select(*TABLES[link.parent].key).toDF(link.name)
             is_orphan = F.col(link.name).isNotNull() & ~F.col("has_parent")
-            rows = rejected_as(flagged, ORPHAN, F.when(is_orphan, f"{link.name}: not in {link.parent}")).drop("has_parent")
+            reason = F.when(is_orphan, f"{link.name}: not in {link.parent}")
+            rows = rejected_as(flag_matches(rows, parent_keys, "has_parent"), ORPHAN, reason).drop("has_parent")
     return rows

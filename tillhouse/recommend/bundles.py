@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.arithmetic import percent
-from tillhouse.operators.baskets import Baskets
+from tillhouse.operators.baskets import Baskets, count_frequent
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import lookup
@@ -23,19 +23,16 @@ def frequent_product_sets(
     Sets grow one product at a time, and only from frequent ones. A larger set is two sets that differ in their
     last product and meet in an order, so every step is again a search for frequent pairs.
     """
-    orders = Shop.open(spark, source).shared(order_baskets)
-    found = orders.meetings(min_orders).select(F.col("basket").alias("order_id"), F.array("a", "b").alias("item"))
+    orders = baskets = Shop.open(spark, source).shared(order_baskets)
     levels = []
     for size in range(2, max_size + 1):
+        product_set = (F.array("a", "b") if size == 2 else F.array_union("a", "b")).alias("item")
+        meetings = baskets.meetings(min_orders)
+        frequent = materialize(count_frequent(meetings, min_orders))
+        levels.append(frequent.select(product_set, "count"))
         if size < max_size:
-            found = materialize(found)
-        frequent = found.groupBy("item").count().filter(F.col("count") >= min_orders)
-        levels.append(frequent)
-        if size < max_size:
-            with_stem = F.struct("order_id", F.slice("item", 1, size - 1).alias("stem"))
-            members = lookup(found, frequent, "item", "left_semi").select(with_stem.alias("basket"), "item")
-            meetings = Baskets.gather(members).meetings(min_orders)
-            found = meetings.select("basket.order_id", F.array_union("a", "b").alias("item"))
+            found = lookup(meetings, frequent, ["a", "b"], "left_semi")
+            baskets = Baskets.gather(materialize(found.select(F.struct("basket", "a").alias("basket"), product_set)))
     return union_all(levels).select(
         F.array_join("item", ",").alias("product_set"),
         F.size("item").alias("set_size"),

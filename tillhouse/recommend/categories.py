@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.arithmetic import or_zero, percent
-from tillhouse.operators.baskets import pairs_within
+from tillhouse.operators.baskets import both_ways, pairs_within
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import top_ranked
 from tillhouse.session import materialize
@@ -30,8 +30,7 @@ def category_pairs(shop: Shop) -> DataFrame:
         .count()
     )
     pairs = pairs_within(mixes).groupBy("a", "b").agg(F.sum("count").alias("co_purchase_count"))
-    both_ways = F.array(*[F.struct(*[F.col(side).alias(name) for side, name in zip(way, CELL)]) for way in ("ab", "ba")])
-    return materialize(pairs.select(F.inline(both_ways), "co_purchase_count"))
+    return materialize(both_ways(pairs, *CELL))
 
 
 def category_cross_sell(spark: SparkSession, source: Source) -> DataFrame:
@@ -50,7 +49,8 @@ def cross_sell_cells(spark: SparkSession, source: Source, size: int = 15) -> Dat
     """Shared orders for every two of the ``size`` most cross-sold categories; 0 where they never meet."""
     pairs = Shop.open(spark, source).shared(category_pairs)
     weights = pairs.groupBy("category_a").agg(F.sum("co_purchase_count").alias("weight"))
-    chosen = top_ranked(weights, size, [F.desc("weight"), "category_a"]).agg(F.collect_list("category_a").alias("names"))
+    heaviest = top_ranked(weights, size, [F.desc("weight"), "category_a"])
+    chosen = heaviest.agg(F.collect_list("category_a").alias("names"))
     cells = chosen.withColumn("category_a", F.explode("names")).withColumn("category_b", F.explode("names"))
     return cells.join(pairs, list(CELL), "left").select(*CELL, or_zero("co_purchase_count").alias("co_purchase_count"))
 

@@ -6,22 +6,19 @@ bought them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.arithmetic import or_zero, rounded_ratio
-from tillhouse.operators.frames import union_all
-from tillhouse.operators.joins import flag_matches, lookup, many_to_many
-from tillhouse.operators.ranking import POSITION, sorted_slices, top_per_key, top_ranked
-from tillhouse.reports.customers import PERSON
+from tillhouse.functions.arithmetic import rounded_ratio
+from tillhouse.operators.joins import lookup
+from tillhouse.operators.ranking import top_ranked
+from tillhouse.recommend.peer_tallies import best_peer_candidates
+from tillhouse.schema import PERSON
 from tillhouse.session import materialize
 from tillhouse.sources.shop import Shop, Source
 from tillhouse.sources.store import Replace, Store
 
-# Whoever bought more different products than this is a wholesaler rather than a shopper.
-SHOPPER_PRODUCTS = 500
-# The widest wholesalers are nearly everybody's peers. Each gets one bit of a long; the others count as plain peers.
-TRACKED_WHOLESALERS = 63
+RECOMMENDATIONS = "customer_recommendations"
 
 
 def bought_units(shop: Shop) -> DataFrame:
@@ -39,10 +36,6 @@ def _peer_columns() -> list[Column]:
     return [F.col("peers").alias("co_customer_count"), mean_units.alias("avg_peer_purchase")]
 
 
-def _tally(bought: DataFrame, *keys: str) -> DataFrame:
-    return bought.groupBy(*keys).agg(F.count("*").alias("peers"), F.sum("units").alias("units"))
-
-
 def busiest_buyer(shop: Shop) -> str | None:
     """The person with the most orders that have items."""
     orders = shop.with_customers(shop["shop_orders"]).join(
@@ -61,119 +54,22 @@ def customer_recommendations_lookup(
     bought = shop.shared(purchases)
     owned = bought.filter(F.col(PERSON) == wanted).select("product_id")
     peers = lookup(bought, owned, "product_id", "left_semi").select(PERSON).distinct()
-    candidates = _tally(lookup(bought, peers, PERSON, "left_semi"), "product_id").join(owned, "product_id", "left_anti")
+    candidates = (
+        lookup(bought, peers, PERSON, "left_semi")
+        .groupBy("product_id")
+        .agg(F.count("*").alias("peers"), F.sum("units").alias("units"))
+        .join(owned, "product_id", "left_anti")
+    )
     best = top_ranked(candidates.join(shop.catalog, "product_id"), limit, [F.desc("peers"), "product_id"])
     return best.select(wanted.alias(PERSON), "rank", "product_id", "category", *_peer_columns())
 
 
-class PeerTallies:
-    """Counts everybody's peers per candidate, exactly, without listing the pairs of persons who share a best seller.
-
-    A shopper's peers fall into three disjoint groups, and the first two are tallied once for everyone they apply to:
-
-    - the buyers of the shopper's ``anchor``, their most popular product;
-    - their ``circle``, the tracked wholesalers among their peers;
-    - the rest, who share only less popular products. Only these are listed for each person.
-
-    A wholesaler has neither anchor nor circle. Persons and products go by numbers here, products in id order.
-    """
-
-    def __init__(self, shop: Shop):
-        bought = shop.shared(purchases)
-        buyers = bought.groupBy("product_id").agg(F.count("*").alias("buyers"))
-        known = flag_matches(buyers, shop["products"].select("product_id"), "known")
-        self.products = sorted_slices(known, ["product_id"]).withColumnRenamed(POSITION, "product")
-        persons = bought.groupBy(PERSON).agg(F.count("*").alias("breadth"))
-        self.persons = materialize(persons.withColumn("person", F.monotonically_increasing_id()))
-        wide = self.persons.filter(F.col("breadth") > SHOPPER_PRODUCTS)
-        tracked = top_ranked(wide, TRACKED_WHOLESALERS, [F.desc("breadth"), "person"])
-        bits = tracked.select("person", F.expr("shiftleft(1L, rank - 1)").alias("bit"))
-        self.bought = materialize(
-            lookup(lookup(bought, self.products, "product_id"), self.persons, PERSON)
-            .join(F.broadcast(bits), "person", "left")
-            .select("person", "product", "units", "buyers", "known", "breadth", "bit")
-        )
-        self.wholesale = self.bought.filter(F.col("bit").isNotNull())
-        circles = self.wholesale.groupBy("product").agg(F.bit_or("bit").alias("circle"))
-        self.shoppers = materialize(
-            lookup(self.bought.filter(F.col("breadth") <= SHOPPER_PRODUCTS), circles, "product", "left")
-            .groupBy("person", "breadth")
-            .agg(F.max(F.struct("buyers", "product")).product.alias("anchor"), F.bit_or("circle").alias("circle"))
-        )
-
-    def _as_peers(self, bought: DataFrame, product: str) -> DataFrame:
-        """Purchases of those who have something to suggest, which takes a second product."""
-        return bought.filter(F.col("breadth") > 1).select(F.col("person").alias("peer"), F.col("product").alias(product))
-
-    def _tally_peers(self, peers: DataFrame, owner: str) -> DataFrame:
-        offers = self.bought.filter("known").select(F.col("person").alias("peer"), "product", "units")
-        return _tally(many_to_many(peers.select(owner, "peer"), offers, "peer"), owner, "product")
-
-    def by_anchor(self) -> DataFrame:
-        buyers = self._as_peers(self.bought.filter(F.col("bit").isNull()), "anchor")
-        anchors = self.shoppers.select("anchor").distinct()
-        return self._tally_peers(lookup(buyers, anchors, "anchor", "left_semi"), "anchor")
-
-    def by_circle(self) -> DataFrame:
-        circles = self.shoppers.select("circle").dropna().distinct()
-        bits = F.lit([1 << place for place in range(TRACKED_WHOLESALERS)])
-        members = circles.withColumn("bit", F.explode(bits)).filter(F.col("circle").bitwiseAND(F.col("bit")) != 0)
-        offers = self.wholesale.filter("known").select("bit", "product", "units")
-        return _tally(many_to_many(members, offers, "bit"), "circle", "product")
-
-    def by_person(self) -> DataFrame:
-        anchored = lookup(self.bought, self.shoppers.select("person", "anchor"), "person", "left")
-        seekers = anchored.filter(~F.col("product").eqNullSafe(F.col("anchor"))).select("person", "anchor", "product")
-        holders = self.bought.filter(F.col("breadth") > 1).select(F.col("person").alias("peer"), "product", "bit")
-        met = (
-            many_to_many(seekers, holders, "product")
-            .filter((F.col("peer") != F.col("person")) & (F.col("anchor").isNull() | F.col("bit").isNull()))
-            .select("person", "anchor", "peer")
-            .distinct()
-        )
-        remaining = lookup(met, self._as_peers(self.bought, "anchor"), ["peer", "anchor"], "left_anti")
-        return self._tally_peers(materialize(remaining.select("person", "peer")), "person")
-
-    def best(self, limit: int) -> DataFrame:
-        """Every person's first ``limit`` candidates with their ``rank``, ``peers`` and ``units``."""
-        shared = {"anchor": materialize(self.by_anchor()), "circle": materialize(self.by_circle())}
-        order = [F.desc("peers"), "product"]
-
-        def add_shared(tallies: DataFrame, *owners: str) -> DataFrame:
-            for owner in owners:
-                more = shared[owner].toDF(owner, "product", "more_peers", "more_units")
-                sums = {name: F.col(name) + or_zero(f"more_{name}") for name in ("peers", "units")}
-                tallies = lookup(tallies, more, [owner, "product"], "left").withColumns(sums)
-                tallies = tallies.drop("more_peers", "more_units")
-            return tallies
-
-        # A product that no listed peer bought must lead the shared tallies to win, once the shopper's own are skipped.
-        depth = limit + SHOPPER_PRODUCTS
-        kinds = self.shoppers.select("anchor", or_zero("circle").alias("circle")).distinct()
-        circle_leaders = top_per_key(shared["circle"], ["circle"], depth, order).drop("rank")
-        from_circle = lookup(many_to_many(kinds, circle_leaders, "circle"), shared["anchor"], ["anchor", "product"], "left_anti")
-        from_anchor = add_shared(many_to_many(kinds, shared["anchor"], "anchor"), "circle")
-        leaders = top_per_key(from_anchor.unionByName(from_circle), ["anchor", "circle"], depth, order)
-        places = self.shoppers.withColumns({"circle": or_zero("circle")}).withColumn(
-            "rank", F.explode(F.sequence(F.lit(1), (F.col("breadth") + limit).cast("int")))
-        )
-        led = lookup(places, leaders, ["anchor", "circle", "rank"])
-
-        listed = add_shared(lookup(self.by_person(), self.shoppers, "person", "left"), "anchor", "circle")
-        candidates = union_all(part.select("person", "product", "peers", "units") for part in (led, listed))
-        new = candidates.join(self.bought, ["person", "product"], "left_anti")
-        # A product can come from both sources. Its listed row has the full count, and so sorts first.
-        shortlist = top_per_key(new, ["person"], 2 * limit, order)
-        first = F.row_number().over(Window.partitionBy("person", "product").orderBy("rank")) == 1
-        return top_per_key(shortlist.withColumn("first", first).filter("first"), ["person"], limit, order)
-
-
 def customer_recommendations_all(
     spark: SparkSession, source: Source, output_dir: str | None = None, limit: int = 5
 ) -> DataFrame:
     """Publish every buyer's best candidates, with the number of peers who bought each and their mean units."""
-    tallies = PeerTallies(Shop.open(spark, source))
-    named = lookup(tallies.best(limit).join(tallies.persons, "person"), tallies.products, "product")
+    shop = Shop.open(spark, source)
     store = Store.for_job(spark, output_dir, "peer-recommendations")
-    store.publish(Replace("customer_recommendations", named.select(PERSON, "rank", "product_id", *_peer_columns())))
-    return store.read("customer_recommendations")
+    best = best_peer_candidates(shop.shared(purchases), shop["products"].select("product_id"), limit)
+    store.publish(Replace(RECOMMENDATIONS, best.select(PERSON, "rank", "product_id", *_peer_columns())))
+    return store.read(RECOMMENDATIONS)

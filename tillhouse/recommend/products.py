@@ -64,7 +64,7 @@ def product_recommendations(
 def recommendation_publish(
     spark: SparkSession, source: Source, output_dir: str | None = None, limit: int = 10, min_orders: int = MIN_ORDERS
 ) -> DataFrame:
-    """Publish the pair rules and the serving table: suggestions in both directions among well-reviewed products in stock.
+    """Publish the pair rules and the serving table: two-way suggestions among well-reviewed products in stock.
 
     Both tables change in one step. The serving table is sorted by product, so ``suggestions_for`` reads little of it.
     """

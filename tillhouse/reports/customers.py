@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from tillhouse.functions.arithmetic import money_mean, money_sum, percent_of_total, rounded_mean
 from tillhouse.functions.dates import calendar_days
 from tillhouse.operators.quantiles import add_tiles
-from tillhouse.reports.revenue import PURCHASED, delivered_sales
+from tillhouse.reports.revenue import delivered_sales
+from tillhouse.schema import PERSON, PURCHASED
 from tillhouse.session import materialize
 from tillhouse.sources.shop import Shop, Source
 
-PERSON = "customer_unique_id"
 SCORE_LEVELS = 5
 
 # Names for the recency scores 1 to 5: in the segment report, and shortened for charts.

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from tillhouse.functions.arithmetic import percent, rounded_mean
 from tillhouse.functions.dates import hours_between, month_of, shipping_days
 from tillhouse.operators.quantiles import exact_median
+from tillhouse.schema import DELIVERED
 from tillhouse.sources.shop import Shop, Source
 
-DELIVERED = "order_delivered_customer_date"
-
 # A state is fast or medium if its mean shipping days are under these.
 FAST_DAYS = 15
 MEDIUM_DAYS = 25

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import hours_between, month_of
-from tillhouse.reports.customers import PERSON, SCORE_LEVELS, buyer_measures, score_measures
-from tillhouse.reports.delivery import DELIVERED
-from tillhouse.reports.revenue import PURCHASED
+from tillhouse.reports.customers import SCORE_LEVELS, buyer_measures, score_measures
+from tillhouse.schema import DELIVERED, PERSON, PURCHASED
 from tillhouse.sources.shop import Shop, Source
 
 # Quantile sketches are off by at most one in this many ranks.

@@ -9,7 +9,7 @@ from tillhouse.functions.arithmetic import money_sum, or_zero
 from tillhouse.functions.dates import shipping_days
 from tillhouse.functions.geo import great_circle_km
 from tillhouse.operators.joins import lookup
-from tillhouse.reports.delivery import DELIVERED
+from tillhouse.schema import DELIVERED
 from tillhouse.sources.shop import Shop, Source
 
 # The country's bounds in degrees. Points outside are swapped, sign-flipped or zeroed.
@@ -44,7 +44,8 @@ def seller_to_customer_km() -> Column:
 def delivered_shipments(shop: Shop) -> DataFrame:
     """One row per known seller in each delivered order of a known customer, with both locations and ``km``."""
     parcels = shop.items.groupBy("order_id", "seller_id").agg(F.sum("freight_value").alias("freight"))
-    orders = lookup(shop.delivered_orders.filter(F.col(DELIVERED).isNotNull()), located(shop, "customer"), "customer_id")
+    arrived = shop.delivered_orders.filter(F.col(DELIVERED).isNotNull())
+    orders = lookup(arrived, located(shop, "customer"), "customer_id")
     shipments = lookup(lookup(parcels, orders, "order_id"), located(shop, "seller"), "seller_id")
     return shipments.withColumn("km", seller_to_customer_km())
 

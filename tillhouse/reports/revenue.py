@@ -9,11 +9,9 @@ from tillhouse.functions.arithmetic import money_mean, money_sum, rounded_ratio
 from tillhouse.functions.dates import moment, month_of
 from tillhouse.functions.text import fold_spelling
 from tillhouse.reports.orders import order_full, order_totals
-from tillhouse.schema import MONEY_TOTAL
+from tillhouse.schema import MONEY_TOTAL, PURCHASED
 from tillhouse.sources.shop import Shop, Source
 
-PURCHASED = "order_purchase_timestamp"
-
 
 def delivered_sales(shop: Shop) -> DataFrame:
     """The delivered orders that have items, with their totals."""
@@ -83,7 +81,8 @@ def state_monthly_revenue(
         sales = sales.filter(F.col("customer_state") == state)
     if year is not None:
         # A range, unlike year(...), reaches the Parquet scan.
-        sales = sales.filter((F.col(PURCHASED) >= moment(f"{year:04d}")) & (F.col(PURCHASED) < moment(f"{year + 1:04d}")))
+        start, end = moment(f"{year:04d}"), moment(f"{year + 1:04d}")
+        sales = sales.filter((F.col(PURCHASED) >= start) & (F.col(PURCHASED) < end))
     return (
         sales.groupBy(
             F.col("customer_state").alias("state"),

@@ -15,6 +15,11 @@ MONEY = T.DecimalType(10, 2)
 MONEY_TOTAL = T.DecimalType(18, 2)
 DEGREES = T.DecimalType(12, 8)
 
+# The columns that identify a person, and say when an order was bought and when it arrived.
+PERSON = "customer_unique_id"
+PURCHASED = "order_purchase_timestamp"
+DELIVERED = "order_delivered_customer_date"
+
 # The stages of an order's life.
 ORDER_STATUSES = ("created", "approved", "invoiced", "processing", "shipped", "delivered", "canceled", "unavailable")
 

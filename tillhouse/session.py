@@ -4,19 +4,26 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.sources.files import Folder
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 CONCURRENT_ACTIONS = 6
 
+_APPLICATION_SCRATCH = f"scratch-{uuid.uuid4().hex}"
+_BLOCK_SCRATCH: ContextVar[str | None] = ContextVar("block_scratch", default=None)
+
 _DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -53,11 +60,40 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared folder, keeping its partitions and their row order.
+def _scratch_folder(spark: SparkSession) -> str:
+    return _BLOCK_SCRATCH.get() or Folder(spark, shared_folder(spark)).make_until_exit(_APPLICATION_SCRATCH)
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that are materialized inside the block at its end, so that a long stream piles none up."""
+    with Folder(spark, shared_folder(spark)).scratch() as path:
+        outer = _BLOCK_SCRATCH.set(path)
+        try:
+            yield
+        finally:
+            _BLOCK_SCRATCH.reset(outer)
+
 
-    Unlike a cache, the copy outlives the executors that wrote it.
+def materialize(df: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute ``df`` once into a table in the shared folder, and open it in its own session or in ``reader``.
+
+    Unlike a cache, the table outlives the executors that wrote it. Later steps read only the columns they need,
+    and Spark plans their joins by its measured size. It is removed when the application ends.
     """
+    spark = reader or df.sparkSession
+    path = f"{_scratch_folder(spark)}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """Materialize independent frames side by side."""
+    return in_parallel(frames[0].sparkSession, materialize, frames)
+
+
+def freeze(df: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as a checkpoint, which keeps the partitions and the order of their rows."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
 
@@ -68,7 +104,7 @@ def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: It
     The first error cancels the items not yet started and is raised once the running ones have ended.
     """
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         wait(futures, return_when=FIRST_EXCEPTION)
         pool.shutdown(cancel_futures=True)
     return [future.result() for future in futures]

@@ -28,6 +28,13 @@ class Folder:
         self._files.mkdirs(self._child(name))
         return f"{self.path}/{name}"
 
+    def make_until_exit(self, name: str) -> str:
+        """Like ``make``. If this call creates the subfolder, it is removed when the application ends."""
+        if not self.exists(name):
+            self.make(name)
+            self._files.deleteOnExit(self._child(name))
+        return f"{self.path}/{name}"
+
     @contextmanager
     def scratch(self) -> Iterator[str]:
         """An unused path inside the folder. Whatever is written there is removed at the end of the block."""

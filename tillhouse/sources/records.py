@@ -34,7 +34,7 @@ def _typed(text: Column, field: Field) -> Column:
 
 
 def parse_records(records: DataFrame, table: Table) -> DataFrame:
-    """The data records meant for ``table``, with its typed columns and a ``flaw``, which is null if they are readable."""
+    """The data records meant for ``table``, with its typed columns and a ``flaw``, null if they are readable."""
     line, fields = F.col("_line"), F.col("_fields")
     has_quotes = line.contains('"')
     quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)

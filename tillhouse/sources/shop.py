@@ -90,7 +90,7 @@ class Shop:
         return self["shop_orders"].filter(F.col("order_status") == "delivered")
 
     def reviews(self, *columns: str) -> DataFrame:
-        """Reviews with a valid score, repeats removed: ``order_id``, ``review_id``, ``review_score`` and ``columns``."""
+        """Distinct reviews with a valid score: ``order_id``, ``review_id``, ``review_score`` and ``columns``."""
         scored = self["order_reviews"].filter(F.col("review_score").between(1, 5))
         return scored.select("order_id", "review_id", "review_score", *columns).distinct()
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.arithmetic import or_zero
 from tillhouse.operators.frames import small_frame
 from tillhouse.schema import Table
-from tillhouse.session import shared_folder
+from tillhouse.session import materialize, scratch_space
 from tillhouse.sources.files import Folder
 from tillhouse.sources.shop import Shop
 from tillhouse.sources.store import Change, Store
@@ -121,9 +121,8 @@ class Stream:
         the job's session, where adaptive execution can split hot keys; in a stateful stream it is switched off.
         """
         last = store.marks[self.name]["batch"]
-        with Folder(store.spark, shared_folder(store.spark)).scratch() as path:
-            batch.write.parquet(path)
-            rows = store.spark.read.schema(batch.schema).parquet(path)
+        with scratch_space(store.spark):
+            rows = materialize(batch, store.spark)
             if last is None or (number > last and not rows.isEmpty()):
                 self._publish(store, self.apply(rows), number)
 

@@ -60,14 +60,15 @@ def _count_batch(store: Store, members: DataFrame) -> Step:
 
 
 def current_pairs(store: Store, min_orders: int = MIN_ORDERS) -> DataFrame:
-    """The exact frequent pairs as of the store's last batch, with the orders of each product. The stream may be running."""
-    small, large = store.read(PAIR_COUNTS), store.read(LARGE_MEMBERS)
-    sized = lookup(large, large.groupBy("basket").agg(F.count("*").alias("large_size")), "basket")
-    in_large = large_meetings(sized, small, min_orders).select("a", "b", F.lit(1).alias("count"))
-    pairs = small.unionByName(in_large).groupBy("a", "b").sum("count").toDF(*PAIR, "co_purchase_count")
-    frequent = pairs.filter(F.col("co_purchase_count") >= min_orders)
+    """The exact frequent pairs as of the last batch, with each product's orders. The stream may be running."""
+    pairs, large = store.read(PAIR_COUNTS), store.read(LARGE_MEMBERS)
+    if not large.isEmpty():
+        sized = lookup(large, large.groupBy("basket").agg(F.count("*").alias("large_size")), "basket")
+        in_large = large_meetings(sized, pairs, min_orders).select("a", "b", F.lit(1).alias("count"))
+        pairs = pairs.unionByName(in_large).groupBy("a", "b").agg(F.sum("count").alias("count"))
+    frequent = pairs.filter(F.col("count") >= min_orders).toDF(*PAIR, "co_purchase_count")
     counted = for_both_products(frequent, store.read(PRODUCT_COUNTS).toDF("product_id", "orders"))
-    return counted.select(*pairs.columns, "orders_a", "orders_b")
+    return counted.select(*frequent.columns, "orders_a", "orders_b")
 
 
 def stream_pair_counts(

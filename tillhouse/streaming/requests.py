@@ -45,19 +45,19 @@ def _take_in(store: Store, batch: DataFrame) -> Step:
         fresh = fresh.join(known, "request_id", "left_anti")
     late, passed = store.write_split("requests", fresh, is_late())
 
-    counts = ("rows_read", "repeats", "late", "passed")
+    keys, counts = ["received_date", "request_type"], ("rows_read", "repeats", "late", "passed")
+
+    def counted_as(rows: DataFrame, **weights: int) -> DataFrame:
+        dated = rows.withColumn("received_date", F.to_date("received_at"))
+        return dated.select(*keys, *[F.lit(weights.get(name, 0)).alias(name) for name in counts])
+
     # Every row first counts as a repeat, and each request that is new takes one of those back.
-    weights = [(batch, (1, 1, 0, 0)), (late.read(store.spark), (0, -1, 1, 0)), (passed.read(store.spark), (0, -1, 0, 1))]
-    tallies = union_all(
-        rows.select(
-            F.to_date("received_at").alias("received_date"),
-            "request_type",
-            *[F.lit(weight).alias(name) for name, weight in zip(counts, row_weights)],
-        )
-        for rows, row_weights in weights
-    )
-    sums = [F.sum(name).alias(name) for name in counts]
-    intake = _add_totals(store, INTAKE, ["received_date", "request_type"], tallies, *sums)
+    tallies = [
+        counted_as(batch, rows_read=1, repeats=1),
+        counted_as(late.read(store.spark), repeats=-1, late=1),
+        counted_as(passed.read(store.spark), repeats=-1, passed=1),
+    ]
+    intake = _add_totals(store, INTAKE, keys, union_all(tallies), *[F.sum(name).alias(name) for name in counts])
     return Step([Append(CLEAN, passed), Append(LATE, late), intake])
 
 

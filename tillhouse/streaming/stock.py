@@ -38,6 +38,11 @@ def _made_before(time: datetime) -> Column:
     return F.col("requested_at") < moment(time.isoformat())
 
 
+def _just_after(requests: DataFrame) -> datetime | None:
+    last_made = requests.agg(F.max("requested_at")).first()[0]
+    return last_made and last_made + timedelta.resolution
+
+
 def _release(book: StockBook, waiting: DataFrame, until: datetime, *more: Change) -> Step:
     """Post the waiting requests that were made before ``until``, and refresh the board."""
     posting = book.prepare(waiting.filter(_made_before(until)))
@@ -50,7 +55,8 @@ def _release(book: StockBook, waiting: DataFrame, until: datetime, *more: Change
     return Step([*posting.changes, Replace(BOARD, board), still_waiting, *more], {_POSTED_UNTIL: until.isoformat()})
 
 
-def _take_batch(book: StockBook, batch: DataFrame) -> Step:
+def _take_batch(book: StockBook, last_arrival: datetime | None, batch: DataFrame) -> Step:
+    """Sort a batch into unusable and waiting requests. Nothing needs to wait once ``last_arrival`` is in."""
     store = book.store
     posted_until = _posted_until(store)
     # A timely request from before that time can only come in a file that is out of order, or as a repeat.
@@ -62,9 +68,12 @@ def _take_batch(book: StockBook, batch: DataFrame) -> Step:
         unusable = unusable.unionByName(overtaken)
     set_aside = Append(SET_ASIDE, store.unseen(unusable.distinct(), SET_ASIDE, ["request_id"]))
 
-    waiting = [batch.filter(~is_late() & ~is_behind), *([store.read(WAITING)] if WAITING in store else [])]
-    until = max(posted_until, newest - timedelta(days=GRACE_DAYS)) if newest else posted_until
-    return _release(book, union_all(waiting), until, set_aside)
+    waiting = union_all([batch.filter(~is_late() & ~is_behind), *([store.read(WAITING)] if WAITING in store else [])])
+    if newest == last_arrival:
+        until = _just_after(waiting)
+    else:
+        until = newest and newest - timedelta(days=GRACE_DAYS)
+    return _release(book, waiting, max(posted_until, until or posted_until), set_aside)
 
 
 def keep_stock(spark: SparkSession, source: Source, output_dir: str | None, feed: Feed) -> Store:
@@ -73,11 +82,12 @@ def keep_stock(spark: SparkSession, source: Source, output_dir: str | None, feed
     When the feed ends, the requests that are still waiting are posted too.
     """
     book = StockBook.for_job(spark, source, output_dir)
-    Stream("stock", STOCK_REQUESTS, "received_at", partial(_take_batch, book)).run(book.shop, book.store, feed)
+    last_arrival = None if feed.inbox else book.shop[STOCK_REQUESTS.name].agg(F.max("received_at")).first()[0]
+    stream = Stream("stock", STOCK_REQUESTS, "received_at", partial(_take_batch, book, last_arrival))
+    stream.run(book.shop, book.store, feed)
     waiting = book.store.read(WAITING)
-    last_made = waiting.agg(F.max("requested_at")).first()[0] if feed.has_end else None
-    if last_made is not None:
-        step = _release(book, waiting, last_made + timedelta.resolution)
+    if feed.has_end and (until := _just_after(waiting)):
+        step = _release(book, waiting, until)
         book.store.publish(*step.changes, **step.marks)
     return book.store
 
