@@ -8,13 +8,15 @@ from pyspark.sql import SparkSession
 
 from tests.odd_shop import odd_tables
 from tests.support import settings, write_shop
-from tillhouse import build_session
+from tillhouse import local_session
 from tillhouse.operators import baskets
 
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
+    # No test runs long enough to repay the JVM's optimising compiler.
+    quick_start = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    session = local_session(8, {"spark.driver.extraJavaOptions": quick_start})
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -79,6 +79,15 @@ def test_one_product_from_selling_out_to_restock(spark, tmp_path, output_dir):
     assert rows_of(store.read("order_items")) == sorted((ids[n], 1, "a", "s", at(n + 3 * 24), 10, 1) for n in (1, 2))
 
 
+def test_orders_are_written_by_whichever_job_posts_their_requests(spark, tmp_path, output_dir):
+    folder = small_shop(tmp_path / "shop", 5, 1, ("ORDER", None), ("RESTOCK", 3), ("ORDER", None))
+    postings.inventory_close(spark, folder, output_dir, until=str(at(2)))
+    ids = rows_of(postings.place_orders(spark, folder, output_dir), "order_id")
+    store = Store(spark, output_dir)
+    assert len(ids) == 2
+    assert rows_of(store.read("shop_orders"), "order_id") == rows_of(store.read("order_items"), "order_id") == ids
+
+
 def test_a_busy_product_cut_into_slices_gives_the_same_book(spark, odd_shop, output_dir, many_slices):
     for job in (postings.place_orders, postings.inventory_audit_log, postings.low_stock_alert_history):
         assert_matches_definition(job(spark, odd_shop, output_dir), odd_shop, job.__name__)

@@ -17,7 +17,7 @@ from tillhouse.operators.balances import add_balances
 from tillhouse.operators.baskets import SMALL_BASKET, Baskets
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.frames import small_frame
-from tillhouse.operators.joins import lookup, many_to_many
+from tillhouse.operators.joins import lookup, many_to_many, not_yet_in
 from tillhouse.operators.leaders import leading_items
 from tillhouse.operators.quantiles import add_tiles, exact_median
 from tillhouse.operators.ranking import SLICE, number_rows, running_totals, sorted_slices
@@ -45,9 +45,9 @@ def test_balances_of_a_key_that_spans_many_slices(spark, many_slices, amounts):
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "37"}):
         actual = rows_of(add_balances(sliced, "key", "opening", "change", "before"), "key", "step", "before")
     assert actual == in_order(
-        (key, step, balance) for key in changes for step, balance in enumerate(
-            balances_before(openings[key] or 0, changes[key])
-        )
+        (key, step, balance)
+        for key in changes
+        for step, balance in enumerate(balances_before(openings[key] or 0, changes[key]))
     )
 
 
@@ -178,6 +178,15 @@ def test_many_to_many_equals_a_join_and_spreads_a_busy_key(spark):
     assert max(per_task) < sum(per_task) / 4
 
 
+def test_a_small_batch_is_checked_against_a_long_history_without_shuffling_it(spark):
+    batch = small_frame(spark, [(-1, "a"), (-1, "a"), (7, "b"), (None, "c")], "id long, note string")
+    fresh = not_yet_in(batch, spark.range(3_000_000), "id")
+    assert in_order(fresh.collect()) == [(None, "c"), (-1, "a"), (-1, "a")]
+    plan = fresh._jdf.queryExecution().executedPlan().toString()
+    semi_joins = [line for line in plan.splitlines() if "LeftSemi" in line]
+    assert semi_joins and all("BroadcastHashJoin" in line for line in semi_joins)
+
+
 def test_lookup_lets_spark_split_a_hot_key_even_between_aggregates(spark):
     facts = spark.range(0, 300_000, 1, 16).select(
         "id", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")

@@ -44,6 +44,12 @@ def test_confidence_support_and_lift(spark, one_rule):
     ]
 
 
+def test_lift_from_a_rounded_share(spark, one_rule):
+    # B is in 0.45 of all orders, which rounds to 0.5 and then to nothing.
+    assert rows_of(product_pair_rules(spark, one_rule, share_places=1), "lift") == [(1.5,)]
+    assert rows_of(product_pair_rules(spark, one_rule, share_places=0), "lift") == [(None,)]
+
+
 def test_a_pair_suggests_one_way_unless_asked_for_both(spark, one_rule):
     assert product_recommendations(spark, one_rule, "B").isEmpty()
     reverse = product_recommendations(spark, one_rule, "B", limit=1, both_ways=True)

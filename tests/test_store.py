@@ -46,6 +46,22 @@ def test_upserts_keep_the_newest_row_of_each_key(spark, output_dir, pairs, monke
     assert dict(store.read("table").collect()) == {**expected, "e": 9}
 
 
+def test_many_appends_leave_few_folders_and_every_row(spark, output_dir, pairs, monkeypatch):
+    monkeypatch.setattr(store_module, "MERGED_PARTS", 3)
+    for number in range(11):
+        Store(spark, output_dir).publish(Append("log", pairs(("x", number), ("x", number))))
+        log = Store(spark, output_dir).read("log")
+        assert rows_of(log) == sorted(2 * [("x", earlier) for earlier in range(number + 1)])
+    # The first append, the nine after it, and the last.
+    assert len({file.rpartition("/")[0] for file in log.inputFiles()}) == 3
+
+
+def test_a_row_goes_with_the_first_condition_that_it_meets(spark, output_dir, pairs):
+    rows, value = pairs(("a", 1), ("b", 2), ("c", 3)), F.col("value")
+    parts = Store(spark, output_dir).write_split("table", rows, value > 2, value > 1)
+    assert [rows_of(part.read(spark)) for part in parts] == [[("c", 3)], [("b", 2)], [("a", 1)]]
+
+
 def test_a_split_write_has_both_sides_even_if_one_is_empty(spark, output_dir, pairs):
     yes, no = Store(spark, output_dir).write_split("table", pairs(("a", 1), ("b", None)), F.col("value") > 5)
     assert (rows_of(yes.read(spark)), rows_of(no.read(spark))) == ([], [("a", 1), ("b", None)])

@@ -1,7 +1,7 @@
 """Tillhouse: loading, checking, reporting and stock keeping for an online marketplace, on Spark."""
 
-from tillhouse.session import build_session
+from tillhouse.session import build_session, local_session
 from tillhouse.sources.shop import Shop
 from tillhouse.sources.store import Store
 
-__all__ = ["Shop", "Store", "build_session"]
+__all__ = ["Shop", "Store", "build_session", "local_session"]

@@ -13,7 +13,7 @@ from dataclasses import fields
 
 from pyspark.sql import DataFrame
 
-from tillhouse.session import build_session
+from tillhouse.session import build_session, local_session
 from tillhouse.streaming import Feed
 
 JOB_PACKAGES = ("plans", "loading", "quality", "reports", "recommend", "inventory", "streaming", "models")
@@ -61,6 +61,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("source", help="the folder or store to read")
         command.add_argument("--result", help="write the result to this new Parquet folder instead of showing it")
         command.add_argument("--show", type=int, default=20, help="how many rows to show")
+        command.add_argument("--cores", type=int, help="run on so many cores of this machine, not on a cluster")
         command.set_defaults(job=job)
         hints = typing.get_type_hints(job)
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
@@ -74,12 +75,12 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
-    job, result, show = (options.pop(name) for name in ("job", "result", "show"))
+    job, result, show, cores = (options.pop(name) for name in ("job", "result", "show", "cores"))
     if "feed" in inspect.signature(job).parameters:
         options["feed"] = Feed(**{setting.name: options.pop(setting.name) for setting in fields(Feed)})
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
-    rows = job(build_session(), **options)
+    rows = job(local_session(cores) if cores else build_session(), **options)
     if result:
         rows.write.parquet(result)
     else:

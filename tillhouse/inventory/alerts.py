@@ -106,7 +106,7 @@ def review_alerts(reviews: DataFrame, items: DataFrame) -> DataFrame:
 
 def new_review_alerts(store: Store, reviews: DataFrame, items: DataFrame) -> Append:
     """The change that adds the alerts which the store doesn't have yet."""
-    return Append(REVIEW_ALERTS, store.unseen(review_alerts(reviews, items), REVIEW_ALERTS, ["review_id", "order_id"]))
+    return Append(REVIEW_ALERTS, review_alerts(store.unseen(reviews, REVIEW_ALERTS, ["review_id", "order_id"]), items))
 
 
 def negative_review_alerts(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:

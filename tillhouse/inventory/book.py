@@ -1,4 +1,4 @@
-"""The stock book: stock, audit log, alerts and decided requests in one store, always changed together."""
+"""The stock book: stock, audit log, alerts, decided requests and new orders in one store, always changed together."""
 
 from __future__ import annotations
 
@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import moment
 from tillhouse.functions.logic import first_that_applies
 from tillhouse.inventory.alerts import STOCK_ALERTS, falls_low, is_low, opening_alerts, stock_alerts
-from tillhouse.inventory.requests import ADJUST, decide, is_applied, is_type
-from tillhouse.operators.joins import lookup
+from tillhouse.inventory.orders import is_placed, order_columns
+from tillhouse.inventory.requests import ADJUST, decide, is_applied, is_type, takes_orders
+from tillhouse.operators.joins import not_yet_in
 from tillhouse.operators.ranking import running_totals
-from tillhouse.schema import LONG, TEXT
+from tillhouse.schema import LONG, ORDER_ITEMS, SHOP_ORDERS, TEXT
+from tillhouse.session import materialize
 from tillhouse.sources.shop import Shop, Source
-from tillhouse.sources.store import Append, Change, Replace, Store, Upsert
+from tillhouse.sources.store import Append, Change, Part, Replace, Store, Upsert
 
 STOCK, LOG = "inventory", "inventory_log"
 APPLIED, REFUSED = "applied_requests", "refused_requests"
@@ -124,15 +126,24 @@ class StockBook:
         """Every line decided so far, applied or refused."""
         return self.store.read(APPLIED).unionByName(self.store.read(REFUSED))
 
+    @property
+    def has_postings(self) -> bool:
+        return APPLIED in self.store
+
     def undecided(self, requests: DataFrame) -> DataFrame:
-        if APPLIED not in self.store:
-            return requests
-        return lookup(requests, self.decided().select("request_id").distinct(), "request_id", "left_anti")
+        """The requests that the book hasn't seen. They are written out, so that Spark knows how few they are."""
+        return materialize(not_yet_in(requests, self.decided(), "request_id")) if self.has_postings else requests
 
     def prepare(self, requests: DataFrame, only: Collection[str] = ()) -> Posting:
-        """Decide ``requests`` against the current stock."""
-        lines = decide(self.shop, requests, self.store.read(STOCK), only)
-        applied_part, refused_part = self.store.write_split("requests", lines, is_applied())
+        """Decide ``requests`` against the current stock.
+
+        Whichever job posts an order request also writes its order and item, because no later one will see it again.
+        """
+        lines = decide(self.shop, requests, self.store.read(STOCK), only, is_increment=self.has_postings)
+        placed_part, moved_part, refused_part = self.store.write_split(
+            "requests", lines.withColumns(order_columns()), is_placed(), is_applied()
+        )
+        applied_part = Part.combined([placed_part, moved_part])
         applied = applied_part.read(self.shop.spark)
         unresolved = self.store.read(STOCK_ALERTS).filter(~F.col("is_resolved"))
         alerts = stock_alerts(applied, unresolved).filter(F.col("is_new") | F.col("is_resolved")).drop("is_new")
@@ -144,17 +155,16 @@ class StockBook:
             Append(APPLIED, applied_part),
             Append(REFUSED, refused_part),
         ]
+        if takes_orders(only):
+            changes += [Append(table.name, placed_part.narrowed(table.columns)) for table in (SHOP_ORDERS, ORDER_ITEMS)]
         return Posting(applied, stock, changes)
 
-    def prepare_new(self, only: Collection[str] = (), until: str | None = None) -> Posting:
-        """Decide the shop's requests that the book hasn't seen, leaving out those made at or after ``until``.
+    def post_new(self, only: Collection[str] = (), until: str | None = None) -> None:
+        """Post the shop's requests that the book hasn't seen, leaving out those made at or after ``until``.
 
         History isn't rewritten: a request that turns up after later ones were posted is applied after them.
         """
         requests = self.shop["stock_requests"]
         if until is not None:
             requests = requests.filter(F.col("requested_at") < moment(until))
-        return self.prepare(self.undecided(requests), only)
-
-    def post_new(self, only: Collection[str] = (), until: str | None = None) -> None:
-        self.store.publish(*self.prepare_new(only, until).changes)
+        self.store.publish(*self.prepare(self.undecided(requests), only).changes)

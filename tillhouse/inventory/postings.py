@@ -1,7 +1,7 @@
 """The jobs that post requests to the stock book.
 
-Each publishes stock, log, alerts and refusals in one step, and skips the requests that its ``output_dir`` has
-seen, so it can be rerun or restarted at will. They differ in the requests they take and in what they report.
+Each publishes stock, log, alerts, orders and refusals in one step, and skips the requests that its ``output_dir``
+has seen, so it can be rerun or restarted at will. They differ in the requests they take and in what they report.
 """
 
 from __future__ import annotations
@@ -10,39 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.arithmetic import or_zero
-from tillhouse.functions.dates import days
 from tillhouse.inventory.alerts import STOCK_ALERTS
 from tillhouse.inventory.book import APPLIED, LOG, STOCK, StockBook
 from tillhouse.inventory.requests import ADJUST, BULK_RESTOCK, ORDER, RESTOCK, RESTOCKS, is_applied, is_type
-from tillhouse.schema import ORDER_ITEMS, SHOP_ORDERS, Table
 from tillhouse.sources.shop import Source
-from tillhouse.sources.store import Append
-
-# Days from a new order to its promised delivery, and to the seller's hand-over deadline.
-DELIVERY_DAYS = 14
-SHIPPING_DAYS = 3
-
-
-def _order_fields() -> dict[str, Column]:
-    """What a placed request adds. The id comes from the request's, so a retry gives the same one."""
-    return {
-        "order_id": F.md5(F.concat(F.lit("request "), "request_id")),
-        "order_status": F.lit("created"),
-        "estimated_delivery": F.col("requested_at") + days(DELIVERY_DAYS),
-        "shipping_limit": F.col("requested_at") + days(SHIPPING_DAYS),
-    }
-
-
-def _new_rows(placed: DataFrame, table: Table) -> Append:
-    rows = placed.withColumns(_order_fields()).withColumns(
-        {
-            "order_purchase_timestamp": F.col("requested_at"),
-            "order_estimated_delivery_date": F.col("estimated_delivery"),
-            "order_item_id": F.lit(1),
-            "shipping_limit_date": F.col("shipping_limit"),
-        }
-    )
-    return Append(table.name, rows.to(table.schema))
 
 
 def _outcome(success: str) -> Column:
@@ -61,12 +32,18 @@ def place_orders(
     Returns every order request with its outcome.
     """
     book = StockBook.for_job(spark, source, output_dir)
-    posting = book.prepare_new(until=until)
-    placed = posting.applied.filter(is_type(ORDER))
-    book.store.publish(*posting.changes, _new_rows(placed, SHOP_ORDERS), _new_rows(placed, ORDER_ITEMS))
-    fields = {**_order_fields(), "stock_after": F.col("new_stock")}
-    if_placed = [F.when(is_applied(), value).alias(name) for name, value in fields.items()]
-    return book.decided().filter(is_type(ORDER)).select("request_id", "product_id", _outcome("placed"), *if_placed)
+    book.post_new(until=until)
+    requests = book.decided().filter(is_type(ORDER))
+    return requests.select(
+        "request_id",
+        "product_id",
+        _outcome("placed"),
+        "order_id",
+        "order_status",
+        F.col("order_estimated_delivery_date").alias("estimated_delivery"),
+        F.col("shipping_limit_date").alias("shipping_limit"),
+        F.when(is_applied(), F.col("new_stock")).alias("stock_after"),
+    )
 
 
 def inventory_close(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.logic import first_that_applies
 from tillhouse.functions.text import trimmed_or_null
 from tillhouse.operators.balances import add_balances
-from tillhouse.operators.joins import flag_matches, lookup
+from tillhouse.operators.joins import flag_matches, lookup, named_in
 from tillhouse.operators.ranking import running_totals, sorted_slices
 from tillhouse.sources.shop import Shop, has_valid_amounts
 
@@ -30,6 +30,10 @@ def is_applied() -> Column:
     return F.col("refusal").isNull()
 
 
+def takes_orders(only: Collection[str]) -> bool:
+    return not only or ORDER in only
+
+
 def request_lines(requests: DataFrame) -> DataFrame:
     """One row per product that a distinct request names, numbered in ``entry_no``. Only a bulk restock has several."""
     listed = F.split(F.coalesce("product_id_list", F.lit("")), ",")
@@ -83,19 +87,26 @@ def _refusal(overdraws: Column) -> Column:
     )
 
 
-def decide(shop: Shop, requests: DataFrame, stock: DataFrame, only: Collection[str] = ()) -> DataFrame:
+def decide(
+    shop: Shop, requests: DataFrame, stock: DataFrame, only: Collection[str] = (), is_increment: bool = False
+) -> DataFrame:
     """Replay ``requests``, or ``only`` those of some types, against ``stock``, by time and then by id.
 
     Returns their lines as sorted slices, with the product's columns of ``stock`` and with ``old_stock``,
     ``new_stock`` and ``refusal``, which is null if the line was applied. ``change`` is what the line does
     to stock if there is enough of it. A refused line changes nothing, not even in part.
+
+    An increment names few of the customers, sellers and products, so only those are joined.
     """
     lines = request_lines(requests.filter(is_type(*only)) if only else requests)
+    if is_increment:
+        stock = named_in(stock, lines, "product_id")
     for party in ("customer", "seller"):
-        if only and ORDER not in only:
-            lines = lines.withColumn(f"known_{party}", F.lit(False))
+        if takes_orders(only):
+            ids = shop[f"{party}s"].select(f"{party}_id")
+            lines = flag_matches(lines, named_in(ids, requests, ids.columns) if is_increment else ids, f"known_{party}")
         else:
-            lines = flag_matches(lines, shop[f"{party}s"].select(f"{party}_id"), f"known_{party}")
+            lines = lines.withColumn(f"known_{party}", F.lit(False))
     asked = F.when(is_type(ORDER), -1).otherwise(F.col("quantity")).cast("long")
     change = F.when(_refusal(overdraws=F.lit(False)).isNull(), asked).otherwise(0)
     lines = lookup(lines, stock, "product_id", "left").withColumn("change", change)

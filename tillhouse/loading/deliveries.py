@@ -66,7 +66,7 @@ def _reject_duplicates(records: DataFrame, table: Table, existing: DataFrame) ->
     return rejected_as(lookup(records, keys, table.key, "left"), DUPLICATE, reason).select(*records.columns)
 
 
-def _judge(records: DataFrame, table: Table, store: Store, parents: Mapping[str, DataFrame]) -> tuple[Part, Part]:
+def _judge(records: DataFrame, table: Table, store: Store, parents: Mapping[str, DataFrame]) -> list[Part]:
     """Write the table's records as two parts, the loaded and the rejected."""
     judged = reject_orphans(checked_records(records, table), table, parents)
     if table.key:

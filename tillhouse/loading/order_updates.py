@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.loading.deliveries import QUARANTINE_COLUMNS, checked_records, make_working_copies
+from tillhouse.operators.joins import named_in
 from tillhouse.operators.ranking import top_per_key
 from tillhouse.quality.rules import is_accepted
 from tillhouse.schema import SHOP_ORDERS
@@ -28,7 +29,8 @@ def merge_changes(store: Store, records: DataFrame) -> tuple[Upsert, Upsert, App
     versions = sound.read(store.spark).select(*SHOP_ORDERS.columns, "record_id")
     newest = top_per_key(versions, ["order_id"], 1, [F.desc("record_id")]).drop("rank")
     if VERSIONS in store:
-        current = store.read(VERSIONS).select("order_id", F.col("record_id").alias("current_id"))
+        stored = store.read(VERSIONS).select("order_id", F.col("record_id").alias("current_id"))
+        current = named_in(stored, versions, "order_id")
         is_newer = F.col("current_id").isNull() | (F.col("record_id") > F.col("current_id"))
         newest = newest.join(current, "order_id", "left").filter(is_newer).drop("current_id")
     written = store.write(VERSIONS, newest)

@@ -10,6 +10,7 @@ wherever it began. Only slices with an unconfirmed guess are replayed again, so
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -31,22 +32,29 @@ def _replayer(columns: Columns, inherited: Mapping[int, int]) -> Callable:
     """
     key, opening, change = columns
 
-    def replay(batches: Batches) -> Iterator[tuple[pa.RecordBatch, list[int], int]]:
+    def step(balance: int, amount: int) -> int:
+        return balance + amount if balance + amount >= 0 else balance
+
+    def replay(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray, int]]:
         last_key, balance = None, 0
         for batch in filter(len, batches):
-            keys, openings = batch[key], batch[opening].fill_null(0).to_numpy().tolist()
+            keys, changes = batch[key], batch[change].to_numpy()
+            openings = batch[opening].fill_null(0).to_numpy().astype(np.int64)
             if last_key is None:
-                last_key, balance = keys[:1], openings[0] + inherited.get(batch[SLICE][0].as_py(), 0)
-            begins = pc.not_equal(keys, pa.concat_arrays([last_key, keys[:-1]])).fill_null(True)
-            before = []
-            rows = zip(begins.to_numpy(zero_copy_only=False).tolist(), openings, batch[change].to_numpy().tolist())
-            for is_first, start, amount in rows:
-                if is_first:
-                    balance = start
-                before.append(balance)
-                if balance + amount >= 0:
-                    balance += amount
-            last_key = keys[-1:]
+                openings[0] += inherited.get(batch[SLICE][0].as_py(), 0)
+            elif keys[0] == last_key:
+                openings[0] = balance
+            differs = pc.not_equal(keys[1:], keys[:-1]).fill_null(True).to_numpy(zero_copy_only=False)
+            borders = np.flatnonzero(np.concatenate([[True], differs, [True]]))
+            run = np.repeat(np.arange(len(borders) - 1), np.diff(borders))
+            moved = np.cumsum(changes) - changes
+            before = moved + (openings - moved)[borders[run]]
+            # A running sum is right for most keys. Only those that it overdraws are gone through row by row.
+            for overdrawn in np.unique(run[before + changes < 0]):
+                start, end = borders[overdrawn : overdrawn + 2]
+                amounts = changes[start : end - 1].tolist()
+                before[start:end] = list(accumulate(amounts, step, initial=int(openings[start])))
+            last_key, balance = keys[-1], step(int(before[-1]), int(changes[-1]))
             yield batch, before, balance
 
     return replay

@@ -42,6 +42,23 @@ def flag_matches(facts: DataFrame, unique_keys: DataFrame, flag: str) -> DataFra
     return marked.withColumn(flag, F.col(flag).isNotNull())
 
 
+def named_in(table: DataFrame, batch: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """The rows of ``table`` whose key occurs in ``batch``.
+
+    An outer or anti join can't broadcast its left side, so joining a small batch to a long history would shuffle
+    the history every time. Cut down like this first, it is only scanned, provided Spark measures the batch as small.
+    """
+    keys = _as_list(on)
+    return lookup(table, batch.select(*keys).distinct(), keys, "left_semi").select(*table.columns)
+
+
+def not_yet_in(batch: DataFrame, history: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """The rows of ``batch`` whose key ``history`` lacks. ``batch`` is read twice."""
+    keys = _as_list(on)
+    repeated = named_in(history.select(*keys), batch, keys).distinct()
+    return lookup(batch, repeated, keys, "left_anti").select(*batch.columns)
+
+
 def many_to_many(left: DataFrame, right: DataFrame, on: str | Sequence[str], tile: int = TILE_ROWS) -> DataFrame:
     """The inner join of two frames that may both repeat a key often, with each key's output shared out over tasks.
 

@@ -83,13 +83,23 @@ def stocked_products(shop: Shop) -> DataFrame:
     return stocked.select("product_id", F.col("stock_qty").alias("stock"), F.col("safety_stock").alias("safety"))
 
 
-def product_pair_rules(spark: SparkSession, source: Source, min_orders: int = MIN_ORDERS) -> DataFrame:
+def product_pair_rules(
+    spark: SparkSession, source: Source, min_orders: int = MIN_ORDERS, share_places: int | None = None
+) -> DataFrame:
     """The products that at least ``min_orders`` orders hold together, the smaller id first.
 
     Confidence is the share of the first product's orders that hold both, support their share of all orders,
-    and lift how much more often the two meet than they would by chance.
+    and lift how much more often the two meet than they would by chance. Lift is exact by default. Reports from
+    fixed-point databases first round the second product's share of all orders; ``share_places=5`` does the same.
     """
-    return pair_rules(Shop.open(spark, source), min_orders).select(*PAIR, *MEASURES)
+    shop = Shop.open(spark, source)
+    rules = pair_rules(shop, min_orders)
+    if share_places is not None:
+        shift = F.lit(10**share_places).cast("decimal(15,0)")
+        share = rounded_ratio(F.col("orders_b") * shift, F.lit(shop.shared(order_baskets).count), 0)
+        lift = rounded_ratio(F.col("co_purchase_count") * shift, F.col("orders_a") * share, 4)
+        rules = rules.withColumn("lift", lift.cast("double"))
+    return rules.select(*PAIR, *MEASURES)
 
 
 def well_reviewed_pairs(spark: SparkSession, source: Source, min_orders: int = MIN_ORDERS) -> DataFrame:

@@ -12,13 +12,14 @@ import json
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import not_yet_in
 from tillhouse.operators.ranking import top_per_key
 from tillhouse.session import in_parallel, new_folder
 from tillhouse.sources.files import Folder
@@ -26,6 +27,8 @@ from tillhouse.sources.files import Folder
 VERSIONS = "_versions"
 # After this many upserts a table is rewritten, which keeps reading it cheap.
 MAX_PATCHES = 16
+# So many appended folders are merged into one, and so many of those again, or a stream would leave thousands.
+MERGED_PARTS = 32
 
 
 @dataclass(frozen=True)
@@ -121,9 +124,7 @@ class Store:
 
     def unseen(self, rows: DataFrame, table: str, key: Sequence[str]) -> DataFrame:
         """The rows whose key isn't in ``table`` yet, which is what makes an append safe to repeat."""
-        if table not in self:
-            return rows
-        return lookup(rows, self.read(table).select(*key), key, "left_anti").select(*rows.columns)
+        return not_yet_in(rows, self.read(table), key) if table in self else rows
 
     def write(self, table: str, rows: DataFrame) -> Part:
         """Write rows for later stages of the job to read. Other readers don't see them until they are published."""
@@ -131,11 +132,15 @@ class Store:
         rows.write.parquet(path)
         return Part((path,), rows.schema)
 
-    def write_split(self, table: str, rows: DataFrame, condition: Column) -> tuple[Part, Part]:
-        """Like ``write``, but in one pass into two parts: the rows that meet ``condition``, and the others."""
+    def write_split(self, table: str, rows: DataFrame, *conditions: Column) -> list[Part]:
+        """Like ``write``, but in one pass into a part per condition, and a last one for the rows that meet none.
+
+        A row goes with the first condition that it meets.
+        """
         folder = Folder(self.spark, f"{self.path}/{table}/{uuid.uuid4().hex}")
-        rows.withColumn("side", F.when(condition, "yes").otherwise("no")).write.parquet(folder.path, partitionBy="side")
-        return Part((folder.make("side=yes"),), rows.schema), Part((folder.make("side=no"),), rows.schema)
+        sides = [F.when(condition, side) for side, condition in enumerate([*conditions, F.lit(True)])]
+        rows.withColumn("side", F.coalesce(*sides)).write.parquet(folder.path, partitionBy="side")
+        return [Part((folder.make(f"side={side}"),), rows.schema) for side in range(len(sides))]
 
     def start_over(self) -> None:
         """Let the next version begin from no tables. Readers see the current ones until it is published."""
@@ -160,17 +165,27 @@ class Store:
         part = change.rows if isinstance(change.rows, Part) else self.write(change.table, change.rows)
         current = self._tables.get(change.table)
         if current is None or isinstance(change, Replace):
-            return {"schema": part.schema.jsonValue(), "parts": list(part.paths), "patches": []}
+            return {"schema": part.schema.jsonValue(), "parts": list(part.paths), "appended": [], "patches": []}
         if isinstance(change, Append):
-            return {**current, "parts": [*current["parts"], *part.paths]}
+            added = Part(part.paths, StructType.fromJson(current["schema"]))
+            return {**current, "appended": self._add_part(change.table, current["appended"], added)}
         patched = {**current, "key": list(change.key), "patches": [*current["patches"], part.paths]}
         if len(patched["patches"]) < MAX_PATCHES:
             return patched
         return self._apply(Replace(change.table, self._read(patched)))
 
+    def _add_part(self, table: str, tiers: list[list[str]], part: Part) -> list[list[str]]:
+        """Add ``part`` to the first of the ``tiers`` of appended folders. A full tier is merged into the next."""
+        newest, *older = tiers or [[]]
+        paths = [*newest, *part.paths]
+        if len(paths) < MERGED_PARTS:
+            return [paths, *older]
+        merged = self.write(table, Part(tuple(paths), part.schema).read(self.spark))
+        return [[], *self._add_part(table, older, merged)]
+
     def _read(self, entry: dict) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(entry["schema"]))
-        base = reader.parquet(*entry["parts"])
+        base = reader.parquet(*chain(entry["parts"], *entry["appended"]))
         if not entry["patches"]:
             return base
         patches = union_all(

@@ -72,7 +72,11 @@ def current_pairs(store: Store, min_orders: int = MIN_ORDERS) -> DataFrame:
 
 
 def stream_pair_counts(
-    spark: SparkSession, source: Source, output_dir: str | None = None, feed: Feed = Feed(), min_orders: int = MIN_ORDERS
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    feed: Feed = Feed(),
+    min_orders: int = MIN_ORDERS,
 ) -> DataFrame:
     """Keep the counts current as items come, in any order, and publish the frequent pairs on catching up."""
     store = Store.for_job(spark, output_dir, "pair-counts")
