@@ -113,7 +113,8 @@ def test_sql_users_get_the_same_answers(spark, sample_shop):
     register_sql(spark, sample_shop)
     for report in REPORT_VIEWS:
         assert_matches_definition(spark.table(report.__name__), sample_shop, report.__name__)
-    per_order = "SELECT order_id, shipping_days(order_id) AS shipping_days, order_total(order_id) AS order_total FROM shop_orders"
+    per_order = """SELECT order_id, shipping_days(order_id) AS shipping_days, order_total(order_id) AS order_total
+                   FROM shop_orders"""
     assert_matches_definition(spark.sql(per_order), sample_shop, "order_days_and_total")
 
     product = spark.table("product_pair_rules").groupBy("product_a").count().orderBy(F.desc("count")).first()[0]

@@ -99,11 +99,12 @@ def test_large_orders_change_the_method_but_not_the_result(spark, odd_shop, smal
     assert_matches_definition(job(spark, shop), odd_shop, job.__name__)
 
 
-@pytest.mark.parametrize(("tracked", "marked"), [(63, 10), (2, 1)])
-def test_wholesalers_change_the_method_but_not_the_result(spark, odd_shop, monkeypatch, tracked, marked):
+@pytest.mark.parametrize(("tracked", "marked", "crowd"), [(63, 10, 1000), (2, 1, 1000), (5, 3, 2)])
+def test_wholesalers_change_the_method_but_not_the_result(spark, odd_shop, monkeypatch, tracked, marked, crowd):
     monkeypatch.setattr(peer_tallies, "SHOPPER_PRODUCTS", 9)
     monkeypatch.setattr(peer_tallies, "TRACKED_WHOLESALERS", tracked)
     monkeypatch.setattr(peer_tallies, "MARKED_PARTNERS", marked)
+    monkeypatch.setattr(peer_tallies, "CROWD", crowd)
     recommended = peers.customer_recommendations_all(spark, odd_shop)
     assert_matches_definition(recommended, odd_shop, "customer_recommendations_all")
 

@@ -128,7 +128,8 @@ def test_estimated_delivery_percentiles(spark, request, shop_name):
     folder = request.getfixturevalue(shop_name)
     exact = sql_rows(
         folder,
-        """SELECT customer_state, list_sort(list(epoch(order_delivered_customer_date - order_purchase_timestamp) / 3600))
+        """SELECT customer_state,
+                  list_sort(list(epoch(order_delivered_customer_date - order_purchase_timestamp) / 3600))
            FROM shop_orders JOIN customers USING (customer_id)
            WHERE order_status = 'delivered' AND order_delivered_customer_date >= order_purchase_timestamp GROUP BY 1""",
     )

@@ -30,6 +30,8 @@ SHOPPER_PRODUCTS = 1000
 TRACKED_WHOLESALERS = 10
 # A list tells its buyers apart by which of so many partner products they hold, one bit each.
 MARKED_PARTNERS = 10
+# So many readers of a list who hold the same partners are a crowd, and worth a version of the list of their own.
+CROWD = 1000
 
 _ENTRY = ["list", "item"]
 _READER = ["owner", "list"]
@@ -88,6 +90,31 @@ def _score(readers: DataFrame, entries: DataFrame, counted_twice: DataFrame, can
     return sums.join(counted_twice, CANDIDATE, "left").select(*CANDIDATE, *exact)
 
 
+def _upper_bounds(lists: DataFrame, entries: DataFrame, readers: DataFrame, bits: DataFrame) -> list[DataFrame]:
+    """The lists in which to look for candidates, and their readers.
+
+    A product's whole list will do for most. But the lists of best sellers that are bought together all repeat the
+    same peers, so their sum would rule no candidate out. A crowd therefore reads only the peers that count for it.
+    """
+
+    def version(held: Column) -> Column:
+        return (F.col("list") * 2**MARKED_PARTNERS + held).alias("list")
+
+    crowds = materialize(bits.groupBy("list", "held").count().filter(F.col("count") >= CROWD).drop("count"))
+    crowd_lists = (
+        lookup(entries, crowds.groupBy("list").agg(F.collect_list("held").alias("crowds")), "list")
+        .withColumn("held", F.explode("crowds"))
+        .filter(_no_marked_overlap())
+        .groupBy(version(F.col("held")), "item")
+        .agg(F.sum("value").alias("value"))
+    )
+    own_version = version(F.when(F.col("in_crowd"), F.col("held")).otherwise(0))
+    return [
+        lists.select(version(F.lit(0)), "item", "value").unionByName(crowd_lists),
+        flag_matches(readers, crowds, "in_crowd").select("owner", own_version, "exclusions"),
+    ]
+
+
 class _Wholesale:
     """What the tracked wholesalers add. A person's ``circle`` has the bits of those who share a product with them."""
 
@@ -134,18 +161,19 @@ def _best(bought: DataFrame, limit: int) -> DataFrame:
     offers = with_bits(pairs.filter("known")).withColumnRenamed("held", "peer_held")
     unmarked = with_bits(overlaps.filter(F.col("bit").isNull()).drop("bit"))
     entries, counted_twice = materialize_all(_tally(offers, *_ENTRY, "peer_held"), _counted_twice(unmarked, shopped))
-    lists = product_lists.filter("known").select(*_ENTRY, "value", "units")
     readers = with_bits(shopped.select("owner", F.col("item").alias("list"), F.col("breadth").alias("exclusions")))
+    bounds, searchers = _upper_bounds(product_lists.filter("known"), entries, readers, bits)
     results = []
     if not bought.filter(F.col("bit").isNotNull()).isEmpty():
         wholesale = _Wholesale(bought)
         circle_lists = wholesale.lists()
-        lists = lists.unionByName(circle_lists)
+        bounds = bounds.unionByName(circle_lists.drop("units"))
+        searchers = searchers.unionByName(wholesale.readers())
         entries = entries.unionByName(circle_lists.withColumn("peer_held", F.lit(0)))
         readers = readers.unionByName(wholesale.readers().withColumn("held", F.lit(0)))
         results.append(wholesale.best(limit))
     score = partial(_score, readers, entries, counted_twice)
-    return union_all([leading_items(lists, readers, shopped.select(*CANDIDATE), score, limit), *results])
+    return union_all([leading_items(bounds, searchers, shopped.select(*CANDIDATE), score, limit), *results])
 
 
 def best_peer_candidates(purchases: DataFrame, known_products: DataFrame, limit: int) -> DataFrame:
