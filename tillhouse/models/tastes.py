@@ -27,6 +27,8 @@ MIN_SHARED_BUYERS = 2
 MIN_CHANCE = 0.02
 # Every product counts as having so many more buyers who bought nothing else, which damps the chances of rare ones.
 PRIOR_BUYERS = 10
+# A wholesaler reads far down the best-seller chart, in blocks of so many places that go to different tasks.
+BLOCK_PLACES = 10_000
 
 
 def _affinities(owned: DataFrame, buyers: DataFrame) -> DataFrame:
@@ -37,6 +39,14 @@ def _affinities(owned: DataFrame, buyers: DataFrame) -> DataFrame:
     return directed.select("product_id", "suggested", chance.alias("score")).filter(F.col("score") >= MIN_CHANCE)
 
 
+def _chart_places(persons: DataFrame, limit: int) -> DataFrame:
+    """Each person with every ``place`` of the chart that it may take to find ``limit`` products they don't own."""
+    last = F.col("breadth") + limit
+    blocks = persons.withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(BLOCK_PLACES))))
+    in_block = F.sequence("first", F.least(last, F.col("first") + BLOCK_PLACES - 1))
+    return blocks.repartition(PERSON, "first").select(PERSON, F.explode(in_block).alias("place"))
+
+
 def _best_new(candidates: DataFrame, owned: DataFrame, limit: int) -> DataFrame:
     scores = candidates.groupBy(PERSON, "product_id").agg(F.max("score").alias("score"))
     new = scores.join(owned, [PERSON, "product_id"], "left_anti")
@@ -66,10 +76,8 @@ def learned_customer_recommendations(
     affinities = store.write(AFFINITIES, _affinities(owned, buyers))
     related = lookup(owned, affinities.read(spark), "product_id").select(PERSON, "suggested", "score")
     charts = materialize(number_rows(buyers, [F.desc("buyers"), "product_id"], "place"))
-    # However many of the best sellers a person owns, this many places leave enough that they don't.
-    places = persons.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("breadth") + limit)))
     share = (F.col("buyers") / max(persons.count(), 1)).alias("score")
-    popular = lookup(places, charts, "place").select(PERSON, "product_id", share)
+    popular = lookup(_chart_places(persons, limit), charts, "place").select(PERSON, "product_id", share)
     lists = store.write(RECOMMENDATIONS, _best_new(popular.unionByName(related.toDF(*popular.columns)), owned, limit))
 
     testers = persons.join(later.select(PERSON).distinct(), PERSON, "left_semi")
