@@ -6,9 +6,10 @@ from decimal import Decimal
 import pytest
 
 from tests.support import at, rows_of, write_shop
-from tillhouse import Store
+from tillhouse import Shop, Store
 from tillhouse.inventory.alerts import STOCK_ALERTS
 from tillhouse.inventory.book import REFUSED, STOCK
+from tillhouse.inventory.history import alert_trend
 from tillhouse.inventory.till import RequestRefused, Till
 
 
@@ -38,3 +39,4 @@ def test_a_day_at_the_till(spark, tmp_path, output_dir):
     assert rows_of(store.read("order_items"), "order_id", "price") == [(order_id, Decimal("9.90"))]
     assert rows_of(store.read(STOCK_ALERTS), "product_id", "created_at", "resolved_at") == [("a", at(1), at(4))]
     assert rows_of(store.read(REFUSED), "request_id", "refusal") == [(2, "insufficient_stock"), (4, "unknown_product")]
+    assert rows_of(alert_trend(spark, Shop(spark, folder, store))) == [("2025-01", "LOW_STOCK", 1, 1, 100.0)]

@@ -8,11 +8,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.arithmetic import or_zero
 from tillhouse.functions.dates import moment
 from tillhouse.functions.logic import first_that_applies
 from tillhouse.inventory.alerts import STOCK_ALERTS, falls_low, is_low, opening_alerts, stock_alerts
 from tillhouse.inventory.orders import is_placed, order_columns
-from tillhouse.inventory.requests import ADJUST, decide, is_applied, is_type, takes_orders
+from tillhouse.inventory.requests import ADJUST, ORDER, RESTOCKS, decide, is_applied, is_type, takes_orders
 from tillhouse.operators.joins import not_yet_in
 from tillhouse.operators.ranking import running_totals
 from tillhouse.schema import LONG, ORDER_ITEMS, SHOP_ORDERS, TEXT
@@ -98,14 +99,19 @@ def closing_stock(applied: DataFrame) -> DataFrame:
     )
 
 
+def movements() -> dict[str, Column]:
+    """Aggregates: the units that decided lines moved, by kind."""
+
+    def units(*request_types: str) -> Column:
+        return or_zero(F.sum(F.when(is_applied() & is_type(*request_types), F.col("change"))))
+
+    return {"units_ordered": -units(ORDER), "units_restocked": units(*RESTOCKS), "net_adjusted": units(ADJUST)}
+
+
 @dataclass(frozen=True)
 class Posting:
-    """Decided requests that aren't published yet: the ``applied`` lines, and all ``changes`` that follow from them.
-
-    ``stock`` is the one among them that updates the inventory.
-    """
+    """All ``changes`` that follow from some requests, not yet published. ``stock`` is the one to the inventory."""
 
-    applied: DataFrame
     stock: Upsert
     changes: list[Change]
 
@@ -157,7 +163,7 @@ class StockBook:
         ]
         if takes_orders(only):
             changes += [Append(table.name, placed_part.narrowed(table.columns)) for table in (SHOP_ORDERS, ORDER_ITEMS)]
-        return Posting(applied, stock, changes)
+        return Posting(stock, changes)
 
     def post_new(self, only: Collection[str] = (), until: str | None = None) -> None:
         """Post the shop's requests that the book hasn't seen, leaving out those made at or after ``until``.

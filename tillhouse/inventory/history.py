@@ -1,15 +1,15 @@
-"""Looking back over the requests, without posting them: alerts per month, and spells without stock."""
+"""Looking back over the requests, without posting them: alerts, movements per month, and spells without stock."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.arithmetic import money_sum, or_zero, percent
 from tillhouse.functions.dates import month_of
-from tillhouse.inventory.alerts import concerns_alerts, opening_alerts, review_alerts, stock_alerts
-from tillhouse.inventory.book import opening_stock
-from tillhouse.inventory.requests import ORDER, decide, is_type
+from tillhouse.inventory.alerts import STOCK_ALERTS, concerns_alerts, opening_alerts, review_alerts, stock_alerts
+from tillhouse.inventory.book import movements, opening_stock
+from tillhouse.inventory.requests import ORDER, decide, is_applied, is_type
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.ranking import running_totals
 from tillhouse.schema import LONG
@@ -17,15 +17,29 @@ from tillhouse.session import materialize
 from tillhouse.sources.shop import Shop, Source
 
 
+def _replay(shop: Shop) -> DataFrame:
+    return decide(shop, shop["stock_requests"], opening_stock(shop["inventory"]))
+
+
 def _replayed_lines(shop: Shop, wanted: Column) -> DataFrame:
-    return materialize(decide(shop, shop["stock_requests"], opening_stock(shop["inventory"])).filter(wanted))
+    return materialize(shop.shared(_replay).filter(wanted))
+
 
+def _all_alerts(shop: Shop) -> DataFrame:
+    """The alerts of both types. A shop that keeps a stock book has those on stock; for any other they are replayed."""
+    if STOCK_ALERTS in shop:
+        low_stock = shop[STOCK_ALERTS]
+    else:
+        low_stock = stock_alerts(_replayed_lines(shop, concerns_alerts()), opening_alerts(shop["inventory"]))
+    tables = (low_stock, review_alerts(shop["order_reviews"], shop["order_items"]))
+    return union_all(table.select("product_id", "alert_type", "created_at", "is_resolved") for table in tables)
 
-def monthly_alerts(*alerts: DataFrame) -> DataFrame:
-    """Alerts raised per month and type, and how many of them are resolved by now."""
+
+def alert_trend(spark: SparkSession, source: Source) -> DataFrame:
+    """Low-stock and bad-review alerts raised per month, and how many of them are resolved by now."""
     resolved = F.count_if("is_resolved")
     return (
-        union_all(table.select("created_at", "alert_type", "is_resolved") for table in alerts)
+        _all_alerts(Shop.open(spark, source))
         .groupBy(month_of("created_at").alias("month"), "alert_type")
         .agg(
             F.count("*").alias("alert_count"),
@@ -36,11 +50,43 @@ def monthly_alerts(*alerts: DataFrame) -> DataFrame:
     )
 
 
-def alert_trend(spark: SparkSession, source: Source) -> DataFrame:
-    """The monthly course of the alerts that the shop's opening stock, requests and reviews give rise to."""
+def open_alerts(spark: SparkSession, source: Source) -> DataFrame:
+    """The work list of unresolved alerts: how many each product has of each type, and since when."""
     shop = Shop.open(spark, source)
-    low_stock = stock_alerts(_replayed_lines(shop, concerns_alerts()), opening_alerts(shop["inventory"]))
-    return monthly_alerts(low_stock, review_alerts(shop["order_reviews"], shop["order_items"]))
+    return (
+        _all_alerts(shop)
+        .filter(~F.col("is_resolved"))
+        .groupBy("product_id", "alert_type")
+        .agg(
+            F.count("*").alias("open_count"),
+            F.min("created_at").alias("oldest_at"),
+            F.max("created_at").alias("newest_at"),
+        )
+        .join(shop.catalog, "product_id", "left")
+        .select("product_id", "alert_type", "category", "open_count", "oldest_at", "newest_at")
+    )
+
+
+def monthly_stock_movements(spark: SparkSession, source: Source) -> DataFrame:
+    """A statement for each product and month with an applied request: from opening to closing stock, and the lowest.
+
+    Each statement opens where the product's last one closed, so the book can be reconciled month by month.
+    """
+    kinds = movements()
+    months = (
+        Shop.open(spark, source)
+        .shared(_replay)
+        .filter(is_applied())
+        .groupBy("product_id", "stock_qty", month_of("requested_at").alias("month"))
+        .agg(
+            *[units.alias(name) for name, units in kinds.items()],
+            F.sum("change").alias("moved"),
+            F.min(F.least("old_stock", "new_stock")).alias("lowest_stock"),
+        )
+    )
+    closing = F.col("stock_qty") + F.sum("moved").over(Window.partitionBy("product_id").orderBy("month"))
+    opening = (closing - F.col("moved")).alias("opening_stock")
+    return months.select("product_id", "month", opening, *kinds, closing.alias("closing_stock"), "lowest_stock")
 
 
 def stockout_periods(spark: SparkSession, source: Source) -> DataFrame:

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.arithmetic import or_zero
 from tillhouse.inventory.alerts import STOCK_ALERTS
-from tillhouse.inventory.book import APPLIED, LOG, STOCK, StockBook
-from tillhouse.inventory.requests import ADJUST, BULK_RESTOCK, ORDER, RESTOCK, RESTOCKS, is_applied, is_type
+from tillhouse.inventory.book import APPLIED, LOG, STOCK, StockBook, movements
+from tillhouse.inventory.requests import ADJUST, BULK_RESTOCK, ORDER, RESTOCK, is_applied, is_type
 from tillhouse.sources.shop import Source
 
 
@@ -20,10 +20,6 @@ def _outcome(success: str) -> Column:
     return F.coalesce("refusal", F.lit(success)).alias("outcome")
 
 
-def _units(*request_types: str) -> Column:
-    return F.sum(F.when(is_applied() & is_type(*request_types), F.col("change")))
-
-
 def place_orders(
     spark: SparkSession, source: Source, output_dir: str | None = None, until: str | None = None
 ) -> DataFrame:
@@ -52,17 +48,16 @@ def inventory_close(
     """Post all requests, or those made before ``until``. Returns each product's way from opening to closing stock."""
     book = StockBook.for_job(spark, source, output_dir)
     book.post_new(until=until)
-    movements = {"units_ordered": -_units(ORDER), "units_restocked": _units(*RESTOCKS), "net_adjusted": _units(ADJUST)}
-    totals = book.store.read(APPLIED).groupBy("product_id").agg(
-        F.sum("change").alias("moved"), *[units.alias(name) for name, units in movements.items()]
-    )
+    kinds = movements()
+    sums = [F.sum("change").alias("moved"), *[units.alias(name) for name, units in kinds.items()]]
+    totals = book.store.read(APPLIED).groupBy("product_id").agg(*sums)
     return (
         book.store.read(STOCK)
         .join(totals, "product_id", "left")
         .select(
             "product_id",
             (F.col("stock_qty") - or_zero("moved")).alias("opening_stock"),
-            *[or_zero(name).alias(name) for name in movements],
+            *[or_zero(name).alias(name) for name in kinds],
             F.col("stock_qty").alias("closing_stock"),
             "last_updated",
         )
@@ -93,7 +88,7 @@ def restock_merge(spark: SparkSession, source: Source, output_dir: str | None =
         .groupBy("product_id")
         .agg(
             F.count_if(is_applied()).alias("restock_count"),
-            _units(RESTOCK).alias("units_added"),
+            movements()["units_restocked"].alias("units_added"),
             F.count("refusal").alias("refused_count"),
         )
     )

@@ -90,21 +90,27 @@ def inventory_turnover(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _turnover_side(products: DataFrame, side: str, order: Column, limit: int) -> DataFrame:
+def turnover_ratios(shop: Shop) -> DataFrame:
+    """The columns of ``inventory_turnover`` that the lists of its extremes show."""
     shown = ["product_id", "category", "current_stock", "total_units_sold", "turnover_ratio", "movement_class"]
-    ranked = top_ranked(products.select(*shown), limit, [order, "product_id"])
-    return ranked.select(F.lit(side).alias("side"), "rank", *shown)
+    return inventory_turnover(shop.spark, shop).select(*shown)
+
+
+def _turnover_side(products: DataFrame, side: str, order: Column, limit: int) -> DataFrame:
+    ranked = top_ranked(products, limit, [order, "product_id"])
+    return ranked.select(F.lit(side).alias("side"), "rank", *products.columns)
 
 
 def fastest_turnover(spark: SparkSession, source: Source, limit: int = 10) -> DataFrame:
     """The products with the highest turnover ratio."""
-    rated = inventory_turnover(spark, source).filter(F.col("turnover_ratio").isNotNull())
+    rated = Shop.open(spark, source).shared(turnover_ratios).filter(F.col("turnover_ratio").isNotNull())
     return _turnover_side(rated, "fastest", F.desc("turnover_ratio"), limit)
 
 
 def slowest_turnover(spark: SparkSession, source: Source, limit: int = 10) -> DataFrame:
     """The products with the lowest turnover ratio, those without one first."""
-    return _turnover_side(inventory_turnover(spark, source), "slowest", F.asc_nulls_first("turnover_ratio"), limit)
+    products = Shop.open(spark, source).shared(turnover_ratios)
+    return _turnover_side(products, "slowest", F.asc_nulls_first("turnover_ratio"), limit)
 
 
 def turnover_extremes(spark: SparkSession, source: Source, limit: int = 10) -> DataFrame:

@@ -9,7 +9,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.inventory.history import alert_trend
-from tillhouse.inventory.reports import fastest_turnover, inventory_health_mix, slowest_turnover, turnover_extremes
+from tillhouse.inventory.reports import (
+    fastest_turnover,
+    inventory_health_mix,
+    slowest_turnover,
+    turnover_extremes,
+    turnover_ratios,
+)
 from tillhouse.operators.frames import small_frame
 from tillhouse.recommend.categories import cross_sell_cells, top_cross_sell
 from tillhouse.recommend.rules import top_pairs_by_count, top_pairs_by_lift
@@ -17,7 +23,7 @@ from tillhouse.reports.customers import repurchase_frequency, rfm_label_totals,
 from tillhouse.reports.delivery import delivery_time_by_state
 from tillhouse.reports.orders import hourly_order_pattern, order_status_mix, payment_preferences
 from tillhouse.reports.products import price_freight_sample, top_categories, top_products
-from tillhouse.reports.revenue import monthly_sales_trend, state_sales_ranking, top_states
+from tillhouse.reports.revenue import delivered_amounts, monthly_sales_trend, state_sales_ranking, top_states
 from tillhouse.reports.reviews import review_score_distribution, review_score_vs_shipping
 from tillhouse.session import in_parallel
 from tillhouse.sources.shop import Shop, Source
@@ -92,6 +98,7 @@ def write_analyses(shop: Shop, store: Store) -> list[Replace]:
 
     They run side by side and share what they have in common. No further one starts after a failure.
     """
+    shop.expect_reuse(delivered_amounts, turnover_ratios)
 
     def run(number: int) -> tuple[_Written, tuple]:
         name, report = ANALYSES[number - 1]
@@ -119,6 +126,7 @@ def chart_data_export(spark: SparkSession, source: Source, output_dir: str | Non
     A chart that fails stops no other. Its error is logged, and kept in the stored list.
     """
     shop = Shop.open(spark, source)
+    shop.expect_reuse(delivered_amounts, turnover_ratios)
     store = Store.for_job(spark, output_dir, "charts")
 
     def export(number: int) -> tuple[_Written | None, tuple]:

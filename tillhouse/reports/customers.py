@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.arithmetic import money_mean, money_sum, percent_of_total, rounded_mean
-from tillhouse.functions.dates import calendar_days
+from tillhouse.functions.arithmetic import money_mean, money_sum, percent, percent_of_total, rounded_mean
+from tillhouse.functions.dates import calendar_days, month_of
 from tillhouse.operators.quantiles import add_tiles
 from tillhouse.reports.revenue import delivered_sales
 from tillhouse.schema import PERSON, PURCHASED
@@ -109,3 +109,23 @@ def repurchase_frequency(spark: SparkSession, source: Source) -> DataFrame:
         .withColumn("pct", percent_of_total("customer_count"))
         .orderBy(F.desc("customer_count"), "purchase_frequency")
     )
+
+
+def cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
+    """When buyers come back: of the persons who first bought in a month, how many bought so many months later.
+
+    Only delivered orders count. Orders are first summed per person and month, so the calendar bounds both windows.
+    """
+    shop = Shop.open(spark, source)
+    first_month = F.min("month").over(Window.partitionBy(PERSON))
+    months_later = F.months_between("month", "first_month").cast("int")
+    return (
+        shop.with_customers(shop.delivered_orders)
+        .groupBy(PERSON, F.trunc(F.to_date(PURCHASED), "month").alias("month"))
+        .count()
+        .withColumn("first_month", first_month)
+        .groupBy(month_of("first_month").alias("cohort"), months_later.alias("months_later"))
+        .agg(F.count("*").alias("buyers"), F.sum("count").alias("order_count"))
+        .withColumn("cohort_size", F.max("buyers").over(Window.partitionBy("cohort")))
+        .withColumn("retention_pct", percent("buyers", "cohort_size"))
+    )

@@ -18,8 +18,10 @@ def delivered_sales(shop: Shop) -> DataFrame:
     return shop.delivered_orders.join(order_totals(shop), "order_id")
 
 
-def _delivered_wide_orders(spark: SparkSession, source: Source) -> DataFrame:
-    return order_full(spark, source).filter(F.col("order_status") == "delivered")
+def delivered_amounts(shop: Shop) -> DataFrame:
+    """The part of the wide order table that the sales trend and the state ranking read."""
+    delivered = order_full(shop.spark, shop).filter(F.col("order_status") == "delivered")
+    return delivered.select(month_of(PURCHASED).alias("month"), "customer_id", "customer_state", "total_amount")
 
 
 def monthly_revenue(spark: SparkSession, source: Source) -> DataFrame:
@@ -39,9 +41,9 @@ def monthly_revenue(spark: SparkSession, source: Source) -> DataFrame:
 
 def monthly_sales_trend(spark: SparkSession, source: Source) -> DataFrame:
     """Delivered orders, customers and revenue per purchase month, as the wide order table gives them."""
+    orders = Shop.open(spark, source).shared(delivered_amounts)
     return (
-        _delivered_wide_orders(spark, source)
-        .groupBy(month_of(PURCHASED).alias("month"))
+        orders.groupBy("month")
         .agg(
             F.count("*").alias("total_orders"),
             F.count_distinct("customer_id").alias("unique_customers"),
@@ -53,14 +55,11 @@ def monthly_sales_trend(spark: SparkSession, source: Source) -> DataFrame:
 
 def state_sales_ranking(spark: SparkSession, source: Source) -> DataFrame:
     """All customer states ranked by delivered revenue, as the wide order table gives it."""
-    states = (
-        _delivered_wide_orders(spark, source)
-        .groupBy(F.col("customer_state").alias("state"))
-        .agg(
-            F.count("*").alias("order_count"),
-            money_sum("total_amount").alias("total_revenue"),
-            money_mean("total_amount").alias("avg_order_value"),
-        )
+    orders = Shop.open(spark, source).shared(delivered_amounts)
+    states = orders.groupBy(F.col("customer_state").alias("state")).agg(
+        F.count("*").alias("order_count"),
+        money_sum("total_amount").alias("total_revenue"),
+        money_mean("total_amount").alias("avg_order_value"),
     )
     rank = F.row_number().over(Window.orderBy(F.desc_nulls_last("total_revenue"), F.asc_nulls_first("state")))
     return states.select("state", rank.alias("rank"), "order_count", "total_revenue", "avg_order_value")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
 from tillhouse.schema import TABLES
+from tillhouse.session import materialize
 from tillhouse.sources.files import Folder
 from tillhouse.sources.store import VERSIONS, Part, Store
 
@@ -37,6 +38,7 @@ class Shop:
         self._given = {} if tables is None else tables
         self._shared: dict[Hashable, object] = {}
         self._locks: dict[Hashable, threading.Lock] = {}
+        self._reused: set[Callable] = set()
 
     @classmethod
     def open(cls, spark: SparkSession, source: Source) -> Shop:
@@ -77,9 +79,14 @@ class Shop:
         key = (build, arguments)
         with self._locks.setdefault(key, threading.Lock()):
             if key not in self._shared:
-                self._shared[key] = build(self, *arguments)
+                built = build(self, *arguments)
+                self._shared[key] = materialize(built) if build in self._reused else built
             return self._shared[key]
 
+    def expect_reuse(self, *builds: Callable[[Shop], DataFrame]) -> None:
+        """Have ``shared`` materialize these frames. That pays only if several reports are about to read them."""
+        self._reused.update(builds)
+
     @property
     def items(self) -> DataFrame:
         """The order items that count towards revenue."""
