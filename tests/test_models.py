@@ -19,7 +19,7 @@ from tillhouse.models.review_risk import negative_review_model
 from tillhouse.models.routes import delivery_route_plan
 from tillhouse.models.segments import PROFILES, rfm_clusters
 from tillhouse.models.shipping import delivery_days_model, freight_model
-from tillhouse.models.tastes import learned_customer_recommendations
+from tillhouse.models.tastes import AFFINITIES, REACH, learned_customer_recommendations
 from tillhouse.models.training import CUTOFF, METRICS, MODEL_PATH
 from tillhouse.schema import DELIVERED, PURCHASED
 
@@ -172,6 +172,22 @@ def test_learned_recommendations(spark, request, shop_name, output_dir):
     assert hits["hits"] > 1.2 * hits["best_seller_hits"] or shop_name == "odd_shop"
 
 
+def test_wholesalers_do_not_link_every_product_with_every_other(spark, tmp_path, output_dir, many_slices):
+    catalogue = [f"p{number:03d}" for number in range(400)]
+    baskets = {"depot": catalogue, "outlet": catalogue, "shopper": ["p200"]}
+    folder = write_shop(
+        tmp_path / "shop",
+        products=[{"product_id": product} for product in catalogue],
+        customers=[{"customer_id": buyer, "customer_unique_id": buyer} for buyer in baskets],
+        shop_orders=[{"order_id": buyer, "customer_id": buyer, PURCHASED: datetime(2024, 1, 1)} for buyer in baskets],
+        order_items=items_of(baskets),
+    )
+    lists = learned_customer_recommendations(spark, folder, output_dir)
+    assert rows_of(lists, "customer_unique_id", "rank") == [("shopper", rank) for rank in range(1, 11)]
+    close = [(a, b) for i, a in enumerate(catalogue) for j, b in enumerate(catalogue) if 0 < abs(i - j) <= REACH]
+    assert rows_of(Store(spark, output_dir).read(AFFINITIES), "product_id", "suggested") == close
+
+
 def test_clusters_are_compact(spark, sample_shop, output_dir):
     members = rfm_clusters(spark, sample_shop, output_dir).toPandas()
     points = np.column_stack([members.recency, np.log(members.frequency), np.log1p(members.monetary.astype(float))])

@@ -79,8 +79,10 @@ def delivery_days_model(
         shipping_days().alias("actual_days"),
         before(cutoff).alias("learning"),
     )
+    # A row without a seller keeps the orders without items. An outer join would too, but couldn't split a huge order.
     suppliers = shop["order_items"].select("order_id", "seller_id").distinct()
-    parcels = lookup(orders.join(suppliers, "order_id", "left"), located(shop, "seller"), "seller_id", "left")
+    suppliers = suppliers.unionByName(delivered.select("order_id"), allowMissingColumns=True)
+    parcels = lookup(lookup(suppliers, orders, "order_id"), located(shop, "seller"), "seller_id", "left")
     farthest = F.max(F.struct(seller_to_customer_km().alias("km"), "seller_id"))
     rows = materialize(
         parcels.groupBy("order_id", "customer_state", "actual_days", "learning")

@@ -1,8 +1,11 @@
 """Recommendations from an item-to-item model of who buys what.
 
-The model is the chance that a buyer of one product also buys another. A person's score for a product is the
-best such chance from anything they own, or its share of all buyers if that is higher. Unlike a matrix
-factorisation, this needn't compare every person with every product to find their exact best ten.
+A person's history is their products in the order in which they first bought them. The model is the chance that
+a buyer of one product has another close to it in that history. Every purchase is learned from, at a fixed cost,
+so a wholesaler who bought the whole catalogue doesn't link everything with everything.
+
+A person's score for a product is the best such chance from anything they own, or its share of all buyers if that
+is higher. Unlike a matrix factorisation, this needn't compare every person with every product.
 """
 
 from __future__ import annotations
@@ -10,18 +13,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.models.training import CUTOFF, before, publish_with_metrics
-from tillhouse.operators.baskets import Baskets, both_ways
+from tillhouse.functions.dates import moment
+from tillhouse.models.training import CUTOFF, publish_with_metrics
+from tillhouse.operators.baskets import both_ways, count_frequent
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import number_rows, top_per_key
 from tillhouse.recommend.peers import bought_units
-from tillhouse.schema import PERSON
+from tillhouse.schema import PERSON, PURCHASED
 from tillhouse.session import materialize
 from tillhouse.sources.shop import Shop, Source
 from tillhouse.sources.store import Replace, Store
 
 RECOMMENDATIONS, AFFINITIES = "learned_recommendations", "product_affinities"
 
+# Two products are close in a history if they are at most so many places apart.
+REACH = 3
 # An affinity needs this many shared buyers and this chance. Weaker ones are noise, and popularity predicts better.
 MIN_SHARED_BUYERS = 2
 MIN_CHANCE = 0.02
@@ -31,9 +37,20 @@ PRIOR_BUYERS = 10
 BLOCK_PLACES = 10_000
 
 
+def _close_pairs(owned: DataFrame) -> DataFrame:
+    """The products ``a`` < ``b``, once for each person in whose history they are close."""
+    places = number_rows(owned, [PERSON, "first_bought", "product_id"], "place").drop("first_bought")
+    next_places = F.explode(F.sequence(F.col("place") + 1, F.col("place") + REACH)).alias("place")
+    pairs = places.select(PERSON, next_places, F.col("product_id").alias("earlier")).join(places, [PERSON, "place"])
+    return pairs.select(F.least("earlier", "product_id").alias("a"), F.greatest("earlier", "product_id").alias("b"))
+
+
 def _affinities(owned: DataFrame, buyers: DataFrame) -> DataFrame:
-    """The ``score`` that owning ``product_id`` gives the product ``suggested``."""
-    pairs = Baskets.gather(owned.toDF("basket", "item")).frequent_pairs(MIN_SHARED_BUYERS)
+    """The ``score`` that owning ``product_id`` gives the product ``suggested``.
+
+    A product's chances add up to less than ``2 * REACH``, which bounds how many of them can reach ``MIN_CHANCE``.
+    """
+    pairs = count_frequent(_close_pairs(owned), MIN_SHARED_BUYERS)
     directed = lookup(both_ways(pairs, "product_id", "suggested"), buyers, "product_id")
     chance = F.col("count") / (F.col("buyers") + PRIOR_BUYERS)
     return directed.select("product_id", "suggested", chance.alias("score")).filter(F.col("score") >= MIN_CHANCE)
@@ -67,9 +84,14 @@ def learned_customer_recommendations(
     """
     shop = Shop.open(spark, source)
     store = Store.for_job(spark, output_dir, "learned-recommendations")
-    bought = bought_units(shop).groupBy(PERSON, "product_id").agg(F.max(before(cutoff)).alias("early"))
+    bought = (
+        bought_units(shop)
+        .groupBy(PERSON, "product_id")
+        .agg(F.min(F.struct(PURCHASED, "order_id", "order_item_id")).alias("first_bought"))
+    )
     history = materialize(lookup(bought, shop["products"].select("product_id"), "product_id", "left_semi"))
-    owned, later = (history.filter(F.col("early") == early).select(PERSON, "product_id") for early in (True, False))
+    is_early = F.col("first_bought")[PURCHASED] < moment(cutoff)
+    owned, later = history.filter(is_early), history.filter(~is_early)
     buyers = materialize(owned.groupBy("product_id").agg(F.count("*").alias("buyers")))
     persons = materialize(owned.groupBy(PERSON).agg(F.count("*").alias("breadth")))
 
