@@ -64,6 +64,7 @@ def run_with_two_crashes(job, *arguments):
     ("job", "table", "name"),
     [
         (requests.stream_request_intake, "stock_requests", "stream_request_intake"),
+        (requests.stream_daily_order_demand, "stock_requests", "stream_daily_order_demand"),
         (orders.stream_negative_review_alerts, "order_reviews", "negative_review_alerts"),
         (pairs.stream_pair_counts, "order_items", "pair_counts"),
     ],
@@ -85,6 +86,15 @@ def test_intake_stores_each_request_once(spark, odd_shop, output_dir):
         assert rows_of(Store(spark, output_dir).read(table), "request_id") == expected
 
 
+def test_demand_counts_a_file_that_comes_months_late(spark, empty_shop, tmp_path, output_dir):
+    order = {"request_type": "ORDER", "price": 10, "freight_value": 1}
+    new, old = ({**order, "request_id": hour, "requested_at": at(hour), "received_at": at(hour)} for hour in (2000, 0))
+    deliver(tmp_path / "inbox", "stock_requests", [new, new, old, old], files=4)
+    feed = Feed(inbox=str(tmp_path / "inbox"), files_per_batch=1)
+    demand = requests.stream_daily_order_demand(spark, empty_shop, output_dir, feed)
+    assert rows_of(demand) == [(at(0).date(), None, 1, 11), (at(2000).date(), None, 1, 11)]
+
+
 def expected_status_mix(folder: str) -> list[tuple]:
     tables = read_tables(folder)
     versions = brute_force.delivered_versions(tables)

@@ -19,11 +19,9 @@ from tillhouse.streaming.feed import Feed, Step, Stream
 
 # A request that takes longer than this to arrive is late.
 GRACE_DAYS = 1
-# How far behind the newest arrival the demand stream still takes a row and recognises its repeats.
-MAX_DISORDER = "7 days"
 
 CLEAN, LATE, INTAKE = "clean_requests", "late_requests", "request_intake"
-DEMAND = "daily_order_demand"
+DEMAND, COUNTED = "daily_order_demand", "counted_order_requests"
 
 
 def is_late() -> Column:
@@ -36,14 +34,21 @@ def _add_totals(store: Store, table: str, keys: list[str], rows: DataFrame, *tot
     return Replace(table, union_all([rows, *earlier]).groupBy(*keys).agg(*totals))
 
 
+def _first_deliveries(store: Store, batch: DataFrame, *tables: str) -> DataFrame:
+    """The batch's requests that none of the store's ``tables`` holds, each once.
+
+    A repeat has its original's arrival time, so only the stored files of the batch's own span are read.
+    """
+    stored = [store.read(table) for table in tables if table in store]
+    if not stored:
+        return batch.distinct()
+    span = batch.agg(F.min("received_at").cast("string"), F.max("received_at").cast("string")).first()
+    known = union_all(stored).filter(F.col("received_at").between(*map(moment, span)))
+    return batch.distinct().join(known, "request_id", "left_anti")
+
+
 def _take_in(store: Store, batch: DataFrame) -> Step:
-    fresh = batch.distinct()
-    if CLEAN in store:
-        # A repeat has its original's arrival time, so only the stored files of the batch's own span are read.
-        span = batch.agg(F.min("received_at").cast("string"), F.max("received_at").cast("string")).first()
-        known = store.read(CLEAN).unionByName(store.read(LATE)).filter(F.col("received_at").between(*map(moment, span)))
-        fresh = fresh.join(known, "request_id", "left_anti")
-    late, passed = store.write_split("requests", fresh, is_late())
+    late, passed = store.write_split("requests", _first_deliveries(store, batch, CLEAN, LATE), is_late())
 
     keys, counts = ["received_date", "request_type"], ("rows_read", "repeats", "late", "passed")
 
@@ -73,41 +78,37 @@ def stream_request_intake(
     return store.read(INTAKE)
 
 
-def _distinct_orders(requests: DataFrame) -> DataFrame:
-    """The valid, timely order requests, each once.
-
-    The watermark follows arrival rather than request time, which a caller's wrong clock could push far ahead.
-    """
-    return (
-        requests.filter(is_type(ORDER) & has_valid_amounts() & ~is_late())
-        .select(
-            "request_id",
-            "product_id",
-            F.to_date("requested_at").alias("request_date"),
-            (F.col("price") + F.col("freight_value")).alias("amount"),
-            F.col("received_at").cast("timestamp").alias("arrival"),
-        )
-        .withWatermark("arrival", MAX_DISORDER)
-        .dropDuplicates(["request_id", "arrival"])
-        .drop("request_id", "arrival")
+def _timely_orders(requests: DataFrame) -> DataFrame:
+    """The order requests with valid amounts that arrived in time."""
+    return requests.filter(is_type(ORDER) & has_valid_amounts() & ~is_late()).select(
+        "request_id",
+        "received_at",
+        "product_id",
+        F.to_date("requested_at").alias("request_date"),
+        (F.col("price") + F.col("freight_value")).alias("amount"),
     )
 
 
-def _add_demand(shop: Shop, store: Store, orders: DataFrame) -> Step:
+def _add_demand(shop: Shop, store: Store, batch: DataFrame) -> Step:
+    counted = store.write(COUNTED, _first_deliveries(store, batch, COUNTED))
+    orders = counted.read(store.spark)
     per_product = orders.groupBy("request_date", "product_id").agg(
         F.count("*").alias("order_requests"), F.sum("amount").alias("requested_amount")
     )
     rows = lookup(per_product, shop.catalog, "product_id", "left").drop("product_id")
     sums = F.sum("order_requests").alias("order_requests"), money_sum("requested_amount").alias("requested_amount")
-    return Step([_add_totals(store, DEMAND, ["request_date", "category"], rows, *sums)])
+    return Step([Append(COUNTED, counted), _add_totals(store, DEMAND, ["request_date", "category"], rows, *sums)])
 
 
 def stream_daily_order_demand(
     spark: SparkSession, source: Source, output_dir: str | None = None, feed: Feed = Feed()
 ) -> DataFrame:
-    """Keep the number and value of timely order requests per day and category, whether or not they can be served."""
+    """Keep the number and value of timely order requests per day and category, whether or not they can be served.
+
+    Repeats are recognised from a stored table rather than behind a watermark, so files may come in any order.
+    """
     shop = Shop.open(spark, source)
     store = Store.for_job(spark, output_dir, "order-demand")
-    stream = Stream("demand", STOCK_REQUESTS, "received_at", partial(_add_demand, shop, store), _distinct_orders)
+    stream = Stream("demand", STOCK_REQUESTS, "received_at", partial(_add_demand, shop, store), _timely_orders)
     stream.run(shop, store, feed)
     return store.read(DEMAND)
