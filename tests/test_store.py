@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -75,3 +77,8 @@ def test_a_store_opens_as_a_shop(spark, output_dir, odd_shop):
     assert "sellers" in shop and "products" not in shop and "products" in source
     with pytest.raises(KeyError, match="products"):
         shop["products"]
+
+
+def test_relative_paths_are_made_absolute_before_they_are_stored(spark, output_dir, odd_shop):
+    assert Store(spark, os.path.relpath(output_dir)).path == output_dir
+    assert Shop.open(spark, os.path.relpath(odd_shop)).files("sellers").paths == (f"{odd_shop}/sellers.parquet",)

@@ -10,12 +10,17 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder on HDFS, an object store or a shared disk. It needn't exist yet."""
+    """A folder on HDFS, an object store or a shared disk. It needn't exist yet.
+
+    Its ``path`` is absolute, so that it means the same to a later job that starts in another directory.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = str(path).rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._hadoop_path(self.path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        given = self._hadoop_path(str(path))
+        self._files = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        absolute = str(path) if given.isAbsolute() else self._files.makeQualified(given).toUri().getPath()
+        self.path = absolute.rstrip("/")
 
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

@@ -34,7 +34,7 @@ class Shop:
         self, spark: SparkSession, folder: str | None = None, tables: Mapping[str, DataFrame] | Store | None = None
     ):
         self.spark = spark
-        self._folder = folder
+        self._folder = folder and Folder(spark, folder).path
         self._given = {} if tables is None else tables
         self._shared: dict[Hashable, object] = {}
         self._locks: dict[Hashable, threading.Lock] = {}

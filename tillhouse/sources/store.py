@@ -90,7 +90,7 @@ class Store:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = str(path).rstrip("/")
+        self.path = Folder(spark, path).path
         self._versions = Folder(spark, f"{self.path}/{VERSIONS}")
         published = self._versions.names("[0-9]*.json")
         latest = json.loads(self._versions.read_text(published[-1])) if published else {}
