@@ -147,3 +147,11 @@ def test_command_line(spark, odd_shop, output_dir, capsys):
     assert_matches_definition(spark.read.parquet(output_dir), odd_shop, "top_states")
     main(["stream_request_intake", odd_shop, "--replay-batches", "1", "--show", "2"])
     assert "rows_read" in capsys.readouterr().out
+
+
+def test_a_command_can_take_a_table_from_elsewhere(spark, empty_shop, odd_shop, output_dir):
+    orders = f"shop_orders={odd_shop}/shop_orders.parquet"
+    main(["order_status_mix", empty_shop, "--table", orders, "--result", output_dir])
+    assert_matches_definition(spark.read.parquet(output_dir), odd_shop, "order_status_mix")
+    with pytest.raises(SystemExit):
+        main(["order_status_mix", empty_shop, "--table", "no_such_table=anywhere"])

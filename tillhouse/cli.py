@@ -11,9 +11,11 @@ import typing
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.schema import TABLES
 from tillhouse.session import build_session, local_session
+from tillhouse.sources.shop import Shop
 from tillhouse.streaming import Feed
 
 JOB_PACKAGES = ("plans", "loading", "quality", "reports", "recommend", "inventory", "streaming", "models")
@@ -52,6 +54,18 @@ def _add_option(parser: argparse.ArgumentParser, name: str, hint: object, defaul
         parser.add_argument(flag, type=kinds[0], default=default, help=note)
 
 
+def _table_path(text: str) -> tuple[str, str]:
+    name, _, path = text.partition("=")
+    if name not in TABLES or not path:
+        raise argparse.ArgumentTypeError(f"expected NAME=PATH, with NAME one of {', '.join(TABLES)}")
+    return name, path
+
+
+def _open_with(spark: SparkSession, source: str, paths: Sequence[tuple[str, str]]) -> Shop:
+    tables = {name: spark.read.schema(TABLES[name].schema).parquet(path) for name, path in paths}
+    return Shop.open(spark, source).with_tables(**tables)
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillhouse", description="Run one of the marketplace's jobs.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
@@ -64,6 +78,9 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--cores", type=int, help="run on so many cores of this machine, not on a cluster")
         command.set_defaults(job=job)
         hints = typing.get_type_hints(job)
+        if Shop in typing.get_args(hints["source"]):
+            note = "read this table from other Parquet files than the source's; may be repeated"
+            command.add_argument("--table", type=_table_path, action="append", metavar="NAME=PATH", help=note)
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             if hints[parameter.name] is Feed:
                 for setting in fields(Feed):
@@ -80,7 +97,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         options["feed"] = Feed(**{setting.name: options.pop(setting.name) for setting in fields(Feed)})
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
-    rows = job(local_session(cores) if cores else build_session(), **options)
+    spark = local_session(cores) if cores else build_session()
+    if paths := options.pop("table", None):
+        options["source"] = _open_with(spark, options["source"], paths)
+    rows = job(spark, **options)
     if result:
         rows.write.parquet(result)
     else:
