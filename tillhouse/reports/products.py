@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.arithmetic import money_mean, money_sum
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import top_ranked
+from tillhouse.operators.sampling import uniform_sample
 from tillhouse.sources.shop import Shop, Source
 
 # The categories and axis limits of the price and freight chart.
@@ -102,9 +103,6 @@ def price_freight_sample(
     """
     shop = Shop.open(spark, source)
     plottable = shop.items.filter((F.col("price") < CHART_PRICE_LIMIT) & (F.col("freight_value") < CHART_FREIGHT_LIMIT))
-    return (
-        lookup(plottable, shop.catalog.filter(F.col("category").isin(*categories)), "product_id")
-        .select("order_id", "order_item_id", "price", "freight_value", "category")
-        .orderBy(F.xxhash64(F.lit(seed), "order_id", "order_item_id"), "order_id", "order_item_id")
-        .limit(size)
-    )
+    charted = lookup(plottable, shop.catalog.filter(F.col("category").isin(*categories)), "product_id")
+    key = ["order_id", "order_item_id"]
+    return uniform_sample(charted.select(*key, "price", "freight_value", "category"), key, size, seed)
