@@ -36,6 +36,23 @@ def split_fields(text: str) -> list[str]:
     return fields
 
 
+def cut_records(lines: list[str]) -> list[str]:
+    """Each record is the fewest next lines that are properly quoted together, or else just the next line."""
+
+    def is_sound(record: list[str]) -> bool:
+        try:
+            return bool(split_fields("\n".join(record).rstrip("\r")))
+        except ValueError:
+            return False
+
+    records = []
+    while lines:
+        length = next((length for length in range(1, len(lines) + 1) if is_sound(lines[:length])), 1)
+        records.append("\n".join(lines[:length]))
+        lines = lines[length:]
+    return records
+
+
 def read_value(text: str, field: Field):
     if not text or isinstance(field.type, T.StringType):
         return text or None

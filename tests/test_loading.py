@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import random
 from collections import Counter
 from datetime import datetime
 from decimal import Decimal
@@ -12,6 +13,7 @@ from tests.support import crash_when_publishing, in_order, read_tables, rows_of,
 from tillhouse import Shop, Store
 from tillhouse.loading import deliveries
 from tillhouse.loading.folders import load_csv_folders
+from tillhouse.loading.intake import receive_csv_files
 from tillhouse.loading.order_updates import IGNORED, order_status_upsert
 from tillhouse.schema import GEOLOCATION, ORDER_ITEMS, ORDER_REVIEWS, PRODUCTS, SHOP_ORDERS, SOURCE_TABLES
 from tillhouse.sources.csv_files import read_csv, read_records, write_csv
@@ -181,6 +183,41 @@ def test_raw_records_keep_their_line_breaks_and_numbers(spark, tmp_path):
     assert found[1:] == list(enumerate(records, 1))[1:]
 
 
+def test_any_quoting_is_cut_into_records_as_a_reader_would_from_the_top(spark, tmp_path):
+    # The damaged lines are made up for the test.
+    pieces, draw, expected = ['"', '"', '""', ",", ",", "x", ',"', '",', "\r"], random.Random(4), []
+    for name in "abc":
+        lines = ["".join(draw.choices(pieces, k=draw.randrange(4))) for _ in range(300)]
+        (tmp_path / name).write_bytes("".join(f"{line}\n" for line in lines).encode())
+        expected += [(name, *record) for record in enumerate(brute_force.cut_records(lines), 1)]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "150", "spark.sql.files.openCostInBytes": "0"}):
+        records = read_records(spark, str(tmp_path)).withColumn("file_name", F.substring("file_name", -1, 1))
+        assert rows_of(records) == expected
+    assert sum("\n" in text for _, _, text in expected) > 50
+
+
+def test_damaged_files_are_loaded_once_and_lose_only_their_bad_records(spark, tmp_path, output_dir):
+    inbox = tmp_path / "inbox" / "sellers"
+    inbox.mkdir(parents=True)
+    # The damaged records are made up for the test.
+    files = {
+        "monday 1.csv": ['a,1,"Cut o', "b,2,Plain,QB", 'c,3,"Two\nlines",QB', 'd,4,Str"ay,QB', "e,5,Last,QB"],
+        "late.csv": ["b,9,Again,QB", "f,6,New,QB"],
+    }
+    for name, records in files.items():
+        (inbox / name).write_bytes("\r\n".join(["id,zip,city,state", *records]).encode())
+        receive_csv_files(spark, str(inbox.parent), output_dir)
+    assert rows_of(receive_csv_files(spark, str(inbox.parent), output_dir)) == [("sellers", 7)]
+
+    assert rows_of(deliveries.csv_delivery_append(spark, output_dir, output_dir)) == [
+        ("sellers", "duplicate", 1, 8),
+        ("sellers", "loaded", 4, 3),
+        ("sellers", "malformed", 2, 2),
+    ]
+    sellers = rows_of(Store(spark, output_dir).read("sellers"), "seller_id", "seller_city")
+    assert sellers == [("b", "Plain"), ("c", "Two\nlines"), ("e", "Last"), ("f", "New")]
+
+
 def test_an_unreadable_value_stops_a_folder_load(spark, tmp_path):
     (tmp_path / "points.csv").write_text("zip,lat,lng,city,state\n00100,north,1,x,QB\n")
     with pytest.raises(Exception, match="MALFORMED_RECORD"):

@@ -60,7 +60,7 @@ def load_csv_folders(spark: SparkSession, source: str | Mapping[str, str], outpu
     """Publish the nine source tables from CSV, and return their ``column_profile``.
 
     ``source`` holds one subfolder per table, or maps each table to its file or folder. No row is rejected, and
-    an unreadable value stops the load; damaged files are for ``csv_delivery_append``. The published store can
+    an unreadable value stops the load; damaged files are for ``receive_csv_files``. The published store can
     be the source of ``warehouse_build``.
     """
     paths = source if isinstance(source, Mapping) else {table.name: f"{source}/{table.name}" for table in SOURCE_TABLES}

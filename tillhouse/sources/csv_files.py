@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import flag_matches
+from tillhouse.operators.ranking import number_rows, running_totals, sorted_slices
 from tillhouse.schema import INT, Table
+from tillhouse.session import materialize
 from tillhouse.sources.files import Folder
 from tillhouse.sources.records import HEADER_RECORD
 
@@ -22,45 +25,88 @@ _DIALECT = {
 # A value that can't be read stops the job rather than turning into a null.
 _STRICT = {**_DIALECT, "mode": "FAILFAST"}
 
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_FIELD = rf'(?:"{_QUOTED_TEXT}"|[^",]*+)'
+_UNFINISHED = rf'(?:{_FIELD},)*+"{_QUOTED_TEXT}\z'
+# The lines that can be the first, a middle one and the last of a record with line breaks in it.
+_OPENS = rf"\A{_UNFINISHED}"
+_STAYS_OPEN = rf'\A{_QUOTED_TEXT}(?:\z|",{_UNFINISHED})'
+_CLOSES = rf'\A{_QUOTED_TEXT}"(?:,{_FIELD})*+\r*\z'
+
+_SPLIT = ["file_name", "split"]
+_LINE = [*_SPLIT, "line"]
+
 
 def write_csv(rows: DataFrame, path: str, line_end: str = "\n") -> None:
     """Write a new folder of CSV files. Nulls become empty fields, and times lose their fractions of a second."""
     rows.write.options(**_DIALECT, header="true", emptyValue="", lineSep=line_end).csv(path)
 
 
-def _toggles_quoting() -> Column:
-    """1 for a line with an odd number of quotes, which opens or closes a field with a line break in it; else 0."""
-    return (F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))) % 2
-
-
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """The files' unparsed records as ``file_name``, ``record_no`` and ``record_text``, however large a file is.
-
-    Files are read in splits, line by line. A line continues a record if an odd number of quotes precede it,
-    and that count is a running total that each split takes over from those before it.
-    """
-    lines = spark.read.text(path, lineSep="\n").select(
+def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Each line's ``value`` with its ``file_name``, and its ``split`` and ``line``, by which a file's lines sort."""
+    return spark.read.text(paths, lineSep="\n").select(
         "value",
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("line"),
     )
-    split = ["file_name", "split"]
 
-    def add_running_total(rows: DataFrame, name: str, amount: Column) -> DataFrame:
-        before = F.sum("amount").over(Window.partitionBy("file_name").orderBy("split")) - F.col("amount")
-        carried = rows.groupBy(*split).agg(F.sum(amount).alias("amount")).select(*split, before.alias("carried"))
-        so_far = Window.partitionBy(*split).orderBy("line").rowsBetween(Window.unboundedPreceding, 0)
-        return rows.join(carried, split).withColumn(name, F.col("carried") + F.sum(amount).over(so_far)).drop("carried")
 
-    quoted = add_running_total(lines, "toggles", _toggles_quoting())
-    begins_record = 1 - (F.col("toggles") - _toggles_quoting()) % 2
-    numbered = add_running_total(quoted, "record_no", begins_record)
+def _has_odd_quotes() -> Column:
+    return (F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))) % 2 == 1
+
+
+def _unpaired(lines: DataFrame) -> DataFrame:
+    """The lines that look like the first or last of a longer record, but whose other end is missing.
+
+    Middle lines aside, a line that can close is chained to the one before it if that can open. A chain pairs off
+    from its start, so only the last line of a chain of odd length is left over.
+    """
+    value, opens, closes = F.col("value"), F.col("opens"), F.col("closes")
+    ends = lines.filter(~value.rlike(_STAYS_OPEN)).select(
+        *_LINE, value.rlike(_OPENS).alias("opens"), value.rlike(_CLOSES).alias("closes")
+    )
+    ends = number_rows(ends, _LINE, "place").filter(opens | closes)
+    awaited = ends.filter(opens).select("file_name", (F.col("place") + 1).alias("place"))
+    ordered = sorted_slices(flag_matches(ends, awaited, "is_awaited"), _LINE)
+    return (
+        running_totals(ordered, "file_name", chain=(~(closes & F.col("is_awaited"))).cast(INT))
+        .groupBy("file_name", "chain")
+        .agg(F.count("*").alias("length"), F.max(F.struct("split", "line")).alias("last"))
+        .filter(F.col("length") % 2 == 1)
+        .select("file_name", "last.*")
+    )
+
+
+def _count_so_far(lines: DataFrame, name: str, condition: Column) -> DataFrame:
+    """Add how many of the file's lines up to this one meet ``condition``. Each split goes on from those before it."""
+    before = F.sum("found").over(Window.partitionBy("file_name").orderBy("split")) - F.col("found")
+    carried = lines.groupBy(*_SPLIT).agg(F.count_if(condition).alias("found")).select(*_SPLIT, before.alias(name))
+    so_far = Window.partitionBy(*_SPLIT).orderBy("line").rowsBetween(Window.unboundedPreceding, 0)
+    return lines.join(carried, _SPLIT).withColumn(name, F.col(name) + F.count_if(condition).over(so_far))
+
+
+def join_records(lines: DataFrame) -> DataFrame:
+    """Put the result of ``read_lines`` together into ``file_name``, ``record_no`` and unparsed ``record_text``.
+
+    Several lines make one record only if they are properly quoted as a whole. So a stray quote or a cut-off record
+    doesn't swallow the records after it. No step holds more than one split of a file.
+    """
+    lines, value = materialize(lines), F.col("value")
+    is_end = _has_odd_quotes() & (value.rlike(_OPENS) | value.rlike(_CLOSES)) & ~F.col("is_unpaired")
+    marked = flag_matches(lines, materialize(_unpaired(lines)), "is_unpaired").withColumn("is_end", is_end)
+    begins_record = (F.col("ends") - F.col("is_end").cast(INT)) % 2 == 0
+    numbered = _count_so_far(_count_so_far(marked, "ends", F.col("is_end")), "record_no", begins_record)
     in_order = F.sort_array(F.collect_list(F.struct("split", "line", "value")))
     records = numbered.groupBy("file_name", "record_no").agg(F.array_join(in_order.value, "\n").alias("record_text"))
     return records.withColumn("record_no", F.col("record_no").cast(INT))
 
 
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """The unparsed records of a file or folder, however large a file is."""
+    return join_records(read_lines(spark, path))
+
+
 def read_csv(spark: SparkSession, path: str, table: Table, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
     """Read a CSV file or folder by column position with the table's types, skipping each header. Empty fields are null.
 
@@ -70,7 +116,7 @@ def read_csv(spark: SparkSession, path: str, table: Table, whole_file_bytes: int
     reader = spark.read.schema(table.schema).options(**_STRICT, header="true")
     if Folder(spark, path).largest_file() <= whole_file_bytes:
         return reader.csv(path, multiLine=True)
-    if spark.read.text(path).filter(_toggles_quoting() == 1).isEmpty():
+    if spark.read.text(path).filter(_has_odd_quotes()).isEmpty():
         return reader.csv(path)
     text = F.rtrim("record_text", F.lit("\r"))
     records = read_records(spark, path).filter((F.col("record_no") != HEADER_RECORD) & (text != ""))
