@@ -15,6 +15,7 @@ from tillhouse.inventory.claims import item_stock_deduction
 from tillhouse.inventory.history import alert_trend, stockout_periods
 from tillhouse.inventory.opening import inventory_initialize
 from tillhouse.inventory.reports import inventory_status, inventory_turnover, low_stock_report
+from tillhouse.sources.store import Replace
 
 
 def small_shop(folder, stock: int, safety: int, *requests: tuple) -> str:
@@ -181,3 +182,10 @@ def test_opening_stock_is_random_but_repeatable(spark, output_dir):
         ("LOW_STOCK", False) for *_, alert in fewer if alert
     ]
     assert rows_of(inventory_initialize(spark, shop_of(500), seed=1)) != fewer
+
+
+def test_drawing_stock_does_not_replace_a_warehouse(spark, odd_shop, output_dir):
+    Store(spark, output_dir).publish(Replace("products", Shop.open(spark, odd_shop).files("products")))
+    with pytest.raises(ValueError, match="shop's tables"):
+        inventory_initialize(spark, output_dir, output_dir)
+    assert Store(spark, output_dir).tables == ["products"]

@@ -25,6 +25,7 @@ from tests.support import (
 )
 from tillhouse import Store
 from tillhouse.inventory.book import STOCK
+from tillhouse.inventory.postings import inventory_close
 from tillhouse.streaming import Feed, orders, pairs, requests, stock
 from tillhouse.streaming.feed import Stream
 
@@ -153,3 +154,17 @@ def test_requests_wait_a_day_for_earlier_ones(spark, tmp_path, output_dir):
     store = Store(spark, output_dir)
     assert rows_of(store.read(stock.SET_ASIDE), "request_id", "set_aside_as") == [(3, "late"), (5, "out_of_order")]
     assert rows_of(store.read(STOCK), "stock_qty") == [(9,)]
+
+
+def test_the_stream_skips_what_a_batch_job_has_posted_to_the_same_book(spark, tmp_path, output_dir):
+    restock = {"request_type": "RESTOCK", "product_id": "a", "quantity": 5}
+    folder = write_shop(
+        tmp_path / "shop",
+        inventory=[{"product_id": "a", "stock_qty": 0, "safety_stock": 1}],
+        stock_requests=[
+            {**restock, "request_id": hour, "requested_at": at(hour), "received_at": at(hour)} for hour in (1, 100)
+        ],
+    )
+    inventory_close(spark, folder, output_dir, until="2025-01-02")
+    ledger = stock.stream_stock_ledger(spark, folder, output_dir, Feed(replay_batches=1))
+    assert rows_of(ledger, "request_id", "new_stock") == [(1, 5), (100, 10)]

@@ -38,11 +38,14 @@ def drawn_inventory(products: DataFrame, seed: int = 0, as_of: str | None = None
 def inventory_initialize(
     spark: SparkSession, source: Source, output_dir: str | None = None, seed: int = 0, as_of: str | None = None
 ) -> DataFrame:
-    """Start a new stock book from drawn stock, in place of whatever ``output_dir`` held.
+    """Start a new stock book from drawn stock, in place of the one that ``output_dir`` held.
 
-    Returns each product's stock, and its alert if it starts out low.
+    Returns each product's stock, and its alert if it starts out low. A warehouse gets its stock from its build, and
+    is refused as ``output_dir``.
     """
     store = Store.for_job(spark, output_dir, "stock-book")
+    if "products" in store:
+        raise ValueError(f"{output_dir} holds a shop's tables, which a new stock book would replace")
     store.start_over()
     store.publish(*opening_changes(drawn_inventory(Shop.open(spark, source)["products"], seed, as_of)))
     stock = store.read(STOCK).join(store.read(STOCK_ALERTS), "product_id", "left")

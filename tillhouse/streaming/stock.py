@@ -44,8 +44,14 @@ def _just_after(requests: DataFrame) -> datetime | None:
 
 
 def _release(book: StockBook, waiting: DataFrame, until: datetime, *more: Change) -> Step:
-    """Post the waiting requests that were made before ``until``, and refresh the board."""
-    posting = book.prepare(waiting.filter(_made_before(until)))
+    """Post the waiting requests that were made before ``until``, and refresh the board.
+
+    A batch job may have posted some of them to the same book. Only the files past the stream's progress can show that.
+    """
+    due = waiting.filter(_made_before(until))
+    if book.has_postings:
+        due = due.join(book.decided().filter(~_made_before(_posted_until(book.store))), "request_id", "left_anti")
+    posting = book.prepare(due)
     board = (
         book.store.preview(posting.stock)
         .groupBy(stock_status())
