@@ -128,3 +128,11 @@ def test_buyers_of_the_same_best_sellers_are_not_paired_with_each_other(spark):
     assert len(lists) == 30_000
     assert lists["0"] == [("p00001", 3), ("p00002", 3)]
     assert lists["29999"] == [("p00000", 3), ("p00001", 3)]
+
+
+def test_one_product_gets_the_suggestions_that_the_full_table_has_for_it(spark, odd_shop, small_baskets):
+    shop = Shop.open(spark, odd_shop)
+    for_all = rows_of(product_recommendations(spark, shop, both_ways=True))
+    for product in (for_all[0][0], for_all[len(for_all) // 2][0], for_all[-1][0], "unsold"):
+        for_one = product_recommendations(spark, shop, product, both_ways=True)
+        assert rows_of(for_one) == [row for row in for_all if row[0] == product]

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup, many_to_many
@@ -76,6 +76,13 @@ class Baskets:
         """The pairs in at least ``min_count`` baskets, with their exact ``count``."""
         return count_frequent(self.meetings(min_count), min_count)
 
+    def frequent_pairs_with(self, item: Column, min_count: int) -> DataFrame:
+        """Those of ``frequent_pairs`` that hold the literal ``item``, from one pass over its own baskets."""
+        holding = self.packed.filter(F.array_contains("items", item)).select("basket")
+        met = lookup(self.packed, holding, "basket", "left_semi").select(F.explode("items").alias("other"))
+        pairs = met.select(F.least("other", item).alias("a"), F.greatest("other", item).alias("b"))
+        return count_frequent(pairs.filter(F.col("a") < F.col("b")), min_count)
+
 
 def count_frequent(meetings: DataFrame, min_count: int) -> DataFrame:
     """The pairs with at least ``min_count`` meetings, and their ``count``."""

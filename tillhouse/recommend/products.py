@@ -54,7 +54,7 @@ def product_recommendations(
     As in the established lookup, a pair only leads from its smaller id to its larger one unless ``both_ways`` is set.
     """
     shop = Shop.open(spark, source)
-    candidates = suggestions(pair_rules(shop, min_orders), both_ways)
+    candidates = suggestions(pair_rules(shop, min_orders, product_id), both_ways)
     if product_id is not None:
         candidates = candidates.filter(F.col("product_id") == product_id)
     known = lookup(candidates, shop.catalog.toDF(SUGGESTED, "category"), SUGGESTED)

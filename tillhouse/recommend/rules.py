@@ -50,13 +50,17 @@ def confidence(orders_of_first: str) -> Column:
     return percent("co_purchase_count", orders_of_first).alias("confidence_pct")
 
 
-def pair_rules(shop: Shop, min_orders: int) -> DataFrame:
-    """Every frequent pair with ``MEASURES``, and the orders of each product as ``orders_a`` and ``orders_b``."""
+def pair_rules(shop: Shop, min_orders: int, product_id: str | None = None) -> DataFrame:
+    """The frequent pairs, or those of one product, with ``MEASURES`` and each side's ``orders_a`` and ``orders_b``."""
     baskets = shop.shared(order_baskets)
+    if product_id is None:
+        pairs = shop.shared(frequent_pairs, min_orders)
+    else:
+        pairs = baskets.frequent_pairs_with(F.lit(product_id), min_orders).toDF(*PAIR, "co_purchase_count")
     orders = baskets.item_counts().filter(F.col("count") >= min_orders).toDF("product_id", "orders")
     together = F.col("co_purchase_count").cast("decimal(15,0)")
     by_chance = F.col("orders_a").cast("decimal(15,0)") * F.col("orders_b")
-    return for_both_products(shop.shared(frequent_pairs, min_orders), orders).select(
+    return for_both_products(pairs, orders).select(
         *PAIR,
         "co_purchase_count",
         confidence("orders_a"),
