@@ -20,6 +20,7 @@ from tillhouse.sources.store import Append, Replace, Store
 
 FILES = "received_files"
 _LAST_RECORD_ID = "last_record_id"
+_TABLE_IN_PATH = f".*/({'|'.join(table.name for table in SOURCE_TABLES)})(?:/|$)"
 
 
 def _new_records(store: Store, folders: list[str], received_at: str) -> DataFrame:
@@ -30,7 +31,7 @@ def _new_records(store: Store, folders: list[str], received_at: str) -> DataFram
     numbered = number_rows(materialize(join_records(lines)), ["file_name", "record_no"], "place")
     added = {
         "record_id": F.col("place") + store.marks.get(_LAST_RECORD_ID, 0),
-        "target_table": F.element_at(F.split("file_name", "/"), -2),
+        "target_table": F.regexp_extract("file_name", _TABLE_IN_PATH, 1),
         "received_at": moment(received_at),
     }
     return numbered.withColumns(added).select(*CSV_RECORDS.columns)

@@ -54,6 +54,8 @@ def local_session(cores: int | None = None, settings: Mapping[str, str] | None =
         "spark.sql.shuffle.partitions": str(cores),
         # Every sort and aggregate zeroes a whole page before its first row.
         "spark.buffer.pageSize": "2m",
+        # Adaptive execution describes the plan anew after every stage, whether or not anything shows it.
+        "spark.sql.ui.explainMode": "simple",
     }
     return build_session(f"local[{cores}]", {**local, **(settings or {})})
 
