@@ -22,6 +22,7 @@ Result = TypeVar("Result")
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 CONCURRENT_ACTIONS = 6
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _APPLICATION_SCRATCH = f"scratch-{uuid.uuid4().hex}"
 _BLOCK_SCRATCH: ContextVar[str | None] = ContextVar("block_scratch", default=None)
 
@@ -94,6 +95,17 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
             _BLOCK_SCRATCH.reset(outer)
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark release each query's shuffle files as soon as it ends, so that a loop of queries piles none up."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def materialize(df: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute ``df`` once into a table in the shared folder, and open it in its own session or in ``reader``.
 

@@ -57,9 +57,12 @@ class Folder:
         """The size in bytes of the largest file directly inside."""
         return max((status.getLen() for status in self._files.listStatus(self._hadoop_path(self.path))), default=0)
 
-    def read_text(self, name: str) -> str:
+    def read_bytes(self, name: str) -> bytes:
         with closing(self._files.open(self._child(name))) as stream:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
+
+    def read_text(self, name: str) -> str:
+        return self.read_bytes(name).decode()
 
     def create_text(self, name: str, text: str) -> None:
         """Make a new file appear with all of its text at once. An existing file is never overwritten."""
