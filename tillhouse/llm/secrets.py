@@ -39,7 +39,7 @@ class Detector:
 SECRET, IDENTIFIER, ENDPOINT = "secret", "identifier", "endpoint"
 
 _IS = r"""["']?\x20*+[:=]\x20*+["']?"""
-_SCHEME = r"\b[a-z][a-z0-9+]{1,15}+://"
+_SCHEME = "(?<![A-Za-z0-9])[a-z][a-z0-9+]{1,15}+://"
 
 STRONG_DETECTORS = (
     Detector("assign", SECRET, f"(?i:password|passwd|secret|token|api_?key){_IS}", "[A-Za-z0-9+/_.=-]+", True, 6),
@@ -56,7 +56,7 @@ WEAK_DETECTORS = (
         f"(?<![A-Za-z])(?i:user(?:_?name)?|login|uid|(?:user|client|app|account|key)_?s?id){_IS}",
         "[A-Za-z0-9_.@-]{2,}",
     ),
-    Detector("session_access", IDENTIFIER, r"\b", r"ASIA[A-Z0-9]{16}\b"),
+    Detector("session_access", IDENTIFIER, "(?<![A-Za-z0-9])", "ASIA[A-Z0-9]{16}(?![A-Za-z0-9])"),
     Detector("url_user", IDENTIFIER, "://", r"[^\s:/@]++(?=:[^\s/@]++@)"),
     Detector("url_host", ENDPOINT, rf"{_SCHEME}(?:[^\s/@]++@)?", "[A-Za-z0-9.-]*[A-Za-z0-9](?::[0-9]+)?"),
     Detector(
