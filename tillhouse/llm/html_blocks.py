@@ -11,10 +11,10 @@ from html.parser import HTMLParser
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset("audio button canvas iframe noscript script select style svg template textarea title video".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_PARAGRAPHS = _HEADINGS | frozenset("address caption dd dt figcaption hr legend li p pre summary td th".split())
+_PARAGRAPHS = _HEADINGS | frozenset("address caption dd dt figcaption hr legend li p pre summary th".split())
 _GROUPS = frozenset("blockquote dl figure ol table tbody tfoot thead tr ul".split())
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
-_SECTIONS = frozenset("article body center details div fieldset main section".split())
+_SECTIONS = frozenset("article body center details div fieldset main section td".split())
 _BLOCKS = _PARAGRAPHS | _GROUPS | _FURNITURE | _SECTIONS
 _ENDED_BY = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th"), "th": ("td", "th"), "a": ("a",)}
 
@@ -29,6 +29,7 @@ _FURNITURE_WORDS = frozenset(
 _MAIN_WORDS = frozenset("article content entry main post story".split())
 _HINT_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _LAYOUT_STATE = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+")
+_LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 BLOCK_SCHEMA = (
@@ -175,8 +176,8 @@ def page_blocks(html: str) -> list[tuple]:
     of the latest earlier block in the same container.
     """
     reader = _Reader()
-    # Browsers read a marked section as a comment, where the standard parser raises an error.
-    reader.feed(html.replace("<![", "<!"))
+    # The standard parser raises errors on a marked section and on an endless number, both of which browsers forgive.
+    reader.feed(_LONG_REFERENCE.sub(r"&#\1", html.replace("<![", "<!")))
     reader.close()
     reader.end_block()
     _spread_hints(reader.elements, reader.blocks)

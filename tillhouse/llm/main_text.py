@@ -26,12 +26,12 @@ from tillhouse.llm.samples import sample_texts
 # The log odds of content per unit of each feature, before any page has been seen.
 PRIOR_WEIGHTS = {
     "bias": -3.0,
-    "log_length": 0.4,
+    "log_length": 0.3,
     "ends_sentence": 0.5,
     "heading": 1.0,
-    "link_share": -5.0,
-    "in_core": 3.0,
-    "in_main": 2.5,
+    "link_share": -1.0,
+    "in_core": 4.0,
+    "in_main": 3.0,
     "beside_main": -4.0,
     "furniture": -20.0,
 }
@@ -39,8 +39,8 @@ _MARKUP_FEATURES = ("in_main", "beside_main", "furniture")
 
 SAMPLE_PAGES = 200
 SAMPLE_BLOCKS = 5000
-ADJACENCY = 3.0
-SAME_CONTAINER = 0.5
+ADJACENCY = 4.0
+SAME_CONTAINER = 1.25
 
 _PRIOR_STRENGTH = 0.05
 _NEWTON_STEPS = 25
@@ -62,13 +62,16 @@ def _features(blocks: Column) -> Column:
     """For every block, a struct with the features of ``PRIOR_WEIGHTS``."""
 
     def describe(block: Column, page_has_main: Column) -> Column:
+        link_share = block["link_chars"] / F.length(block["text"])
         values = {
             "bias": F.lit(1),
             "log_length": F.log(F.length(block["text"])),
             "ends_sentence": F.right(block["text"], F.lit(1)).isin(list('.!?…"”。')),
-            "link_share": block["link_chars"] / F.length(block["text"]),
+            "link_share": link_share,
             "beside_main": page_has_main & ~block["in_main"],
-            **{name: block[name] for name in ("heading", "in_core", "in_main", "furniture")},
+            **{name: block[name] for name in ("heading", "furniture")},
+            # A place in the article speaks only for plain text, because menus turn up there as well.
+            **{name: block[name].cast("int") * (1 - link_share) for name in ("in_core", "in_main")},
         }
         return F.struct(*[values[name].cast("double").alias(name) for name in PRIOR_WEIGHTS])
 
