@@ -10,8 +10,11 @@ Everything is built-in Spark. Texts that can't hold a finding are never shuffled
 
 from __future__ import annotations
 
+import operator
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,13 +28,15 @@ from tillhouse.session import materialize
 class Detector:
     """A Java pattern in two parts without capturing groups. ``value`` is the span, and ``lead`` must precede it.
 
-    Matches are leftmost and don't overlap. Those whose value is shorter than ``min_length`` are then dropped.
+    Matches are leftmost and don't overlap. Those whose value is shorter than ``min_length`` are then dropped. ``cue``
+    is a far cheaper pattern that every text with a match also matches.
     """
 
     kind: str
     role: str
     lead: str
     value: str
+    cue: str = ""
     strong: bool = False
     min_length: int = 1
 
@@ -40,31 +45,31 @@ SECRET, IDENTIFIER, ENDPOINT = "secret", "identifier", "endpoint"
 
 _IS = r"""["']?\x20*+[:=]\x20*+["']?"""
 _SCHEME = "(?<![A-Za-z0-9])[a-z][a-z0-9+]{1,15}+://"
+_HOST = "[A-Za-z0-9.-]*[A-Za-z0-9](?::[0-9]+)?"
+_SIGN, _LONG_RUN = "[:=]", "[+-z]{24}"
+
+
+def _named(names: str) -> str:
+    return f"(?<![A-Za-z])(?i:{names}){_IS}"
+
+
+_ASSIGNED = f"(?i:password|passwd|secret|token|api_?key){_IS}"
+_ACCOUNT = _named("user(?:_?name)?|login|uid|(?:user|client|app|account|key)_?s?id")
 
 STRONG_DETECTORS = (
-    Detector("assign", SECRET, f"(?i:password|passwd|secret|token|api_?key){_IS}", "[A-Za-z0-9+/_.=-]+", True, 6),
-    Detector("access", IDENTIFIER, "", "AKIA[A-Z0-9]{16,}", True),
-    Detector("hex", SECRET, "", "[0-9a-f]{24,}", True),
+    Detector("assign", SECRET, _ASSIGNED, "[A-Za-z0-9+/_.=-]+", _SIGN, strong=True, min_length=6),
+    Detector("access", IDENTIFIER, "", "AKIA[A-Z0-9]{16,}", "AKIA", strong=True),
+    Detector("hex", SECRET, "", "[0-9a-f]{24,}", _LONG_RUN, strong=True),
 )
 WEAK_DETECTORS = (
-    Detector("secret_key", SECRET, "(?<![A-Za-z0-9+/])", "(?![0-9a-f]{32})[A-Za-z0-9+/]{32,}+={0,2}"),
-    Detector("passphrase", SECRET, f"(?<![A-Za-z])(?i:pass(?:word|wd|phrase)?|pwd|pin){_IS}", r"""[^\s"',;]{3,}"""),
-    Detector("url_password", SECRET, r"://[^\s:/@]++:", r"[^\s/@]++(?=@)"),
-    Detector(
-        "account",
-        IDENTIFIER,
-        f"(?<![A-Za-z])(?i:user(?:_?name)?|login|uid|(?:user|client|app|account|key)_?s?id){_IS}",
-        "[A-Za-z0-9_.@-]{2,}",
-    ),
+    Detector("secret_key", SECRET, "(?<![A-Za-z0-9+/])", "(?![0-9a-f]{32})[A-Za-z0-9+/]{32,}+={0,2}", _LONG_RUN),
+    Detector("passphrase", SECRET, _named("pass(?:word|wd|phrase)?|pwd|pin"), r"""[^\s"',;]{3,}""", _SIGN),
+    Detector("url_password", SECRET, r"://[^\s:/@]++:", r"[^\s/@]++(?=@)", _SIGN),
+    Detector("account", IDENTIFIER, _ACCOUNT, "[A-Za-z0-9_.@-]{2,}"),
     Detector("session_access", IDENTIFIER, "(?<![A-Za-z0-9])", "ASIA[A-Z0-9]{16}(?![A-Za-z0-9])"),
     Detector("url_user", IDENTIFIER, "://", r"[^\s:/@]++(?=:[^\s/@]++@)"),
-    Detector("url_host", ENDPOINT, rf"{_SCHEME}(?:[^\s/@]++@)?", "[A-Za-z0-9.-]*[A-Za-z0-9](?::[0-9]+)?"),
-    Detector(
-        "host",
-        ENDPOINT,
-        f"(?<![A-Za-z])(?i:host(?:name)?|server|endpoint){_IS}(?!{_SCHEME})",
-        "[A-Za-z0-9.-]*[A-Za-z0-9](?::[0-9]+)?",
-    ),
+    Detector("url_host", ENDPOINT, rf"{_SCHEME}(?:[^\s/@]++@)?", _HOST),
+    Detector("host", ENDPOINT, _named("host(?:name)?|server|endpoint") + f"(?!{_SCHEME})", _HOST),
 )
 DETECTORS = STRONG_DETECTORS + WEAK_DETECTORS
 
@@ -76,6 +81,16 @@ _TEXT = "text_key"
 _SPAN = "struct<kind:string,role:string,strong:boolean,start:long,end:long,byte_start:long,byte_end:long>"
 
 
+def _is_suspect(detectors: Sequence[Detector]) -> Column:
+    """Whether the text has a strong candidate or a secret, without which it can't have a finding."""
+    by_cue = defaultdict(list)
+    for found in detectors:
+        if found.strong or found.role == SECRET:
+            by_cue[found.cue].append(f"(?:{found.lead}{found.value})")
+    tests = [F.col("text").rlike(cue) & F.col("text").rlike("|".join(patterns)) for cue, patterns in by_cue.items()]
+    return reduce(operator.or_, tests, F.lit(False))
+
+
 def _strides(lead: str, value: str) -> Column:
     """Every match's value, beside the stride to it: the text from the previous match's end to its own."""
     pattern = F.lit(rf"\G(?s:.*?){lead}({value})")
@@ -166,9 +181,7 @@ def scan_secrets(
     if reach < 1 or not detectors:
         raise ValueError("need a detector and a reach of at least 1")
     rows = stow(docs, text=or_empty(text), text_key=F.struct(F.xxhash64(key), F.xxhash64(text)))
-    telling = [found.lead + found.value for found in detectors if found.strong or found.role == SECRET]
-    suspect = F.col("text").rlike("|".join(f"(?:{pattern})" for pattern in telling))
-
+    suspect = _is_suspect(detectors)
     suspects = materialize(rows.filter(suspect))
     spans = _spans(materialize(_candidates(suspects, detectors)), reach)
     scanned = lookup(suspects, spans, _TEXT, "left").unionByName(rows.filter(~suspect), allowMissingColumns=True)
