@@ -25,7 +25,7 @@ SPACE = "▁"
 
 _REMEMBERED_WORDS = 650_000
 _LONGEST_REMEMBERED = 32
-_DECODED_AT_ONCE = 1000
+_PORTION = 200
 
 
 def _is_merge_model(model: SentencePieceProcessor) -> bool:
@@ -57,34 +57,38 @@ class Encoder(dict):
             return tuple(self._byte_ids[byte] for byte in character.encode())
         return (self._model.unk_id(),)
 
-    def __missing__(self, word: str) -> bytes:
-        short = len(word) <= _LONGEST_REMEMBERED
-        if short and len(word) > 1 and word[-2:] not in self._joined:
-            packed = self[word[:-1]] + self[word[-1]]
+    def __missing__(self, word: bytes) -> bytes:
+        text, short = word.decode(), len(word) <= _LONGEST_REMEMBERED
+        if short and len(text) > 1 and text[-2:] not in self._joined:
+            packed = self[text[:-1].encode()] + self[text[-1].encode()]
         else:
-            packed = array("i", chain.from_iterable(self._search.encode((word,)))).tobytes()
+            packed = array("i", chain.from_iterable(self._search.encode((text,)))).tobytes()
         if short:
             if len(self) >= _REMEMBERED_WORDS:
                 self.clear()
             self[word] = packed
         return packed
 
-    def _words(self, text: str) -> list[str]:
+    def _words(self, text: str) -> list[bytes]:
         """The normalised text, cut before every run of spaces if no piece runs from a word into the next space."""
-        text = self._model.normalize(text)
-        if self._spans_words or " " in text:
-            return [text]
-        return text.replace(SPACE, " " + SPACE).replace(SPACE + " ", SPACE).split(" ")
+        normalised, space = self._model.normalize(text.encode()), SPACE.encode()
+        if self._spans_words or b" " in normalised:
+            return [normalised]
+        return normalised.replace(space, b" " + space).replace(space + b" ", space).split(b" ")
 
     def encode(self, text: str) -> np.ndarray:
-        words = self._words(text)
-        ids = np.frombuffer(b"".join(map(self.__getitem__, words)), np.int32)
+        ids = np.frombuffer(b"".join(map(self.__getitem__, self._words(text))), np.int32)
         if self._has_bytes:
             return ids
         unknown = ids == self._model.unk_id()
         return np.delete(ids, np.flatnonzero(unknown[1:] & unknown[:-1]))
 
 
+def _few_at_a_time(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Ids take more room than their text, so they are made and handed back in small portions."""
+    return (batch[start : start + _PORTION] for batch in batches for start in range(0, len(batch), _PORTION))
+
+
 def _encoder(shared: dict) -> Encoder:
     """A worker keeps its copy of a broadcast, so an encoder stored in there remembers words from task to task."""
     if "encoder" not in shared:
@@ -137,10 +141,11 @@ class SentencePieces:
         shared = self._file
 
         @F.arrow_udf("array<int>")
-        def encode_pieces(texts: pa.Array) -> pa.Array:
+        def encode_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             encoder = _encoder(shared.value)
-            ids = [encoder.encode(text.as_py()) if text.is_valid else None for text in texts]
-            return pa.array(ids, pa.list_(pa.int32()))
+            for texts in _few_at_a_time(batches):
+                ids = [encoder.encode(text.as_py()) if text.is_valid else None for text in texts]
+                yield pa.array(ids, pa.list_(pa.int32()))
 
         # Marked so that Spark doesn't copy the call into a later filter or function and encode every text twice.
         return encode_pieces.asNondeterministic()(F.make_valid_utf8(text))
@@ -157,8 +162,7 @@ class SentencePieces:
         def decode_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             model = SentencePieceProcessor(model_proto=shared.value["file"])
             spellings = _spellings(model)
-            for lists in batches:
-                parts = [lists[start : start + _DECODED_AT_ONCE] for start in range(0, len(lists), _DECODED_AT_ONCE)]
-                yield pa.concat_arrays([_decode(part, spellings, model.unk_id()) for part in parts])
+            for lists in _few_at_a_time(batches):
+                yield _decode(lists, spellings, model.unk_id())
 
         return F.make_valid_utf8(decode_pieces(ids).cast("string"))
