@@ -8,10 +8,15 @@ from pyspark.sql import SparkSession
 
 from tests.odd_shop import odd_tables
 from tests.support import settings, write_shop
+from tests.workers import run_side_by_side
 from tillhouse import local_session
 from tillhouse.operators import baskets
 
 
+def pytest_runtestloop(session: pytest.Session) -> bool | None:
+    return run_side_by_side(session)
+
+
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     # No test runs long enough to repay the JVM's optimising compiler.
@@ -21,16 +26,22 @@ def spark() -> SparkSession:
     return session
 
 
+def _sample(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the sample {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def sample_shop() -> str:
     """The generated marketplace with about 3,000 orders."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_shop() -> str:
     """The generated marketplace with about 30,000 orders."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _sample("sf0.1")
 
 
 @pytest.fixture(scope="session")
