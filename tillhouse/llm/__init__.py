@@ -2,10 +2,3 @@
 
 Nothing else in the library imports this package.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# The code that runs in tasks travels with them, so executors needn't have the library installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
