@@ -95,6 +95,18 @@ class _Maker(random.Random):
         person = "u00" if self.random() < 0.1 else f"u{self.randrange(110):02d}"
         return {"customer_id": customer, "customer_unique_id": person, **self.address("customer")}
 
+    def count(self, number: int, time: datetime) -> dict:
+        product, units = self.maybe(self.known(self.products)), self.maybe(self.choice([-1, 0, 0, 1, 2, 5, 10, 400]))
+        return {"count_id": number, "product_id": product, "counted_at": time, "counted_qty": units}
+
+    def depot(self, number: int) -> dict:
+        return {"depot_id": number, "depot_state": self.choice(STATES), "capacity": self.maybe(self.randrange(9))}
+
+    def leg(self, number: int) -> dict:
+        ends = {end: self.randrange(27) for end in ("from_depot_id", "to_depot_id")}
+        measures = {name: self.maybe(self.randrange(-1, 5)) for name in ("transit_days", "capacity")}
+        return {"leg_id": number, **ends, **measures}
+
     def seller(self, seller: str) -> dict:
         return {"seller_id": seller, **self.address("seller")}
 
@@ -260,4 +272,7 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
             stock.update(stock_qty=9, safety_stock=3)
     for rows in tables.values():
         make.shuffle(rows)
-    return tables
+    times = [request["requested_at"] for request in requests[:12]]
+    counts = [make.count(number, make.choice(times)) for number in range(250)]
+    depots, legs = [make.depot(number) for number in range(25)], [make.leg(number) for number in range(120)]
+    return {**tables, "stock_counts": counts + counts[:20], "depots": depots, "carrier_legs": legs}

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tests.support import crash_when_publishing, rows_of
 from tillhouse import Shop, Store
 from tillhouse.operators.frames import small_frame
+from tillhouse.sources import layouts
 from tillhouse.sources import store as store_module
-from tillhouse.sources.store import Append, Replace, Upsert
+from tillhouse.sources.store import Append, Drop, Replace, SchemaMismatch, Upsert
 
 
 @pytest.fixture
@@ -48,6 +49,33 @@ def test_upserts_keep_the_newest_row_of_each_key(spark, output_dir, pairs, monke
     assert dict(store.read("table").collect()) == {**expected, "e": 9}
 
 
+def test_small_upserts_never_rewrite_a_large_table_and_are_found_by_their_key(spark, output_dir, pairs, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_PATCHES", 3)
+    monkeypatch.setattr(layouts, "BUCKET_BYTES", 30_000)
+    store, expected = Store(spark, output_dir), {f"k{number}": number for number in range(50_000)}
+    store.publish(Upsert("table", pairs(*expected.items()), ["key"]))
+    first_files = set(store.read("table").inputFiles())
+    for number in range(6):
+        changed = {"k1": -number, f"new {number}": 0}
+        store.publish(Upsert("table", pairs(*changed.items()), ["key"]))
+        expected.update(changed)
+    assert dict(rows_of(store.read("table"))) == expected and first_files < set(store.read("table").inputFiles())
+    near = dict(rows_of(store.read_for("table", pairs(("k1", 0), ("k2", 0)))))
+    assert (near["k1"], near["k2"]) == (-5, 2) and len(near) < len(expected) / 3
+
+
+def test_rows_that_do_not_fit_their_table_are_refused(spark, output_dir, pairs):
+    store, rows = Store(spark, output_dir), pairs(("x", 1))
+    store.publish(Replace("a", rows))
+    wider = rows.withColumn("value", F.col("value").cast("long"))
+    for change in (Replace("a", wider), Upsert("a", wider, ["key"]), Append("a", rows.drop("value"))):
+        with pytest.raises(SchemaMismatch, match="value is"):
+            store.publish(Append("b", rows), change)
+    assert Store(spark, output_dir).tables == ["a"]
+    store.publish(Drop("a"), Replace("a", wider), Append("a", wider))
+    assert rows_of(store.read("a")) == [("x", 1)] * 2
+
+
 def test_many_appends_leave_few_folders_and_every_row(spark, output_dir, pairs, monkeypatch):
     monkeypatch.setattr(store_module, "MERGED_PARTS", 3)
     for number in range(11):

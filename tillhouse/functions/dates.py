@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +18,11 @@ def moment(text: str | None) -> Column:
     return F.lit(text).cast(TIME)
 
 
+def moment_or_now(text: str | None) -> Column:
+    """Like ``moment``, but the present if no time is given. It is fixed once, so every pass over a frame agrees."""
+    return moment(text or datetime.now().isoformat())
+
+
 def days(count: int) -> Column:
     return F.make_dt_interval(F.lit(count))
 

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+Keys = DataFrame | Iterable[str]
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)
@@ -20,3 +22,10 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def key_frame(spark: SparkSession, keys: Keys, name: str) -> DataFrame:
+    """The column ``name`` of a frame, or a few local texts as such a column."""
+    if isinstance(keys, DataFrame):
+        return keys.select(name)
+    return small_frame(spark, [(value,) for value in keys], f"{name} string")

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.arithmetic import money_mean, money_sum, rounded_ratio
-from tillhouse.functions.dates import moment, month_of
+from tillhouse.functions.dates import month_of
 from tillhouse.functions.text import fold_spelling
 from tillhouse.reports.orders import order_full, order_totals
 from tillhouse.schema import MONEY_TOTAL, PURCHASED
@@ -75,13 +77,12 @@ def state_monthly_revenue(
 ) -> DataFrame:
     """Delivered orders and revenue per customer state and month, for all or for one ``state`` or ``year``."""
     shop = Shop.open(spark, source)
+    if year is not None:
+        orders = shop.between("shop_orders", PURCHASED, datetime(year, 1, 1), datetime(year + 1, 1, 1))
+        shop = shop.with_tables(shop_orders=orders)
     sales = shop.with_customers(delivered_sales(shop)).filter(F.col("customer_state").isNotNull())
     if state is not None:
         sales = sales.filter(F.col("customer_state") == state)
-    if year is not None:
-        # A range, unlike year(...), reaches the Parquet scan.
-        start, end = moment(f"{year:04d}"), moment(f"{year + 1:04d}")
-        sales = sales.filter((F.col(PURCHASED) >= start) & (F.col(PURCHASED) < end))
     return (
         sales.groupBy(
             F.col("customer_state").alias("state"),

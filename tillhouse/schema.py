@@ -22,6 +22,9 @@ DELIVERED = "order_delivered_customer_date"
 
 # The stages of an order's life.
 ORDER_STATUSES = ("created", "approved", "invoiced", "processing", "shipped", "delivered", "canceled", "unavailable")
+# The types of entries in the stock log, and of alerts.
+CHANGE_TYPES = ("ORDER", "RESTOCK", "ADJUST", "RETURN", "INIT")
+ALERT_TYPES = ("LOW_STOCK", "NEGATIVE_REVIEW")
 
 
 class OnDelete(Enum):
@@ -242,6 +245,62 @@ CSV_RECORDS = Table(
     ),
 )
 
+STOCK_COUNTS = Table(
+    "stock_counts",
+    key=("count_id",),
+    fields=(
+        Field("count_id", LONG),
+        _optional("product_id", TEXT),
+        Field("counted_at", TIME),
+        _optional("counted_qty", INT),
+    ),
+)
+
+DEPOTS = Table(
+    "depots",
+    key=("depot_id",),
+    fields=(Field("depot_id", LONG), _optional("depot_state", TEXT), _optional("capacity", INT)),
+)
+
+CARRIER_LEGS = Table(
+    "carrier_legs",
+    key=("leg_id",),
+    fields=(
+        Field("leg_id", LONG),
+        _optional("carrier", TEXT),
+        Field("from_depot_id", LONG),
+        Field("to_depot_id", LONG),
+        _optional("transit_days", INT),
+        _optional("capacity", INT),
+    ),
+)
+
+# The stock book writes these two itself. Only the columns that have rules are declared.
+INVENTORY_LOG = Table(
+    "inventory_log",
+    key=("product_id", "entry_no"),
+    fields=(
+        _id("product_id", parent="products", on_delete=OnDelete.CASCADE),
+        Field("entry_no", LONG),
+        Field("change_type", TEXT, allowed=CHANGE_TYPES),
+        Field("change_qty", LONG),
+        Field("old_stock", LONG),
+        Field("new_stock", LONG),
+    ),
+)
+
+PRODUCT_ALERTS = Table(
+    "product_alerts",
+    key=("alert_id",),
+    fields=(
+        Field("alert_id", LONG),
+        _id("product_id", parent="products", on_delete=OnDelete.CASCADE),
+        Field("alert_type", TEXT, allowed=ALERT_TYPES),
+        Field("alert_msg", TEXT),
+        Field("is_resolved", T.BooleanType()),
+    ),
+)
+
 # A table's parents all lie in earlier tiers, so the tables of one tier can load side by side.
 LOAD_TIERS = (
     (CATEGORY_TRANSLATION, CUSTOMERS, SELLERS, GEOLOCATION, ORDER_PAYMENTS),
@@ -249,4 +308,8 @@ LOAD_TIERS = (
     (ORDER_ITEMS, ORDER_REVIEWS),
 )
 SOURCE_TABLES = tuple(table for tier in LOAD_TIERS for table in tier)
-TABLES = {table.name: table for table in (*SOURCE_TABLES, INVENTORY, STOCK_REQUESTS, CSV_RECORDS)}
+TABLES = {
+    table.name: table
+    for table in (*SOURCE_TABLES, INVENTORY, STOCK_REQUESTS, CSV_RECORDS, STOCK_COUNTS, DEPOTS, CARRIER_LEGS)
+}
+BOOK_TABLES = (INVENTORY_LOG, PRODUCT_ALERTS)

@@ -61,6 +61,17 @@ def local_session(cores: int | None = None, settings: Mapping[str, str] | None =
     return build_session(f"local[{cores}]", {**local, **(settings or {})})
 
 
+def separate_session(spark: SparkSession) -> SparkSession:
+    """A session with the same cluster and settings, but none of the views and functions."""
+    separate = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(name):
+            separate.conf.set(name, value)
+    # Opening a session makes it the current one, which is not for a library to decide.
+    SparkSession(spark.sparkContext, spark._jsparkSession)
+    return separate
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, named by ``spark.checkpoint.dir``.
 
@@ -106,15 +117,16 @@ def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
-def materialize(df: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+def materialize(df: DataFrame, reader: SparkSession | None = None, folders_by: str | None = None) -> DataFrame:
     """Compute ``df`` once into a table in the shared folder, and open it in its own session or in ``reader``.
 
-    Unlike a cache, the table outlives the executors that wrote it. Later steps read only the columns they need,
-    and Spark plans their joins by its measured size. It is removed when the application ends.
+    Unlike a cache, the table outlives the executors that wrote it. Later steps read only the columns they need, and
+    only the values of ``folders_by`` that they ask for, and Spark plans their joins by its measured size. It is
+    removed when the application ends.
     """
     spark = reader or df.sparkSession
     path = f"{_scratch_folder(spark)}/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.parquet(path, partitionBy=folders_by)
     return spark.read.schema(df.schema).parquet(path)
 
 

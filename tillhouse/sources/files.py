@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
@@ -53,9 +53,14 @@ class Folder:
         """The sorted names of the entries that match a glob pattern."""
         return sorted(status.getPath().getName() for status in self._files.globStatus(self._child(pattern)) or [])
 
-    def largest_file(self) -> int:
-        """The size in bytes of the largest file directly inside."""
-        return max((status.getLen() for status in self._files.listStatus(self._hadoop_path(self.path))), default=0)
+    def size_of(self, paths: Iterable[str]) -> int:
+        """The bytes of all files in these folders, which lie on the same file system."""
+        return sum(self._files.getContentSummary(self._hadoop_path(path)).getLength() for path in paths)
+
+    def stamp(self, name: str) -> str:
+        """A text that changes when the file does, or when files of the folder are added or replaced."""
+        status, content = self._files.getFileStatus(self._child(name)), self._files.getContentSummary(self._child(name))
+        return f"{self.path}/{name} {status.getModificationTime()} {content.getFileCount()} {content.getLength()}"
 
     def read_bytes(self, name: str) -> bytes:
         with closing(self._files.open(self._child(name))) as stream:

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import threading
-from collections import ChainMap
 from collections.abc import Callable, Hashable, Mapping
+from datetime import datetime
 from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import moment
 from tillhouse.operators.joins import lookup
 from tillhouse.schema import TABLES
 from tillhouse.session import materialize
@@ -27,15 +28,21 @@ def has_valid_amounts() -> Column:
 class Shop:
     """Gives each table of ``schema.TABLES`` by name: ``shop["order_items"]``.
 
-    Tables come from ``tables`` or else from ``<folder>/<name>.parquet``, read with their declared schemas.
+    Tables come from ``tables``, or else from the ``store`` or from ``<folder>/<name>.parquet``, which is read with
+    its declared schema.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str | None = None, tables: Mapping[str, DataFrame] | Store | None = None
+        self,
+        spark: SparkSession,
+        folder: str | None = None,
+        tables: Mapping[str, DataFrame] | None = None,
+        store: Store | None = None,
     ):
         self.spark = spark
-        self._folder = folder and Folder(spark, folder).path
-        self._given = {} if tables is None else tables
+        self._folder = folder and Folder(spark, folder)
+        self._given = dict(tables or {})
+        self._store = store
         self._shared: dict[Hashable, object] = {}
         self._locks: dict[Hashable, threading.Lock] = {}
         self._reused: set[Callable] = set()
@@ -47,32 +54,54 @@ class Shop:
             return source
         if not Folder(spark, source).exists(VERSIONS):
             return cls(spark, str(source))
-        return cls(spark, tables=Store(spark, source))
+        return cls(spark, store=Store(spark, source))
 
     def with_tables(self, **tables: DataFrame) -> Shop:
         """The same shop with some tables replaced."""
-        return Shop(self.spark, self._folder, ChainMap(tables, self._given))
+        return Shop(self.spark, self._folder and self._folder.path, {**self._given, **tables}, self._store)
 
     def __contains__(self, name: str) -> bool:
-        if self.has_files(name):
-            return name in TABLES and Folder(self.spark, self._folder).exists(f"{name}.parquet")
-        return name in self._given
+        if name in self._given or self._is_stored(name):
+            return True
+        return self._folder is not None and name in TABLES and self._folder.exists(f"{name}.parquet")
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._given[name] if name in self._given else self.files(name).read(self.spark)
+        if name in self._given:
+            return self._given[name]
+        return self._store.read(name) if self._is_stored(name) else self.files(name).read(self.spark)
 
-    def has_files(self, name: str) -> bool:
-        return self._folder is not None and name not in self._given
+    def _is_stored(self, name: str) -> bool:
+        return self._store is not None and name in self._store and name not in self._given
+
+    @property
+    def tables(self) -> list[str]:
+        names = {*TABLES, *self._given, *(self._store.tables if self._store else [])}
+        return sorted(name for name in names if name in self)
+
+    @property
+    def version(self) -> int | None:
+        """The version of the store that the shop was opened at, if it is one."""
+        return self._store and self._store.version
+
+    def is_stored_in(self, store: Store) -> bool:
+        return self._store is not None and self._store.path == store.path
 
     def files(self, name: str) -> Part:
-        """Where the table's Parquet files lie."""
-        if not self.has_files(name):
+        """Where the Parquet files of a folder's table lie."""
+        if self._folder is None:
             raise KeyError(f"this shop has no table {name}")
-        return Part((f"{self._folder}/{name}.parquet",), TABLES[name].schema)
-
-    def copy_into(self, store: Store, name: str) -> Part:
-        """The table as the first part of a working copy. Its files are shared rather than copied if it has any."""
-        return self.files(name) if self.has_files(name) else store.write(name, self[name])
+        return Part((f"{self._folder.path}/{name}.parquet",), TABLES[name].schema)
+
+    def between(self, name: str, time: str, start: datetime, end: datetime) -> DataFrame:
+        """The rows whose ``time`` is from ``start`` to before ``end``. A table stored by month reads only those."""
+        rows = self._store.read_between(name, time, start, end) if self._is_stored(name) else self[name]
+        return rows.filter((F.col(time) >= moment(start.isoformat())) & (F.col(time) < moment(end.isoformat())))
+
+    def stamp(self, name: str) -> str | None:
+        """A text that changes with the table, so that what is derived from it can be kept. A given frame has none."""
+        if self._is_stored(name):
+            return f"{self._store.path} {self._store.changed_in(name)}"
+        return None if name in self._given or name not in self else self._folder.stamp(f"{name}.parquet")
 
     def shared(self, build: Callable[..., Shared], *arguments: Hashable) -> Shared:
         """``build(shop, *arguments)``, computed once for all reports that run on this shop."""

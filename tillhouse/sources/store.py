@@ -10,30 +10,38 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Sequence
+from dataclasses import asdict, dataclass, replace
+from datetime import datetime
+from functools import reduce
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.frames import union_all
+from tillhouse.operators.frames import small_frame, union_all
 from tillhouse.operators.joins import not_yet_in
 from tillhouse.operators.ranking import top_per_key
 from tillhouse.session import in_parallel, new_folder
+from tillhouse.sources import layouts
 from tillhouse.sources.files import Folder
+from tillhouse.sources.layouts import ByKey, ByMonth, Layout, layout_from
 
 VERSIONS = "_versions"
-# After this many upserts a table is rewritten, which keeps reading it cheap.
+# After this many upserts some of them are merged, which keeps reading the table cheap.
 MAX_PATCHES = 16
 # So many appended folders are merged into one, and so many of those again, or a stream would leave thousands.
 MERGED_PARTS = 32
 
 
+class SchemaMismatch(ValueError):
+    """A change doesn't fit the columns of its table. Nothing was published."""
+
+
 @dataclass(frozen=True)
 class Part:
-    """Rows in Parquet folders that exist already. Publishing them copies nothing."""
+    """Rows in Parquet folders that exist already. Publishing them copies nothing, unless a layout asks for it."""
 
     paths: tuple[str, ...]
     schema: StructType
@@ -44,6 +52,8 @@ class Part:
         return cls(tuple(path for part in parts for path in part.paths), parts[0].schema)
 
     def read(self, spark: SparkSession) -> DataFrame:
+        if not self.paths:
+            return small_frame(spark, [], self.schema)
         return spark.read.schema(self.schema).parquet(*self.paths)
 
     def narrowed(self, columns: Sequence[str]) -> Part:
@@ -53,18 +63,20 @@ class Part:
 
 @dataclass(frozen=True)
 class Replace:
-    """These rows become the whole table."""
+    """These rows become the whole table. It keeps its layout unless another is given."""
 
     table: str
     rows: DataFrame | Part
+    layout: Layout | None = None
 
 
 @dataclass(frozen=True)
 class Append:
-    """These rows are added to the table."""
+    """These rows are added to the table. The ``layout`` is for a table that has none yet."""
 
     table: str
     rows: DataFrame | Part
+    layout: Layout | None = None
 
 
 @dataclass(frozen=True)
@@ -75,8 +87,19 @@ class Upsert:
     rows: DataFrame | Part
     key: Sequence[str]
 
+    @property
+    def layout(self) -> Layout:
+        return ByKey(self.key[0])
+
+
+@dataclass(frozen=True)
+class Drop:
+    """The table is left out of the new version, if there is one. Its files stay."""
+
+    table: str
+
 
-Change = Replace | Append | Upsert
+Change = Replace | Append | Upsert | Drop
 
 
 def _overlay(base: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -85,12 +108,26 @@ def _overlay(base: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return untouched.unionByName(rows.select(*base.columns))
 
 
+def _check_fit(change: Replace | Append | Upsert, schema: StructType) -> None:
+    """No column may change its type, and only a replacement may add or remove columns."""
+    old, new = ({field.name: field.dataType.simpleString() for field in side} for side in (schema, change.rows.schema))
+    compared = old.keys() & new.keys() if isinstance(change, Replace) else old.keys() | new.keys()
+    misfits = [f"{name} is {new.get(name)}, not {old.get(name)}" for name in compared if old.get(name) != new.get(name)]
+    if misfits:
+        raise SchemaMismatch(f"the rows don't fit the table {change.table}: {'; '.join(sorted(misfits))}")
+
+
+def _base_paths(entry: dict) -> list[str]:
+    return [*entry["parts"], *chain.from_iterable(chain.from_iterable(entry["appended"]))]
+
+
 class Store:
     """The tables published in one folder, as of the moment it was opened or last published to."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = Folder(spark, path).path
+        self._folder = Folder(spark, path)
+        self.path = self._folder.path
         self._versions = Folder(spark, f"{self.path}/{VERSIONS}")
         published = self._versions.names("[0-9]*.json")
         latest = json.loads(self._versions.read_text(published[-1])) if published else {}
@@ -110,34 +147,64 @@ class Store:
     def tables(self) -> list[str]:
         return sorted(self._tables)
 
+    def is_whole(self, table: str) -> bool:
+        """Whether the table began with a ``Replace``. Any other holds only the rows that jobs have added here."""
+        return table in self and self._tables[table]["whole"]
+
+    def changed_in(self, table: str) -> int:
+        """The version that last changed the table, or 0. It tells whether a table derived from another is current."""
+        return self._tables[table]["changed_in"] if table in self else 0
+
     def read(self, table: str) -> DataFrame:
-        if table not in self:
-            raise KeyError(f"{self.path} has no table {table}; it has {self.tables}")
-        return self._read(self._tables[table])
+        return self._read(self._entry(table))
 
     __getitem__ = read
 
-    def preview(self, change: Upsert) -> DataFrame:
-        """The table as it will be once ``change`` is published."""
+    def read_for(self, table: str, batch: DataFrame) -> DataFrame:
+        """The table without the buckets that none of the keys in ``batch`` falls into."""
+        entry = self._entry(table)
+        layout = layout_from(entry["layout"])
+        if not isinstance(layout, ByKey) or layout.key not in batch.columns:
+            return self._read(entry)
+        return self._read(entry, set(layout.folders_for(batch, [*_base_paths(entry), *chain(*entry["patches"])])))
+
+    def read_between(self, table: str, time: str, start: datetime, end: datetime) -> DataFrame:
+        """The table without the months in which the column ``time`` can't be from ``start`` to before ``end``."""
+        entry = self._entry(table)
+        layout = layout_from(entry["layout"])
+        if not isinstance(layout, ByMonth) or layout.time != time:
+            return self._read(entry)
+        # An upsert may move a row to another month, so all patches are read.
+        return self._read(entry, {*layout.folders_between(start, end, _base_paths(entry)), *chain(*entry["patches"])})
+
+    def preview(self, change: Append | Upsert, batch: DataFrame | None = None) -> DataFrame:
+        """The table as it will be once ``change`` is published, or as much of it as ``batch`` needs."""
         rows = change.rows.read(self.spark) if isinstance(change.rows, Part) else change.rows
-        return _overlay(self.read(change.table), rows, change.key) if change.table in self else rows
+        if change.table not in self:
+            return rows
+        current = self.read(change.table) if batch is None else self.read_for(change.table, batch)
+        return _overlay(current, rows, change.key) if isinstance(change, Upsert) else current.unionByName(rows)
 
     def unseen(self, rows: DataFrame, table: str, key: Sequence[str]) -> DataFrame:
         """The rows whose key isn't in ``table`` yet, which is what makes an append safe to repeat."""
-        return not_yet_in(rows, self.read(table), key) if table in self else rows
+        return not_yet_in(rows, self.read_for(table, rows.select(*key)), key) if table in self else rows
 
     def write(self, table: str, rows: DataFrame) -> Part:
         """Write rows for later stages of the job to read. Other readers don't see them until they are published."""
-        path = f"{self.path}/{table}/{uuid.uuid4().hex}"
+        path = self._new_path(table)
         rows.write.parquet(path)
         return Part((path,), rows.schema)
 
+    def written(self, change: Replace | Append | Upsert) -> Replace | Append | Upsert:
+        """The same change with its rows written, so that they can be read without being computed again."""
+        return change if isinstance(change.rows, Part) else replace(change, rows=self.write(change.table, change.rows))
+
     def write_split(self, table: str, rows: DataFrame, *conditions: Column) -> list[Part]:
         """Like ``write``, but in one pass into a part per condition, and a last one for the rows that meet none.
 
         A row goes with the first condition that it meets.
         """
-        folder = Folder(self.spark, f"{self.path}/{table}/{uuid.uuid4().hex}")
+        folder = Folder(self.spark, self._new_path(table))
         sides = [F.when(condition, side) for side, condition in enumerate([*conditions, F.lit(True)])]
         rows.withColumn("side", F.coalesce(*sides)).write.parquet(folder.path, partitionBy="side")
         return [Part((folder.make(f"side={side}"),), rows.schema) for side in range(len(sides))]
@@ -147,50 +214,93 @@ class Store:
         self.marks, self._tables = {}, {}
 
     def publish(self, *changes: Change, **marks) -> None:
-        """Make all changes, at most one per table, visible at once.
+        """Make all changes visible at once. Those to one table apply in their order.
 
         ``marks`` are small JSON values that are saved in the same step, such as a stream's progress.
         """
-        entries = in_parallel(self.spark, self._apply, changes)
+
+        def changed(table: str) -> tuple[str, dict | None]:
+            own = [change for change in changes if change.table == table]
+            return table, reduce(self._apply, own, self._tables.get(table))
+
+        entries = dict(in_parallel(self.spark, changed, dict.fromkeys(change.table for change in changes)))
         version = {
             "version": self.version + 1,
             "marks": {**self.marks, **marks},
-            "tables": {**self._tables, **{change.table: entry for change, entry in zip(changes, entries)}},
+            "tables": {table: entry for table, entry in {**self._tables, **entries}.items() if entry},
         }
         self._versions.create_text(f"{version['version']:010d}.json", json.dumps(version))
         self.version, self.marks, self._tables = version["version"], version["marks"], version["tables"]
 
-    def _apply(self, change: Change) -> dict:
+    def _entry(self, table: str) -> dict:
+        if table not in self:
+            raise KeyError(f"{self.path} has no table {table}; it has {self.tables}")
+        return self._tables[table]
+
+    def _new_path(self, table: str) -> str:
+        return f"{self.path}/{table}/{uuid.uuid4().hex}"
+
+    def _apply(self, current: dict | None, change: Change) -> dict | None:
         """Write one change and describe the table as it will be."""
-        part = change.rows if isinstance(change.rows, Part) else self.write(change.table, change.rows)
-        current = self._tables.get(change.table)
+        if isinstance(change, Drop):
+            return None
+        if current:
+            _check_fit(change, StructType.fromJson(current["schema"]))
+        part = self.written(change).rows
+        given, kept = change.layout and asdict(change.layout), current and current["layout"]
         if current is None or isinstance(change, Replace):
-            return {"schema": part.schema.jsonValue(), "parts": list(part.paths), "appended": [], "patches": []}
-        if isinstance(change, Append):
-            added = Part(part.paths, StructType.fromJson(current["schema"]))
-            return {**current, "appended": self._add_part(change.table, current["appended"], added)}
-        patched = {**current, "key": list(change.key), "patches": [*current["patches"], part.paths]}
-        if len(patched["patches"]) < MAX_PATCHES:
-            return patched
-        return self._apply(Replace(change.table, self._read(patched)))
-
-    def _add_part(self, table: str, tiers: list[list[str]], part: Part) -> list[list[str]]:
-        """Add ``part`` to the first of the ``tiers`` of appended folders. A full tier is merged into the next."""
+            entry = {"schema": part.schema.jsonValue(), "layout": given or kept, "whole": isinstance(change, Replace)}
+            entry.update(parts=self._arranged(change.table, part, entry, is_all=True), appended=[], patches=[])
+        elif isinstance(change, Append):
+            entry = {**current, "layout": kept or given}
+            entry["appended"] = self._add_part(change.table, entry, entry["appended"], part)
+        else:
+            entry = self._add_patch(change.table, {**current, "layout": kept or given, "key": list(change.key)}, part)
+        return {**entry, "changed_in": self.version + 1}
+
+    def _arranged(self, table: str, part: Part, entry: dict, is_all: bool = False) -> list[str]:
+        """The folders of ``part`` in the table's layout. An addition that is no larger than a bucket stays as it is."""
+        layout = layout_from(entry["layout"])
+        size = layout and self._folder.size_of(part.paths)
+        if not size or (size <= layouts.BUCKET_BYTES and not (is_all and isinstance(layout, ByMonth))):
+            return list(part.paths)
+        folder = Folder(self.spark, self._new_path(table))
+        layout.write(part.read(self.spark), folder.path, size)
+        return [f"{folder.path}/{name}" for name in folder.names("*=*")]
+
+    def _add_part(self, table: str, entry: dict, tiers: list[list[list[str]]], part: Part) -> list[list[list[str]]]:
+        """Add ``part`` to the first of the ``tiers`` of appended parts. A full tier is merged into the next."""
         newest, *older = tiers or [[]]
-        paths = [*newest, *part.paths]
-        if len(paths) < MERGED_PARTS:
-            return [paths, *older]
-        merged = self.write(table, Part(tuple(paths), part.schema).read(self.spark))
-        return [[], *self._add_part(table, older, merged)]
-
-    def _read(self, entry: dict) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(entry["schema"]))
-        base = reader.parquet(*chain(entry["parts"], *entry["appended"]))
-        if not entry["patches"]:
-            return base
-        patches = union_all(
-            reader.parquet(*paths).withColumn("_patch", F.lit(number)) for number, paths in enumerate(entry["patches"])
-        )
-        if len(entry["patches"]) > 1:
-            patches = top_per_key(patches, entry["key"], 1, [F.desc("_patch")], "_age")
-        return _overlay(base, patches, entry["key"])
+        if len(newest) + 1 < MERGED_PARTS:
+            return [[*newest, self._arranged(table, part, entry)], *older]
+        merged = self.write(table, Part((*chain(*newest), *part.paths), part.schema).read(self.spark))
+        return [[], *self._add_part(table, entry, older, merged)]
+
+    def _add_patch(self, table: str, entry: dict, part: Part) -> dict:
+        """Add an upsert. Too many are merged with one another, and into the table only once they rival it in size."""
+        patches = [*entry["patches"], self._arranged(table, part, entry)]
+        if len(patches) < MAX_PATCHES:
+            return {**entry, "patches": patches}
+        sizes = [self._folder.size_of(paths) for paths in patches]
+        if 2 * sum(sizes) >= self._folder.size_of(_base_paths(entry)):
+            merged = self.write(table, self._read({**entry, "patches": patches}))
+            return {**entry, "parts": self._arranged(table, merged, entry, is_all=True), "appended": [], "patches": []}
+        first = next((place for place, size in enumerate(sizes[:-2]) if size <= sum(sizes[place + 1 :])), -2)
+        merged = self.write(table, self._newest_rows(entry, patches[first:]))
+        return {**entry, "patches": [*patches[:first], self._arranged(table, merged, entry)]}
+
+    def _newest_rows(self, entry: dict, patches: Sequence[Sequence[str]]) -> DataFrame:
+        schema = StructType.fromJson(entry["schema"])
+        frames = [Part(tuple(paths), schema).read(self.spark) for paths in patches]
+        if len(frames) == 1:
+            return frames[0]
+        numbered = union_all(rows.withColumn("_patch", F.lit(number)) for number, rows in enumerate(frames))
+        return top_per_key(numbered, entry["key"], 1, [F.desc("_patch")], "_age").select(*schema.names)
+
+    def _read(self, entry: dict, only: Collection[str] | None = None) -> DataFrame:
+        layers = [_base_paths(entry), *entry["patches"]]
+        base, *patches = ([path for path in paths if only is None or path in only] for paths in layers)
+        rows = Part(tuple(base), StructType.fromJson(entry["schema"])).read(self.spark)
+        if not any(patches):
+            return rows
+        return _overlay(rows, self._newest_rows(entry, list(filter(None, patches))), entry["key"])
