@@ -1,21 +1,28 @@
 from __future__ import annotations
 
+import gzip
 import random
 from collections import Counter
+from contextlib import AbstractContextManager
 from datetime import datetime
 from decimal import Decimal
+from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.support import crash_when_publishing, in_order, read_tables, rows_of, settings, values, write_shop
+from tests.support import at, crash_when_publishing, in_order, read_tables, rows_of, settings, values, write_shop
 from tillhouse import Shop, Store
+from tillhouse.inventory.postings import inventory_close
 from tillhouse.loading import deliveries
 from tillhouse.loading.folders import load_csv_folders
 from tillhouse.loading.intake import receive_csv_files
 from tillhouse.loading.order_updates import IGNORED, order_status_upsert
 from tillhouse.schema import GEOLOCATION, ORDER_ITEMS, ORDER_REVIEWS, PRODUCTS, SHOP_ORDERS, SOURCE_TABLES
+from tillhouse.session import materialize
+from tillhouse.sources import csv_files
 from tillhouse.sources.csv_files import read_csv, read_records, write_csv
 from tillhouse.sources.records import parse_records
 
@@ -36,6 +43,18 @@ def records_of(table: str, *texts: str | None) -> list[dict]:
     ]
 
 
+def text_splits(size: str) -> AbstractContextManager:
+    """Have CSV files, but not the Parquet tables made from them, read in splits of so many bytes."""
+
+    def materialize_in_splits(rows: DataFrame) -> DataFrame:
+        reads_text = not any(file.endswith(".parquet") for file in rows.inputFiles())
+        small = {"spark.sql.files.maxPartitionBytes": size, "spark.sql.files.openCostInBytes": "0"}
+        with settings(rows.sparkSession, small if reads_text else {}):
+            return materialize(rows)
+
+    return mock.patch.object(csv_files, "materialize", materialize_in_splits)
+
+
 def test_records_are_read_exactly_or_not_at_all(spark, tmp_path):
     long_text = 'so "long", ' * 20_000
     # The damaged records are made up for the test.
@@ -97,7 +116,7 @@ def test_delivery_audit(spark, sample_shop):
 
 
 def test_a_delivery_survives_a_crash_and_a_rerun(spark, odd_shop, output_dir):
-    with crash_when_publishing(2):
+    with crash_when_publishing(1):
         deliveries.csv_delivery_append(spark, odd_shop, output_dir)
     deliveries.csv_delivery_append(spark, odd_shop, output_dir)
     audit = deliveries.csv_delivery_append(spark, odd_shop, output_dir)
@@ -147,7 +166,7 @@ def test_merging_file_by_file_in_any_order_gives_the_same_table(spark, odd_shop,
 def test_csv_folders_round_trip(spark, odd_shop, tmp_path, output_dir):
     shop, tables = Shop.open(spark, odd_shop), read_tables(odd_shop)
     for table in SOURCE_TABLES:
-        write_csv(shop[table.name].repartition(2), f"{tmp_path}/{table.name}", "\r\n" if table == PRODUCTS else "\n")
+        write_csv(shop[table.name].repartition(2), f"{tmp_path}/{table.name}", "\n" if table == PRODUCTS else "\r\n")
     profile = {row[:2]: row[2:] for row in rows_of(load_csv_folders(spark, str(tmp_path), output_dir))}
 
     for table in SOURCE_TABLES:
@@ -171,15 +190,15 @@ def test_csv_folders_round_trip(spark, odd_shop, tmp_path, output_dir):
 def test_a_large_file_is_read_in_splits(spark, odd_shop, tmp_path, table):
     rows, path = Shop.open(spark, odd_shop)[table.name], str(tmp_path / "large")
     write_csv(rows.coalesce(1), path)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "0"}):
-        assert rows_of(read_csv(spark, path, table, whole_file_bytes=1000)) == rows_of(rows)
+    with text_splits("2000"):
+        assert rows_of(read_csv(spark, {table.name: path})[table.name]) == rows_of(rows)
 
 
 def test_raw_records_keep_their_line_breaks_and_numbers(spark, tmp_path):
     records = ["\N{BYTE ORDER MARK}a,b\r", '1,"two\n\nlines"\r', "", '"x\n""y""\n","z\n"', "last,one"]
     (tmp_path / "file.csv").write_bytes("\n".join(records).encode())
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "7", "spark.sql.files.openCostInBytes": "0"}):
-        found = rows_of(read_records(spark, str(tmp_path)), "record_no", "record_text")
+    with text_splits("7"):
+        found = rows_of(read_records(spark, {"sellers": str(tmp_path)}), "record_no", "record_text")
     assert found[1:] == list(enumerate(records, 1))[1:]
 
 
@@ -187,12 +206,12 @@ def test_any_quoting_is_cut_into_records_as_a_reader_would_from_the_top(spark, t
     # The damaged lines are made up for the test.
     pieces, draw, expected = ['"', '"', '""', ",", ",", "x", ',"', '",', "\r"], random.Random(4), []
     for name in "abc":
-        lines = ["".join(draw.choices(pieces, k=draw.randrange(4))) for _ in range(300)]
+        lines = ["header", *["".join(draw.choices(pieces, k=draw.randrange(4))) for _ in range(300)]]
         (tmp_path / name).write_bytes("".join(f"{line}\n" for line in lines).encode())
         expected += [(name, *record) for record in enumerate(brute_force.cut_records(lines), 1)]
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "150", "spark.sql.files.openCostInBytes": "0"}):
-        records = read_records(spark, str(tmp_path)).withColumn("file_name", F.substring("file_name", -1, 1))
-        assert rows_of(records) == expected
+    with text_splits("150"):
+        records = read_records(spark, {"sellers": str(tmp_path)}, by_declared_lengths=False).drop("target_table")
+        assert rows_of(records.withColumn("file_name", F.substring("file_name", -1, 1))) == expected
     assert sum("\n" in text for _, _, text in expected) > 50
 
 
@@ -218,7 +237,56 @@ def test_damaged_files_are_loaded_once_and_lose_only_their_bad_records(spark, tm
     assert sellers == [("b", "Plain"), ("c", "Two\nlines"), ("e", "Last"), ("f", "New")]
 
 
-def test_an_unreadable_value_stops_a_folder_load(spark, tmp_path):
-    (tmp_path / "points.csv").write_text("zip,lat,lng,city,state\n00100,north,1,x,QB\n")
-    with pytest.raises(Exception, match="MALFORMED_RECORD"):
-        read_csv(spark, str(tmp_path), GEOLOCATION).collect()
+# The damaged records are made up for the test.
+@pytest.mark.parametrize(
+    ("record", "flaw"),
+    [("1,N,1,x,QB", "geolocation_lat: unreadable"), ('1,1,1,x,"QB', "broken quoting"), ("1,1", "wrong field count")],
+)
+def test_a_flawed_record_stops_a_folder_load(spark, tmp_path, record, flaw):
+    (tmp_path / "points.csv").write_text(f"zip,lat,lng,city,state\n{record}\n2,2,2,y,QB\n3,3,3,z,QB\n")
+    with pytest.raises(Exception, match=f"points.csv, line 2: {flaw}"):
+        read_csv(spark, {"geolocation": str(tmp_path)})["geolocation"].count()
+
+
+@pytest.mark.parametrize("split_bytes", ["3", "128m"])
+def test_a_windows_file_loads_the_same_at_any_split_size(spark, tmp_path, split_bytes):
+    header, long_city = "id,zip,city,state", "x" * 60 + "\n"
+    lines = [""] * 4 + [header, 'a,1,"x\r\ny",QB', "", header, f'b,2,"{long_city}","\r"', ""]
+    (tmp_path / "sellers.csv").write_bytes("\r\n".join(lines).encode())
+    with text_splits(split_bytes):
+        rows = rows_of(read_csv(spark, {"sellers": str(tmp_path)})["sellers"])
+    assert rows == [("a", "1", "x\r\ny", "QB"), ("b", "2", long_city, "\r"), ("id", "zip", "city", "state")]
+
+
+def test_two_stray_quotes_swallow_nothing_and_old_files_are_not_read_again(spark, tmp_path, output_dir):
+    # The damaged records are made up for the test. A city has room for 50 characters, and a price for no line break.
+    fitting, too_long = (f'"{"x" * length}\n""\n{"y" * 20}"' for length in (27, 28))
+    files = {
+        "sellers": ['a,1,"Cut o', *[f"s{n},2,Plain,QB" for n in range(1000)], 'z,3,5",QB', f"b,1,{fitting},QB"],
+        "customers": f"c,u,1,{too_long},QB".split("\n"),
+        "order_items": ['o,1,p,s,,"1', '2",3'],
+    }
+    for table, records in files.items():
+        (tmp_path / "inbox" / table).mkdir(parents=True)
+        (tmp_path / "inbox" / table / "1.csv.gz").write_bytes(gzip.compress("\n".join(["header", *records]).encode()))
+    counts = sorted((table, len(records)) for table, records in files.items())
+    assert rows_of(receive_csv_files(spark, str(tmp_path / "inbox"), output_dir)) == counts
+
+    (tmp_path / "inbox" / "sellers" / "1.csv.gz").write_bytes(b"no longer readable")
+    assert rows_of(receive_csv_files(spark, str(tmp_path / "inbox"), output_dir)) == counts
+
+
+def test_a_working_copy_has_the_sources_orders_beside_placed_ones_and_outlives_the_source(spark, tmp_path, output_dir):
+    parties = {"customer_id": "c", "seller_id": "s", "product_id": "a", "price": 1, "freight_value": 1}
+    folder = write_shop(
+        tmp_path / "shop",
+        shop_orders=[{"order_id": f"o{number}", "order_status": "shipped"} for number in range(3)],
+        customers=[{"customer_id": "c"}],
+        sellers=[{"seller_id": "s"}],
+        inventory=[{"product_id": "a"}],
+        stock_requests=[{"request_id": 1, "requested_at": at(1), "request_type": "ORDER", **parties}],
+    )
+    assert rows_of(inventory_close(spark, folder, output_dir), "opening_stock", "closing_stock") == [(100, 99)]
+    order_status_upsert(spark, folder, output_dir)
+    write_shop(tmp_path / "shop", shop_orders=[{"order_id": "of another export"}])
+    assert rows_of(Store(spark, output_dir).read("shop_orders"), "order_status") == [("created",), *[("shipped",)] * 3]

@@ -8,6 +8,7 @@ skipped, so a job can be rerun or restarted. Existing rows never change.
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,30 +32,46 @@ from tillhouse.schema import (
     PRODUCTS,
     SHOP_ORDERS,
     SOURCE_TABLES,
+    TABLES,
     Table,
 )
 from tillhouse.session import in_parallel, materialize
+from tillhouse.sources.layouts import ByKey
 from tillhouse.sources.records import parse_records
 from tillhouse.sources.shop import Shop, Source
-from tillhouse.sources.store import Append, Part, Replace, Store
+from tillhouse.sources.store import Append, Change, Part, Replace, Store
 
 QUARANTINE, AUDIT, SEEN = "quarantine", "load_audit", "seen_records"
 _SEEN_COLUMNS = ("record_id", "target_table", "file_name", "outcome")
 QUARANTINE_COLUMNS = (*_SEEN_COLUMNS, "record_no", "record_text", "reason")
 
 
+@dataclass(frozen=True)
+class Judged:
+    """One table's new records, written but not yet published."""
+
+    loaded: Part
+    rejected: Part
+
+
 def checked_records(records: DataFrame, table: Table) -> DataFrame:
     """The table's records as typed rows, with an ``outcome`` and ``reason`` on the malformed and invalid ones."""
     parsed = rejected_as(parse_records(records, table), MALFORMED, F.col("flaw")).drop("flaw")
     checked = reject_invalid(tidied(parsed, table), table)
-    return checked.select(*QUARANTINE_COLUMNS, *table.columns)
+    return checked.select(*QUARANTINE_COLUMNS, "received_at", *table.columns)
+
 
+def working_rows(shop: Shop, store: Store, table: Table) -> DataFrame:
+    """The store's working copy of a table, or what it will start as: the shop's rows, and any that jobs have added."""
+    if store.is_whole(table.name):
+        return store.read(table.name)
+    rows = store.unseen(shop[table.name], table.name, table.key)
+    return rows.unionByName(store.read(table.name)) if table.name in store else rows
 
-def make_working_copies(shop: Shop, store: Store, tables: Sequence[Table]) -> None:
-    """Start each table that the store lacks from the shop's."""
-    missing = [table.name for table in tables if table.name not in store]
-    if missing:
-        store.publish(*[Replace(name, shop.copy_into(store, name)) for name in missing])
+
+def working_copies(shop: Shop, store: Store, tables: Sequence[Table]) -> list[Replace]:
+    """The changes that start the missing working copies. Their rows are written, so the source may change or go."""
+    return [Replace(table.name, working_rows(shop, store, table)) for table in tables if not store.is_whole(table.name)]
 
 
 def _reject_duplicates(records: DataFrame, table: Table, existing: DataFrame) -> DataFrame:
@@ -66,45 +83,62 @@ def _reject_duplicates(records: DataFrame, table: Table, existing: DataFrame) ->
     return rejected_as(lookup(records, keys, table.key, "left"), DUPLICATE, reason).select(*records.columns)
 
 
-def _judge(records: DataFrame, table: Table, store: Store, parents: Mapping[str, DataFrame]) -> list[Part]:
-    """Write the table's records as two parts, the loaded and the rejected."""
-    judged = reject_orphans(checked_records(records, table), table, parents)
+def _judge(records: DataFrame, table: Table, store: Store, tables: Mapping[str, DataFrame], keep_text: bool) -> Judged:
+    judged = reject_orphans(checked_records(records, table), table, tables)
     if table.key:
-        judged = _reject_duplicates(materialize(judged), table, store.read(table.name))
+        judged = _reject_duplicates(materialize(judged), table, tables[table.name])
     final = {
         "outcome": F.coalesce("outcome", F.lit(LOADED)),
-        "record_text": F.when(~is_accepted(), F.col("record_text")),
+        "record_text": F.when(~is_accepted() | F.lit(keep_text), F.col("record_text")),
     }
-    return store.write_split(table.name, judged.withColumns(final), F.col("outcome") == LOADED)
+    return Judged(*store.write_split(table.name, judged.withColumns(final), F.col("outcome") == LOADED))
 
 
-def append_records(shop: Shop, store: Store, tables: Sequence[Table], unchecked: Collection[str] = ()) -> None:
-    """Load the shop's new ``csv_records`` for ``tables``, parents first. References to ``unchecked`` tables pass."""
-    make_working_copies(shop, store, tables)
-    records = store.unseen(shop["csv_records"], SEEN, ["record_id"])
-    wanted = {link.parent for table in tables for link in table.links} - set(unchecked)
-    parents = {name: store.read(name) if name in store else shop[name] for name in wanted}
-    changes, seen, rejects = [], [], []
+def judge_records(
+    shop: Shop, store: Store, tables: Sequence[Table], unchecked: Collection[str] = (), keep_text: Collection[str] = ()
+) -> dict[Table, Judged]:
+    """Judge the shop's new ``csv_records`` for ``tables``, parents first. References to ``unchecked`` tables pass.
+
+    Loaded records lose their raw text, unless they are for a table in ``keep_text``.
+    """
+    records = shop["csv_records"].filter(F.col("target_table").isin([table.name for table in tables]))
+    records = store.unseen(records, SEEN, ["record_id"])
+    if len(tables) > 1:
+        records = materialize(records, folders_by="target_table")
+    parents = {link.parent for table in tables for link in table.links} - set(unchecked)
+    known = {name: working_rows(shop, store, TABLES[name]) for name in parents | {table.name for table in tables}}
+
+    def judge(table: Table) -> Judged:
+        return _judge(records, table, store, known, table.name in keep_text)
+
+    judged = {}
     for tier in LOAD_TIERS:
         due = [table for table in tier if table in tables]
-        written = in_parallel(shop.spark, lambda table: _judge(records, table, store, parents), due)
-        for table, (loaded, rejected) in zip(due, written):
-            rows = loaded.narrowed(table.columns)
-            if table.name in parents:
-                parents[table.name] = parents[table.name].unionByName(rows.read(shop.spark))
-            changes.append(Append(table.name, rows))
-            changes.append(Append(f"loaded_{table.name}", loaded.narrowed(["record_id", "outcome", *table.columns])))
-            seen += [loaded.narrowed(_SEEN_COLUMNS), rejected.narrowed(_SEEN_COLUMNS)]
-            rejects.append(rejected.narrowed(QUARANTINE_COLUMNS))
+        for table, parts in zip(due, in_parallel(shop.spark, judge, due), strict=True):
+            judged[table] = parts
+            known[table.name] = known[table.name].unionByName(parts.loaded.narrowed(table.columns).read(shop.spark))
+    return judged
+
+
+def load_changes(shop: Shop, store: Store, judged: Mapping[Table, Judged]) -> list[Change]:
+    """The changes that append the loaded records to the working copies, quarantine the others and audit all."""
+    changes: list[Change] = working_copies(shop, store, list(judged))
+    for table, parts in judged.items():
+        changes.append(Append(table.name, parts.loaded.narrowed(table.columns)))
+        changes.append(Append(f"loaded_{table.name}", parts.loaded.narrowed(["record_id", "outcome", *table.columns])))
+    rejected = Part.combined([parts.rejected.narrowed(QUARANTINE_COLUMNS) for parts in judged.values()])
+    seen = Part.combined([rejected, *[parts.loaded for parts in judged.values()]]).narrowed(_SEEN_COLUMNS)
     audit = (
-        Part.combined(seen)
-        .read(shop.spark)
+        seen.read(shop.spark)
         .groupBy("target_table", "file_name", "outcome")
         .agg(F.count("*").alias("record_count"), F.min("record_id").alias("first_record_id"))
     )
-    store.publish(
-        *changes, Append(SEEN, Part.combined(seen)), Append(QUARANTINE, Part.combined(rejects)), Append(AUDIT, audit)
-    )
+    return [*changes, Append(SEEN, seen, ByKey("record_id")), Append(QUARANTINE, rejected), Append(AUDIT, audit)]
+
+
+def append_records(shop: Shop, store: Store, tables: Sequence[Table], unchecked: Collection[str] = ()) -> None:
+    """Load the shop's new ``csv_records`` for ``tables``, in one publish."""
+    store.publish(*load_changes(shop, store, judge_records(shop, store, tables, unchecked)))
 
 
 def csv_delivery_append(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:

@@ -59,13 +59,12 @@ def column_profile(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Data
 def load_csv_folders(spark: SparkSession, source: str | Mapping[str, str], output_dir: str | None = None) -> DataFrame:
     """Publish the nine source tables from CSV, and return their ``column_profile``.
 
-    ``source`` holds one subfolder per table, or maps each table to its file or folder. No row is rejected, and
-    an unreadable value stops the load; damaged files are for ``receive_csv_files``. The published store can
-    be the source of ``warehouse_build``.
+    ``source`` holds one subfolder per table, or maps each table to its file or folder. No row is rejected: broken
+    quoting or an unreadable value stops the load, and damaged files are for ``receive_csv_files``. The published
+    store can be the source of ``warehouse_build``.
     """
     paths = source if isinstance(source, Mapping) else {table.name: f"{source}/{table.name}" for table in SOURCE_TABLES}
     store = Store.for_job(spark, output_dir, "csv-tables")
-    store.publish(
-        *[Replace(table.name, trimmed(read_csv(spark, paths[table.name], table), table)) for table in SOURCE_TABLES]
-    )
+    rows = read_csv(spark, paths)
+    store.publish(*[Replace(table.name, trimmed(rows[table.name], table)) for table in SOURCE_TABLES])
     return column_profile(spark, {table.name: store.read(table.name) for table in SOURCE_TABLES})

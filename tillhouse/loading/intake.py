@@ -2,39 +2,30 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import moment
+from tillhouse.functions.arithmetic import or_zero
+from tillhouse.functions.dates import moment_or_now
 from tillhouse.operators.frames import small_frame
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.ranking import number_rows
 from tillhouse.schema import CSV_RECORDS, SOURCE_TABLES
 from tillhouse.session import materialize
-from tillhouse.sources.csv_files import join_records, read_lines
+from tillhouse.sources.csv_files import list_files, read_records
 from tillhouse.sources.files import Folder
-from tillhouse.sources.records import HEADER_RECORD
 from tillhouse.sources.store import Append, Replace, Store
 
 FILES = "received_files"
 _LAST_RECORD_ID = "last_record_id"
-_TABLE_IN_PATH = f".*/({'|'.join(table.name for table in SOURCE_TABLES)})(?:/|$)"
 
 
-def _new_records(store: Store, folders: list[str], received_at: str) -> DataFrame:
-    """The records of the files that the store hasn't seen, numbered on from its last by file name and position."""
-    lines = read_lines(store.spark, folders)
-    if FILES in store:
-        lines = lookup(lines, store.read(FILES), "file_name", "left_anti")
-    numbered = number_rows(materialize(join_records(lines)), ["file_name", "record_no"], "place")
-    added = {
-        "record_id": F.col("place") + store.marks.get(_LAST_RECORD_ID, 0),
-        "target_table": F.regexp_extract("file_name", _TABLE_IN_PATH, 1),
-        "received_at": moment(received_at),
-    }
-    return numbered.withColumns(added).select(*CSV_RECORDS.columns)
+def _new_files(store: Store, folders: Mapping[str, str]) -> list[str] | None:
+    """The names of the files that the store hasn't seen, or None for all. Spark holds such a listing anyway."""
+    if FILES not in store:
+        return None
+    return [name for (name,) in store.unseen(list_files(store.spark, folders.values()), FILES, ["file_name"]).collect()]
 
 
 def receive_csv_files(
@@ -47,18 +38,24 @@ def receive_csv_files(
     missing there start out empty, so a first load can come this way too.
     """
     store, inbox = Store.for_job(spark, output_dir, "csv-intake"), Folder(spark, source)
-    folders = [f"{inbox.path}/{table.name}" for table in SOURCE_TABLES if inbox.exists(table.name)]
+    folders = {table.name: f"{inbox.path}/{table.name}" for table in SOURCE_TABLES if inbox.exists(table.name)}
     if not folders:
         raise FileNotFoundError(f"{source} has no subfolder that is named after a source table")
-    records = store.write(CSV_RECORDS.name, _new_records(store, folders, received_at or datetime.now().isoformat()))
-    new = records.read(spark)
-    data_records = F.count_if(F.col("record_no") != HEADER_RECORD).alias("record_count")
+    time, last_id = moment_or_now(received_at), store.marks.get(_LAST_RECORD_ID, 0)
+    records = materialize(read_records(spark, folders, _new_files(store, folders))).withColumn("received_at", time)
+
+    # Records are numbered by file name and position, which takes only a running total over the files.
+    sizes = records.groupBy("file_name", "target_table", "received_at").agg(F.count("*").alias("records"))
+    ids_before = last_id + F.sum("records").over(Window.orderBy("file_name")) - F.col("records")
+    files = materialize(sizes.withColumn("ids_before", ids_before))
+    placed = lookup(records, files.select("file_name", "ids_before"), "file_name")
+    numbered = placed.withColumn("record_id", F.col("ids_before") + F.col("record_no"))
     missing = [table for table in SOURCE_TABLES if table.name not in store]
     store.publish(
-        Append(CSV_RECORDS.name, records),
-        Append(FILES, new.groupBy("file_name", "target_table", "received_at").agg(data_records)),
+        Append(CSV_RECORDS.name, numbered.select(*CSV_RECORDS.columns)),
+        Append(FILES, files.withColumn("record_count", F.col("records") - 1).drop("records", "ids_before")),
         *[Replace(table.name, small_frame(spark, [], table.schema)) for table in missing],
-        **{_LAST_RECORD_ID: store.marks.get(_LAST_RECORD_ID, 0) + new.count()},
+        **{_LAST_RECORD_ID: last_id + files.agg(or_zero(F.sum("records"))).first()[0]},
     )
     totals = store.read(FILES).groupBy("target_table").agg(F.sum("record_count").alias("record_count"))
     return totals.filter(F.col("record_count") > 0)

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.loading.deliveries import QUARANTINE_COLUMNS, checked_records, make_working_copies
+from tillhouse.loading.deliveries import QUARANTINE_COLUMNS, checked_records, working_copies
 from tillhouse.operators.joins import named_in
 from tillhouse.operators.ranking import top_per_key
 from tillhouse.quality.rules import is_accepted
 from tillhouse.schema import SHOP_ORDERS
+from tillhouse.sources.layouts import ByKey
 from tillhouse.sources.shop import Shop, Source
 from tillhouse.sources.store import Append, Store, Upsert
 
@@ -29,7 +30,7 @@ def merge_changes(store: Store, records: DataFrame) -> tuple[Upsert, Upsert, App
     versions = sound.read(store.spark).select(*SHOP_ORDERS.columns, "record_id")
     newest = top_per_key(versions, ["order_id"], 1, [F.desc("record_id")]).drop("rank")
     if VERSIONS in store:
-        stored = store.read(VERSIONS).select("order_id", F.col("record_id").alias("current_id"))
+        stored = store.read_for(VERSIONS, versions).select("order_id", F.col("record_id").alias("current_id"))
         current = named_in(stored, versions, "order_id")
         is_newer = F.col("current_id").isNull() | (F.col("record_id") > F.col("current_id"))
         newest = newest.join(current, "order_id", "left").filter(is_newer).drop("current_id")
@@ -37,7 +38,7 @@ def merge_changes(store: Store, records: DataFrame) -> tuple[Upsert, Upsert, App
     return (
         Upsert(ORDERS, written.narrowed(SHOP_ORDERS.columns), SHOP_ORDERS.key),
         Upsert(VERSIONS, written, SHOP_ORDERS.key),
-        Append(IGNORED, ignored.narrowed(QUARANTINE_COLUMNS)),
+        Append(IGNORED, ignored.narrowed(QUARANTINE_COLUMNS), ByKey("record_id")),
     )
 
 
@@ -48,8 +49,7 @@ def order_status_upsert(spark: SparkSession, source: Source, output_dir: str | N
     """
     shop = Shop.open(spark, source)
     store = Store.for_job(spark, output_dir, "order-merge")
-    make_working_copies(shop, store, [SHOP_ORDERS])
-    store.publish(*merge_changes(store, shop["csv_records"]))
+    store.publish(*working_copies(shop, store, [SHOP_ORDERS]), *merge_changes(store, shop["csv_records"]))
     row = F.struct(*SHOP_ORDERS.columns)
     action = F.when(F.col("before").isNull(), "inserted").when(row != F.col("before"), "updated")
     actions = (

@@ -1,54 +1,69 @@
-"""Folders of CSV files: UTF-8, a header line, commas, and double quotes with inner ones doubled."""
+"""Folders of CSV files: UTF-8, a header line, commas, and double quotes with inner ones doubled.
+
+Files of every size are read the same way: line by line, in splits. Only a line with an odd number of quotes can begin
+or end a record with line breaks in it. Those lines are paired up, by their measures alone, before any text is gathered.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Collection, Mapping, Sequence
+from itertools import chain
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import flag_matches
-from tillhouse.operators.ranking import number_rows, running_totals, sorted_slices
-from tillhouse.schema import INT, Table
+from tillhouse.functions.arithmetic import or_zero
+from tillhouse.operators.frames import union_all
+from tillhouse.operators.joins import flag_matches, lookup
+from tillhouse.schema import INT, LONG, SOURCE_TABLES, TABLES, TEXT, TIME
 from tillhouse.session import materialize
-from tillhouse.sources.files import Folder
-from tillhouse.sources.records import HEADER_RECORD
-
-# Reading a file in one task is fine up to this size.
-WHOLE_FILE_BYTES = 256 * 2**20
-
-_DIALECT = {
-    "quote": '"',
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
-}
-# A value that can't be read stops the job rather than turning into a null.
-_STRICT = {**_DIALECT, "mode": "FAILFAST"}
+from tillhouse.sources.records import parse_records
+
+# Lines are never joined into a record of more characters than this, so a stray quote can't fill a task's memory.
+MAX_JOINED_CHARACTERS = 2**22
 
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"|[^",]*+)'
-_UNFINISHED = rf'(?:{_FIELD},)*+"{_QUOTED_TEXT}\z'
+_UNFINISHED = rf'(?:{_FIELD},)*+"({_QUOTED_TEXT})\z'
 # The lines that can be the first, a middle one and the last of a record with line breaks in it.
 _OPENS = rf"\A{_UNFINISHED}"
 _STAYS_OPEN = rf'\A{_QUOTED_TEXT}(?:\z|",{_UNFINISHED})'
 _CLOSES = rf'\A{_QUOTED_TEXT}"(?:,{_FIELD})*+\r*\z'
 
 _SPLIT = ["file_name", "split"]
-_LINE = [*_SPLIT, "line"]
+_ROWS_PER_PARTITION = 2**33
+
+
+def _field_text(value: Column, is_time: bool) -> Column:
+    text = F.substring_index(value.try_cast(TEXT), ".", 1) if is_time else value.try_cast(TEXT)
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.coalesce(F.when(text.rlike('[",\r\n]'), quoted), text, F.lit(""))
 
 
 def write_csv(rows: DataFrame, path: str, line_end: str = "\n") -> None:
-    """Write a new folder of CSV files. Nulls become empty fields, and times lose their fractions of a second."""
-    rows.write.options(**_DIALECT, header="true", emptyValue="", lineSep=line_end).csv(path)
+    """Write a new folder of CSV files. Nulls become empty fields, and times lose their fractions of a second.
 
+    The lines are put together here, because Spark's own writer changes the line breaks inside fields to ``line_end``.
+    """
+    line = F.concat_ws(",", *[_field_text(rows[field.name], field.dataType == TIME) for field in rows.schema])
+    header = F.when(F.monotonically_increasing_id() % _ROWS_PER_PARTITION == 0, ",".join(rows.columns))
+    rows.select(F.concat_ws(line_end, header, line)).write.text(path, lineSep=line_end)
 
-def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Each line's ``value`` with its ``file_name``, and its ``split`` and ``line``, by which a file's lines sort."""
-    return spark.read.text(paths, lineSep="\n").select(
-        "value",
-        F.col("_metadata.file_path").alias("file_name"),
+
+def list_files(spark: SparkSession, paths: Collection[str]) -> DataFrame:
+    """The ``file_name`` of every file that isn't empty. None of them is read."""
+    return spark.read.format("binaryFile").load(list(paths)).select(F.col("_metadata.file_path").alias("file_name"))
+
+
+def _read_lines(spark: SparkSession, table: str, path: str, only: Sequence[str] | None) -> DataFrame:
+    """Each line's ``value``, with the ``split`` of its file, in which ``line`` rises in steps of one."""
+    lines, name = spark.read.text(path, lineSep="\n"), F.col("_metadata.file_path")
+    return (lines if only is None else lines.filter(name.isin(only))).select(
+        F.lit(table).alias("target_table"),
+        name.alias("file_name"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("line"),
+        "value",
     )
 
 
@@ -56,68 +71,162 @@ def _has_odd_quotes() -> Column:
     return (F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))) % 2 == 1
 
 
-def _unpaired(lines: DataFrame) -> DataFrame:
-    """The lines that look like the first or last of a longer record, but whose other end is missing.
+def _is_blank(text: str) -> Column:
+    return F.rtrim(text, F.lit("\r")) == ""
 
-    Middle lines aside, a line that can close is chained to the one before it if that can open. A chain pairs off
-    from its start, so only the last line of a chain of odd length is left over.
-    """
-    value, opens, closes = F.col("value"), F.col("opens"), F.col("closes")
-    ends = lines.filter(~value.rlike(_STAYS_OPEN)).select(
-        *_LINE, value.rlike(_OPENS).alias("opens"), value.rlike(_CLOSES).alias("closes")
+
+def _describe_splits(lines: DataFrame) -> DataFrame:
+    """For each split the ``shift`` that numbers its lines from the file's first that isn't blank, the header."""
+    splits = lines.groupBy(*_SPLIT).agg(
+        F.count("*").alias("lines"),
+        F.min("line").alias("first"),
+        F.min(F.when(~_is_blank("value"), F.col("line"))).alias("first_filled"),
+        F.bool_or(_has_odd_quotes()).alias("has_odd_quotes"),
+    )
+    file = Window.partitionBy("file_name")
+    from_top = F.sum("lines").over(file.orderBy("split")) - F.col("lines") - F.col("first")
+    return splits.withColumn("from_top", from_top).select(
+        *_SPLIT,
+        (F.col("from_top") - F.min(F.col("first_filled") + F.col("from_top")).over(file) + 1).alias("shift"),
+        F.bool_or("has_odd_quotes").over(file).alias("may_join"),
     )
-    ends = number_rows(ends, _LINE, "place").filter(opens | closes)
-    awaited = ends.filter(opens).select("file_name", (F.col("place") + 1).alias("place"))
-    ordered = sorted_slices(flag_matches(ends, awaited, "is_awaited"), _LINE)
+
+
+def _over_earlier_lines(lines: DataFrame, sums: Mapping[str, Column], latest: Mapping[str, Column]) -> DataFrame:
+    """Add sums and maxima over the file's lines before this one. Each split goes on from those before it."""
+    totals = {name: F.sum(value.cast(LONG)) for name, value in sums.items()} | {n: F.max(v) for n, v in latest.items()}
+    earlier_splits = Window.partitionBy("file_name").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_lines = Window.partitionBy(*_SPLIT).orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
+    carried = [(F.sum if name in sums else F.max)(name).over(earlier_splits).alias(name) for name in totals]
+    by_split = lines.groupBy(*_SPLIT).agg(*[total.alias(name) for name, total in totals.items()])
+    return lines.join(by_split.select(*_SPLIT, *carried), _SPLIT).withColumns(
+        {name: or_zero(name) + or_zero(totals[name].over(earlier_lines)) for name in sums}
+        | {name: F.greatest(name, totals[name].over(earlier_lines)) for name in latest}
+    )
+
+
+def _room_in_open_field() -> Column:
+    """How many characters the field that a line leaves open may have. A number or time has no room for a break."""
+    rooms = {
+        table.name: [(field.max_length or MAX_JOINED_CHARACTERS) * (field.type == TEXT) for field in table.fields]
+        for table in SOURCE_TABLES
+    }
+    by_table = F.create_map(*map(F.lit, chain.from_iterable(rooms.items())))
+    return or_zero(F.get(by_table[F.col("target_table")], F.regexp_count("value", F.lit(rf"\G{_FIELD},"))))
+
+
+def _links(lines: DataFrame, by_declared_lengths: bool) -> DataFrame:
+    """Each line that can close what an earlier one opened, with that ``first_line``. Links may share a line."""
+    value = F.col("value")
+
+    def length_of(pattern: str) -> Column:
+        return F.length(F.replace(F.regexp_extract(value, pattern, 1), F.lit('""'), F.lit('"')))
+
+    room = _room_in_open_field() if by_declared_lengths else F.lit(MAX_JOINED_CHARACTERS)
+    measured = materialize(
+        lines.select(
+            *_SPLIT,
+            "line_no",
+            (F.length(value) + 1).alias("length"),
+            (F.length(F.replace(value, F.lit('""'), F.lit('"'))) + 1).alias("unquoted_length"),
+            F.when(value.rlike(_OPENS), room - length_of(_OPENS) - 1).alias("room_left"),
+            F.when(~value.rlike(rf"\A{_QUOTED_TEXT}\z"), length_of(rf"\A({_QUOTED_TEXT})")).alias("ends_field_after"),
+            (~value.rlike(_STAYS_OPEN)).alias("ends_record"),
+            value.rlike(_CLOSES).alias("closes"),
+        )
+    )
+    offsets = {"offset": F.col("length"), "unquoted_offset": F.col("unquoted_length")}
+    quoted = materialize(_over_earlier_lines(measured, offsets, {}).dropna(subset="ends_field_after"))
+
+    field_end = F.col("unquoted_offset") + F.col("ends_field_after")
+    field_limit = F.col("unquoted_offset") + F.col("unquoted_length") + F.col("room_left")
+    opener = F.when(F.col("ends_record"), F.struct("line_no", "offset", field_limit.alias("field_limit")))
+    is_short = F.col("offset") + F.col("length") - F.col("opener.offset") <= MAX_JOINED_CHARACTERS
+    closer = F.when(F.col("ends_record") & F.col("closes") & is_short, F.struct("line_no", "split"))
     return (
-        running_totals(ordered, "file_name", chain=(~(closes & F.col("is_awaited"))).cast(INT))
-        .groupBy("file_name", "chain")
-        .agg(F.count("*").alias("length"), F.max(F.struct("split", "line")).alias("last"))
-        .filter(F.col("length") % 2 == 1)
-        .select("file_name", "last.*")
+        _over_earlier_lines(quoted, {}, {"opener": opener})
+        .filter(F.col("opener.field_limit").isNotNull())
+        .groupBy("file_name", F.col("opener.line_no").alias("first_line"))
+        .agg(F.max(closer).alias("closer"), F.bool_or(field_end <= F.col("opener.field_limit")).alias("fits"))
+        .filter(F.col("closer").isNotNull() & F.col("fits"))
+        .select("file_name", "first_line", "closer.*")
     )
 
 
-def _count_so_far(lines: DataFrame, name: str, condition: Column) -> DataFrame:
-    """Add how many of the file's lines up to this one meet ``condition``. Each split goes on from those before it."""
-    before = F.sum("found").over(Window.partitionBy("file_name").orderBy("split")) - F.col("found")
-    carried = lines.groupBy(*_SPLIT).agg(F.count_if(condition).alias("found")).select(*_SPLIT, before.alias(name))
-    so_far = Window.partitionBy(*_SPLIT).orderBy("line").rowsBetween(Window.unboundedPreceding, 0)
-    return lines.join(carried, _SPLIT).withColumn(name, F.col(name) + F.count_if(condition).over(so_far))
+def _members(links: DataFrame) -> DataFrame:
+    """All lines of the records that have several, with their ``first_line``. A chain pairs off from its start."""
+    chained = flag_matches(links, links.select("file_name", F.col("line_no").alias("first_line")), "is_chained")
+    if not chained.filter("is_chained").isEmpty():
+        placed = materialize(_over_earlier_lines(chained, {"place": F.lit(1)}, {}))
+        started = _over_earlier_lines(placed, {}, {"start": F.when(~F.col("is_chained"), F.col("place"))})
+        links = materialize(started.filter(~F.col("is_chained") | ((F.col("place") - F.col("start")) % 2 == 0)))
+    return links.select("file_name", "first_line", F.explode(F.sequence("first_line", "line_no")).alias("line_no"))
+
+
+def _joined(lines: DataFrame, by_declared_lengths: bool) -> DataFrame:
+    """The lines with those of each record made one."""
+    members = _members(materialize(_links(lines, by_declared_lengths)))
+    on = ["file_name", "line_no"]
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "value")))
+    long_records = (
+        lookup(lines, members, on)
+        .groupBy("target_table", "file_name", F.col("first_line").alias("line_no"))
+        .agg(F.min("split").alias("split"), F.array_join(in_order.value, "\n").alias("value"))
+    )
+    return lookup(lines, members, on, "left_anti").unionByName(long_records)
 
 
-def join_records(lines: DataFrame) -> DataFrame:
-    """Put the result of ``read_lines`` together into ``file_name``, ``record_no`` and unparsed ``record_text``.
+def _cut(
+    spark: SparkSession, paths: Mapping[str, str], only: Sequence[str] | None, by_declared_lengths: bool
+) -> tuple[DataFrame, DataFrame | None]:
+    """The records of the files in which each is one line, and those of the others, by their first ``line_no``."""
+    lines = materialize(union_all(_read_lines(spark, table, path, only) for table, path in paths.items()))
+    splits = materialize(_describe_splits(lines))
+
+    def numbered(wanted: Column) -> DataFrame:
+        shifted = lookup(lines, splits.filter(wanted), _SPLIT).withColumn("line_no", F.col("line") + F.col("shift"))
+        return shifted.filter(F.col("line_no") > 0).select("target_table", *_SPLIT, "line_no", "value")
+
+    if splits.filter("may_join").isEmpty():
+        return numbered(F.lit(True)), None
+    return numbered(~F.col("may_join")), materialize(_joined(numbered(F.col("may_join")), by_declared_lengths))
 
-    Several lines make one record only if they are properly quoted as a whole. So a stray quote or a cut-off record
-    doesn't swallow the records after it. No step holds more than one split of a file.
-    """
-    lines, value = materialize(lines), F.col("value")
-    is_end = _has_odd_quotes() & (value.rlike(_OPENS) | value.rlike(_CLOSES)) & ~F.col("is_unpaired")
-    marked = flag_matches(lines, materialize(_unpaired(lines)), "is_unpaired").withColumn("is_end", is_end)
-    begins_record = (F.col("ends") - F.col("is_end").cast(INT)) % 2 == 0
-    numbered = _count_so_far(_count_so_far(marked, "ends", F.col("is_end")), "record_no", begins_record)
-    in_order = F.sort_array(F.collect_list(F.struct("split", "line", "value")))
-    records = numbered.groupBy("file_name", "record_no").agg(F.array_join(in_order.value, "\n").alias("record_text"))
-    return records.withColumn("record_no", F.col("record_no").cast(INT))
 
+def _as_records(lines: DataFrame, number: Column) -> DataFrame:
+    return lines.select("target_table", "file_name", number.alias("record_no"), F.col("value").alias("record_text"))
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """The unparsed records of a file or folder, however large a file is."""
-    return join_records(read_lines(spark, path))
+
+def read_records(
+    spark: SparkSession, paths: Mapping[str, str], only: Sequence[str] | None = None, by_declared_lengths: bool = True
+) -> DataFrame:
+    """The unparsed records of each table's file or folder, or ``only`` of some of its files, which may be damaged.
+
+    Several lines make one record only if they are properly quoted as a whole, and if the field that the first leaves
+    open is text within its declared length. So a stray quote or a cut-off record doesn't swallow the records after it.
+    """
+    plain, joined = _cut(spark, paths, only, by_declared_lengths)
+    records = _as_records(plain, F.col("line_no").cast(INT))
+    if joined is None:
+        return records
+    counted = _over_earlier_lines(joined, {"before": F.lit(1)}, {})
+    return records.unionByName(_as_records(counted, (F.col("before") + 1).cast(INT)))
 
 
-def read_csv(spark: SparkSession, path: str, table: Table, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
-    """Read a CSV file or folder by column position with the table's types, skipping each header. Empty fields are null.
+def read_csv(spark: SparkSession, paths: Mapping[str, str]) -> dict[str, DataFrame]:
+    """Read each table's file or folder by column position with its types. Empty fields are null.
 
-    Spark can't split a file whose fields may hold line breaks. So large files are first checked for them, and
-    if they have any, are put together by ``read_records``.
+    Headers and blank lines are skipped. Reading fails on any other record that isn't exactly in the format, with its
+    file, its line and its flaw.
     """
-    reader = spark.read.schema(table.schema).options(**_STRICT, header="true")
-    if Folder(spark, path).largest_file() <= whole_file_bytes:
-        return reader.csv(path, multiLine=True)
-    if spark.read.text(path).filter(_has_odd_quotes()).isEmpty():
-        return reader.csv(path)
-    text = F.rtrim("record_text", F.lit("\r"))
-    records = read_records(spark, path).filter((F.col("record_no") != HEADER_RECORD) & (text != ""))
-    return records.select(F.from_csv(text, table.schema.toDDL(), _STRICT).alias("row")).select("row.*")
+    lines = union_all(part for part in _cut(spark, paths, None, by_declared_lengths=False) if part is not None)
+    records = _as_records(lines.filter(~_is_blank("value")), F.col("line_no"))
+    complaint = F.format_string("%s, line %d: %s", "file_name", "record_no", "flaw")
+    is_sound = F.when(F.col("flaw").isNull(), True).otherwise(F.raise_error(complaint))
+
+    def rows_of(name: str) -> DataFrame:
+        parsed = parse_records(records, TABLES[name])
+        # Going through a generator keeps Spark from parsing each record a second time for the filter.
+        rows = parsed.select(F.inline(F.array(F.struct("file_name", "record_no", "flaw", *TABLES[name].columns))))
+        return rows.filter(is_sound).select(*TABLES[name].columns)
+
+    return {name: rows_of(name) for name in paths}
