@@ -5,6 +5,7 @@ import random
 import statistics
 from collections import Counter
 from decimal import Decimal
+from unittest import mock
 
 import pytest
 from pyspark.sql import Window
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from tests.brute_force import balances_before
 from tests.support import assert_same_rows, in_order, rows_of, settings
 from tillhouse.functions.arithmetic import rounded_ratio
+from tillhouse.operators import balances
 from tillhouse.operators.balances import add_balances
 from tillhouse.operators.baskets import SMALL_BASKET, Baskets
 from tillhouse.operators.components import connected_components
@@ -51,6 +53,34 @@ def test_balances_of_a_key_that_spans_many_slices(spark, many_slices, amounts):
     )
 
 
+@pytest.mark.parametrize("opening", [0, 40, 10**6])
+@pytest.mark.parametrize("amounts", [[-1, -1, 3], [-1, -1, -1, 2], [-1, -6, 9]], ids=str)
+def test_a_refused_adjustment_in_every_slice_takes_few_rounds(spark, many_slices, opening, amounts):
+    dice = random.Random(3)
+    changes = [-(10**8) if step % 150 == 75 else dice.choice(amounts) for step in range(4800)]
+    rows = [("a", step, opening, change) for step, change in enumerate(changes)]
+    sliced = sorted_slices(small_frame(spark, rows, "key string, step int, opening long, change long"), ["key", "step"])
+    with mock.patch.object(balances, "_describe_again", wraps=balances._describe_again) as further_rounds:
+        actual = rows_of(add_balances(sliced, "key", "opening", "change", "before"), "step", "before")
+    assert actual == list(enumerate(balances_before(opening, changes))) and further_rounds.call_count <= 1
+
+
+def test_a_slice_that_inherits_a_balance_outside_its_ranges_is_read_again(spark, many_slices, monkeypatch):
+    monkeypatch.setattr(balances, "RANGES", 0)
+    changes = random.Random(5).choices([-10, -20, -3, 10, 11], k=300)
+    rows = [("a", step, 7, change) for step, change in enumerate(changes)]
+    sliced = sorted_slices(small_frame(spark, rows, "key string, step int, opening long, change long"), ["key", "step"])
+    with mock.patch.object(balances, "_describe_again", wraps=balances._describe_again) as further_rounds:
+        actual = rows_of(add_balances(sliced, "key", "opening", "change", "before"), "step", "before")
+    assert actual == list(enumerate(balances_before(7, changes))) and further_rounds.called
+
+
+def test_no_pair_is_made_for_a_rare_item(spark):
+    members = [(basket, item) for basket in range(6) for item in ("a", "b", f"rare {basket % 2}")]
+    meetings = Baskets.gather(small_frame(spark, members, "basket int, item string")).meetings(5)
+    assert rows_of(meetings, "a", "b") == [("a", "b")] * 6
+
+
 def test_running_totals_and_row_numbers_carry_over_between_slices(spark, many_slices):
     rows = spark.range(3000).select("id", F.when(F.col("id") % 3 > 0, 7).otherwise(F.col("id") % 50).alias("key"))
     so_far = F.sum("id").over(Window.partitionBy("key").orderBy("id"))

@@ -1,16 +1,18 @@
 """Running balances that refuse every change that would take them below zero.
 
-Whether a change goes through depends on all earlier ones, which no window function can express. It is still
-not left to one task per key. The rows are cut into ordinary slices, all slices are replayed side by side
-from a guess of the balance they inherit, and the guesses are checked against each other. A wrong guess is
-rarely felt for long: a slice with enough stock just adds its total, and one that sells out ends the same
-wherever it began. Only slices with an unconfirmed guess are replayed again, so the result is exact.
+Whether a change goes through depends on all earlier ones, which no window function can express. It is still not left
+to one task per key. The rows are cut into ordinary slices, and each slice works out how it ends for *any* balance that
+it may inherit. Deposits and withdrawals of one unit need no decisions: over a run of them, a balance ``b`` becomes
+``max(b + total, floor)``. Larger withdrawals are decided one by one, and the same decisions, so the same formula, hold
+for a whole range of inherited balances. Each slice reports many such ranges, and the slices are then chained from one
+small row each. Only a slice that inherits a balance outside all its ranges is read again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from itertools import accumulate
+from collections.abc import Iterable, Iterator, Mapping
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,101 +21,162 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillhouse.operators.ranking import SLICE
+from tillhouse.operators.ranking import POSITION, SLICE
+from tillhouse.session import materialize
 
 Batches = Iterator[pa.RecordBatch]
 Columns = tuple[str, str, str]
 
-
-def _replayer(columns: Columns, inherited: Mapping[int, int]) -> Callable:
-    """A function that goes through one slice, yielding each batch, the balances before its rows and the one after.
-
-    It is a closure so that Spark ships its code, and executors needn't have this package installed.
-    """
-    key, opening, change = columns
-
-    def step(balance: int, amount: int) -> int:
-        return balance + amount if balance + amount >= 0 else balance
-
-    def replay(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray, int]]:
-        last_key, balance = None, 0
-        for batch in filter(len, batches):
-            keys, changes = batch[key], batch[change].to_numpy()
-            openings = batch[opening].fill_null(0).to_numpy().astype(np.int64)
-            if last_key is None:
-                openings[0] += inherited.get(batch[SLICE][0].as_py(), 0)
-            elif keys[0] == last_key:
-                openings[0] = balance
-            differs = pc.not_equal(keys[1:], keys[:-1]).fill_null(True).to_numpy(zero_copy_only=False)
-            borders = np.flatnonzero(np.concatenate([[True], differs, [True]]))
-            run = np.repeat(np.arange(len(borders) - 1), np.diff(borders))
-            moved = np.cumsum(changes) - changes
-            before = moved + (openings - moved)[borders[run]]
-            # A running sum is right for most keys. Only those that it overdraws are gone through row by row.
-            for overdrawn in np.unique(run[before + changes < 0]):
-                start, end = borders[overdrawn : overdrawn + 2]
-                amounts = changes[start : end - 1].tolist()
-                before[start:end] = list(accumulate(amounts, step, initial=int(openings[start])))
-            last_key, balance = keys[-1], step(int(before[-1]), int(changes[-1]))
-            yield batch, before, balance
-
-    return replay
-
-
-def _try_slices(sliced: DataFrame, columns: Columns, inherited: Mapping[int, int]) -> list[Row]:
-    """Replay the slices and describe each in one row.
-
-    Amounts are relative to the key's opening balance. ``net`` is where the last key ends. In a slice of one
-    key, ``total`` sums all changes and ``enough`` is the least inheritance at which none is refused.
-    """
+# A slice reports at most so many ranges, and stops sooner once they have cost so many decisions.
+RANGES = 64
+DECISIONS = 2_000_000
+
+_FAR = 2**62
+
+
+class _Range(NamedTuple):
+    """Every starting balance ``b`` from ``low`` to ``high`` ends as ``max(b + total, floor)``."""
+
+    low: int
+    high: int
+    total: int
+    floor: int
+
+
+class _Run:
+    """One key's changes, as the withdrawals that need a decision and the stretches between them."""
+
+    def __init__(self, changes: np.ndarray, opening: int):
+        self._changes, self._least = changes, min(opening, 0)
+        # From a negative balance even a deposit can be refused, so then every change is decided.
+        self._decided = np.flatnonzero((changes < -1) | (opening < 0))
+        self._free = changes.copy()
+        self._free[self._decided] = 0
+        sums = np.r_[0, self._free.cumsum()]
+        starts, ends = np.r_[0, self._decided + 1], np.r_[self._decided, len(changes)]
+        floors = sums[ends] - np.minimum.reduceat(sums, starts) if opening >= 0 else np.full(len(starts), -_FAR)
+        self._totals, self._floors = (sums[ends] - sums[starts]).tolist(), floors.tolist()
+        self._amounts = changes[self._decided].tolist()
+
+    def decide(self, start: int) -> tuple[_Range, list[bool]]:
+        """Which decided changes go through from ``start``, and the range of balances for which the same do."""
+        low, high, total, floor, accepted = self._least, _FAR, self._totals[0], self._floors[0], []
+        for amount, next_total, next_floor in zip(self._amounts, self._totals[1:], self._floors[1:], strict=True):
+            accepted.append(max(start + total, floor) + amount >= 0)
+            if not accepted[-1]:
+                high, amount = min(high, -amount - total - 1), 0
+            elif floor + amount < 0:
+                low = max(low, -amount - total)
+            total, floor = total + amount + next_total, max(floor + amount + next_total, next_floor)
+        return _Range(low, high, total, floor), accepted
+
+    def ranges_around(self, guess: int) -> list[_Range]:
+        """Adjoining ranges, outwards from that of ``guess``."""
+        ranges = [self.decide(max(guess, self._least))[0]]
+        for _ in range(min(RANGES, DECISIONS // len(self._totals)) // 2):
+            if ranges[0].low > self._least:
+                ranges.insert(0, self.decide(ranges[0].low - 1)[0])
+            if ranges[-1].high < _FAR:
+                ranges.append(self.decide(ranges[-1].high + 1)[0])
+        # The range of ample stock, where nothing is refused, is worth knowing however far off it is.
+        return ranges if ranges[-1].high == _FAR else [*ranges, self.decide(_FAR)[0]]
+
+    def balances(self, start: int) -> np.ndarray:
+        """The balance before every change, and the last one. Refused units are what the running minimum falls short."""
+        moves = self._free.copy()
+        moves[self._decided] = self._changes[self._decided] * np.array(self.decide(start)[1], dtype=bool)
+        sums = start + np.r_[0, moves.cumsum()]
+        return sums - np.minimum(np.minimum.accumulate(sums) - self._least, 0)
+
+
+def _borders(keys: pa.Array) -> np.ndarray:
+    differs = pc.not_equal(keys[1:], keys[:-1]).fill_null(True).to_numpy(zero_copy_only=False)
+    return np.flatnonzero(np.r_[True, differs, True])
+
+
+def _describe(columns: Columns, guesses: Mapping[int, int], batches: Iterable[pa.RecordBatch]) -> Batches:
+    """One row for a slice: its first and last key, and that key's opening balance and ranges."""
     key, opening, change = columns
-    replay = _replayer(columns, inherited)
-
-    def describe(batches: Batches) -> Batches:
-        summary, total, lowest = {}, 0, 0
-        for batch, _, balance in replay(batches):
-            sums = total + np.cumsum(batch[change].to_numpy())
-            total, lowest = int(sums[-1]), min(lowest, int(sums.min()))
-            start = batch[opening][-1].as_py() or 0
-            summary = {
-                "number": batch[SLICE][:1],
-                "first_key": summary.get("first_key", batch[key][:1]),
-                "last_key": batch[key][-1:],
-                "net": [balance - start],
-                "total": [total],
-                "enough": [-lowest - start],
-            }
-        if summary:
-            yield pa.record_batch(summary)
-
-    key_type = sliced.schema[key].dataType.simpleString()
-    schema = f"number int, first_key {key_type}, last_key {key_type}, net long, total long, enough long"
-    return sorted(sliced.select(SLICE, *columns).mapInArrow(describe, schema).collect())
+    first_key, last_row, changes = None, None, []
+    for batch in filter(len, batches):
+        start = _borders(batch[key])[-2]
+        if start or last_row is None or last_row[key][0] != batch[key][0]:
+            changes = []
+        changes.append(batch[change][start:].to_numpy())
+        first_key, last_row = first_key or batch[key][:1], batch[-1:]
+    if changes:
+        balance = last_row[opening][0].as_py() or 0
+        run = _Run(np.concatenate(changes), balance)
+        if first_key == last_row[key]:
+            ranges = run.ranges_around(guesses.get(last_row[SLICE][0].as_py(), balance))
+        else:
+            ranges = [run.decide(balance)[0]]
+        keys = {"number": last_row[SLICE], "first_key": first_key, "last_key": last_row[key]}
+        yield pa.record_batch({**keys, "opening": [balance], "ranges": [list(map(list, ranges))]})
+
+
+def _describe_again(by_slice: DataFrame, columns: Columns, guesses: Mapping[int, int], schema: str) -> list[Row]:
+    def describe(rows: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(_describe(columns, guesses, rows.sort_by(POSITION).to_batches()))
+
+    return by_slice.filter(F.col(SLICE).isin(*guesses)).groupBy(SLICE).applyInArrow(describe, schema).collect()
+
+
+def _chain(slices: Iterable[Row], ranges: Mapping[int, list[_Range]]) -> tuple[dict[int, int], dict[int, int]]:
+    """The balance that each slice inherits, and those of them that only an estimate could be carried on from."""
+    inherited, uncovered, balance, last_key = {}, {}, 0, None
+    for piece in slices:
+        goes_on = last_key is not None and piece.first_key == last_key
+        if goes_on:
+            inherited[piece.number] = balance
+        start = balance if goes_on and piece.last_key == last_key else piece.opening
+        nearest = min(ranges[piece.number], key=lambda known: max(known.low - start, start - known.high))
+        covered = min(max(start, nearest.low), nearest.high)
+        if covered != start:
+            uncovered[piece.number] = start
+        balance, last_key = max(covered + nearest.total, nearest.floor), piece.last_key
+    return inherited, uncovered
 
 
 def _inheritances(sliced: DataFrame, columns: Columns) -> dict[int, int]:
-    """For each slice, how far earlier slices have moved its first key's balance."""
-    slices = _try_slices(sliced, columns, {})
-    tried = {piece.number: {0: piece.net} for piece in slices}
+    """The balance of its first key for each slice that takes one over from the slice before."""
+    key_type = sliced.schema[columns[0]].dataType.simpleString()
+    schema = f"number int, first_key {key_type}, last_key {key_type}, opening long, ranges array<array<long>>"
+    needed = sliced.select(SLICE, POSITION, *columns)
+    slices = described = sorted(needed.mapInArrow(partial(_describe, columns, {}), schema).collect())
+    ranges, by_slice = {piece.number: [] for piece in slices}, None
     while True:
-        inherited, unconfirmed, net, last_key = {}, {}, 0, None
-        for piece in slices:
-            given = inherited[piece.number] = net if piece.first_key == last_key else 0
-            last_key, ends = piece.last_key, tried[piece.number]
-            if piece.first_key != piece.last_key:
-                net = piece.net
-            elif given >= piece.enough:
-                net = given + piece.total
-            elif given in ends:
-                net = ends[given]
-            else:
-                unconfirmed[piece.number] = given
-                short = [(abs(start - given), end) for start, end in ends.items() if start < piece.enough]
-                net = min(short)[1] if short else piece.enough + piece.total
-        if not unconfirmed:
+        for piece in described:
+            ranges[piece.number] += [_Range(*known) for known in piece.ranges]
+        inherited, uncovered = _chain(slices, ranges)
+        if not uncovered:
             return inherited
-        for piece in _try_slices(sliced.filter(F.col(SLICE).isin(*unconfirmed)), columns, unconfirmed):
-            tried[piece.number][unconfirmed[piece.number]] = piece.net
+        if by_slice is None:
+            one_key = [piece.number for piece in slices if piece.first_key == piece.last_key]
+            by_slice = materialize(needed.filter(F.col(SLICE).isin(one_key)), folders_by=SLICE)
+        described = _describe_again(by_slice, columns, uncovered, schema)
+
+
+def _replay(columns: Columns, inherited: Mapping[int, int], name: str, batches: Batches) -> Batches:
+    key, opening, change = columns
+    last_key, balance = None, 0
+    for batch in filter(len, batches):
+        keys, changes = batch[key], batch[change].to_numpy()
+        openings = batch[opening].fill_null(0).to_numpy().astype(np.int64)
+        if last_key is None:
+            openings[0] = inherited.get(batch[SLICE][0].as_py(), openings[0])
+        elif keys[0] == last_key:
+            openings[0] = balance
+        borders = _borders(keys)
+        run = np.repeat(np.arange(len(borders) - 1), np.diff(borders))
+        moved = np.cumsum(changes) - changes
+        before = moved + (openings - moved)[borders[run]]
+        # A running sum is right for every key that it doesn't overdraw.
+        for overdrawn in np.unique(run[before + changes < 0]):
+            start, end = borders[overdrawn : overdrawn + 2]
+            before[start:end] = _Run(changes[start:end], int(openings[start])).balances(int(openings[start]))[:-1]
+        last_key, balance = keys[-1], before[-1] + changes[-1] * (before[-1] + changes[-1] >= 0)
+        yield batch.append_column(name, pa.array(before, pa.int64()))
 
 
 def add_balances(sliced: DataFrame, key: str, opening: str, change: str, name: str) -> DataFrame:
@@ -123,10 +186,6 @@ def add_balances(sliced: DataFrame, key: str, opening: str, change: str, name: s
     balance on all of its rows, null meaning 0. ``change`` is a long that is never null, and 0 on a null key.
     """
     columns = (key, opening, change)
-    replay = _replayer(columns, _inheritances(sliced, columns) if sliced.rdd.getNumPartitions() > 1 else {})
-
-    def with_balances(batches: Batches) -> Batches:
-        for batch, before, _ in replay(batches):
-            yield batch.append_column(name, pa.array(before, pa.int64()))
-
-    return sliced.mapInArrow(with_balances, T.StructType([*sliced.schema, T.StructField(name, T.LongType())]))
+    inherited = _inheritances(sliced, columns) if sliced.rdd.getNumPartitions() > 1 else {}
+    schema = T.StructType([*sliced.schema, T.StructField(name, T.LongType())])
+    return sliced.mapInArrow(partial(_replay, columns, inherited, name), schema)

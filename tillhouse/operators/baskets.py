@@ -68,9 +68,19 @@ class Baskets:
         return self.packed.select(F.explode("items").alias("item")).groupBy("item").count()
 
     def meetings(self, min_count: int) -> DataFrame:
-        """Distinct rows of ``basket``, ``a``, ``b``, complete for every pair in at least ``min_count`` baskets."""
-        small = pairs_within(self.small)
-        return small.unionByName(large_meetings(self.large_members, small, min_count)) if self.has_large else small
+        """Distinct rows of ``basket``, ``a``, ``b``, complete for every pair in at least ``min_count`` baskets.
+
+        An item in fewer baskets than that can't be in such a pair, and is left out before any pair is made.
+        """
+        frequent = self.item_counts().filter(F.col("count") >= min_count).select("item")
+        pairing = self.packed.filter((F.size("items") > 1) | F.col("large_size").isNotNull())
+        members = pairing.select("basket", "large_size", F.explode("items").alias("item"))
+        members, is_small = lookup(members, frequent, "item", "left_semi"), F.col("large_size").isNull()
+        repacked = members.filter(is_small).groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("items"))
+        small = pairs_within(repacked)
+        if not self.has_large:
+            return small
+        return small.unionByName(large_meetings(materialize(members.filter(~is_small)), small, min_count))
 
     def frequent_pairs(self, min_count: int) -> DataFrame:
         """The pairs in at least ``min_count`` baskets, with their exact ``count``."""

@@ -27,7 +27,7 @@ def frequent_product_sets(
     levels = []
     for size in range(2, max_size + 1):
         product_set = (F.array("a", "b") if size == 2 else F.array_union("a", "b")).alias("item")
-        meetings = baskets.meetings(min_orders)
+        meetings = materialize(baskets.meetings(min_orders)) if size < max_size else baskets.meetings(min_orders)
         frequent = materialize(count_frequent(meetings, min_orders))
         levels.append(frequent.select(product_set, "count"))
         if size < max_size:
