@@ -12,7 +12,7 @@ from tillhouse.inventory import postings
 from tillhouse.inventory.alerts import STOCK_ALERTS, negative_review_alerts
 from tillhouse.inventory.book import LOG, REFUSED, STOCK
 from tillhouse.inventory.claims import item_stock_deduction
-from tillhouse.inventory.history import alert_trend, stockout_periods
+from tillhouse.inventory.history import alert_trend, monthly_stock_movements, stockout_periods
 from tillhouse.inventory.opening import inventory_initialize
 from tillhouse.inventory.reports import inventory_status, inventory_turnover, low_stock_report
 from tillhouse.sources.store import Replace
@@ -108,6 +108,8 @@ def test_closing_in_steps_with_a_crash_equals_closing_once(spark, odd_shop, outp
     assert_matches_definition(placed, odd_shop, "place_orders")
     for job in (postings.inventory_close, postings.inventory_audit_log, postings.low_stock_alert_history):
         assert_matches_definition(job(spark, odd_shop, output_dir), odd_shop, job.__name__)
+    for report in (monthly_stock_movements, stockout_periods):
+        assert_matches_definition(report(spark, output_dir), odd_shop, report.__name__)
     store, ids = Store(spark, output_dir), rows_of(placed.dropna(subset="order_id"), "order_id")
     assert rows_of(store.read("shop_orders"), "order_id") == rows_of(store.read("order_items"), "order_id") == ids
 
@@ -147,6 +149,9 @@ def test_claims_are_stored_with_the_remaining_stock(spark, tmp_path, output_dir)
         ("o2", "insufficient_stock"),
     ]
     assert rows_of(store.read("inventory"), "product_id", "stock_qty") == [("a", 0), ("b", 2)]
+    deductions = store.read(LOG).filter("change_type = 'ORDER'")
+    assert rows_of(deductions, "new_stock", "reference_id") == [(0, "o1"), (1, "o1")]
+    assert rows_of(store.read(STOCK_ALERTS), "product_id", "alert_msg") == [("a", "Stock dropped to 0 (safety: 0)")]
 
 
 def test_classes_change_exactly_at_their_thresholds(spark, tmp_path):

@@ -6,14 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.inventory.requests import RESTOCKS, is_applied, is_type
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, named_in
 from tillhouse.operators.ranking import running_totals
 from tillhouse.reports.reviews import NEGATIVE_SCORES
-from tillhouse.schema import LONG, TIME
+from tillhouse.schema import ALERT_TYPES, LONG, TIME
+from tillhouse.sources.layouts import ByKey
 from tillhouse.sources.shop import Shop, Source
 from tillhouse.sources.store import Append, Store
 
-LOW_STOCK, NEGATIVE_REVIEW = "LOW_STOCK", "NEGATIVE_REVIEW"
+LOW_STOCK, NEGATIVE_REVIEW = ALERT_TYPES
 STOCK_ALERTS, REVIEW_ALERTS = "stock_alerts", "review_alerts"
 
 # The wording of the alerts.
@@ -81,19 +82,19 @@ def stock_alerts(lines: DataFrame, unresolved: DataFrame) -> DataFrame:
     return resolved.select(*unresolved.columns, "is_new")
 
 
-def review_alerts(reviews: DataFrame, items: DataFrame) -> DataFrame:
-    """One alert per distinct review with one or two stars, against the first item of its order."""
+def first_items(items: DataFrame) -> DataFrame:
+    """The product of each order's first item, which is the one that a bad review is held against."""
+    return items.groupBy("order_id").agg(F.min_by("product_id", "order_item_id").alias("product_id"))
+
+
+def review_alerts(reviews: DataFrame, firsts: DataFrame) -> DataFrame:
+    """One alert per distinct review with one or two stars whose order is among the ``first_items``."""
     negative = (
         reviews.filter(F.col("review_score").isin(*NEGATIVE_SCORES))
         .select("review_id", "order_id", "review_score", "review_creation_date")
         .distinct()
     )
-    first_items = (
-        lookup(items, negative.select("order_id").distinct(), "order_id", "left_semi")
-        .groupBy("order_id")
-        .agg(F.min_by("product_id", "order_item_id").alias("product_id"))
-    )
-    return lookup(negative, first_items, "order_id").select(
+    return lookup(negative, firsts, "order_id").select(
         "review_id",
         "order_id",
         "product_id",
@@ -104,14 +105,20 @@ def review_alerts(reviews: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
-def new_review_alerts(store: Store, reviews: DataFrame, items: DataFrame) -> Append:
-    """The change that adds the alerts which the store doesn't have yet."""
-    return Append(REVIEW_ALERTS, review_alerts(store.unseen(reviews, REVIEW_ALERTS, ["review_id", "order_id"]), items))
+def all_review_alerts(shop: Shop) -> DataFrame:
+    """The alerts for all of the shop's reviews. Only the items of badly reviewed orders are grouped."""
+    bad = shop["order_reviews"].filter(F.col("review_score").isin(*NEGATIVE_SCORES))
+    return review_alerts(bad, first_items(named_in(shop["order_items"], bad, "order_id")))
+
+
+def add_review_alerts(store: Store, alerts: DataFrame) -> Append:
+    """The change that adds those of the alerts which the store doesn't have yet."""
+    return Append(REVIEW_ALERTS, store.unseen(alerts, REVIEW_ALERTS, ["review_id", "order_id"]), ByKey("review_id"))
 
 
 def negative_review_alerts(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Store an alert for every bad review of an order with items, and return all stored ones."""
     shop = Shop.open(spark, source)
     store = Store.for_job(spark, output_dir, "review-alerts")
-    store.publish(new_review_alerts(store, shop["order_reviews"], shop["order_items"]))
+    store.publish(add_review_alerts(store, all_review_alerts(shop)))
     return store.read(REVIEW_ALERTS)

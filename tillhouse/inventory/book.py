@@ -13,35 +13,60 @@ from tillhouse.functions.dates import moment
 from tillhouse.functions.logic import first_that_applies
 from tillhouse.inventory.alerts import STOCK_ALERTS, falls_low, is_low, opening_alerts, stock_alerts
 from tillhouse.inventory.orders import is_placed, order_columns
-from tillhouse.inventory.requests import ADJUST, ORDER, RESTOCKS, decide, is_applied, is_type, takes_orders
-from tillhouse.operators.joins import not_yet_in
-from tillhouse.operators.ranking import running_totals
-from tillhouse.schema import LONG, ORDER_ITEMS, SHOP_ORDERS, TEXT
+from tillhouse.inventory.requests import (
+    ADJUST,
+    COUNT,
+    ITEM,
+    ORDER,
+    RESTOCKS,
+    RETURN,
+    decide,
+    is_applied,
+    is_type,
+    request_lines,
+    takes_orders,
+)
+from tillhouse.operators.joins import lookup, not_yet_in
+from tillhouse.operators.ranking import POSITION, running_totals
+from tillhouse.quality.rules import tidied
+from tillhouse.schema import INT, INVENTORY, INVENTORY_LOG, LONG, MONEY, ORDER_ITEMS, SHOP_ORDERS, TEXT
 from tillhouse.session import materialize
+from tillhouse.sources.layouts import ByKey
 from tillhouse.sources.shop import Shop, Source
-from tillhouse.sources.store import Append, Change, Part, Replace, Store, Upsert
+from tillhouse.sources.store import Append, Change, Drop, Part, Replace, Store, Upsert
 
-STOCK, LOG = "inventory", "inventory_log"
+STOCK, LOG = INVENTORY.name, INVENTORY_LOG.name
 APPLIED, REFUSED = "applied_requests", "refused_requests"
+# Every decided line of any kind, applied or refused. A product's lines are in order of posting and position.
+MOVES = "stock_moves"
+
+# What only some kinds of lines have, and all that is kept of every one.
+_DETAILS = {"request_id": LONG, "order_id": TEXT, "order_item_id": INT, "price": MONEY}
+_DECISION = ["request_type", "requested_at", "change", "refusal", "old_stock", "new_stock"]
+_MOVE = ["product_id", "opening_qty", "posting_no", POSITION, *_DECISION, *_DETAILS]
+
+
+def keeps_book(tables: Shop | Store) -> bool:
+    return STOCK_ALERTS in tables
 
 
 def opening_stock(inventory: DataFrame, logged: bool = True) -> DataFrame:
-    """The inventory as the book keeps it: with counters from which later changes, log entries and alerts number on."""
-    return inventory.select(
+    """The inventory as the book keeps it: with its defaults, and counters for later changes, log entries and alerts."""
+    return tidied(inventory, INVENTORY).select(
         "product_id",
         F.col("stock_qty").cast(LONG).alias("stock_qty"),
         "safety_stock",
         "last_updated",
+        F.col("stock_qty").cast(LONG).alias("opening_qty"),
         F.lit(0).cast(LONG).alias("change_count"),
         F.lit(logged).cast(LONG).alias("entry_count"),
         is_low().cast(LONG).alias("alert_count"),
     )
 
 
-def opening_changes(inventory: DataFrame, logged: bool = True) -> list[Change]:
-    """The tables of a new book. Unless ``logged`` is off, each product's log begins with its opening stock."""
-    stock = opening_stock(inventory, logged)
-    first_entries = stock.filter(F.lit(logged)).select(
+def opening_entries(stock: DataFrame) -> DataFrame:
+    """The first log entry of each product of an ``opening_stock`` that is logged."""
+    return stock.filter(F.col("entry_count") > 0).select(
         "product_id",
         F.col("entry_count").alias("entry_no"),
         F.lit(None).cast(LONG).alias("change_no"),
@@ -54,7 +79,16 @@ def opening_changes(inventory: DataFrame, logged: bool = True) -> list[Change]:
         F.lit(None).cast(TEXT).alias("reference_id"),
         F.col("last_updated").alias("created_at"),
     )
-    return [Replace(STOCK, stock), Replace(LOG, first_entries), Replace(STOCK_ALERTS, opening_alerts(stock))]
+
+
+def opening_changes(inventory: DataFrame, logged: bool = True) -> list[Replace]:
+    """The tables of a new book. Unless ``logged`` is off, each product's log begins with its opening stock."""
+    stock, by_product = opening_stock(inventory, logged), ByKey("product_id")
+    return [
+        Replace(STOCK, stock, by_product),
+        Replace(LOG, opening_entries(stock)),
+        Replace(STOCK_ALERTS, opening_alerts(stock), by_product),
+    ]
 
 
 def _entries_of_line() -> Column:
@@ -64,12 +98,15 @@ def _entries_of_line() -> Column:
 def log_entries(applied: DataFrame) -> DataFrame:
     """One entry per applied line, typed by the way stock moved, and for an adjustment a second that quotes its reason.
 
-    Only the first has a ``change_no``.
+    Only the first has a ``change_no``. A return or a count is one entry of its own type, which names its origin.
     """
     counted = running_totals(applied, "product_id", changes=F.lit(1), entries=_entries_of_line())
     is_second = F.col("place") == 2
     direction = first_that_applies(
-        ADJUST=is_second | (F.col("change") == 0), ORDER=F.col("change") < 0, RESTOCK=F.col("change") > 0
+        RETURN=is_type(RETURN),
+        ADJUST=is_second | is_type(COUNT) | (F.col("change") == 0),
+        ORDER=F.col("change") < 0,
+        RESTOCK=F.col("change") > 0,
     )
     return counted.withColumn("place", F.explode(F.sequence(F.lit(1), _entries_of_line()))).select(
         "product_id",
@@ -81,18 +118,21 @@ def log_entries(applied: DataFrame) -> DataFrame:
         F.col("change").alias("change_qty"),
         "old_stock",
         "new_stock",
-        F.when(is_second, F.col("reference_id")).alias("reference_id"),
+        F.when(is_second | F.col("request_id").isNull(), F.col("reference_id")).alias("reference_id"),
         F.col("requested_at").alias("created_at"),
     )
 
 
 def closing_stock(applied: DataFrame) -> DataFrame:
     """The new rows of the products that have an applied line."""
-    moved_at = F.max(F.when(F.col("change") != 0, F.col("requested_at")))
+    # A count is posted after requests that were made later, and mustn't turn the time back.
+    time = F.greatest("requested_at", F.when(is_type(COUNT), F.col("last_updated")))
+    moved_at = F.max(F.when(F.col("change") != 0, time))
     return applied.groupBy("product_id").agg(
         (F.max("stock_qty") + F.sum("change")).alias("stock_qty"),
         F.max("safety_stock").alias("safety_stock"),
         F.coalesce(moved_at, F.max("last_updated")).alias("last_updated"),
+        F.max("opening_qty").alias("opening_qty"),
         (F.max("change_count") + F.count("*")).alias("change_count"),
         (F.max("entry_count") + F.sum(_entries_of_line())).alias("entry_count"),
         (F.max("alert_count") + F.count_if(falls_low())).alias("alert_count"),
@@ -100,20 +140,31 @@ def closing_stock(applied: DataFrame) -> DataFrame:
 
 
 def movements() -> dict[str, Column]:
-    """Aggregates: the units that decided lines moved, by kind."""
+    """Aggregates: the units that decided lines moved, by kind. Counts and returns are adjustments."""
 
     def units(*request_types: str) -> Column:
         return or_zero(F.sum(F.when(is_applied() & is_type(*request_types), F.col("change"))))
 
-    return {"units_ordered": -units(ORDER), "units_restocked": units(*RESTOCKS), "net_adjusted": units(ADJUST)}
+    return {
+        "units_ordered": -units(ORDER, ITEM),
+        "units_restocked": units(*RESTOCKS),
+        "net_adjusted": units(ADJUST, COUNT, RETURN),
+    }
 
 
 @dataclass(frozen=True)
 class Posting:
-    """All ``changes`` that follow from some requests, not yet published. ``stock`` is the one to the inventory."""
+    """Decided lines, and all changes that follow from them, not yet published."""
 
+    applied: Part
+    refused: Part
     stock: Upsert
-    changes: list[Change]
+    alerts: Upsert
+    records: list[Append]
+
+    @property
+    def changes(self) -> list[Change]:
+        return [self.alerts, self.stock, *self.records]
 
 
 class StockBook:
@@ -121,8 +172,8 @@ class StockBook:
 
     def __init__(self, shop: Shop, store: Store):
         self.shop, self.store = shop, store
-        if LOG not in store:
-            store.publish(*opening_changes(shop["inventory"]))
+        if not keeps_book(store):
+            store.publish(Drop(STOCK), *opening_changes(shop[STOCK]))
 
     @classmethod
     def for_job(cls, spark: SparkSession, source: Source, output_dir: str | None) -> StockBook:
@@ -140,30 +191,43 @@ class StockBook:
         """The requests that the book hasn't seen. They are written out, so that Spark knows how few they are."""
         return materialize(not_yet_in(requests, self.decided(), "request_id")) if self.has_postings else requests
 
-    def prepare(self, requests: DataFrame, only: Collection[str] = ()) -> Posting:
-        """Decide ``requests`` against the current stock.
+    def with_stock(self, lines: DataFrame) -> DataFrame:
+        """Add the product's current stock columns, which are null for one that the book lacks."""
+        return lookup(lines, self.store.read(STOCK), "product_id", "left")
+
+    def record(self, lines: DataFrame) -> Posting:
+        """The posting for lines that the caller has decided. They must be sorted slices, and carry their stock."""
+        return self._posting(*self._write(lines))
+
+    def prepare(self, requests: DataFrame, only: Collection[str] = (), parties: Shop | None = None) -> Posting:
+        """Decide ``requests`` against the current stock, and the customers and sellers of ``parties`` or the shop.
 
         Whichever job posts an order request also writes its order and item, because no later one will see it again.
         """
-        lines = decide(self.shop, requests, self.store.read(STOCK), only, is_increment=self.has_postings)
-        placed_part, moved_part, refused_part = self.store.write_split(
-            "requests", lines.withColumns(order_columns()), is_placed(), is_applied()
-        )
-        applied_part = Part.combined([placed_part, moved_part])
-        applied = applied_part.read(self.shop.spark)
-        unresolved = self.store.read(STOCK_ALERTS).filter(~F.col("is_resolved"))
-        alerts = stock_alerts(applied, unresolved).filter(F.col("is_new") | F.col("is_resolved")).drop("is_new")
-        stock = Upsert(STOCK, closing_stock(applied), ["product_id"])
-        changes = [
+        stock = self.store.read_for(STOCK, request_lines(requests)) if self.has_postings else self.store.read(STOCK)
+        lines = decide(parties or self.shop, requests, stock, only, is_increment=self.has_postings)
+        placed, moved, refused = self._write(lines.withColumns(order_columns()), is_placed())
+        applied = Part.combined([placed, moved])
+        orders = [Append(table.name, placed.narrowed(table.columns)) for table in (SHOP_ORDERS, ORDER_ITEMS)]
+        decided = [Append(APPLIED, applied), Append(REFUSED, refused)]
+        return self._posting(applied, refused, *decided, *(orders if takes_orders(only) else []))
+
+    def _write(self, lines: DataFrame, *first: Column) -> list[Part]:
+        missing = {name: F.lit(None).cast(kind) for name, kind in _DETAILS.items() if name not in lines.columns}
+        complete = lines.withColumns({**missing, "posting_no": F.lit(self.store.version + 1)})
+        return self.store.write_split(MOVES, complete, *first, is_applied())
+
+    def _posting(self, applied: Part, refused: Part, *more: Append) -> Posting:
+        lines = applied.read(self.shop.spark)
+        unresolved = self.store.read_for(STOCK_ALERTS, lines).filter(~F.col("is_resolved"))
+        alerts = stock_alerts(lines, unresolved).filter(F.col("is_new") | F.col("is_resolved")).drop("is_new")
+        return Posting(
+            applied,
+            refused,
+            Upsert(STOCK, closing_stock(lines), ["product_id"]),
             Upsert(STOCK_ALERTS, alerts, ["product_id", "alert_no"]),
-            Append(LOG, log_entries(applied)),
-            stock,
-            Append(APPLIED, applied_part),
-            Append(REFUSED, refused_part),
-        ]
-        if takes_orders(only):
-            changes += [Append(table.name, placed_part.narrowed(table.columns)) for table in (SHOP_ORDERS, ORDER_ITEMS)]
-        return Posting(stock, changes)
+            [Append(LOG, log_entries(lines)), Append(MOVES, Part.combined([applied, refused]).narrowed(_MOVE)), *more],
+        )
 
     def post_new(self, only: Collection[str] = (), until: str | None = None) -> None:
         """Post the shop's requests that the book hasn't seen, leaving out those made at or after ``until``.

@@ -1,48 +1,65 @@
-"""Checking a bulk insert of order items against stock."""
+"""Checking inserted order items against stock."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.arithmetic import or_zero
+from tillhouse.functions.dates import moment_or_now
 from tillhouse.functions.logic import first_that_applies
-from tillhouse.operators.joins import lookup
+from tillhouse.inventory.alerts import falls_low
+from tillhouse.inventory.book import MOVES, StockBook
+from tillhouse.inventory.requests import ITEM, outcome
 from tillhouse.operators.ranking import running_totals, sorted_slices
-from tillhouse.schema import INT, ORDER_ITEMS
-from tillhouse.sources.shop import Shop, Source
-from tillhouse.sources.store import Replace, Store
+from tillhouse.schema import LONG, ORDER_ITEMS
+from tillhouse.sources.shop import Source
+from tillhouse.sources.store import Append
 
+ACCEPTED_ITEMS, REFUSED_ITEMS = "accepted_items", "refused_items"
 
-def item_stock_deduction(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
-    """Let every order item claim one unit, the earliest deadline first, until its product runs out.
 
-    Nothing is restocked, so a claim succeeds exactly if its place in the product's queue is within the stock.
-    Publishes the accepted items, the refused ones and the remaining stock, and returns each claim's outcome.
+def claim_units(book: StockBook, items: DataFrame, time: Column, *order: Column | str) -> DataFrame:
+    """The items as decided lines, each claiming one unit of its product in ``order``.
+
+    Nothing is restocked meanwhile, so a claim succeeds exactly if its place in the product's queue is within the stock.
     """
-    shop = Shop.open(spark, source)
-    store = Store.for_job(spark, output_dir, "stock-claims")
-    inventory = shop["inventory"]
-    queue = sorted_slices(
-        shop["order_items"], ["product_id", F.asc_nulls_last("shipping_limit_date"), "order_id", "order_item_id"]
-    )
+    queue = running_totals(sorted_slices(items, ["product_id", *order]), "product_id", place=F.lit(1))
     stock, place = F.col("stock_qty"), F.col("place")
-    is_served = place <= stock
-    outcome = first_that_applies(unknown_product=stock.isNull(), insufficient_stock=~is_served, accepted=is_served)
-    claims = lookup(running_totals(queue, "product_id", place=F.lit(1)), inventory, "product_id", "left").select(
-        *ORDER_ITEMS.columns,
-        outcome.alias("outcome"),
-        (stock - F.least(place, F.greatest(stock, F.lit(0)))).alias("stock_after"),
-        (is_served & (stock - place == F.col("safety_stock"))).eqNullSafe(True).alias("raises_alert"),
-    )
-    accepted, refused = store.write_split("claims", claims, F.col("outcome") == "accepted")
-    taken = accepted.read(spark).groupBy("product_id").count()
-    left_over = (stock - or_zero("count")).cast(INT)
-    remaining = inventory.join(taken, "product_id", "left").withColumn("stock_qty", left_over)
-    store.publish(
-        Replace("accepted_items", accepted),
-        Replace("refused_items", refused),
-        Replace("inventory", remaining.drop("count")),
+    is_served = (place <= stock).eqNullSafe(True)
+    left = stock - F.least(place, F.greatest(stock, F.lit(0)))
+    decided = {
+        "request_type": F.lit(ITEM),
+        "requested_at": time,
+        "reference_id": F.col("order_id"),
+        "refusal": first_that_applies(unknown_product=stock.isNull(), insufficient_stock=~is_served),
+        "change": -is_served.cast(LONG),
+        "old_stock": left + is_served.cast(LONG),
+        "new_stock": left,
+    }
+    return book.with_stock(queue).withColumns(decided).drop("place")
+
+
+def item_stock_deduction(
+    spark: SparkSession, source: Source, output_dir: str | None = None, as_of: str | None = None
+) -> DataFrame:
+    """Let every order item claim one unit, the earliest deadline first, until its product runs out.
+
+    The claims are posted to the stock book, dated ``as_of`` or now, with their log entries and alerts. An item that the
+    book has seen before, through whichever job, claims nothing more. Returns each claim's outcome.
+    """
+    book = StockBook.for_job(spark, source, output_dir)
+    items = book.store.unseen(book.shop["order_items"], MOVES, ORDER_ITEMS.key)
+    claims = claim_units(book, items, moment_or_now(as_of), F.asc_nulls_last("shipping_limit_date"), *ORDER_ITEMS.key)
+    report = {
+        "outcome": outcome("accepted"),
+        "stock_after": F.col("new_stock"),
+        "raises_alert": falls_low().eqNullSafe(True),
+    }
+    posting, kept = book.record(claims.withColumns(report)), [*ORDER_ITEMS.columns, *report]
+    book.store.publish(
+        *posting.changes,
+        Append(ACCEPTED_ITEMS, posting.applied.narrowed(kept)),
+        Append(REFUSED_ITEMS, posting.refused.narrowed(kept)),
     )
-    decided = accepted.read(spark).unionByName(refused.read(spark))
-    return decided.select("order_id", "order_item_id", "product_id", "outcome", "stock_after", "raises_alert")
+    decided = book.store.read(ACCEPTED_ITEMS).unionByName(book.store.read(REFUSED_ITEMS))
+    return decided.select(*ORDER_ITEMS.key, "product_id", *report)

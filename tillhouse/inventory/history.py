@@ -1,4 +1,7 @@
-"""Looking back over the requests, without posting them: alerts, movements per month, and spells without stock."""
+"""Looking back over the stock: alerts, movements per month, and spells without stock.
+
+A shop that keeps a stock book is read from it. For any other, the requests are replayed without being posted.
+"""
 
 from __future__ import annotations
 
@@ -7,11 +10,20 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.arithmetic import money_sum, or_zero, percent
 from tillhouse.functions.dates import month_of
-from tillhouse.inventory.alerts import STOCK_ALERTS, concerns_alerts, opening_alerts, review_alerts, stock_alerts
-from tillhouse.inventory.book import movements, opening_stock
+from tillhouse.inventory.alerts import STOCK_ALERTS, all_review_alerts, concerns_alerts, opening_alerts, stock_alerts
+from tillhouse.inventory.book import (
+    LOG,
+    MOVES,
+    STOCK,
+    keeps_book,
+    log_entries,
+    movements,
+    opening_entries,
+    opening_stock,
+)
 from tillhouse.inventory.requests import ORDER, decide, is_applied, is_type
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.ranking import running_totals
+from tillhouse.operators.ranking import POSITION, running_totals, sorted_slices
 from tillhouse.schema import LONG
 from tillhouse.session import materialize
 from tillhouse.sources.shop import Shop, Source
@@ -21,17 +33,36 @@ def _replay(shop: Shop) -> DataFrame:
     return decide(shop, shop["stock_requests"], opening_stock(shop["inventory"]))
 
 
-def _replayed_lines(shop: Shop, wanted: Column) -> DataFrame:
-    return materialize(shop.shared(_replay).filter(wanted))
+def _lines(shop: Shop) -> DataFrame:
+    """All decided lines, applied or refused."""
+    return shop[MOVES] if MOVES in shop else shop.shared(_replay)
+
+
+def _lines_in_order(shop: Shop, wanted: Column) -> DataFrame:
+    """Some of the lines, as sorted slices in the order in which they were decided."""
+    lines = _lines(shop).filter(wanted)
+    if MOVES in shop:
+        return sorted_slices(lines.withColumnRenamed(POSITION, "line"), ["product_id", "posting_no", "line"])
+    return materialize(lines)
+
+
+def _stock(shop: Shop) -> DataFrame:
+    return shop[STOCK] if keeps_book(shop) else opening_stock(shop[STOCK])
+
+
+def stock_log(shop: Shop) -> DataFrame:
+    """The log entries of all stock changes."""
+    if LOG in shop:
+        return shop[LOG]
+    return opening_entries(_stock(shop)).unionByName(log_entries(_lines_in_order(shop, is_applied())))
 
 
 def _all_alerts(shop: Shop) -> DataFrame:
-    """The alerts of both types. A shop that keeps a stock book has those on stock; for any other they are replayed."""
-    if STOCK_ALERTS in shop:
+    if keeps_book(shop):
         low_stock = shop[STOCK_ALERTS]
     else:
-        low_stock = stock_alerts(_replayed_lines(shop, concerns_alerts()), opening_alerts(shop["inventory"]))
-    tables = (low_stock, review_alerts(shop["order_reviews"], shop["order_items"]))
+        low_stock = stock_alerts(_lines_in_order(shop, concerns_alerts()), opening_alerts(_stock(shop)))
+    tables = (low_stock, all_review_alerts(shop))
     return union_all(table.select("product_id", "alert_type", "created_at", "is_resolved") for table in tables)
 
 
@@ -68,23 +99,22 @@ def open_alerts(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def monthly_stock_movements(spark: SparkSession, source: Source) -> DataFrame:
-    """A statement for each product and month with an applied request: from opening to closing stock, and the lowest.
+    """A statement for each product and month with an applied change: from opening to closing stock, and the lowest.
 
     Each statement opens where the product's last one closed, so the book can be reconciled month by month.
     """
     kinds = movements()
     months = (
-        Shop.open(spark, source)
-        .shared(_replay)
+        _lines(Shop.open(spark, source))
         .filter(is_applied())
-        .groupBy("product_id", "stock_qty", month_of("requested_at").alias("month"))
+        .groupBy("product_id", "opening_qty", month_of("requested_at").alias("month"))
         .agg(
             *[units.alias(name) for name, units in kinds.items()],
             F.sum("change").alias("moved"),
             F.min(F.least("old_stock", "new_stock")).alias("lowest_stock"),
         )
     )
-    closing = F.col("stock_qty") + F.sum("moved").over(Window.partitionBy("product_id").orderBy("month"))
+    closing = F.col("opening_qty") + F.sum("moved").over(Window.partitionBy("product_id").orderBy("month"))
     opening = (closing - F.col("moved")).alias("opening_stock")
     return months.select("product_id", "month", opening, *kinds, closing.alias("closing_stock"), "lowest_stock")
 
@@ -98,15 +128,15 @@ def stockout_periods(spark: SparkSession, source: Source) -> DataFrame:
     old, new = F.col("old_stock"), F.col("new_stock")
     starts, ends = (old > 0) & (new == 0), (old == 0) & (new > 0)
     is_lost = (old == 0) & is_type(ORDER) & (F.col("change") != 0)
-    events = running_totals(_replayed_lines(shop, starts | ends | is_lost), "product_id", sellouts=starts.cast(LONG))
+    events = running_totals(_lines_in_order(shop, starts | ends | is_lost), "product_id", sellouts=starts.cast(LONG))
     marks = events.select(
         "product_id",
-        (F.col("sellouts") + (F.col("stock_qty") == 0).cast(LONG)).alias("period_no"),
+        (F.col("sellouts") + (F.col("opening_qty") == 0).cast(LONG)).alias("period_no"),
         F.when(starts, F.col("requested_at")).alias("started_at"),
         F.when(ends, F.col("requested_at")).alias("ended_at"),
         F.when(is_lost, F.col("price")).alias("lost_price"),
     )
-    opened_empty = shop["inventory"].filter(F.col("stock_qty") == 0).select("product_id", F.lit(1).alias("period_no"))
+    opened_empty = _stock(shop).filter(F.col("opening_qty") == 0).select("product_id", F.lit(1).alias("period_no"))
     return (
         marks.filter(F.col("period_no") > 0)
         .unionByName(opened_empty, allowMissingColumns=True)

@@ -6,20 +6,16 @@ has seen, so it can be rerun or restarted at will. They differ in the requests t
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.arithmetic import or_zero
 from tillhouse.inventory.alerts import STOCK_ALERTS
-from tillhouse.inventory.book import APPLIED, LOG, STOCK, StockBook, movements
-from tillhouse.inventory.requests import ADJUST, BULK_RESTOCK, ORDER, RESTOCK, is_applied, is_type
+from tillhouse.inventory.book import LOG, MOVES, STOCK, StockBook, movements
+from tillhouse.inventory.requests import ADJUST, BULK_RESTOCK, ORDER, RESTOCK, is_applied, is_type, outcome
 from tillhouse.sources.shop import Source
 
 
-def _outcome(success: str) -> Column:
-    return F.coalesce("refusal", F.lit(success)).alias("outcome")
-
-
 def place_orders(
     spark: SparkSession, source: Source, output_dir: str | None = None, until: str | None = None
 ) -> DataFrame:
@@ -33,7 +29,7 @@ def place_orders(
     return requests.select(
         "request_id",
         "product_id",
-        _outcome("placed"),
+        outcome("placed"),
         "order_id",
         "order_status",
         F.col("order_estimated_delivery_date").alias("estimated_delivery"),
@@ -49,14 +45,13 @@ def inventory_close(
     book = StockBook.for_job(spark, source, output_dir)
     book.post_new(until=until)
     kinds = movements()
-    sums = [F.sum("change").alias("moved"), *[units.alias(name) for name, units in kinds.items()]]
-    totals = book.store.read(APPLIED).groupBy("product_id").agg(*sums)
+    totals = book.store.read(MOVES).groupBy("product_id").agg(*[units.alias(name) for name, units in kinds.items()])
     return (
         book.store.read(STOCK)
         .join(totals, "product_id", "left")
         .select(
             "product_id",
-            (F.col("stock_qty") - or_zero("moved")).alias("opening_stock"),
+            F.col("opening_qty").alias("opening_stock"),
             *[or_zero(name).alias(name) for name in kinds],
             F.col("stock_qty").alias("closing_stock"),
             "last_updated",
@@ -118,7 +113,7 @@ def bulk_restock(spark: SparkSession, source: Source, output_dir: str | None = N
         "request_id",
         "entry_no",
         "product_id",
-        _outcome("restocked"),
+        outcome("restocked"),
         F.when(is_applied(), F.col("quantity")).otherwise(0).alias("units_added"),
         F.when(is_applied(), F.col("new_stock")).alias("stock_after"),
     )
@@ -133,7 +128,7 @@ def adjust_inventory(spark: SparkSession, source: Source, output_dir: str | None
         "request_id",
         "product_id",
         "quantity",
-        _outcome("applied"),
+        outcome("applied"),
         "old_stock",
         "new_stock",
         F.when(is_applied(), F.col("reference_id")).alias("reference_id"),

@@ -116,4 +116,5 @@ def slowest_turnover(spark: SparkSession, source: Source, limit: int = 10) -> Da
 def turnover_extremes(spark: SparkSession, source: Source, limit: int = 10) -> DataFrame:
     """The fastest and the slowest products in one table."""
     shop = Shop.open(spark, source)
+    shop.expect_reuse(turnover_ratios)
     return fastest_turnover(spark, shop, limit).unionByName(slowest_turnover(spark, shop, limit))

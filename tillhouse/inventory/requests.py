@@ -16,6 +16,8 @@ from tillhouse.sources.shop import Shop, has_valid_amounts
 
 ORDER, RESTOCK, BULK_RESTOCK, ADJUST = "ORDER", "RESTOCK", "BULK_RESTOCK", "ADJUST"
 RESTOCKS = (RESTOCK, BULK_RESTOCK)
+# Lines that come from no request: an inserted order item, a returned order and a physical count.
+ITEM, RETURN, COUNT = "ITEM", "RETURN", "COUNT"
 # A bulk restock serves this many entries of its list.
 BULK_ENTRIES = 10
 # A log entry quotes this many characters of an adjustment's reason.
@@ -30,6 +32,11 @@ def is_applied() -> Column:
     return F.col("refusal").isNull()
 
 
+def outcome(success: str) -> Column:
+    """Why a line was refused, or else ``success``."""
+    return F.coalesce("refusal", F.lit(success)).alias("outcome")
+
+
 def takes_orders(only: Collection[str]) -> bool:
     return not only or ORDER in only
 

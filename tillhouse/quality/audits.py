@@ -11,7 +11,7 @@ from tillhouse.functions.arithmetic import money_sum, or_zero
 from tillhouse.functions.logic import first_that_applies
 from tillhouse.operators.frames import union_all
 from tillhouse.quality.rules import is_invalid, violations
-from tillhouse.schema import INVENTORY, MONEY_TOTAL, PERSON, SOURCE_TABLES, TABLES, Table
+from tillhouse.schema import BOOK_TABLES, INVENTORY, MONEY_TOTAL, PERSON, SOURCE_TABLES, TABLES, Table
 from tillhouse.sources.shop import Shop, Source
 from tillhouse.sources.store import Replace, Store
 
@@ -34,6 +34,11 @@ def table_row_counts(spark: SparkSession, source: Source) -> DataFrame:
     return row_counts({table.name: shop[table.name] for table in AUDITED_TABLES})
 
 
+def _with_rules(shop: Shop) -> list[Table]:
+    """The tables to audit, with the stock log and the alert table if the shop has them."""
+    return [*AUDITED_TABLES, *[table for table in BOOK_TABLES if table.name in shop]]
+
+
 def _breaking_rows(rows: DataFrame, table: Table) -> DataFrame:
     rules = [
         F.when(broken, F.struct(F.lit(column).alias("column_name"), F.lit(rule).alias("rule")))
@@ -50,14 +55,15 @@ def rule_violation_counts(spark: SparkSession, source: Source, output_dir: str |
     """Publish the rows that break required, length or range rules, with all they break, and count them per rule."""
     shop = Shop.open(spark, source)
     store = Store.for_job(spark, output_dir, "rule-audit")
-    breaking = union_all(_breaking_rows(shop[table.name], table) for table in AUDITED_TABLES)
-    store.publish(Replace(BREAKING_ROWS, breaking))
+    tables = _with_rules(shop)
+    store.publish(Replace(BREAKING_ROWS, union_all(_breaking_rows(shop[table.name], table) for table in tables)))
+    checked = row_counts({table.name: shop[table.name] for table in tables})
     return (
         store.read(BREAKING_ROWS)
         .select("table_name", F.inline("broken_rules"))
         .groupBy("table_name", "column_name", "rule")
         .agg(F.count("*").alias("violations"))
-        .join(F.broadcast(table_row_counts(spark, shop).withColumnRenamed("row_count", "rows_checked")), "table_name")
+        .join(F.broadcast(checked.withColumnRenamed("row_count", "rows_checked")), "table_name")
     )
 
 
@@ -82,7 +88,7 @@ def duplicate_keys(spark: SparkSession, source: Source) -> DataFrame:
 def missing_parents(spark: SparkSession, source: Source) -> DataFrame:
     """Every referenced value that its parent table lacks, with the rows that hold it. Payments are checked as well."""
     shop = Shop.open(spark, source)
-    links = [(table.name, link.name, link.parent) for table in AUDITED_TABLES for link in table.links]
+    links = [(table.name, link.name, link.parent) for table in _with_rules(shop) for link in table.links]
     return union_all(
         shop[child]
         .filter(F.col(column).isNotNull())

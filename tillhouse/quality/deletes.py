@@ -5,7 +5,6 @@ The jobs publish the tables that they change. With a warehouse as both source an
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,19 +12,17 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.arithmetic import money_sum, or_zero
 from tillhouse.inventory.alerts import REVIEW_ALERTS, STOCK_ALERTS
-from tillhouse.inventory.book import LOG
-from tillhouse.operators.frames import small_frame, union_all
+from tillhouse.inventory.book import LOG, MOVES
+from tillhouse.operators.frames import Keys, key_frame, union_all
 from tillhouse.operators.joins import flag_matches, lookup
-from tillhouse.schema import TABLES, OnDelete
+from tillhouse.schema import PRODUCT_ALERTS, TABLES, OnDelete
 from tillhouse.session import materialize
 from tillhouse.sources.shop import Shop, Source
 from tillhouse.sources.store import Replace, Store
 
 REFUSED_DELETES = "refused_deletes"
 # The derived tables that go with a product, where the shop has them.
-PRODUCT_RECORDS = (LOG, STOCK_ALERTS, REVIEW_ALERTS)
-
-Keys = DataFrame | Iterable[str]
+PRODUCT_RECORDS = (LOG, MOVES, STOCK_ALERTS, REVIEW_ALERTS, PRODUCT_ALERTS.name)
 
 
 @dataclass(frozen=True)
@@ -60,9 +57,7 @@ def delete_rows(spark: SparkSession, source: Source, table: str, keys: Keys, out
     """
     shop = Shop.open(spark, source)
     (key,) = TABLES[table].key
-    if not isinstance(keys, DataFrame):
-        keys = small_frame(spark, [(value,) for value in keys], f"{key} string")
-    listed = materialize(shop[table].select(key).join(keys.select(key), key, "left_semi"))
+    listed = materialize(shop[table].select(key).join(key_frame(spark, keys, key), key, "left_semi"))
     store = Store.for_job(spark, output_dir, "delete")
     changes, doomed = [], listed
 
