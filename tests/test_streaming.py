@@ -17,6 +17,7 @@ from tests.support import (
     at,
     crash_when_publishing,
     in_order,
+    items_of,
     read_table,
     read_tables,
     rows_of,
@@ -168,3 +169,35 @@ def test_the_stream_skips_what_a_batch_job_has_posted_to_the_same_book(spark, tm
     inventory_close(spark, folder, output_dir, until="2025-01-02")
     ledger = stock.stream_stock_ledger(spark, folder, output_dir, Feed(replay_batches=1))
     assert rows_of(ledger, "request_id", "new_stock") == [(1, 5), (100, 10)]
+
+
+def test_a_time_far_ahead_blocks_nothing_and_overtaken_requests_can_be_posted(spark, tmp_path, output_dir):
+    folder = write_shop(tmp_path / "shop", inventory=[{"product_id": "a", "stock_qty": 0, "safety_stock": 1}])
+    restock, year = {"request_type": "RESTOCK", "product_id": "a", "quantity": 1}, 365 * 24
+    # The wrong times are made up for the test. Each request is its id and the hours at which it was made and came.
+    for batch in [[(1, 50, 50), (2, 51, year), (3, year, year)], [(4, 52, 52), (5, 100, 100)], [(6, 1, 1)]]:
+        rows = [dict(restock, request_id=n, requested_at=at(made), received_at=at(came)) for n, made, came in batch]
+        deliver(tmp_path / "inbox", "stock_requests", rows)
+    feed = Feed(inbox=str(tmp_path / "inbox"), files_per_batch=1)
+    assert rows_of(stock.stream_stock_ledger(spark, folder, output_dir, feed), "request_id") == [(1,), (4,)]
+    ledger = stock.stream_stock_ledger(spark, folder, output_dir, feed, post_overtaken=True)
+    assert rows_of(ledger, "change_no", "request_id") == [(1, 1), (2, 4), (3, 6)]
+    assert rows_of(Store(spark, output_dir).read(stock.SET_ASIDE), "request_id", "set_aside_as") == [(2, "late")]
+
+
+def test_published_pairs_are_exact_mid_stream_even_with_a_large_order(spark, empty_shop, tmp_path, output_dir):
+    wide = ["a", "b", *[f"filler {number}" for number in range(255)]]
+    batches = [{**{f"o{n}": "ab" for n in range(4)}, "wide": wide[:100]}, {"wide": wide}, {"wider": wide, "alone": "a"}]
+    for baskets in batches:
+        deliver(tmp_path / "inbox", "order_items", items_of(baskets))
+    publish, published = Stream._publish, []
+
+    def publish_and_look(*given) -> None:
+        publish(*given)
+        published.append(rows_of(Store(spark, output_dir).read(pairs.FREQUENT_PAIRS)))
+
+    feed = Feed(inbox=str(tmp_path / "inbox"), files_per_batch=1)
+    with mock.patch.object(Stream, "_publish", publish_and_look):
+        pairs.stream_pair_counts(spark, empty_shop, output_dir, feed)
+    assert published == [[("a", "b", 5, 5, 5)], [("a", "b", 5, 5, 5)], [("a", "b", 6, 7, 6)]]
+    assert pairs.stream_pair_counts(spark, empty_shop, output_dir, feed, min_orders=7).isEmpty()

@@ -18,8 +18,9 @@ from tillhouse.operators.frames import small_frame
 from tillhouse.schema import Table
 from tillhouse.session import materialize, scratch_space
 from tillhouse.sources.files import Folder
+from tillhouse.sources.layouts import ByKey
 from tillhouse.sources.shop import Shop
-from tillhouse.sources.store import Change, Store
+from tillhouse.sources.store import Change, Replace, Store
 
 # By default Spark ignores a new file whose modification time is a week behind the newest.
 _ANY_FILE_AGE = "36500d"
@@ -53,6 +54,19 @@ class Step:
     marks: dict = field(default_factory=dict)
 
 
+def keep_lookup_table(
+    shop: Shop, store: Store, name: str, source: str, derive: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Store what ``derive`` makes of the shop's table ``source``, in buckets of its first column.
+
+    A batch then reads only its own buckets. The table is written again when a stream starts on a changed source.
+    """
+    stamp, mark = shop.stamp(source), f"{name}_from"
+    if stamp is None or store.marks.get(mark) != stamp:
+        rows = derive(shop[source])
+        store.publish(Replace(name, rows, ByKey(rows.columns[0])), **{mark: stamp})
+
+
 @dataclass(frozen=True)
 class Stream:
     """A stream of the rows of ``table``, which arrive in the order of the time column ``arrival``.

@@ -7,30 +7,58 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.inventory.alerts import REVIEW_ALERTS, new_review_alerts
-from tillhouse.loading.deliveries import make_working_copies
-from tillhouse.loading.order_updates import ORDERS, merge_changes
+from tillhouse.inventory.alerts import REVIEW_ALERTS, add_review_alerts, first_items, review_alerts
+from tillhouse.loading.deliveries import working_copies, working_rows
+from tillhouse.loading.order_updates import ORDERS, VERSIONS, merge_changes
+from tillhouse.operators.frames import union_all
+from tillhouse.operators.joins import named_in
 from tillhouse.reports.reviews import NEGATIVE_SCORES
-from tillhouse.schema import CSV_RECORDS, ORDER_REVIEWS, SHOP_ORDERS
+from tillhouse.schema import CSV_RECORDS, LONG, ORDER_REVIEWS, SHOP_ORDERS
+from tillhouse.sources.layouts import ByKey
 from tillhouse.sources.shop import Shop, Source
-from tillhouse.sources.store import Replace, Store
-from tillhouse.streaming.feed import Feed, Step, Stream
+from tillhouse.sources.store import Replace, Store, Upsert
+from tillhouse.streaming.feed import Feed, Step, Stream, keep_lookup_table
 
 STATUS_MIX = "order_status_counts"
+# Each order's status and the record that gave it, if any, and each order's first product. Both lie in buckets by order.
+STATUSES, FIRST_ITEMS = "order_statuses", "first_order_items"
+
+
+def _counted(statuses: DataFrame, sign: int) -> DataFrame:
+    from_stream = F.when(F.col("record_id").isNull(), 0).otherwise(sign)
+    return statuses.select("order_status", F.lit(sign).alias("order_count"), from_stream.alias("from_stream"))
+
+
+def _mix(*counts: DataFrame) -> Replace:
+    sums = [F.sum(name).alias(name) for name in ("order_count", "from_stream")]
+    return Replace(STATUS_MIX, union_all(counts).groupBy("order_status").agg(*sums).filter(F.col("order_count") > 0))
+
+
+def _recount(shop: Shop, store: Store) -> None:
+    """Count all orders, unless the stream was the last to change them."""
+    if store.changed_in(STATUSES) >= store.changed_in(ORDERS) > 0:
+        return
+    statuses = working_rows(shop, store, SHOP_ORDERS).select("order_id", "order_status")
+    if VERSIONS in store:
+        statuses = statuses.join(store.read(VERSIONS).select("order_id", "record_id"), "order_id", "left")
+    else:
+        statuses = statuses.withColumn("record_id", F.lit(None).cast(LONG))
+    copies = working_copies(shop, store, [SHOP_ORDERS])
+    store.publish(*copies, Replace(STATUSES, statuses, ByKey("order_id")), _mix(_counted(statuses, 1)))
 
 
 def _merge_orders(store: Store, records: DataFrame) -> Step:
+    """Merge a batch, and move the counts by its orders' new statuses less their old ones."""
     orders, versions, ignored = merge_changes(store, records)
-    all_orders, delivered = (
-        store.preview(change).select("order_status", F.lit(change is versions).alias("is_version"))
-        for change in (orders, versions)
-    )
-    mix = (
-        all_orders.unionByName(delivered)
-        .groupBy("order_status")
-        .agg(F.count_if(~F.col("is_version")).alias("order_count"), F.count_if("is_version").alias("from_stream"))
-    )
-    return Step([orders, versions, ignored, Replace(STATUS_MIX, mix)])
+    statuses = versions.rows.narrowed(["order_id", "order_status", "record_id"])
+    new = statuses.read(store.spark)
+    old = named_in(store.read_for(STATUSES, new), new, "order_id")
+    mix = _mix(store.read(STATUS_MIX), _counted(new, 1), _counted(old, -1))
+    return Step([orders, versions, ignored, Upsert(STATUSES, statuses, SHOP_ORDERS.key), mix])
+
+
+def _raise_alerts(store: Store, reviews: DataFrame) -> Step:
+    return Step([add_review_alerts(store, review_alerts(reviews, store.read_for(FIRST_ITEMS, reviews)))])
 
 
 def stream_order_status_mix(
@@ -42,7 +70,7 @@ def stream_order_status_mix(
     """
     shop = Shop.open(spark, source)
     store = Store.for_job(spark, output_dir, "order-statuses")
-    make_working_copies(shop, store, [SHOP_ORDERS])
+    _recount(shop, store)
     Stream(
         "order_records",
         CSV_RECORDS,
@@ -62,11 +90,12 @@ def stream_negative_review_alerts(
     """
     shop = Shop.open(spark, source)
     store = Store.for_job(spark, output_dir, "review-alerts")
+    keep_lookup_table(shop, store, FIRST_ITEMS, "order_items", first_items)
     Stream(
         "reviews",
         ORDER_REVIEWS,
         "review_creation_date",
-        apply=lambda reviews: Step([new_review_alerts(store, reviews, shop["order_items"])]),
+        apply=partial(_raise_alerts, store),
         prepare=lambda reviews: reviews.filter(F.col("review_score").isin(*NEGATIVE_SCORES)).drop(
             "review_comment_title", "review_comment_message"
         ),

@@ -1,74 +1,95 @@
 """Bought-together counts from the item stream.
 
-A batch writes only what it changes: the products that are new to their orders, and the counts that those
-move. Pairs are counted while an order is small. One that grows large gives its pairs back and is kept as a
-list of products instead, which ``current_pairs`` consults only for the pairs that can matter.
+A batch reads and writes only what concerns its own orders and products. Pairs are tallied while an order is small. One
+that grows large is kept as a list of products instead, so that it never costs the square of its size. The published
+frequent pairs add up both, and are exact after every batch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.baskets import Baskets, large_meetings, pairs_within
+from tillhouse.operators.baskets import Baskets, both_ways, large_meetings, pairs_within
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import flag_matches, lookup, named_in
 from tillhouse.recommend.rules import MIN_ORDERS, PAIR, basket_members, for_both_products
 from tillhouse.schema import ORDER_ITEMS
-from tillhouse.session import in_parallel
+from tillhouse.session import in_parallel, materialize
+from tillhouse.sources.layouts import ByKey
 from tillhouse.sources.shop import Shop, Source
 from tillhouse.sources.store import Append, Replace, Store, Upsert
 from tillhouse.streaming.feed import Feed, Step, Stream
 
 MEMBERS, LARGE_MEMBERS = "order_products", "large_order_products"
-PAIR_COUNTS, PRODUCT_COUNTS = "small_order_pair_counts", "product_order_counts"
+# The tallies hold every pair in both directions, so that all of a product's are found under its own key.
+PAIR_TALLIES, PRODUCT_COUNTS = "small_order_pair_tallies", "product_order_counts"
 FREQUENT_PAIRS = "frequent_pairs"
 _MEMBER = ("basket", "item")
+_MIN_ORDERS = "frequent_pairs_min_orders"
+
+# Gives at least the rows of a table that a frame's keys name.
+Reader = Callable[[str, DataFrame], DataFrame]
 
 
 def _add_counts(store: Store, table: str, key: Sequence[str], moves: DataFrame) -> Upsert:
     moved = moves.groupBy(*key).agg(F.sum("count").alias("count")).filter(F.col("count") != 0)
     if table in store:
-        earlier = store.read(table).join(moved, list(key), "left_semi")
+        earlier = store.read_for(table, moves).join(moved, list(key), "left_semi")
         moved = moved.unionByName(earlier).groupBy(*key).agg(F.sum("count").alias("count"))
     return Upsert(table, moved, key)
 
 
-def _count_batch(store: Store, members: DataFrame) -> Step:
+def _frequent_pairs_of(products: DataFrame, read: Reader, min_orders: int) -> DataFrame:
+    """The exact frequent pairs that hold one of ``products``, with the orders of both sides."""
+
+    def own_rows(table: str, keys: DataFrame) -> DataFrame:
+        return named_in(read(table, keys), keys, keys.columns)
+
+    tallies = own_rows(PAIR_TALLIES, products.toDF("a"))
+    pairs = tallies.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "count").distinct()
+    large_orders = own_rows(LARGE_MEMBERS, products).select("basket")
+    if not large_orders.isEmpty():
+        members = materialize(own_rows(MEMBERS, large_orders))
+        sized = lookup(members, members.groupBy("basket").agg(F.count("*").alias("large_size")), "basket")
+        met = large_meetings(sized, pairs, min_orders)
+        for side in "ab":
+            met = flag_matches(met, products.toDF(side), f"wants_{side}")
+        in_large = met.filter(F.col("wants_a") | F.col("wants_b")).select("a", "b", F.lit(1).alias("count"))
+        pairs = pairs.unionByName(in_large).groupBy("a", "b").agg(F.sum("count").alias("count"))
+    frequent = pairs.filter(F.col("count") >= min_orders).toDF(*PAIR, "co_purchase_count")
+    orders = read(PRODUCT_COUNTS, frequent.select(F.explode(F.array(*PAIR)).alias("item"))).toDF("product_id", "orders")
+    return for_both_products(frequent, orders).select(*frequent.columns, "orders_a", "orders_b")
+
+
+def _count_batch(store: Store, min_orders: int, members: DataFrame) -> Step:
     part = store.write(MEMBERS, store.unseen(members.distinct(), MEMBERS, _MEMBER))
     new = part.read(store.spark)
     versions = [new]
     if MEMBERS in store:
-        old = lookup(store.read(MEMBERS), new.select("basket").distinct(), "basket", "left_semi")
+        old = named_in(store.read_for(MEMBERS, new), new, "basket")
         versions = [old.unionByName(new), old]
     after, *before = in_parallel(store.spark, Baskets.gather, versions)
     pair_moves = union_all(
         pairs_within(baskets.small).select("a", "b", F.lit(sign).alias("count"))
         for baskets, sign in zip([after, *before], [1, -1])
     )
-    return Step(
-        [
-            _add_counts(store, PAIR_COUNTS, ["a", "b"], pair_moves),
-            _add_counts(store, PRODUCT_COUNTS, ["item"], new.select("item", F.lit(1).alias("count"))),
-            Append(LARGE_MEMBERS, store.unseen(after.large_members.select(*_MEMBER), LARGE_MEMBERS, _MEMBER)),
-            Append(MEMBERS, part),
-        ]
-    )
-
+    large = store.unseen(after.large_members.select(*_MEMBER), LARGE_MEMBERS, _MEMBER)
+    planned = [
+        _add_counts(store, PAIR_TALLIES, ["a", "b"], both_ways(pair_moves, "one", "other").toDF("a", "b", "count")),
+        _add_counts(store, PRODUCT_COUNTS, ["item"], new.select("item", F.lit(1).alias("count"))),
+        Append(LARGE_MEMBERS, large, ByKey("item")),
+        Append(MEMBERS, part, ByKey("basket")),
+    ]
+    changes = {change.table: change for change in in_parallel(store.spark, store.written, planned)}
 
-def current_pairs(store: Store, min_orders: int = MIN_ORDERS) -> DataFrame:
-    """The exact frequent pairs as of the last batch, with each product's orders. The stream may be running."""
-    pairs, large = store.read(PAIR_COUNTS), store.read(LARGE_MEMBERS)
-    if not large.isEmpty():
-        sized = lookup(large, large.groupBy("basket").agg(F.count("*").alias("large_size")), "basket")
-        in_large = large_meetings(sized, pairs, min_orders).select("a", "b", F.lit(1).alias("count"))
-        pairs = pairs.unionByName(in_large).groupBy("a", "b").agg(F.sum("count").alias("count"))
-    frequent = pairs.filter(F.col("count") >= min_orders).toDF(*PAIR, "co_purchase_count")
-    counted = for_both_products(frequent, store.read(PRODUCT_COUNTS).toDF("product_id", "orders"))
-    return counted.select(*frequent.columns, "orders_a", "orders_b")
+    # A pair's figures change only if one of its products is new to some order, and they never fall.
+    products = new.select("item").distinct()
+    frequent = _frequent_pairs_of(products, lambda table, keys: store.preview(changes[table], keys), min_orders)
+    return Step([*changes.values(), Upsert(FREQUENT_PAIRS, frequent, PAIR)], {_MIN_ORDERS: min_orders})
 
 
 def stream_pair_counts(
@@ -78,9 +99,12 @@ def stream_pair_counts(
     feed: Feed = Feed(),
     min_orders: int = MIN_ORDERS,
 ) -> DataFrame:
-    """Keep the counts current as items come, in any order, and publish the frequent pairs on catching up."""
+    """Publish the frequent pairs with their exact counts after every batch of items, in whatever order those come."""
     store = Store.for_job(spark, output_dir, "pair-counts")
-    stream = Stream("items", ORDER_ITEMS, "shipping_limit_date", partial(_count_batch, store), basket_members)
+    if store.marks.get(_MIN_ORDERS, min_orders) != min_orders:
+        recounted = _frequent_pairs_of(store.read(PRODUCT_COUNTS).select("item"), store.read_for, min_orders)
+        store.publish(Replace(FREQUENT_PAIRS, recounted), **{_MIN_ORDERS: min_orders})
+    count_batch = partial(_count_batch, store, min_orders)
+    stream = Stream("items", ORDER_ITEMS, "shipping_limit_date", count_batch, basket_members)
     stream.run(Shop.open(spark, source), store, feed)
-    store.publish(Replace(FREQUENT_PAIRS, current_pairs(store, min_orders)))
     return store.read(FREQUENT_PAIRS)

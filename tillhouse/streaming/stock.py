@@ -8,30 +8,39 @@ requests into one task and one state row.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 from functools import partial
+from operator import methodcaller
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import moment
 from tillhouse.inventory.alerts import STOCK_ALERTS
-from tillhouse.inventory.book import LOG, StockBook
+from tillhouse.inventory.book import LOG, STOCK, Posting, StockBook
 from tillhouse.inventory.reports import stock_status
 from tillhouse.operators.frames import union_all
 from tillhouse.schema import STOCK_REQUESTS
-from tillhouse.sources.shop import Source
+from tillhouse.sources.layouts import ByKey
+from tillhouse.sources.shop import Shop, Source
 from tillhouse.sources.store import Append, Change, Replace, Store
-from tillhouse.streaming.feed import Feed, Step, Stream
+from tillhouse.streaming.feed import Feed, Step, Stream, keep_lookup_table
 from tillhouse.streaming.requests import GRACE_DAYS, is_late
 
 WAITING, SET_ASIDE, BOARD = "waiting_requests", "set_aside_requests", "stock_health"
-# All requests made before this time have been posted.
-_POSTED_UNTIL = "posted_until"
+LATE, OUT_OF_ORDER = "late", "out_of_order"
+# After a longer silence than this, an arrival time is believed only once two batches in a row lie wholly beyond it.
+MAX_SILENCE = timedelta(days=7)
 
+# The tables in which a batch looks up its customers and sellers, with their keys.
+_PARTIES = {"customers": "customer_id", "sellers": "seller_id"}
+# All requests made before the first time have been posted. The second is the earliest arrival of the last batch.
+_POSTED_UNTIL, _LAST_EARLIEST = "posted_until", "last_earliest_arrival"
 
-def _posted_until(store: Store) -> datetime:
-    return datetime.fromisoformat(store.marks[_POSTED_UNTIL]) if _POSTED_UNTIL in store.marks else datetime.min
+
+def _marked_time(store: Store, mark: str, default: datetime = datetime.min) -> datetime:
+    return datetime.fromisoformat(store.marks[mark]) if mark in store.marks else default
 
 
 def _made_before(time: datetime) -> Column:
@@ -43,66 +52,118 @@ def _just_after(requests: DataFrame) -> datetime | None:
     return last_made and last_made + timedelta.resolution
 
 
-def _release(book: StockBook, waiting: DataFrame, until: datetime, *more: Change) -> Step:
-    """Post the waiting requests that were made before ``until``, and refresh the board.
+def _board(store: Store, posting: Posting) -> Replace:
+    """Move the board by the new stock of the posted products less their old. After another job's posting, recount."""
+
+    def counted(stock: DataFrame, sign: int) -> DataFrame:
+        units = (F.col("stock_qty") * sign).alias("total_stock")
+        return stock.select(stock_status(), F.lit(sign).alias("product_count"), units)
+
+    if store.changed_in(BOARD) < store.changed_in(STOCK):
+        counts = counted(store.preview(posting.stock), 1)
+    else:
+        before = posting.applied.read(store.spark).select("product_id", "stock_qty", "safety_stock").distinct()
+        counts = union_all([store.read(BOARD), counted(posting.stock.rows, 1), counted(before, -1)])
+    sums = [F.sum(name).alias(name) for name in ("product_count", "total_stock")]
+    return Replace(BOARD, counts.groupBy("stock_status").agg(*sums).filter(F.col("product_count") > 0))
+
+
+def _post(book: StockBook, requests: DataFrame) -> list[Change]:
+    parties = {table: book.store.read_for(f"known_{table}", requests) for table in _PARTIES}
+    posting = book.prepare(requests, parties=Shop(book.store.spark, tables=parties))
+    return [*posting.changes, _board(book.store, posting)]
+
+
+def _release(book: StockBook, waiting: DataFrame, until: datetime) -> Step:
+    """Post the waiting requests that were made before ``until``.
 
     A batch job may have posted some of them to the same book. Only the files past the stream's progress can show that.
     """
+    posted_until = _marked_time(book.store, _POSTED_UNTIL)
+    until = max(until, posted_until)
     due = waiting.filter(_made_before(until))
     if book.has_postings:
-        due = due.join(book.decided().filter(~_made_before(_posted_until(book.store))), "request_id", "left_anti")
-    posting = book.prepare(due)
-    board = (
-        book.store.preview(posting.stock)
-        .groupBy(stock_status())
-        .agg(F.count("*").alias("product_count"), F.sum("stock_qty").alias("total_stock"))
-    )
+        due = due.join(book.decided().filter(~_made_before(posted_until)), "request_id", "left_anti")
     still_waiting = Replace(WAITING, waiting.filter(~_made_before(until)).distinct())
-    return Step([*posting.changes, Replace(BOARD, board), still_waiting, *more], {_POSTED_UNTIL: until.isoformat()})
+    return Step([*_post(book, due), still_waiting], {_POSTED_UNTIL: until.isoformat()})
+
+
+def _clock(store: Store, arrivals: Sequence[datetime]) -> datetime:
+    """How far the stream has come, by a batch's ascending arrival times. A lone time far ahead doesn't move it."""
+    clock = _marked_time(store, _POSTED_UNTIL) + timedelta(days=GRACE_DAYS)
+    if arrivals:
+        clock = max(clock, min(arrivals[0], _marked_time(store, _LAST_EARLIEST, arrivals[0])))
+    for arrival in arrivals:
+        if arrival - clock <= MAX_SILENCE:
+            clock = max(clock, arrival)
+    return clock
 
 
 def _take_batch(book: StockBook, last_arrival: datetime | None, batch: DataFrame) -> Step:
     """Sort a batch into unusable and waiting requests. Nothing needs to wait once ``last_arrival`` is in."""
     store = book.store
-    posted_until = _posted_until(store)
     # A timely request from before that time can only come in a file that is out of order, or as a repeat.
-    is_behind = ~is_late() & _made_before(posted_until)
-    newest, behind = batch.agg(F.max("received_at"), F.count_if(is_behind)).first()
-    unusable = batch.filter(is_late()).withColumn("set_aside_as", F.lit("late"))
-    if behind:
-        overtaken = book.undecided(batch.filter(is_behind)).withColumn("set_aside_as", F.lit("out_of_order"))
+    is_behind = _made_before(_marked_time(store, _POSTED_UNTIL))
+    timely = batch.filter(~is_late())
+    by_day = timely.groupBy(F.to_date("received_at")).agg(F.max("received_at"), F.bool_or(is_behind)).collect()
+    arrivals = sorted(newest for _, newest, _ in by_day)
+    unusable = batch.filter(is_late()).withColumn("set_aside_as", F.lit(LATE))
+    if any(behind for _, _, behind in by_day):
+        overtaken = book.undecided(timely.filter(is_behind)).withColumn("set_aside_as", F.lit(OUT_OF_ORDER))
         unusable = unusable.unionByName(overtaken)
-    set_aside = Append(SET_ASIDE, store.unseen(unusable.distinct(), SET_ASIDE, ["request_id"]))
+    set_aside = Append(SET_ASIDE, store.unseen(unusable.distinct(), SET_ASIDE, ["request_id"]), ByKey("request_id"))
+
+    waiting = union_all([timely.filter(~is_behind), *([store.read(WAITING)] if WAITING in store else [])])
+    until = _just_after(waiting) if last_arrival in arrivals else _clock(store, arrivals) - timedelta(days=GRACE_DAYS)
+    released = _release(book, waiting, until or datetime.min)
+    earliest = {_LAST_EARLIEST: arrivals[0].isoformat()} if arrivals else {}
+    return Step([*released.changes, set_aside], {**released.marks, **earliest})
 
-    waiting = union_all([batch.filter(~is_late() & ~is_behind), *([store.read(WAITING)] if WAITING in store else [])])
-    if newest == last_arrival:
-        until = _just_after(waiting)
-    else:
-        until = newest and newest - timedelta(days=GRACE_DAYS)
-    return _release(book, waiting, max(posted_until, until or posted_until), set_aside)
 
+def _post_overtaken(book: StockBook) -> None:
+    """Post the timely requests that came after later ones, behind all that is posted already."""
+    set_aside, is_overtaken = book.store.read(SET_ASIDE), F.col("set_aside_as") == OUT_OF_ORDER
+    overtaken = book.undecided(set_aside.filter(is_overtaken).drop("set_aside_as"))
+    book.store.publish(*_post(book, overtaken), Replace(SET_ASIDE, set_aside.filter(~is_overtaken)))
 
-def keep_stock(spark: SparkSession, source: Source, output_dir: str | None, feed: Feed) -> Store:
+
+def keep_stock(
+    spark: SparkSession, source: Source, output_dir: str | None, feed: Feed, post_overtaken: bool = False
+) -> Store:
     """Run the request stream into the stock book, with the set-aside requests and the health board beside it.
 
     When the feed ends, the requests that are still waiting are posted too.
     """
     book = StockBook.for_job(spark, source, output_dir)
-    last_arrival = None if feed.inbox else book.shop[STOCK_REQUESTS.name].agg(F.max("received_at")).first()[0]
-    stream = Stream("stock", STOCK_REQUESTS, "received_at", partial(_take_batch, book, last_arrival))
-    stream.run(book.shop, book.store, feed)
-    waiting = book.store.read(WAITING)
+    shop, store = book.shop, book.store
+    for table, key in _PARTIES.items():
+        keep_lookup_table(shop, store, f"known_{table}", table, methodcaller("select", key))
+    if post_overtaken and SET_ASIDE in store:
+        _post_overtaken(book)
+    last_arrival = None
+    if not feed.inbox:
+        last_arrival = shop[STOCK_REQUESTS.name].filter(~is_late()).agg(F.max("received_at")).first()[0]
+    Stream("stock", STOCK_REQUESTS, "received_at", partial(_take_batch, book, last_arrival)).run(shop, store, feed)
+    waiting = store.read(WAITING)
     if feed.has_end and (until := _just_after(waiting)):
         step = _release(book, waiting, until)
-        book.store.publish(*step.changes, **step.marks)
-    return book.store
+        store.publish(*step.changes, **step.marks)
+    return store
 
 
 def stream_stock_ledger(
-    spark: SparkSession, source: Source, output_dir: str | None = None, feed: Feed = Feed()
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    feed: Feed = Feed(),
+    post_overtaken: bool = False,
 ) -> DataFrame:
-    """Keep stock from the request stream, and return every applied change with the stock after it."""
-    changes = keep_stock(spark, source, output_dir, feed).read(LOG).filter(F.col("change_no").isNotNull())
+    """Keep stock from the request stream, and return every applied change with the stock after it.
+
+    With ``post_overtaken``, the job first posts the requests that earlier runs set aside as out of order.
+    """
+    log = keep_stock(spark, source, output_dir, feed, post_overtaken).read(LOG)
+    changes = log.filter(F.col("change_no").isNotNull())
     return changes.select("product_id", "change_no", "request_id", "request_type", "change_qty", "new_stock")
 
 
