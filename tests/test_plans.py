@@ -4,16 +4,26 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.support import assert_matches_definition, assert_matches_sql, read_tables, rows_of, values, write_shop
+from tests.support import (
+    assert_matches_definition,
+    assert_matches_sql,
+    read_tables,
+    rows_of,
+    run_sql,
+    values,
+    write_shop,
+)
 from tillhouse import Shop, Store
 from tillhouse.cli import main
 from tillhouse.definitions import definition
 from tillhouse.loading.strict import sift_tables
 from tillhouse.plans import analyses
-from tillhouse.plans.sql_interface import REPORT_VIEWS, register_sql
+from tillhouse.plans.sql_interface import REPORT_VIEWS, SqlSession, register_sql
+from tillhouse.plans.stored_views import MEASURED_COLUMNS, warehouse_sql_views
 from tillhouse.plans.warehouse import ROW_COUNTS, warehouse_build
 from tillhouse.quality.audits import missing_parents, rule_violation_counts
 from tillhouse.schema import SOURCE_TABLES
+from tillhouse.sources.store import Replace
 
 OUTCOMES = ("kept", "invalid", "orphan", "duplicate")
 # The stored results that are only some rows of their query.
@@ -96,11 +106,13 @@ def test_stored_analyses_equal_the_single_queries(spark, odd_shop, output_dir):
 
 def test_a_failing_chart_stops_no_other(spark, odd_shop, output_dir):
     shop = without_payments(spark, odd_shop)
+    Store(spark, output_dir).publish(Replace("chart_04_payment_preferences", spark.range(1)))
     listing = rows_of(
         analyses.chart_data_export(spark, shop.with_tables(inventory=shop["inventory"].limit(0)), output_dir)
     )
     assert [row[2] for row in listing] == [{4: "failed", 14: "empty"}.get(number, "written") for number in range(1, 16)]
     assert listing[3][3:] == (None, None) and listing[13][3] == 0
+    assert "chart_04_payment_preferences" not in Store(spark, output_dir)
     assert "disk on fire" in Store(spark, output_dir).read(analyses.CHART_LIST).filter("chart_no = 4").first().error
     for number, name, _, row_count, path in listing:
         if number not in (4, 10, 14, 15):
@@ -142,6 +154,33 @@ def test_sql_users_get_the_same_answers(spark, sample_shop):
         assert_matches_sql(spark.sql(f"SELECT * FROM {call}"), sample_shop, expected)
 
 
+def test_a_later_session_has_the_views_and_sees_every_publish(spark, odd_shop, tmp_path, output_dir):
+    tables = read_tables(odd_shop)
+    canceled = {row["order_id"] for row in tables["shop_orders"] if row["order_status"] == "canceled"}
+    for name in ("shop_orders", "order_items", "order_reviews"):
+        tables[name] = [row for row in tables[name] if row["order_id"] not in canceled]
+
+    def measured(folder: str, view: str) -> tuple:
+        totals = f"count(*), coalesce(sum({MEASURED_COLUMNS[view]}), 0)"
+        return values(run_sql(folder, f"SELECT {totals} FROM ({definition(view)})").to_pylist())[0]
+
+    stages = {"stored": odd_shop, "purged": write_shop(tmp_path / "purged", **tables)}
+    expected = [(stage, view, *measured(folder, view)) for stage, folder in stages.items() for view in MEASURED_COLUMNS]
+    assert canceled and rows_of(warehouse_sql_views(spark, odd_shop, output_dir)) == sorted(expected)
+    with pytest.raises(ValueError, match="is the source"):
+        warehouse_sql_views(spark, output_dir, output_dir)
+
+    per_order = """SELECT order_id, SHIPPING_DAYS(order_id) AS shipping_days, order_total (order_id) AS order_total
+                   FROM shop_orders"""
+    main(["sql", output_dir, per_order, "--result", str(tmp_path / "result")])
+    assert_matches_definition(spark.read.parquet(str(tmp_path / "result")), stages["purged"], "order_days_and_total")
+    session, store = SqlSession(spark, output_dir), Store(spark, output_dir)
+    assert not session.sql("SELECT * FROM low_stock_products()").isEmpty()
+    store.publish(Replace("inventory", store.read("inventory").withColumn("stock_qty", F.lit(10**6))))
+    assert session.sql("SELECT * FROM low_stock_products()").isEmpty()
+    assert session.sql("SELECT alert_type FROM raised_alerts").isEmpty()
+
+
 def test_command_line(spark, odd_shop, output_dir, capsys):
     main(["top_states", odd_shop, "--limit", "10", "--result", output_dir])
     assert_matches_definition(spark.read.parquet(output_dir), odd_shop, "top_states")

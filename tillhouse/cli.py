@@ -13,6 +13,7 @@ from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.plans.sql_interface import SqlSession
 from tillhouse.schema import TABLES
 from tillhouse.session import build_session, local_session
 from tillhouse.sources.shop import Shop
@@ -66,10 +67,16 @@ def _open_with(spark: SparkSession, source: str, paths: Sequence[tuple[str, str]
     return Shop.open(spark, source).with_tables(**tables)
 
 
+def _run_sql(spark: SparkSession, source: str, statement: str) -> DataFrame:
+    """Run a SQL statement on a warehouse's tables, report views and functions."""
+    return SqlSession(spark, source).sql(statement)
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillhouse", description="Run one of the marketplace's jobs.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in find_jobs().items():
+
+    def add_command(name: str, job: Job) -> argparse.ArgumentParser:
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.partition("\n")[0], description=description)
         command.add_argument("source", help="the folder or store to read")
@@ -77,7 +84,11 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--show", type=int, default=20, help="how many rows to show")
         command.add_argument("--cores", type=int, help="run on so many cores of this machine, not on a cluster")
         command.set_defaults(job=job)
-        hints = typing.get_type_hints(job)
+        return command
+
+    add_command("sql", _run_sql).add_argument("statement", help="one Spark SQL statement")
+    for name, job in find_jobs().items():
+        command, hints = add_command(name, job), typing.get_type_hints(job)
         if Shop in typing.get_args(hints["source"]):
             note = "read this table from other Parquet files than the source's; may be repeated"
             command.add_argument("--table", type=_table_path, action="append", metavar="NAME=PATH", help=note)

@@ -27,7 +27,7 @@ from tillhouse.reports.revenue import delivered_amounts, monthly_sales_trend, st
 from tillhouse.reports.reviews import review_score_distribution, review_score_vs_shipping
 from tillhouse.session import in_parallel
 from tillhouse.sources.shop import Shop, Source
-from tillhouse.sources.store import Part, Replace, Store
+from tillhouse.sources.store import Drop, Part, Replace, Store
 
 logger = logging.getLogger(__name__)
 
@@ -120,10 +120,14 @@ def analysis_report_run(spark: SparkSession, source: Source, output_dir: str | N
     return store.read(ANALYSIS_LIST).orderBy("analysis_no")
 
 
+def _chart_table(number: int) -> str:
+    return f"chart_{number:02d}_{CHARTS[number - 1][0]}"
+
+
 def chart_data_export(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Export the data behind the fifteen management charts, and list how each fared.
 
-    A chart that fails stops no other. Its error is logged, and kept in the stored list.
+    A chart that fails stops no other. Its error is logged and kept in the stored list, and its earlier export goes.
     """
     shop = Shop.open(spark, source)
     shop.expect_reuse(delivered_amounts, turnover_ratios)
@@ -132,7 +136,7 @@ def chart_data_export(spark: SparkSession, source: Source, output_dir: str | Non
     def export(number: int) -> tuple[_Written | None, tuple]:
         name, report = CHARTS[number - 1]
         try:
-            done = _write(shop, store, f"chart_{number:02d}_{name}", report)
+            done = _write(shop, store, _chart_table(number), report)
         except Exception as error:
             logger.error("chart %d (%s) failed: %s", number, name, error)
             return None, (number, name, "failed", None, None, f"{type(error).__name__}: {error}")
@@ -140,6 +144,8 @@ def chart_data_export(spark: SparkSession, source: Source, output_dir: str | Non
 
     results, rows = zip(*in_parallel(spark, export, range(1, len(CHARTS) + 1)))
     columns = "chart_no int, query_name string, status string, row_count long, output_path string, error string"
-    exports = [Replace(done.table, done.part) for done in results if done]
+    exports = [
+        Replace(done.table, done.part) if done else Drop(_chart_table(number)) for number, done in enumerate(results, 1)
+    ]
     store.publish(*exports, Replace(CHART_LIST, small_frame(spark, rows, columns)))
     return store.read(CHART_LIST).drop("error").orderBy("chart_no")

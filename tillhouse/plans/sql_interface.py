@@ -1,11 +1,15 @@
-"""The shop for SQL users: its tables, the report views and the lookup functions, in the current session."""
+"""The shop for SQL users: its tables, the report views and the lookup functions."""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import re
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.inventory.alerts import REVIEW_ALERTS, STOCK_ALERTS
-from tillhouse.inventory.book import LOG
+from tillhouse.inventory.register import both_types
 from tillhouse.inventory.reports import inventory_status, inventory_turnover
 from tillhouse.recommend.categories import category_cross_sell
 from tillhouse.recommend.peers import bought_units
@@ -14,8 +18,7 @@ from tillhouse.reports.customers import customer_rfm
 from tillhouse.reports.orders import order_days_and_total, order_full
 from tillhouse.reports.products import category_sales
 from tillhouse.reports.revenue import monthly_revenue, state_monthly_revenue
-from tillhouse.schema import TABLES
-from tillhouse.session import in_parallel
+from tillhouse.session import in_parallel, separate_session
 from tillhouse.sources.shop import Shop, Source
 
 # Each is offered under its own name.
@@ -70,21 +73,66 @@ TABLE_FUNCTIONS = {
     """,
 }
 
+_WORD = re.compile(r"\w+")
+_ORDER_FUNCTION = re.compile(r"(shipping_days|order_total)\W*\(", re.IGNORECASE)
+
+
+def _views(shop: Shop) -> dict[str, Callable[[], DataFrame]]:
+    """How to make each view that the shop can offer."""
+    reports = (*REPORT_VIEWS, state_monthly_revenue, order_days_and_total)
+    journals = [name for name in (STOCK_ALERTS, REVIEW_ALERTS) if name in shop]
+    return {
+        **{name: partial(shop.__getitem__, name) for name in shop.tables},
+        **{report.__name__: partial(report, shop.spark, shop) for report in reports},
+        "product_catalog": lambda: shop.catalog,
+        "bought_units": lambda: bought_units(shop).select("customer_unique_id", "product_id"),
+        "raised_alerts": lambda: both_types(shop.spark, map(shop.__getitem__, journals)).drop("alert_id"),
+    }
+
+
+def _register(shop: Shop, wanted: Callable[[str], bool]) -> None:
+    """Offer the ``wanted`` views and table functions. The two order functions come with ``order_days_and_total``."""
+    views = _views(shop)
+    in_parallel(shop.spark, lambda name: views[name]().createOrReplaceTempView(name), filter(wanted, views))
+    for signature, body in TABLE_FUNCTIONS.items():
+        if wanted(signature.partition("(")[0]):
+            shop.spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURNS TABLE RETURN {body}")
+
 
 def register_sql(spark: SparkSession, source: Source) -> None:
     """Offer the shop's tables, ``REPORT_VIEWS``, ``TABLE_FUNCTIONS``, ``shipping_days`` and ``order_total`` in SQL.
 
     The views show the shop as it is now. Customer scores and pair counts are computed here, once; the rest on use.
     """
-    shop = Shop.open(spark, source)
-    reports = (*REPORT_VIEWS, state_monthly_revenue, order_days_and_total)
-    views = {
-        **{name: shop[name] for name in (*TABLES, LOG, STOCK_ALERTS, REVIEW_ALERTS) if name in shop},
-        **dict(in_parallel(spark, lambda report: (report.__name__, report(spark, shop)), reports)),
-        "product_catalog": shop.catalog,
-        "bought_units": bought_units(shop).select("customer_unique_id", "product_id"),
-    }
-    for name, rows in views.items():
-        rows.createOrReplaceTempView(name)
+    _register(Shop.open(spark, source), lambda name: True)
+
+
+def _names_needed(statement: str) -> set[str]:
+    """The words of a statement and of the functions that it mentions. Those that name nothing do no harm."""
+    names = set(_WORD.findall(statement.lower()))
     for signature, body in TABLE_FUNCTIONS.items():
-        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURNS TABLE RETURN {body}")
+        if signature.partition("(")[0] in names:
+            names.update(_WORD.findall(body))
+    return names | {order_days_and_total.__name__} if _ORDER_FUNCTION.search(statement) else names
+
+
+class SqlSession:
+    """SQL on a warehouse folder, in a Spark session of its own, with all that ``register_sql`` offers.
+
+    Every statement sees the tables as last published. A view is made when a statement first mentions it, and made
+    again after the next publish, so nothing has to be rebuilt or refreshed.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark, self._folder = separate_session(spark), folder
+        self._shop: Shop | None = None
+        self._current: set[str] = set()
+
+    def sql(self, statement: str) -> DataFrame:
+        latest = Shop.open(self._spark, self._folder)
+        if self._shop is None or latest.version is None or latest.version != self._shop.version:
+            self._shop, self._current = latest, set()
+        missing = _names_needed(statement) - self._current
+        _register(self._shop, missing.__contains__)
+        self._current |= missing
+        return self._spark.sql(statement)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,7 @@ from tillhouse.inventory.opening import drawn_inventory
 from tillhouse.loading.strict import load_report, sift_tables
 from tillhouse.operators.frames import small_frame
 from tillhouse.plans.analyses import write_analyses
+from tillhouse.plans.layout import LAYOUTS
 from tillhouse.plans.sql_interface import register_sql
 from tillhouse.quality.audits import row_counts
 from tillhouse.schema import STOCK_REQUESTS
@@ -35,21 +37,21 @@ def warehouse_build(
 
     The stages are: load under all rules, with each table's rejects in ``rejected_<table>``; draw opening stock
     from ``seed``, dated ``as_of``, with its alerts and an empty log; offer the tables to SQL users; run the
-    analyses; count the rows. Nothing is published before the last stage, so a failure leaves an earlier build
-    as it was, and success replaces it whole.
+    analyses; count the rows, and lay the large tables out by month. Nothing is published before the last stage, so a
+    failure leaves an earlier build as it was, and success replaces it whole.
     """
     shop = Shop.open(spark, source)
     store = Store.for_job(spark, output_dir, "warehouse")
 
     logger.info("loading the source tables")
     sifted = sift_tables(shop, store, one_row_per_person)
-    parts = {name: table.kept for name, table in sifted.items()}
+    loaded = [Replace(name, table.kept) for name, table in sifted.items()]
 
     logger.info("opening the stock book")
-    opening = opening_changes(drawn_inventory(parts["products"].read(spark), seed, as_of), logged=False)
+    opening = opening_changes(drawn_inventory(sifted["products"].kept.read(spark), seed, as_of), logged=False)
     opening.append(Replace(STOCK_REQUESTS.name, small_frame(spark, [], STOCK_REQUESTS.schema)))
-    parts.update(in_parallel(spark, lambda change: (change.table, store.write(change.table, change.rows)), opening))
-    tables = {name: part.read(spark) for name, part in parts.items()}
+    written = loaded + in_parallel(spark, store.written, opening)
+    tables = {change.table: change.rows.read(spark) for change in written}
     built = Shop(spark, tables=tables)
 
     logger.info("registering the SQL views and functions")
@@ -61,7 +63,7 @@ def warehouse_build(
     logger.info("counting rows and publishing to %s", store.path)
     store.start_over()
     store.publish(
-        *[Replace(name, part) for name, part in parts.items()],
+        *[replace(change, layout=LAYOUTS.get(change.table, change.layout)) for change in written],
         *[Replace(f"rejected_{name}", table.rejected) for name, table in sifted.items()],
         *analyses,
         Replace(LOAD_REPORT, load_report(shop, sifted)),
