@@ -1,6 +1,8 @@
 from __future__ import annotations
 
+import random
 from collections import Counter, defaultdict
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -99,11 +101,15 @@ def test_large_orders_change_the_method_but_not_the_result(spark, odd_shop, smal
     assert_matches_definition(job(spark, shop), odd_shop, job.__name__)
 
 
-@pytest.mark.parametrize(("tracked", "marked", "crowd"), [(63, 10, 1000), (2, 1, 1000), (5, 3, 2)])
-def test_wholesalers_change_the_method_but_not_the_result(spark, odd_shop, monkeypatch, tracked, marked, crowd):
-    monkeypatch.setattr(peer_tallies, "SHOPPER_PRODUCTS", 9)
-    monkeypatch.setattr(peer_tallies, "TRACKED_WHOLESALERS", tracked)
-    monkeypatch.setattr(peer_tallies, "MARKED_PARTNERS", marked)
+@pytest.mark.parametrize(
+    ("shopper", "head_rows", "min_head", "crowd"), [(9, 2048, 3, 1000), (9, 1, 1, 2), (1000, 64, 2, 2)]
+)
+def test_wholesalers_change_the_method_but_not_the_result(
+    spark, odd_shop, monkeypatch, shopper, head_rows, min_head, crowd
+):
+    monkeypatch.setattr(peer_tallies, "SHOPPER_PRODUCTS", shopper)
+    monkeypatch.setattr(peer_tallies, "HEAD_ROWS", head_rows)
+    monkeypatch.setattr(peer_tallies, "MIN_HEAD", min_head)
     monkeypatch.setattr(peer_tallies, "CROWD", crowd)
     recommended = peers.customer_recommendations_all(spark, odd_shop)
     assert_matches_definition(recommended, odd_shop, "customer_recommendations_all")
@@ -130,6 +136,21 @@ def test_buyers_of_the_same_best_sellers_are_not_paired_with_each_other(spark):
     assert lists["29999"] == [("p00000", 3), ("p00001", 3)]
 
 
+def test_the_work_on_equally_popular_products_grows_with_the_buyers(spark):
+    def rows_to_score_from(buyers: int) -> int:
+        dice = random.Random(buyers)
+        bought = [(str(person), f"p{product}", 1) for person in range(buyers) for product in dice.sample(range(30), 4)]
+        purchases = small_frame(spark, bought, "customer_unique_id string, product_id string, units long")
+        with mock.patch.object(peer_tallies, "leading_items", side_effect=InterruptedError) as search:
+            with pytest.raises(InterruptedError):
+                peer_tallies.best_peer_candidates(purchases, purchases.select("product_id").distinct(), 5)
+        terms, entries = search.call_args.args[3].args
+        assert terms.filter(F.col("list")[0] < 0).isEmpty()
+        return terms.count() + entries.count()
+
+    assert rows_to_score_from(8000) < 4.2 * rows_to_score_from(2000)
+
+
 def test_one_product_gets_the_suggestions_that_the_full_table_has_for_it(spark, odd_shop, small_baskets):
     shop = Shop.open(spark, odd_shop)
     for_all = rows_of(product_recommendations(spark, shop, both_ways=True))

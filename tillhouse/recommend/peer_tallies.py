@@ -1,178 +1,184 @@
 """Counting everybody's peers per candidate, exactly, without listing who is whose peer.
 
-Listing them would pair up all buyers of every best seller. Instead each product has one shared *list* of what its
-buyers also bought, and a person's tallies are the sum of their products' lists. Two things complete that:
-
-- A peer who shares several products is in several lists, and must count only in that of the most popular one.
-- Wholesalers stay out of the products' lists, where each would cost the square of their range, and get their own.
-
-Persons go by the number ``owner`` here and products by ``item``, which rises with their id.
+Listing them would pair up all buyers of every best seller. Instead, persons who bought the same set of products become
+one weighted *owner*, each product has one shared *list* of what its owners also bought, and an owner's tallies are a
+signed sum of lists, their *terms*:
+
+- The list of each of their products counts once.
+- A peer who shares several products must count only in the list of the most popular one. Inclusion and exclusion takes
+  the others out, through the lists of product *sets*. An owner spends a bounded number of sets on each product, made
+  from the *head* of its more popular partners. An ordinary history is all head.
+- The peers that a wide history meets only outside its heads, through its rarest pairs, are taken out one by one.
+- Wholesalers stay out of these lists, where each would cost the square of their range, and have lists of their own.
+
+Products go by the number ``item`` here, which rises with their id. A list is named by an array: the items that its
+owners all hold, or -1 followed by its owners.
 """
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.arithmetic import or_zero
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import flag_matches, lookup, many_to_many
 from tillhouse.operators.leaders import CANDIDATE, best_items, leading_items
-from tillhouse.operators.ranking import top_per_key, top_ranked
-from tillhouse.schema import PERSON
+from tillhouse.schema import LONG, PERSON
 from tillhouse.session import materialize, materialize_all
 
-# Whoever bought more different products than this is a wholesaler rather than a shopper.
+# Nobody with at most so many different products is a wholesaler.
 SHOPPER_PRODUCTS = 1000
-# So many of the widest wholesalers get a list per combination of them. Any others are counted like shoppers.
-TRACKED_WHOLESALERS = 10
-# A list tells its buyers apart by which of so many partner products they hold, one bit each.
-MARKED_PARTNERS = 10
-# So many readers of a list who hold the same partners are a crowd, and worth a version of the list of their own.
+# About so many wholesalers form a group, which has a list for each combination of them that somebody is a peer of.
+GROUPED_WHOLESALERS = 8
+# A head is as long as keeps its sets times the owner's products within so many rows, and at least so long.
+HEAD_ROWS = 2048
+MIN_HEAD = 3
+# So many readers of a list with the same head are a crowd, and worth a version of the list of their own.
 CROWD = 1000
 
 _ENTRY = ["list", "item"]
-_READER = ["owner", "list"]
+_HOLDING = ["owner", "product"]
 
 
 def _tally(bought: DataFrame, *keys: str) -> DataFrame:
-    return bought.groupBy(*keys).agg(F.count("*").alias("value"), F.sum("units").alias("units"))
+    return bought.groupBy(*keys).agg(F.sum("value").alias("value"), F.sum("units").alias("units"))
+
+
+def _set_list(partners: Column | str | None = None) -> Column:
+    return (F.array("product") if partners is None else F.array_prepend(partners, F.col("product"))).alias("list")
+
 
+def _owner_list(owners: Column) -> Column:
+    return F.array_prepend(owners, F.lit(-1).cast(LONG)).alias("list")
 
-def _bit_of_rank() -> Column:
-    return F.expr("shiftleft(1L, rank - 1)").alias("bit")
+
+def _lists_of(members: DataFrame, bought: DataFrame) -> DataFrame:
+    """What the owners in each ``list`` bought of the known products."""
+    offers = bought.filter("known").select(*CANDIDATE, "value", "units")
+    return _tally(many_to_many(members.select("list", "owner"), offers, "owner"), *_ENTRY)
 
 
 def _also_bought(shopped: DataFrame) -> DataFrame:
-    """Each purchase once for the ``list`` of every other product of its owner, marked if it ``is_more_popular``."""
+    """Each purchase once for every other ``product`` of its owner, marked if it ``is_more_popular``."""
     popularity = F.struct("buyers", "item")
-    lists = shopped.select("owner", F.col("item").alias("list"), popularity.alias("list_popularity"))
-    pairs = many_to_many(lists, shopped.select(*CANDIDATE, "units", "known", "buyers"), "owner")
-    is_more_popular = (popularity > F.col("list_popularity")).alias("is_more_popular")
-    return pairs.filter(F.col("list") != F.col("item")).select("owner", *_ENTRY, "units", "known", is_more_popular)
+    products = shopped.select("owner", "breadth", F.col("item").alias("product"), popularity.alias("popularity"))
+    pairs = many_to_many(products, shopped.select(*CANDIDATE, "value", "units", "known", "buyers"), "owner")
+    marked = pairs.withColumn("is_more_popular", popularity > F.col("popularity")).drop("buyers", "popularity")
+    return marked.filter(F.col("product") != F.col("item"))
 
 
-def _overlaps(pairs: DataFrame, lists: DataFrame) -> DataFrame:
-    """The more popular partners that an owner holds with a list's product, where somebody else does too.
+def _holdings(pairs: DataFrame, partners: DataFrame) -> DataFrame:
+    """The more popular partners that an owner holds with a product, where somebody else does too.
 
-    The list's most frequent partners have a ``bit``.
+    The most frequent ones are the ``head``, and any others the ``tail``.
     """
-    repeated = lists.filter(F.col("is_more_popular") & (F.col("value") > 1))
-    frequent = top_per_key(repeated, ["list"], MARKED_PARTNERS, [F.desc("value"), "item"])
-    partners = materialize(repeated.select(*_ENTRY).join(frequent.select(*_ENTRY, _bit_of_rank()), _ENTRY, "left"))
-    return lookup(pairs.filter("is_more_popular").select("owner", *_ENTRY), partners, _ENTRY)
-
-
-def _counted_twice(unmarked: DataFrame, shopped: DataFrame) -> DataFrame:
-    """The tallies of the peers whose overlap with an owner no bit shows. They are few enough to be listed."""
-    peers = unmarked.withColumnsRenamed({"owner": "peer", "held": "peer_held"})
-    repeats = (
-        many_to_many(unmarked, peers, _ENTRY)
-        .filter((F.col("owner") != F.col("peer")) & _no_marked_overlap())
-        .select(*_READER, "peer")
+    shared = partners.filter(F.col("is_more_popular") & (F.col("owners") > 1)).select("product", "item", "owners")
+    length = F.greatest(F.floor(F.log2(HEAD_ROWS / F.col("breadth"))), F.lit(MIN_HEAD)).cast("int")
+    return (
+        lookup(pairs.filter("is_more_popular"), shared, ["product", "item"])
+        .groupBy(*_HOLDING, "breadth")
+        .agg(F.sort_array(F.collect_list(F.struct("owners", "item")), asc=False)["item"].alias("partners"))
+        .withColumn("head", F.sort_array(F.slice("partners", 1, length)))
+        .select(*_HOLDING, "head", F.slice("partners", length + 1, F.size("partners")).alias("tail"))
+    )
+
+
+def _subsets(holdings: DataFrame, smallest: int) -> DataFrame:
+    """Add the ``list`` of the product with each subset of its head, and how many ``times`` that list counts."""
+    masks = F.sequence(F.lit(smallest), F.expr("shiftleft(1, size(head))") - 1)
+    chosen = F.filter("head", lambda _, place: F.getbit("mask", place) == 1)
+    times = (1 - 2 * (F.bit_count("mask") % 2)).alias("times")
+    return holdings.withColumn("mask", F.explode(masks)).select(*holdings.columns, _set_list(chosen), times)
+
+
+def _set_terms(holdings: DataFrame) -> DataFrame:
+    """The terms that take out every peer whose head meets the owner's. A set that nobody else has needs none."""
+    terms = _subsets(holdings, smallest=1).select("owner", "list", "times")
+    return lookup(terms, terms.groupBy("list").count().filter(F.col("count") > 1), "list", "left_semi")
+
+
+def _peer_terms(holdings: DataFrame) -> DataFrame:
+    """The terms that take out the peers who share a partner with the owner although their heads don't meet."""
+    in_tail = holdings.select(*_HOLDING, "head", F.explode("tail").alias("item"))
+    anywhere = holdings.select(*_HOLDING, "head", F.explode(F.concat("head", "tail")).alias("item"))
+    peers = lookup(anywhere, in_tail.select("product", "item").distinct(), ["product", "item"], "left_semi")
+    peers = peers.withColumnsRenamed({"owner": "peer", "head": "peer_head"})
+    ways = F.array(F.struct("owner", "peer"), F.struct(F.col("peer").alias("owner"), F.col("owner").alias("peer")))
+    return (
+        many_to_many(in_tail, peers, ["product", "item"])
+        .filter(~F.arrays_overlap("head", "peer_head"))
+        .select("product", F.inline(ways))
         .distinct()
+        .groupBy("owner", _owner_list(F.array("peer")))
+        .agg((-F.count("*")).alias("times"))
     )
-    offers = shopped.filter("known").select(F.col("owner").alias("peer"), "item", "units")
-    return _tally(many_to_many(materialize(repeats), offers, "peer"), *CANDIDATE)
 
 
-def _no_marked_overlap() -> Column:
-    return F.col("held").bitwiseAND(F.col("peer_held")) == 0
+def _named_owners(terms: DataFrame) -> DataFrame:
+    lists = terms.select("list").distinct()
+    return lists.withColumn("owner", F.explode(F.slice("list", 2, F.size("list"))))
 
 
-def _score(readers: DataFrame, entries: DataFrame, counted_twice: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The exact tallies of the candidates. ``entries`` are the lists, split by the bits that the buyers hold."""
-    found = lookup(candidates.join(readers, "owner"), entries, _ENTRY).filter(_no_marked_overlap())
-    sums = found.groupBy(*CANDIDATE).agg(F.sum("value").alias("all_value"), F.sum("units").alias("all_units"))
-    exact = [(F.col(f"all_{name}") - or_zero(name)).alias(name) for name in ("value", "units")]
-    return sums.join(counted_twice, CANDIDATE, "left").select(*CANDIDATE, *exact)
+def _score(terms: DataFrame, entries: DataFrame, candidates: DataFrame) -> DataFrame:
+    found = lookup(many_to_many(materialize(candidates), terms, "owner"), entries, _ENTRY)
+    return _tally(found.withColumns({name: F.col(name) * F.col("times") for name in ("value", "units")}), *CANDIDATE)
 
 
-def _upper_bounds(lists: DataFrame, entries: DataFrame, readers: DataFrame, bits: DataFrame) -> list[DataFrame]:
-    """The lists in which to look for candidates, and their readers.
+def _crowd_lists(crowds: DataFrame, entries: DataFrame) -> DataFrame:
+    """For each crowd, its product's list without the peers whose heads meet its own.
 
-    A product's whole list will do for most. But the lists of best sellers that are bought together all repeat the
-    same peers, so their sum would rule no candidate out. A crowd therefore reads only the peers that count for it.
+    Candidates are looked for in lists whose sum is an upper bound. The whole lists of best sellers that are bought
+    together all repeat the same peers, so their sum would rule no candidate out.
     """
+    return (
+        many_to_many(_subsets(crowds, smallest=0), entries, "list")
+        .groupBy(_set_list("head"), "item")
+        .agg(F.sum(F.col("value") * F.col("times")).alias("value"))
+        .filter((F.col("value") > 0) & ~F.array_contains("list", F.col("item")))
+    )
 
-    def version(held: Column) -> Column:
-        return (F.col("list") * 2**MARKED_PARTNERS + held).alias("list")
 
-    crowds = materialize(bits.groupBy("list", "held").count().filter(F.col("count") >= CROWD).drop("count"))
-    crowd_lists = (
-        lookup(entries, crowds.groupBy("list").agg(F.collect_list("held").alias("crowds")), "list")
-        .withColumn("held", F.explode("crowds"))
-        .filter(_no_marked_overlap())
-        .groupBy(version(F.col("held")), "item")
-        .agg(F.sum("value").alias("value"))
-    )
-    own_version = version(F.when(F.col("in_crowd"), F.col("held")).otherwise(0))
-    return [
-        lists.select(version(F.lit(0)), "item", "value").unionByName(crowd_lists),
-        flag_matches(readers, crowds, "in_crowd").select("owner", own_version, "exclusions"),
-    ]
-
-
-class _Wholesale:
-    """What the tracked wholesalers add. A person's ``circle`` has the bits of those who share a product with them."""
-
-    def __init__(self, bought: DataFrame):
-        self._offers = bought.filter("known")
-        self._own = bought.filter(F.col("bit").isNotNull())
-        stockists = self._own.groupBy("item").agg(F.bit_or("bit").alias("bits"))
-        circles = lookup(bought, stockists, "item").groupBy("owner", "breadth", "bit")
-        self._circles = materialize(circles.agg(F.bit_or("bits").alias("circle")))
-
-    @staticmethod
-    def _per_member(rows: DataFrame) -> DataFrame:
-        bits = F.lit([1 << place for place in range(TRACKED_WHOLESALERS)]).cast("array<long>")
-        return rows.withColumn("bit", F.explode(bits)).filter(F.col("circle").bitwiseAND(F.col("bit")) != 0)
-
-    def lists(self) -> DataFrame:
-        """One list per circle. Its number is negative, unlike a product's."""
-        members = self._per_member(self._circles.select("circle").distinct())
-        offers = many_to_many(members, self._own.filter("known").select("bit", "item", "units"), "bit")
-        return materialize(_tally(offers.withColumn("list", -F.col("circle")), *_ENTRY))
-
-    def readers(self) -> DataFrame:
-        shoppers = self._circles.filter(F.col("bit").isNull())
-        return shoppers.select("owner", (-F.col("circle")).alias("list"), F.col("breadth").alias("exclusions"))
-
-    def best(self, limit: int) -> DataFrame:
-        """The wholesalers' own candidates. Their peers are the persons whose circle they are in."""
-        offers = lookup(self._offers.drop("bit"), self._circles.select("owner", "circle"), "owner")
-        owners = F.broadcast(self._circles.select("owner", "bit").dropna())
-        tallies = _tally(self._per_member(offers), "bit", "item").join(owners, "bit").drop("bit")
-        return best_items(tallies.join(self._own, CANDIDATE, "left_anti"), limit)
-
-
-def _best(bought: DataFrame, limit: int) -> DataFrame:
-    shopped = bought.filter(F.col("bit").isNull())
+def _wholesale(bought: DataFrame, wholesalers: int, limit: int) -> tuple[DataFrame, DataFrame]:
+    """The lists of wholesalers that the shoppers read, and the wholesalers' own best candidates."""
+    own = bought.filter("is_wholesaler").select(*CANDIDATE)
+    sharing = many_to_many(bought.select(*CANDIDATE, "breadth", "is_wholesaler"), own.toDF("peer", "item"), "item")
+    related = materialize(sharing.drop("item").distinct())
+    group = F.pmod(F.xxhash64("peer"), F.lit(math.ceil(wholesalers / GROUPED_WHOLESALERS)))
+    by_group = related.filter(~F.col("is_wholesaler")).groupBy("owner", "breadth", group)
+    readers = by_group.agg(_owner_list(F.sort_array(F.collect_list("peer")))).select("owner", "list", "breadth")
+    tallies = _lists_of(related.withColumnRenamed("peer", "list"), bought).withColumnRenamed("list", "owner")
+    return materialize(readers), best_items(tallies.join(own, CANDIDATE, "left_anti"), limit)
+
+
+def _best(bought: DataFrame, wholesalers: int, limit: int) -> DataFrame:
+    shopped = bought.filter(~F.col("is_wholesaler"))
     pairs = materialize(_also_bought(shopped.filter(F.col("breadth") > 1)))
-    product_lists = materialize(_tally(pairs, *_ENTRY, "known", "is_more_popular"))
-    overlaps = materialize(_overlaps(pairs, product_lists))
-    bits = materialize(overlaps.dropna().groupBy(*_READER).agg(F.bit_or("bit").alias("held")))
-
-    def with_bits(rows: DataFrame) -> DataFrame:
-        return lookup(rows, bits, _READER, "left").fillna({"held": 0})
-
-    offers = with_bits(pairs.filter("known")).withColumnRenamed("held", "peer_held")
-    unmarked = with_bits(overlaps.filter(F.col("bit").isNull()).drop("bit"))
-    entries, counted_twice = materialize_all(_tally(offers, *_ENTRY, "peer_held"), _counted_twice(unmarked, shopped))
-    readers = with_bits(shopped.select("owner", F.col("item").alias("list"), F.col("breadth").alias("exclusions")))
-    bounds, searchers = _upper_bounds(product_lists.filter("known"), entries, readers, bits)
-    results = []
-    if not bought.filter(F.col("bit").isNotNull()).isEmpty():
-        wholesale = _Wholesale(bought)
-        circle_lists = wholesale.lists()
-        bounds = bounds.unionByName(circle_lists.drop("units"))
-        searchers = searchers.unionByName(wholesale.readers())
-        entries = entries.unionByName(circle_lists.withColumn("peer_held", F.lit(0)))
-        readers = readers.unionByName(wholesale.readers().withColumn("held", F.lit(0)))
-        results.append(wholesale.best(limit))
-    score = partial(_score, readers, entries, counted_twice)
+    sums = F.sum("value").alias("value"), F.sum("units").alias("units"), F.count("*").alias("owners")
+    partners = materialize(pairs.groupBy("product", "item", "known", "is_more_popular").agg(*sums))
+    holdings = materialize(_holdings(pairs, partners))
+    crowded = holdings.groupBy("product", "head").count().filter(F.col("count") >= CROWD).drop("count")
+    set_terms, peer_terms, crowds = materialize_all(_set_terms(holdings), _peer_terms(holdings), crowded)
+
+    owned = shopped.withColumnRenamed("item", "product")
+    readers = owned.select("owner", _set_list(), "breadth")
+    in_crowds = lookup(holdings, crowds, ["product", "head"], "left_semi")
+    own_version = _set_list(F.coalesce("head", F.array().cast("array<long>")))
+    searchers = owned.join(in_crowds, _HOLDING, "left").select("owner", own_version, "breadth")
+    lists, results = partners.filter("known").select(_set_list(), "item", "value", "units"), []
+    if wholesalers:
+        circles, own_best = _wholesale(bought, wholesalers, limit)
+        readers, searchers = readers.unionByName(circles), searchers.unionByName(circles)
+        lists, results = lists.unionByName(materialize(_lists_of(_named_owners(circles), bought))), [own_best]
+
+    corrections = _lists_of(set_terms.drop("times").unionByName(_named_owners(peer_terms)), shopped)
+    entries = lists.unionByName(materialize(corrections))
+    terms = union_all([readers.select("owner", "list", F.lit(1).alias("times")), set_terms, peer_terms])
+    bounds = lists.drop("units") if crowds.isEmpty() else lists.drop("units").unionByName(_crowd_lists(crowds, entries))
+    searchers = searchers.withColumnRenamed("breadth", "exclusions")
+    score = partial(_score, terms, entries)
     return union_all([leading_items(bounds, searchers, shopped.select(*CANDIDATE), score, limit), *results])
 
 
@@ -183,17 +189,23 @@ def best_peer_candidates(purchases: DataFrame, known_products: DataFrame, limit:
     """
     number = F.monotonically_increasing_id()
     sold = flag_matches(purchases.groupBy("product_id").agg(F.count("*").alias("buyers")), known_products, "known")
-    buyers = purchases.groupBy(PERSON).agg(F.count("*").alias("breadth"))
+    # Equal sets of products are recognised by 128 bits of hash, so that no history is gathered in one place.
+    signature = F.struct(*[F.bit_xor(F.xxhash64(F.lit(half), "product_id")) for half in range(2)]).alias("signature")
     products, persons = materialize_all(
-        sold.orderBy("product_id").withColumn("item", number), buyers.withColumn("owner", number)
-    )
-
-    wholesalers = persons.filter(F.col("breadth") > SHOPPER_PRODUCTS)
-    tracked = top_ranked(wholesalers, TRACKED_WHOLESALERS, [F.desc("breadth"), "owner"]).select("owner", _bit_of_rank())
-    bought = materialize(
-        lookup(lookup(purchases, products, "product_id"), persons, PERSON)
-        .join(F.broadcast(tracked), "owner", "left")
-        .drop(PERSON, "product_id")
+        sold.orderBy("product_id").withColumn("item", number),
+        purchases.groupBy(PERSON).agg(signature, F.count("*").alias("breadth")),
     )
-    named = lookup(_best(bought, limit).join(persons, "owner"), products, "item")
-    return named.select(PERSON, "rank", "product_id", F.col("value").alias("peers"), "units")
+    alike = persons.groupBy("signature", "breadth").agg(F.count("*").alias("value"))
+    owners = materialize(alike.withColumn("owner", number))
+    # From this breadth on, an owner's own pairs would outnumber a list of all their peers.
+    is_wholesaler = F.col("breadth") > max(SHOPPER_PRODUCTS, math.isqrt(owners.count()))
+
+    units = lookup(purchases, persons, PERSON).groupBy("signature", "product_id").agg(F.sum("units").alias("units"))
+    bought = lookup(lookup(units, products, "product_id"), owners, "signature").drop("signature", "product_id")
+    bought = materialize(bought.withColumn("is_wholesaler", is_wholesaler))
+    best = _best(bought, owners.filter(is_wholesaler).count(), limit)
+
+    suggestion = F.struct("rank", "product_id", F.col("value").alias("peers"), "units")
+    per_owner = lookup(best, products, "item").groupBy("owner").agg(F.collect_list(suggestion).alias("suggestions"))
+    per_set = per_owner.join(owners.select("owner", "signature"), "owner")
+    return lookup(persons, per_set, "signature").select(PERSON, F.inline("suggestions"))
