@@ -19,7 +19,7 @@ from tillhouse.models.review_risk import negative_review_model
 from tillhouse.models.routes import delivery_route_plan
 from tillhouse.models.segments import PROFILES, rfm_clusters
 from tillhouse.models.shipping import delivery_days_model, freight_model
-from tillhouse.models.tastes import AFFINITIES, REACH, learned_customer_recommendations
+from tillhouse.models.tastes import HASH_FUNCTIONS, TASTES, learned_customer_recommendations
 from tillhouse.models.training import CUTOFF, METRICS, MODEL_PATH
 from tillhouse.schema import DELIVERED, PURCHASED
 
@@ -184,8 +184,22 @@ def test_wholesalers_do_not_link_every_product_with_every_other(spark, tmp_path,
     )
     lists = learned_customer_recommendations(spark, folder, output_dir)
     assert rows_of(lists, "customer_unique_id", "rank") == [("shopper", rank) for rank in range(1, 11)]
-    close = [(a, b) for i, a in enumerate(catalogue) for j, b in enumerate(catalogue) if 0 < abs(i - j) <= REACH]
-    assert rows_of(Store(spark, output_dir).read(AFFINITIES), "product_id", "suggested") == close
+    sizes = Counter(group for group, _ in rows_of(Store(spark, output_dir).read(TASTES), "group", "product_id"))
+    del sizes["around p200"]
+    assert len(sizes) <= HASH_FUNCTIONS + 1 and set(sizes.values()) == {len(catalogue)}
+
+
+def test_the_first_and_the_last_product_of_a_history_are_learned_together(spark, tmp_path):
+    baskets = {**{f"fan {n}": "abcde" for n in range(5)}, **{f"other {n}": "xyz" for n in range(6)}, "new": "a"}
+    folder = write_shop(
+        tmp_path,
+        products=[{"product_id": product} for product in "abcdexyz"],
+        customers=[{"customer_id": buyer, "customer_unique_id": buyer} for buyer in baskets],
+        shop_orders=[{"order_id": buyer, "customer_id": buyer, PURCHASED: datetime(2024, 1, 1)} for buyer in baskets],
+        order_items=items_of(baskets),
+    )
+    lists = learned_customer_recommendations(spark, folder, limit=4, prior_buyers=0)
+    assert rows_of(lists.filter("customer_unique_id = 'new'"), "rank", "product_id") == list(enumerate("bcde", 1))
 
 
 def test_clusters_are_compact(spark, sample_shop, output_dir):
@@ -235,10 +249,7 @@ def test_models_cope_with_next_to_no_data(spark, empty_shop, tmp_path, job):
 def test_routes_go_through_the_nearest_proven_hub(spark, tmp_path):
     # All places lie on one meridian, where a degree is 111 km, and every degree takes a parcel one day.
     latitudes = {"far": -30, "hub": -5, "untried": -1, "slow": 0, "fast": -28}
-    shipments = [("far", "slow")] * 4 + [("hub", "slow")] * 2 + [("untried", "slow")] + [
-        ("far", "fast"),
-        ("hub", "fast"),
-    ] * 2
+    shipments = [("far", "slow")] * 4 + [("hub", "slow"), ("far", "fast"), ("hub", "fast")] * 2 + [("untried", "slow")]
     own_delay = {"slow": 10, "fast": 1}
 
     def places(party: str) -> list[dict]:
@@ -254,7 +265,7 @@ def test_routes_go_through_the_nearest_proven_hub(spark, tmp_path):
             } for place, lat in latitudes.items()
         ],
         customers=places("customer"),
-        sellers=places("seller"),
+        sellers=[*places("seller"), {"seller_id": "without coordinates", "seller_state": "far"}],
         shop_orders=[
             {
                 "order_id": str(number),
@@ -267,8 +278,9 @@ def test_routes_go_through_the_nearest_proven_hub(spark, tmp_path):
         ],
         order_items=[
             item for n, (start, _) in enumerate(shipments) for item in items_of({str(n): "a"}, seller_id=start)
-        ],
+        ]
+        + items_of({"0": "a"}, seller_id="without coordinates"),
     )
     assert rows_of(delivery_route_plan(spark, folder)) == in_order(
-        [(1, "far", "hub", "slow", 4, 3336.0, 2780.0, 556.0, 40.0, 15.0, 100.0)]
+        [(1, "far", "hub", "slow", 5, 3336.0, 2780.0, 556.0, 40.0, 15.0, 125.0)]
     )

@@ -12,18 +12,20 @@ from tillhouse.sources.shop import Shop, Source
 
 
 def _lanes(shop: Shop) -> DataFrame:
-    """Sums over the located shipments of each lane from ``origin_state`` to ``destination_state``."""
-    shipments = delivered_shipments(shop).withColumn("days", shipping_days())
+    """Each lane's size and days, from all its shipments, and what needs a distance, from the ``located`` ones."""
+    shipments, km = delivered_shipments(shop).withColumn("days", shipping_days()), F.col("km")
     return (
         shipments.filter(F.col("days") >= 0)
-        .dropna(subset=["km", "seller_state", "customer_state"])
+        .dropna(subset=["seller_state", "customer_state"])
         .groupBy(F.col("seller_state").alias("origin_state"), F.col("customer_state").alias("destination_state"))
         .agg(
             F.count("*").alias("shipments"),
             F.avg("days").alias("days"),
-            F.avg("km").alias("km"),
-            F.avg(F.col("km") * F.col("days")).alias("km_days"),
-            F.avg(F.col("km") * F.col("km")).alias("km_km"),
+            F.count(km).alias("located"),
+            F.avg(F.when(km.isNotNull(), F.col("days"))).alias("located_days"),
+            F.avg(km).alias("km"),
+            F.avg(km * F.col("days")).alias("km_days"),
+            F.avg(km * km).alias("km_km"),
             F.avg("seller_lat").alias("lat"),
             F.avg("seller_lng").alias("lng"),
         )
@@ -39,24 +41,26 @@ def delivery_route_plan(
     serves it with ``min_hub_shipments``. Goods travel to the hub ahead of demand, so a customer waits only for the
     last leg. The days that this saves come from the days per kilometre observed within the destination states,
     which leaves out delays that are a state's own and that no route would remove. ``priority`` 1 saves most waiting.
+    Counts and days come from all shipments, and only distances from those with coordinates.
     """
     state, network = Window.partitionBy("destination_state"), Window.partitionBy()
 
-    def mean_per_shipment(name: str) -> Column:
-        return F.sum(F.col(name) * F.col("shipments")).over(state) / F.sum("shipments").over(state)
+    def state_mean(name: str, weight: str) -> Column:
+        return F.try_divide(F.sum(F.col(name) * F.col(weight)).over(state), F.sum(weight).over(state))
 
     def covariation(product: str, first: str, second: str) -> Column:
-        return F.sum(F.col("shipments") * (F.col(product) - F.col(first) * F.col(second))).over(network)
+        return F.sum(F.col("located") * (F.col(product) - F.col(first) * F.col(second))).over(network)
 
     can_be_hub = F.col("shipments") >= min_hub_shipments
     hub = F.min(F.when(can_be_hub, F.struct("km", "origin_state", "lat", "lng"))).over(state)
     days_per_km = F.try_divide(
-        covariation("km_days", "state_km", "state_days"), covariation("km_km", "state_km", "state_km")
+        covariation("km_days", "state_km", "state_located_days"), covariation("km_km", "state_km", "state_km")
     )
     # The lanes are bounded by the states, so windows over them are small.
     lanes = (
         _lanes(Shop.open(spark, source))
-        .withColumns({"state_days": mean_per_shipment("days"), "state_km": mean_per_shipment("km"), "hub": hub})
+        .withColumns({"state_days": state_mean("days", "shipments"), "hub": hub})
+        .withColumns({f"state_{name}": state_mean(name, "located") for name in ("km", "located_days")})
         .withColumn("days_per_km", days_per_km)
         .withColumn("saved", F.least(F.col("days_per_km") * (F.col("km") - F.col("hub.km")), F.col("days")))
         .filter((F.col("state_days") >= slow_days) & (F.col("km") > F.col("hub.km")) & (F.col("days_per_km") > 0))

@@ -1,11 +1,11 @@
-"""Recommendations from an item-to-item model of who buys what.
+"""Recommendations from groups of buyers with similar histories, found by MinHash (Das et al., 2007).
 
-A person's history is their products in the order in which they first bought them. The model is the chance that
-a buyer of one product has another close to it in that history. Every purchase is learned from, at a fixed cost,
-so a wholesaler who bought the whole catalogue doesn't link everything with everything.
+Each of a few hash functions puts a person into the group of the product in their history that hashes lowest, so two
+persons meet with a probability equal to the overlap of their whole histories. A group's taste is learned from all
+purchases of all its members. That is linear in the purchases, even for a wholesaler who bought the whole catalogue.
 
-A person's score for a product is the best such chance from anything they own, or its share of all buyers if that
-is higher. Unlike a matrix factorisation, this needn't compare every person with every product.
+A person's score for a product is its highest share of buyers in one of their groups, or among all persons. Each
+group's chart is read only as deep as the exact top needs, so no person is compared with every product.
 """
 
 from __future__ import annotations
@@ -15,57 +15,60 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import moment
 from tillhouse.models.training import CUTOFF, publish_with_metrics
-from tillhouse.operators.baskets import both_ways, count_frequent
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.ranking import number_rows, top_per_key
+from tillhouse.operators.ranking import running_totals, sorted_slices, top_per_key
 from tillhouse.recommend.peers import bought_units
 from tillhouse.schema import PERSON, PURCHASED
 from tillhouse.session import materialize
 from tillhouse.sources.shop import Shop, Source
 from tillhouse.sources.store import Replace, Store
 
-RECOMMENDATIONS, AFFINITIES = "learned_recommendations", "product_affinities"
+RECOMMENDATIONS, TASTES = "learned_recommendations", "group_tastes"
 
-# Two products are close in a history if they are at most so many places apart.
-REACH = 3
-# An affinity needs this many shared buyers and this chance. Weaker ones are noise, and popularity predicts better.
-MIN_SHARED_BUYERS = 2
-MIN_CHANCE = 0.02
-# Every product counts as having so many more buyers who bought nothing else, which damps the chances of rare ones.
+HASH_FUNCTIONS = 12
 PRIOR_BUYERS = 10
-# A wholesaler reads far down the best-seller chart, in blocks of so many places that go to different tasks.
+# A wholesaler reads far down a chart, in blocks of so many places that go to different tasks.
 BLOCK_PLACES = 10_000
+# The group that all persons are in. The others are named after a product.
+EVERYONE = "everyone"
 
 
-def _close_pairs(owned: DataFrame) -> DataFrame:
-    """The products ``a`` < ``b``, once for each person in whose history they are close."""
-    places = number_rows(owned, [PERSON, "first_bought", "product_id"], "place").drop("first_bought")
-    next_places = F.explode(F.sequence(F.col("place") + 1, F.col("place") + REACH)).alias("place")
-    pairs = places.select(PERSON, next_places, F.col("product_id").alias("earlier")).join(places, [PERSON, "place"])
-    return pairs.select(F.least("earlier", "product_id").alias("a"), F.greatest("earlier", "product_id").alias("b"))
+def _persons(owned: DataFrame, hash_functions: int) -> DataFrame:
+    """Each person's ``breadth`` and ``groups``."""
+    lowest = [F.min_by("product_id", F.xxhash64(F.lit(seed), "product_id")) for seed in range(hash_functions)]
+    groups = F.array_distinct(F.array(F.lit(EVERYONE), *[F.concat(F.lit("around "), product) for product in lowest]))
+    return owned.groupBy(PERSON).agg(F.count("*").alias("breadth"), groups.alias("groups"))
 
 
-def _affinities(owned: DataFrame, buyers: DataFrame) -> DataFrame:
-    """The ``score`` that owning ``product_id`` gives the product ``suggested``.
+def _by_group(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("group", F.explode("groups")).drop("groups")
 
-    A product's chances add up to less than ``2 * REACH``, which bounds how many of them can reach ``MIN_CHANCE``.
-    """
-    pairs = count_frequent(_close_pairs(owned), MIN_SHARED_BUYERS)
-    directed = lookup(both_ways(pairs, "product_id", "suggested"), buyers, "product_id")
-    chance = F.col("count") / (F.col("buyers") + PRIOR_BUYERS)
-    return directed.select("product_id", "suggested", chance.alias("score")).filter(F.col("score") >= MIN_CHANCE)
 
+def _charts(owned: DataFrame, persons: DataFrame, prior_buyers: int) -> DataFrame:
+    """All that each group's members bought, by ``place`` from the highest ``score`` down.
 
-def _chart_places(persons: DataFrame, limit: int) -> DataFrame:
-    """Each person with every ``place`` of the chart that it may take to find ``limit`` products they don't own."""
-    last = F.col("breadth") + limit
-    blocks = persons.withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(BLOCK_PLACES))))
+    The score is the share of members who bought the product. One buyer alone may be chance, so outside the group of
+    everyone a buyer is taken off, and ``prior_buyers`` members who bought nothing damp the shares of small groups.
+    """
+    members = _by_group(persons).groupBy("group").agg(F.count("*").alias("members"))
+    buyers = _by_group(lookup(owned, persons, PERSON)).groupBy("group", "product_id").agg(F.count("*").alias("buyers"))
+    score = (F.col("buyers") - (F.col("group") != EVERYONE).cast("int")) / (F.col("members") + prior_buyers)
+    scored = lookup(buyers, members, "group").select("group", "product_id", score.alias("score"))
+    ranked = running_totals(sorted_slices(scored, ["group", F.desc("score"), "product_id"]), "group", place=F.lit(1))
+    return ranked.select("group", "place", "product_id", "score")
+
+
+def _best_new(memberships: DataFrame, charts: DataFrame, owned: DataFrame, limit: int) -> DataFrame:
+    """Read each chart as far as it may take to find ``limit`` products that the person doesn't own."""
+    # Every product has a positive score in the group of everyone, so a score of 0 elsewhere decides nothing.
+    charts = charts.filter(F.col("score") > 0)
+    lengths = charts.groupBy("group").agg(F.count("*").alias("length"))
+    last = F.least(F.col("breadth") + limit, "length")
+    firsts = F.explode(F.sequence(F.lit(1), last, F.lit(BLOCK_PLACES)))
+    blocks = lookup(memberships, lengths, "group").withColumn("first", firsts).repartition(PERSON, "first")
     in_block = F.sequence("first", F.least(last, F.col("first") + BLOCK_PLACES - 1))
-    return blocks.repartition(PERSON, "first").select(PERSON, F.explode(in_block).alias("place"))
-
-
-def _best_new(candidates: DataFrame, owned: DataFrame, limit: int) -> DataFrame:
-    scores = candidates.groupBy(PERSON, "product_id").agg(F.max("score").alias("score"))
+    places = blocks.withColumn("place", F.explode(in_block))
+    scores = lookup(places, charts, ["group", "place"]).groupBy(PERSON, "product_id").agg(F.max("score").alias("score"))
     new = scores.join(owned, [PERSON, "product_id"], "left_anti")
     best = top_per_key(new, [PERSON], limit, [F.desc("score"), "product_id"])
     return best.select(PERSON, "rank", "product_id", "score")
@@ -76,7 +79,13 @@ def _hits(lists: DataFrame, later: DataFrame, name: str) -> DataFrame:
 
 
 def learned_customer_recommendations(
-    spark: SparkSession, source: Source, output_dir: str | None = None, cutoff: str = CUTOFF, limit: int = 10
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    cutoff: str = CUTOFF,
+    limit: int = 10,
+    hash_functions: int = HASH_FUNCTIONS,
+    prior_buyers: int = PRIOR_BUYERS,
 ) -> DataFrame:
     """Publish ``limit`` new products for everyone who bought before ``cutoff``, learning only from those purchases.
 
@@ -84,30 +93,21 @@ def learned_customer_recommendations(
     """
     shop = Shop.open(spark, source)
     store = Store.for_job(spark, output_dir, "learned-recommendations")
-    bought = (
-        bought_units(shop)
-        .groupBy(PERSON, "product_id")
-        .agg(F.min(F.struct(PURCHASED, "order_id", "order_item_id")).alias("first_bought"))
-    )
+    bought = bought_units(shop).groupBy(PERSON, "product_id").agg(F.min(PURCHASED).alias("first_bought"))
     history = materialize(lookup(bought, shop["products"].select("product_id"), "product_id", "left_semi"))
-    is_early = F.col("first_bought")[PURCHASED] < moment(cutoff)
+    is_early = F.col("first_bought") < moment(cutoff)
     owned, later = history.filter(is_early), history.filter(~is_early)
-    buyers = materialize(owned.groupBy("product_id").agg(F.count("*").alias("buyers")))
-    persons = materialize(owned.groupBy(PERSON).agg(F.count("*").alias("breadth")))
+    persons = materialize(_persons(owned, hash_functions))
 
-    affinities = store.write(AFFINITIES, _affinities(owned, buyers))
-    related = lookup(owned, affinities.read(spark), "product_id").select(PERSON, "suggested", "score")
-    charts = materialize(number_rows(buyers, [F.desc("buyers"), "product_id"], "place"))
-    share = (F.col("buyers") / max(persons.count(), 1)).alias("score")
-    popular = lookup(_chart_places(persons, limit), charts, "place").select(PERSON, "product_id", share)
-    lists = store.write(RECOMMENDATIONS, _best_new(popular.unionByName(related.toDF(*popular.columns)), owned, limit))
+    tastes = store.write(TASTES, _charts(owned, persons, prior_buyers))
+    lists = store.write(RECOMMENDATIONS, _best_new(_by_group(persons), tastes.read(spark), owned, limit))
 
     testers = persons.join(later.select(PERSON).distinct(), PERSON, "left_semi")
-    best_sellers = _best_new(lookup(popular, testers, PERSON, "left_semi"), owned, limit)
+    best_sellers = _best_new(testers.withColumn("group", F.lit(EVERYONE)), tastes.read(spark), owned, limit)
     metrics = (
         testers.agg(F.lit("test_persons"), F.count("*"))
         .union(_hits(lists.read(spark), later, "hits"))
         .union(_hits(best_sellers, later, "best_seller_hits"))
     )
-    publish_with_metrics(store, RECOMMENDATIONS, lists, dict(metrics.collect()), Replace(AFFINITIES, affinities))
+    publish_with_metrics(store, RECOMMENDATIONS, lists, dict(metrics.collect()), Replace(TASTES, tastes))
     return store.read(RECOMMENDATIONS)
