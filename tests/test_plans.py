@@ -176,7 +176,7 @@ def test_a_later_session_has_the_views_and_sees_every_publish(spark, odd_shop, t
     assert_matches_definition(spark.read.parquet(str(tmp_path / "result")), stages["purged"], "order_days_and_total")
     session, store = SqlSession(spark, output_dir), Store(spark, output_dir)
     assert not session.sql("SELECT * FROM low_stock_products()").isEmpty()
-    store.publish(Replace("inventory", store.read("inventory").withColumn("stock_qty", F.lit(10**6))))
+    store.publish(Replace("inventory", store.read("inventory").filter("stock_qty > safety_stock")))
     assert session.sql("SELECT * FROM low_stock_products()").isEmpty()
     assert session.sql("SELECT alert_type FROM raised_alerts").isEmpty()
 

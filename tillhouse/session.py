@@ -92,7 +92,9 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def _scratch_folder(spark: SparkSession) -> str:
-    return _BLOCK_SCRATCH.get() or Folder(spark, shared_folder(spark)).make_until_exit(_APPLICATION_SCRATCH)
+    """The block's folder, or the application's. Forked processes inherit the name, but must not share the folder."""
+    name = f"{_APPLICATION_SCRATCH}-{os.getpid()}"
+    return _BLOCK_SCRATCH.get() or Folder(spark, shared_folder(spark)).make_until_exit(name)
 
 
 @contextmanager
