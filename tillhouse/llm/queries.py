@@ -20,15 +20,23 @@ from tillhouse.llm.sentence_pieces import SentencePieces
 from tillhouse.llm.sharding import assign_shards
 from tillhouse.llm.simhash import near_duplicate_groups
 from tillhouse.llm.spherical_caps import embedding_groups
+from tillhouse.sources.files import Folder
 
 SHARDS = 16
 SOURCE_WEIGHTS = (5, 2, 1)
 FOLDS = 5
 HELD_OUT_FOLD = 1
 
+_WORTH_SHARING, _ROW_GROUP_BYTES = 4 * 2**20, 128 * 2**20
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+    """A table of the folder. One small file may be a single row group, so it is dealt out to keep all cores busy."""
+    path = f"{folder}/{name}.parquet"
+    rows = spark.read.parquet(path)
+    if len(rows.inputFiles()) == 1 and _WORTH_SHARING < Folder(spark, folder).size_of([path]) <= _ROW_GROUP_BYTES:
+        return rows.repartition(spark.sparkContext.defaultParallelism)
+    return rows
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
