@@ -1,13 +1,16 @@
 from __future__ import annotations
 
 import math
+from unittest import mock
 
 import numpy as np
 import pytest
 
 from tests.llm.corpus import components
 from tests.support import rows_of, settings
-from tillhouse.llm.spherical_caps import design_code, embedding_groups
+from tillhouse.llm import spherical_caps
+from tillhouse.llm.product_code import design_code
+from tillhouse.llm.spherical_caps import embedding_groups
 from tillhouse.operators.frames import small_frame
 
 SCHEMA = "vec_id long, embedding array<double>, label int"
@@ -57,12 +60,20 @@ def test_crowds_and_chains_get_the_links_of_all_pairs(spark):
     draw = np.random.default_rng(3)
     centre, plane = unit(draw.normal(size=(1, 32))), np.linalg.qr(draw.normal(size=(32, 2)))[0].T
     chain = np.array([[math.cos(step / 5), math.sin(step / 5)] for step in range(12)]) @ plane
-    crowds = [neighbours(draw, centre.repeat(150, axis=0), cosine) for cosine in (0.999, 0.98)]
+    crowds = [neighbours(draw, centre.repeat(150, axis=0), cosine) for cosine in (0.999, 0.98, 0.93)]
     vectors = np.vstack([chain, chain[:3] * 7, *crowds, centre.repeat(50, axis=0), draw.normal(size=(200, 32))])
     labels = (np.arange(len(vectors)) > 15) * (np.arange(len(vectors)) % 2)
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "300"}):
-        found = rows_of(embedding_groups(frame(spark, vectors, labels), within="label", recall=0.999, block_rows=40))
-    assert found == all_pairs(vectors, labels)
+        found = embedding_groups(frame(spark, vectors, labels), within="label", recall=0.9999, block_rows=40, crowd=8)
+    assert rows_of(found) == all_pairs(vectors, labels)
+
+
+def test_a_huge_group_of_near_copies_is_not_compared_pair_by_pair(spark):
+    draw = np.random.default_rng(4)
+    copies = neighbours(draw, unit(draw.normal(size=(1, 64))).repeat(20_000, axis=0), 0.9995)
+    with mock.patch.object(spherical_caps, "_compare_balls", wraps=spherical_caps._compare_balls) as compared:
+        found = embedding_groups(frame(spark, copies, np.zeros(20_000, int)))
+    assert set(rows_of(found, "n_links", "component_id")) == {(19_999, 0)} and compared.call_args.args[0].count() < 200
 
 
 def test_unusable_vectors_link_with_nothing(spark):

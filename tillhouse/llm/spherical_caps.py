@@ -1,149 +1,172 @@
-"""Near-duplicate embeddings by spherical-cap filters from a random product code (Becker et al., 2016).
+"""Near-duplicate embeddings: vectors that pass the same filter of a ``product_code`` are compared exactly.
 
-A filter is a direction, and a vector passes it if their inner product exceeds a cap. Close vectors pass the same
-filters far more often than others do. Each direction is put together from one codeword per group of coordinates, so
-a few hundred inner products suffice to list the filters that a vector passes among billions. Vectors that share a
-filter are then compared exactly.
+Equal vectors are first made one weighted *point*, and a crowd of nearly equal points one *ball* around a pivot. A ball
+is so narrow that all its members are linked. By the triangle inequality its pivot also settles their links to anything
+that isn't near the threshold, so a huge group of near copies costs no more than its rows. Only the borderline cases are
+compared member by member.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.arithmetic import or_zero
+from tillhouse.llm.product_code import ProductCode, design_code, unit
 from tillhouse.llm.tiles import into_tiles, merge_roots, whole_tiles
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, many_to_many
 from tillhouse.session import materialize
 
 THRESHOLD = 0.93
 RECALL = 0.98
 BLOCK_ROWS = 512
+# So many points with the same nearest filter are a crowd.
+CROWD = 64
 
 _BUCKET = ["family", "filter"]
+_BALL = ["ball", "weight", "radius", "family", "vector"]
 _MIN_FILTERS = 1024
-_MAX_CODEWORDS = 256
-_MIN_PART_WIDTH = 16
-_TRIAL_PAIRS = 2000
 _DECODED_AT_ONCE = 512
+# An angle that is far more than any rounding error, and is added to every ball's radius.
+_MARGIN = 1e-6
 
 
-@dataclass(frozen=True)
-class ProductCode:
-    """``codewords[part, choice]`` are vectors of the data's space. A filter is the sum of one from every part."""
-
-    codewords: np.ndarray
-    cap: float = 1.0
-
-    def decode(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Every row and filter with an inner product of at least the cap, ascending. A row's best filter always counts.
-
-        Filters are built part by part, and one is given up when even the best remaining codewords can't save it.
-        """
-        scores = units @ self.codewords[:, :, : units.shape[1]].transpose(0, 2, 1)
-        best = scores.max(axis=2)
-        slack = np.maximum(best.sum(axis=0) - self.cap, 0)
-        row, number = np.arange(len(units)), np.zeros(len(units), dtype=np.int64)
-        for shortfall in best[:, :, None] - scores:
-            parent, choice = np.nonzero(shortfall[row] <= slack[:, None])
-            row, number = row[parent], number[parent] * scores.shape[2] + choice
-            slack = slack[parent] - shortfall[row, choice]
-        return row, number
-
+def _directions(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Unit vectors in double precision. Scaling by a power of two first keeps huge and tiny components finite."""
+    lengths = pc.list_value_length(vectors).to_numpy()
+    matrix = np.zeros((len(lengths), lengths.max()))
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = pc.list_flatten(vectors).to_numpy()
+    return unit(np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1]))
 
-def _unit(vectors: np.ndarray) -> np.ndarray:
-    return vectors / np.linalg.norm(vectors, axis=-1, keepdims=True)
 
+def _cosine(one: str, other: str) -> Column:
+    @F.arrow_udf("double")
+    def cosine(ones: pa.Array, others: pa.Array) -> pa.Array:
+        return pa.array(np.sum(_directions(ones) * _directions(others), axis=1).clip(-1, 1))
 
-def design_code(dimensions: int, filters: int, threshold: float, recall: float, seed: int = 0) -> ProductCode:
-    """A code of about ``filters`` filters, with the highest cap at which pairs at ``threshold`` reach ``recall``.
+    return cosine.asNondeterministic()(one, other)
 
-    The code is turned at random, so trial pairs in random directions stand for any data. Closer pairs do better.
-    """
-    random = np.random.default_rng(seed)
-    parts = max(2, math.ceil(math.log(filters, _MAX_CODEWORDS)))
-    choices, width = math.ceil(filters ** (1 / parts)), max(_MIN_PART_WIDTH, math.ceil(dimensions / parts))
-    rotation = np.linalg.qr(random.normal(size=(parts * width, parts * width)))[0].reshape(parts, width, -1)
-    code = ProductCode(_unit(random.normal(size=(parts, choices, width))) @ rotation / math.sqrt(parts))
-
-    one, aside = _unit(random.normal(size=(2, _TRIAL_PAIRS, parts * width)))
-    aside = _unit(aside - one * np.sum(one * aside, axis=1, keepdims=True))
-    other = threshold * one + math.sqrt(1 - threshold**2) * aside
-    code = replace(code, cap=float(np.median((one @ code.codewords.transpose(0, 2, 1)).max(axis=2).sum(axis=0))))
-    while True:
-        passed = [row * choices**parts + number for row, number in map(code.decode, (one, other))]
-        if len(np.unique(np.intersect1d(*passed, assume_unique=True) // choices**parts)) >= recall * _TRIAL_PAIRS:
-            return code
-        code = replace(code, cap=code.cap - 0.05 / math.sqrt(parts * width))
-
-
-def _padded(lists: pa.Array | pa.ChunkedArray, fill: float | int) -> np.ndarray:
-    """The lists as the rows of a matrix that has the type of ``fill``."""
-    lengths = pc.list_value_length(lists).to_numpy()
-    matrix = np.full((len(lengths), lengths.max()), fill)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = pc.list_flatten(lists).to_numpy()
-    return matrix
 
+def _nearest_filter(code: ProductCode) -> Column:
+    @F.arrow_udf("long")
+    def nearest_filter(vectors: pa.Array) -> pa.Array:
+        return pa.array(code.best(_directions(vectors)))
 
-def _directions(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Unit vectors in double precision. Scaling by a power of two first keeps huge and tiny components finite."""
-    matrix = _padded(vectors, 0.0)
-    return _unit(np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1]))
+    return nearest_filter("vector")
 
 
-def _with_filters(points: DataFrame, code: ProductCode) -> DataFrame:
+def _passed_filters(code: ProductCode) -> Column:
     @F.arrow_udf("array<long>")
-    def passed_filters(vectors: pa.Array) -> pa.Array:
+    def passed_filters(vectors: pa.Array, radii: pa.Array) -> pa.Array:
         lists = []
-        for offset in range(0, len(vectors), _DECODED_AT_ONCE):
-            row, number = code.decode(_directions(vectors[offset : offset + _DECODED_AT_ONCE]))
+        for some in (slice(start, start + _DECODED_AT_ONCE) for start in range(0, len(vectors), _DECODED_AT_ONCE)):
+            row, number = code.decode(_directions(vectors[some]), radii[some].to_numpy())
             lists.append(pa.ListArray.from_arrays(np.r_[0, np.bincount(row).cumsum()], number))
         return pa.concat_arrays(lists)
 
-    return points.withColumn("filters", passed_filters("vector"))
+    return passed_filters("vector", "radius")
+
+
+def _gather_balls(points: DataFrame, threshold: float, crowd: int) -> tuple[DataFrame, DataFrame]:
+    """The balls, each named after its lowest node, and the points with their ``ball``. Most points are their own."""
+    home = ["family", "nearest"]
+    sizes = points.groupBy(*home).agg(F.count("*").alias("size"), F.min_by("node", F.xxhash64("node")).alias("node"))
+    pivots = materialize(lookup(points, sizes.filter(F.col("size") >= crowd), [*home, "node"], "left_semi"))
+    alone = points.withColumns({"ball": F.col("node"), "radius": F.lit(0.0), "ball_weight": F.col("weight")})
+    if pivots.isEmpty():
+        return alone.select(*_BALL), alone
+
+    near = lookup(points, pivots.groupBy(*home).agg(F.min("vector").alias("pivot")), home)
+    measured = near.withColumn("radius", F.acos(_cosine("vector", "pivot")) + _MARGIN)
+    members = materialize(measured.filter(F.col("radius") <= math.acos(threshold) / 4))
+    totals = F.min("node").alias("ball"), F.sum("weight").alias("weight"), F.max("radius").alias("radius")
+    balls = materialize(members.groupBy(*home, F.col("pivot").alias("vector")).agg(*totals))
+    placed = lookup(members.drop("pivot"), balls.select(*home, "ball", F.col("weight").alias("ball_weight")), home)
+    alone = lookup(alone, members.select("digest"), "digest", "left_anti")
+    return alone.select(*_BALL).unionByName(balls.select(*_BALL)), alone.unionByName(placed)
 
 
 def _met_before(earlier: pa.ChunkedArray, left: slice, right: slice) -> np.ndarray:
     """Whether two rows share one of their ``earlier`` filters, so that another bucket counts their link."""
     filters, column = np.unique(pc.list_flatten(earlier).to_numpy(), return_inverse=True)
-    passes = np.zeros((len(earlier), len(filters)), dtype=np.float32)
-    passes[pc.list_parent_indices(earlier).to_numpy(), column] = 1
+    shared = np.bincount(column, minlength=len(filters)) > 1
+    passes = np.zeros((len(earlier), shared.sum()), dtype=np.float32)
+    row, counts = pc.list_parent_indices(earlier).to_numpy(), shared[column]
+    passes[row[counts], shared.cumsum()[column[counts]] - 1] = 1
     return passes[left] @ passes[right].T > 0
 
 
-def _verified(points: DataFrame, threshold: float, block_rows: int) -> DataFrame:
-    """Compare the points that share a filter. Rows ``node, root, links`` connect them and count every link once."""
-    keyed = points.select("*", F.posexplode("filters").alias("position", "filter"))
+def _compare_tiles(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    angle = math.acos(threshold)
+    for rows, bounds in whole_tiles(batches, _BUCKET):
+        units, weights, radii = _directions(rows["vector"]), rows["weight"].to_numpy(), rows["radius"].to_numpy()
+        least = math.cos(min(angle + 2 * radii.max(), math.pi)) - _MARGIN
+        roots, links, borderline = np.arange(len(rows)), np.zeros(len(rows), dtype=np.int64), []
+        for start, left_end, right_start, end in bounds[bounds[:, 3] - bounds[:, 0] > 1].tolist():
+            left, right = slice(start, left_end), slice(right_start, end)
+            cosines = units[left] @ units[right].T
+            near = np.triu(cosines >= least, 1) if left == right else cosines >= least
+            if not near.any():
+                continue
+            near &= ~_met_before(rows["earlier"][start:end], slice(left_end - start), slice(right_start - start, None))
+            blur = radii[left, None] + radii[right]
+            linked = near & (cosines >= np.where(blur > 0, np.cos(angle - blur), threshold))
+            links[left] += linked @ weights[right]
+            links[right] += weights[left] @ linked
+            one, other = np.nonzero(linked)
+            roots[start:end] = start + merge_roots(np.arange(end - start), one, other + right_start - start)
+            unsure = near & ~linked & (blur > 0) & (cosines >= np.cos(angle + blur))
+            borderline.extend(np.argwhere(unsure) + (start, right_start))
+        names, pairs = rows["ball"], np.array(borderline, dtype=np.int64).reshape(-1, 2)
+        sure = pa.table({"ball": names, "other": names.take(roots), "links": links}).filter(links > 0)
+        undecided = pa.table([*map(names.take, pairs.T), pa.nulls(len(pairs), pa.int64())], sure.column_names)
+        yield from pa.concat_tables([sure, undecided]).to_batches()
+
+
+def _compare_balls(balls: DataFrame, code: ProductCode, threshold: float, block_rows: int) -> DataFrame:
+    """Compare the balls that share a filter, into rows that tie a ``ball`` to an ``other`` and count each link once.
+
+    A row whose ``links`` are null names a borderline pair instead.
+    """
+    decoded = materialize(balls.withColumn("filters", _passed_filters(code)))
+    keyed = decoded.select("*", F.posexplode("filters").alias("position", "filter"))
     keyed = keyed.withColumn("earlier", F.slice("filters", 1, F.col("position"))).drop("filters", "position")
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, bounds in whole_tiles(batches, _BUCKET):
-            units, weights = _directions(rows["vector"]), rows["weight"].to_numpy()
-            roots, links = np.arange(len(rows)), np.zeros(len(rows), dtype=np.int64)
-            for start, left_end, right_start, end in bounds[bounds[:, 3] - bounds[:, 0] > 1].tolist():
-                left, right = slice(start, left_end), slice(right_start, end)
-                close = units[left] @ units[right].T >= threshold
-                if left == right:
-                    close = np.triu(close, 1)
-                if close.any():
-                    sides = slice(0, left_end - start), slice(right_start - start, None)
-                    close &= ~_met_before(rows["earlier"][start:end], *sides)
-                    links[left] += close @ weights[right]
-                    links[right] += weights[left] @ close
-                    one, other = np.nonzero(close)
-                    roots[start:end] = start + merge_roots(np.arange(end - start), one, other + right_start - start)
-            found = pa.table({"node": rows["node"], "root": rows["node"].take(roots), "links": links})
-            yield from found.filter(links > 0).to_batches()
-
-    schema = points.select("node", F.col("node").alias("root"), F.col("weight").alias("links")).schema.toNullable()
-    return into_tiles(keyed, _BUCKET, "node", block_rows).mapInArrow(compare, schema)
+    schema = balls.select("ball", "ball", "weight").toDF("ball", "other", "links").schema.toNullable()
+    found = into_tiles(keyed, _BUCKET, "ball", block_rows).mapInArrow(partial(_compare_tiles, threshold), schema)
+    by_pair = found.groupBy("ball", "other", F.col("links").isNull().alias("is_borderline"))
+    return materialize(by_pair.agg(F.sum("links").alias("links")))
+
+
+def _compare_members(borderline: DataFrame, points: DataFrame, threshold: float) -> DataFrame:
+    """The ``links`` of each point of a ``ball`` to the points of an ``other`` at a borderline distance."""
+    both_ways = borderline.select("ball", "other").union(borderline.select("other", "ball"))
+    asking = materialize(many_to_many(points.select("ball", "digest", "vector"), both_ways, "ball"))
+    others = points.select("ball", "vector", "weight").toDF("other", "other_vector", "links")
+    linked = many_to_many(asking, others, "other").filter(_cosine("vector", "other_vector") >= threshold)
+    return materialize(linked.groupBy("digest", "ball", "other").agg(F.sum("links").alias("links")))
+
+
+def _group_points(points: DataFrame, code: ProductCode, threshold: float, block_rows: int, crowd: int) -> DataFrame:
+    """Every point's ``digest`` with the ``n_links`` and ``component_id`` of its rows."""
+    balls, points = _gather_balls(points, threshold, crowd)
+    found = _compare_balls(balls, code, threshold, block_rows)
+    borderline, ties = found.filter("is_borderline"), found.filter(~F.col("is_borderline")).drop("is_borderline")
+    counted = lookup(points, ties.groupBy("ball").agg(F.sum("links").alias("links")), "ball", "left")
+    links = F.col("ball_weight") - 1 + or_zero("links")
+    if not borderline.isEmpty():
+        more = _compare_members(borderline, points, threshold)
+        counted = lookup(counted, more.groupBy("digest").agg(F.sum("links").alias("more")), "digest", "left")
+        ties, links = ties.unionByName(more.drop("digest")), links + or_zero("more")
+    grouped = lookup(counted, connected_components(ties, "ball", "other").toDF("ball", "component"), "ball", "left")
+    return grouped.select("digest", links.alias("n_links"), F.coalesce("component", "ball").alias("component_id"))
 
 
 def embedding_groups(
@@ -154,6 +177,7 @@ def embedding_groups(
     threshold: float = THRESHOLD,
     recall: float = RECALL,
     block_rows: int = BLOCK_ROWS,
+    crowd: int = CROWD,
     seed: int = 0,
 ) -> DataFrame:
     """Every row's ``vec_id``, ``n_links``, ``component_id`` (the lowest key that links lead to) and ``kept``.
@@ -163,8 +187,8 @@ def embedding_groups(
     that are equal in that column are compared.
 
     A row links with nothing if its key or ``within`` is null, or its vector is null, empty or zero, or has a null or
-    non-finite component. Vectors of different lengths are not compared. Repeated rows are linked like any copies. An
-    empty table gives an empty one, and other columns are ignored.
+    non-finite component. Vectors of different lengths are not compared. Repeated rows are linked like any copies, and
+    different vectors under one key share their links. An empty table gives an empty one; other columns are ignored.
     """
     if not 0 < threshold <= 1 or not 0 < recall < 1:
         raise ValueError("need 0 < threshold <= 1 and 0 < recall < 1")
@@ -175,21 +199,18 @@ def embedding_groups(
     digest = F.when(usable, F.unhex(F.md5(F.concat(family, values.cast("string")))))
     rows = vectors.select(key, digest, family, values).toDF("vec_id", "digest", "family", "vector")
 
-    copies = rows.dropna(subset="digest").groupBy("digest", "family", "vector")
-    points = materialize(copies.agg(F.min("vec_id").alias("node"), F.count("*").alias("weight")))
-    families = points.groupBy("family").agg(F.count("*").alias("points"), F.max(F.size("vector")).alias("dimensions"))
-    largest, dimensions = families.agg(F.max("points"), F.max("dimensions")).first()
+    families = rows.groupBy("family").agg(F.count("*").alias("rows"), F.max(F.size("vector")).alias("dimensions"))
+    largest, dimensions = families.agg(F.max("rows"), F.max("dimensions")).first()
     code = design_code(dimensions or 1, max(_MIN_FILTERS, largest or 0), threshold, recall, seed)
 
-    found = _verified(materialize(_with_filters(points.drop("digest"), code)), threshold, block_rows)
-    found = materialize(found.groupBy("node", "root").agg(F.sum("links").alias("links")))
-    counted = lookup(points, found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-    grouped = lookup(counted, connected_components(found, "node", "root"), "node", "left")
-    links = F.coalesce(F.col("weight") - 1, F.lit(0)) + F.coalesce("links", F.lit(0))
-    component = F.coalesce("component", "node", "vec_id")
+    copies = rows.dropna(subset="digest").groupBy("digest", "family", "vector")
+    points = copies.agg(F.min("vec_id").alias("node"), F.count("*").alias("weight"))
+    points = materialize(points.withColumn("nearest", _nearest_filter(code)))
+    grouped = _group_points(points, code, threshold, block_rows, crowd)
+    component = F.coalesce("component_id", "vec_id")
     return lookup(rows.select("vec_id", "digest"), grouped, "digest", "left").select(
         "vec_id",
-        links.alias("n_links"),
+        or_zero("n_links").alias("n_links"),
         component.alias("component_id"),
         F.col("vec_id").eqNullSafe(component).alias("kept"),
     )
