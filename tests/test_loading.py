@@ -20,7 +20,7 @@ from tillhouse.loading import deliveries
 from tillhouse.loading.folders import load_csv_folders
 from tillhouse.loading.intake import receive_csv_files
 from tillhouse.loading.order_updates import IGNORED, order_status_upsert
-from tillhouse.schema import GEOLOCATION, ORDER_ITEMS, ORDER_REVIEWS, PRODUCTS, SHOP_ORDERS, SOURCE_TABLES
+from tillhouse.schema import GEOLOCATION, ORDER_ITEMS, ORDER_REVIEWS, PRODUCTS, SELLERS, SHOP_ORDERS, SOURCE_TABLES
 from tillhouse.session import materialize
 from tillhouse.sources import csv_files
 from tillhouse.sources.csv_files import read_csv, read_records, write_csv
@@ -191,7 +191,7 @@ def test_a_large_file_is_read_in_splits(spark, odd_shop, tmp_path, table):
     rows, path = Shop.open(spark, odd_shop)[table.name], str(tmp_path / "large")
     write_csv(rows.coalesce(1), path)
     with text_splits("2000"):
-        assert rows_of(read_csv(spark, {table.name: path})[table.name]) == rows_of(rows)
+        assert rows_of(read_csv(spark, path, table)) == rows_of(rows)
 
 
 def test_raw_records_keep_their_line_breaks_and_numbers(spark, tmp_path):
@@ -202,7 +202,8 @@ def test_raw_records_keep_their_line_breaks_and_numbers(spark, tmp_path):
     assert found[1:] == list(enumerate(records, 1))[1:]
 
 
-def test_any_quoting_is_cut_into_records_as_a_reader_would_from_the_top(spark, tmp_path):
+def test_any_quoting_is_cut_into_records_as_a_reader_would_from_the_top(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "_room_in_open_field", lambda: F.lit(csv_files.MAX_JOINED_CHARACTERS))
     # The damaged lines are made up for the test.
     pieces, draw, expected = ['"', '"', '""', ",", ",", "x", ',"', '",', "\r"], random.Random(4), []
     for name in "abc":
@@ -210,7 +211,7 @@ def test_any_quoting_is_cut_into_records_as_a_reader_would_from_the_top(spark, t
         (tmp_path / name).write_bytes("".join(f"{line}\n" for line in lines).encode())
         expected += [(name, *record) for record in enumerate(brute_force.cut_records(lines), 1)]
     with text_splits("150"):
-        records = read_records(spark, {"sellers": str(tmp_path)}, by_declared_lengths=False).drop("target_table")
+        records = read_records(spark, {"sellers": str(tmp_path)}).drop("target_table")
         assert rows_of(records.withColumn("file_name", F.substring("file_name", -1, 1))) == expected
     assert sum("\n" in text for _, _, text in expected) > 50
 
@@ -245,7 +246,7 @@ def test_damaged_files_are_loaded_once_and_lose_only_their_bad_records(spark, tm
 def test_a_flawed_record_stops_a_folder_load(spark, tmp_path, record, flaw):
     (tmp_path / "points.csv").write_text(f"zip,lat,lng,city,state\n{record}\n2,2,2,y,QB\n3,3,3,z,QB\n")
     with pytest.raises(Exception, match=f"points.csv, line 2: {flaw}"):
-        read_csv(spark, {"geolocation": str(tmp_path)})["geolocation"].count()
+        read_csv(spark, str(tmp_path), GEOLOCATION).count()
 
 
 @pytest.mark.parametrize("split_bytes", ["3", "128m"])
@@ -254,7 +255,7 @@ def test_a_windows_file_loads_the_same_at_any_split_size(spark, tmp_path, split_
     lines = [""] * 4 + [header, 'a,1,"x\r\ny",QB', "", header, f'b,2,"{long_city}","\r"', ""]
     (tmp_path / "sellers.csv").write_bytes("\r\n".join(lines).encode())
     with text_splits(split_bytes):
-        rows = rows_of(read_csv(spark, {"sellers": str(tmp_path)})["sellers"])
+        rows = rows_of(read_csv(spark, str(tmp_path), SELLERS))
     assert rows == [("a", "1", "x\r\ny", "QB"), ("b", "2", long_city, "\r"), ("id", "zip", "city", "state")]
 
 

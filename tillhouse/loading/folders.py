@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.arithmetic import or_zero
 from tillhouse.operators.frames import small_frame, union_all
 from tillhouse.quality.rules import trimmed
-from tillhouse.schema import SOURCE_TABLES, TEXT
+from tillhouse.schema import SOURCE_TABLES, TEXT, Table
+from tillhouse.session import in_parallel
 from tillhouse.sources.csv_files import read_csv
 from tillhouse.sources.store import Replace, Store
 
@@ -65,6 +66,10 @@ def load_csv_folders(spark: SparkSession, source: str | Mapping[str, str], outpu
     """
     paths = source if isinstance(source, Mapping) else {table.name: f"{source}/{table.name}" for table in SOURCE_TABLES}
     store = Store.for_job(spark, output_dir, "csv-tables")
-    rows = read_csv(spark, paths)
-    store.publish(*[Replace(table.name, trimmed(rows[table.name], table)) for table in SOURCE_TABLES])
+
+    def load(table: Table) -> Replace:
+        return store.written(Replace(table.name, trimmed(read_csv(spark, paths[table.name], table), table)))
+
+    # The last tables are the largest, and reviews need their lines joined, so those are started first.
+    store.publish(*in_parallel(spark, load, reversed(SOURCE_TABLES)))
     return column_profile(spark, {table.name: store.read(table.name) for table in SOURCE_TABLES})

@@ -1,7 +1,7 @@
 """Folders of CSV files: UTF-8, a header line, commas, and double quotes with inner ones doubled.
 
-Files of every size are read the same way: line by line, in splits. Only a line with an odd number of quotes can begin
-or end a record with line breaks in it. Those lines are paired up, by their measures alone, before any text is gathered.
+Files of every size are read the same way: line by line, in splits. Only an *odd* line, one with an odd number of
+quotes, can begin or end a record with line breaks in it. Those lines are paired up before any text is gathered.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.arithmetic import or_zero
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import flag_matches, lookup
-from tillhouse.schema import INT, LONG, SOURCE_TABLES, TABLES, TEXT, TIME
+from tillhouse.schema import INT, LONG, SOURCE_TABLES, TEXT, TIME, Table
 from tillhouse.session import materialize
 from tillhouse.sources.records import parse_records
 
@@ -31,6 +31,7 @@ _STAYS_OPEN = rf'\A{_QUOTED_TEXT}(?:\z|",{_UNFINISHED})'
 _CLOSES = rf'\A{_QUOTED_TEXT}"(?:,{_FIELD})*+\r*\z'
 
 _SPLIT = ["file_name", "split"]
+_LINE = ["target_table", *_SPLIT, "line_no", "value"]
 _ROWS_PER_PARTITION = 2**33
 
 
@@ -76,19 +77,23 @@ def _is_blank(text: str) -> Column:
 
 
 def _describe_splits(lines: DataFrame) -> DataFrame:
-    """For each split the ``shift`` that numbers its lines from the file's first that isn't blank, the header."""
+    """For each split, the ``shift`` that numbers its lines from the header, and the odd lines that come before it.
+
+    The header is the file's first line that isn't blank.
+    """
     splits = lines.groupBy(*_SPLIT).agg(
         F.count("*").alias("lines"),
         F.min("line").alias("first"),
         F.min(F.when(~_is_blank("value"), F.col("line"))).alias("first_filled"),
-        F.bool_or(_has_odd_quotes()).alias("has_odd_quotes"),
+        F.count_if(_has_odd_quotes()).alias("odd_lines"),
     )
     file = Window.partitionBy("file_name")
     from_top = F.sum("lines").over(file.orderBy("split")) - F.col("lines") - F.col("first")
     return splits.withColumn("from_top", from_top).select(
         *_SPLIT,
         (F.col("from_top") - F.min(F.col("first_filled") + F.col("from_top")).over(file) + 1).alias("shift"),
-        F.bool_or("has_odd_quotes").over(file).alias("may_join"),
+        (F.sum("odd_lines").over(file.orderBy("split")) - F.col("odd_lines")).alias("odd_before"),
+        (F.sum("odd_lines").over(file) > 0).alias("may_join"),
     )
 
 
@@ -115,21 +120,20 @@ def _room_in_open_field() -> Column:
     return or_zero(F.get(by_table[F.col("target_table")], F.regexp_count("value", F.lit(rf"\G{_FIELD},"))))
 
 
-def _links(lines: DataFrame, by_declared_lengths: bool) -> DataFrame:
+def _links(lines: DataFrame) -> DataFrame:
     """Each line that can close what an earlier one opened, with that ``first_line``. Links may share a line."""
     value = F.col("value")
 
     def length_of(pattern: str) -> Column:
         return F.length(F.replace(F.regexp_extract(value, pattern, 1), F.lit('""'), F.lit('"')))
 
-    room = _room_in_open_field() if by_declared_lengths else F.lit(MAX_JOINED_CHARACTERS)
     measured = materialize(
         lines.select(
             *_SPLIT,
             "line_no",
             (F.length(value) + 1).alias("length"),
             (F.length(F.replace(value, F.lit('""'), F.lit('"'))) + 1).alias("unquoted_length"),
-            F.when(value.rlike(_OPENS), room - length_of(_OPENS) - 1).alias("room_left"),
+            F.when(value.rlike(_OPENS), _room_in_open_field() - length_of(_OPENS) - 1).alias("room_left"),
             F.when(~value.rlike(rf"\A{_QUOTED_TEXT}\z"), length_of(rf"\A({_QUOTED_TEXT})")).alias("ends_field_after"),
             (~value.rlike(_STAYS_OPEN)).alias("ends_record"),
             value.rlike(_CLOSES).alias("closes"),
@@ -163,70 +167,78 @@ def _members(links: DataFrame) -> DataFrame:
     return links.select("file_name", "first_line", F.explode(F.sequence("first_line", "line_no")).alias("line_no"))
 
 
-def _joined(lines: DataFrame, by_declared_lengths: bool) -> DataFrame:
-    """The lines with those of each record made one."""
-    members = _members(materialize(_links(lines, by_declared_lengths)))
-    on = ["file_name", "line_no"]
+def _gathered(members: DataFrame, record: str) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "value")))
-    long_records = (
-        lookup(lines, members, on)
-        .groupBy("target_table", "file_name", F.col("first_line").alias("line_no"))
-        .agg(F.min("split").alias("split"), F.array_join(in_order.value, "\n").alias("value"))
-    )
-    return lookup(lines, members, on, "left_anti").unionByName(long_records)
+    firsts = [F.min(name).alias(name) for name in ("split", "line_no")]
+    records = members.groupBy("target_table", "file_name", record)
+    return records.agg(*firsts, F.array_join(in_order.value, "\n").alias("value")).select(*_LINE)
+
+
+def _join_damaged(lines: DataFrame) -> DataFrame:
+    """Make records of the lines that are properly quoted together. A stray quote joins nothing."""
+    members, on = _members(materialize(_links(lines))), ["file_name", "line_no"]
+    single = lookup(lines, members, on, "left_anti").select(*_LINE)
+    return single.unionByName(_gathered(lookup(lines, members, on), "first_line"))
+
+
+def _join_sound(lines: DataFrame) -> DataFrame:
+    """Make records by letting the odd lines open and close in turn. After a stray quote, parsing will fail."""
+    so_far = Window.partitionBy(*_SPLIT).orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
+    counted = lines.withColumn("odd_before", F.col("odd_before") + F.count_if(_has_odd_quotes()).over(so_far))
+    is_member = (F.col("odd_before") % 2 == 1) | _has_odd_quotes()
+    record = F.when(is_member, F.floor(F.col("odd_before") / 2)).otherwise(-F.col("line_no"))
+    own_lines = Window.partitionBy("target_table", "file_name", "record").orderBy("line_no")
+    length_before = F.sum(F.length("value") + 1).over(own_lines) - F.length("value") - 1
+    # An endless record is cut off inside its quotes, so that it fails as broken rather than by filling the memory.
+    measured = counted.withColumn("record", record).withColumn("length_before", length_before)
+    return _gathered(measured.filter(F.col("length_before") <= MAX_JOINED_CHARACTERS), "record")
 
 
-def _cut(
-    spark: SparkSession, paths: Mapping[str, str], only: Sequence[str] | None, by_declared_lengths: bool
-) -> tuple[DataFrame, DataFrame | None]:
-    """The records of the files in which each is one line, and those of the others, by their first ``line_no``."""
-    lines = materialize(union_all(_read_lines(spark, table, path, only) for table, path in paths.items()))
-    splits = materialize(_describe_splits(lines))
+class _Lines:
+    """The lines of some tables' files, written once so that all later passes see the same splits."""
 
-    def numbered(wanted: Column) -> DataFrame:
-        shifted = lookup(lines, splits.filter(wanted), _SPLIT).withColumn("line_no", F.col("line") + F.col("shift"))
-        return shifted.filter(F.col("line_no") > 0).select("target_table", *_SPLIT, "line_no", "value")
+    def __init__(self, spark: SparkSession, paths: Mapping[str, str], only: Sequence[str] | None = None):
+        self._lines = materialize(union_all(_read_lines(spark, table, path, only) for table, path in paths.items()))
+        self._splits = materialize(_describe_splits(self._lines))
+        self.has_odd_lines = not self._splits.filter("may_join").isEmpty()
 
-    if splits.filter("may_join").isEmpty():
-        return numbered(F.lit(True)), None
-    return numbered(~F.col("may_join")), materialize(_joined(numbered(F.col("may_join")), by_declared_lengths))
+    def numbered(self, may_join: bool) -> DataFrame:
+        """The lines, from the header on, of the files that have odd lines or of those that have none."""
+        splits = self._splits.filter(F.col("may_join") == may_join)
+        shifted = lookup(self._lines, splits, _SPLIT).withColumn("line_no", F.col("line") + F.col("shift"))
+        return shifted.filter(F.col("line_no") > 0)
 
 
 def _as_records(lines: DataFrame, number: Column) -> DataFrame:
     return lines.select("target_table", "file_name", number.alias("record_no"), F.col("value").alias("record_text"))
 
 
-def read_records(
-    spark: SparkSession, paths: Mapping[str, str], only: Sequence[str] | None = None, by_declared_lengths: bool = True
-) -> DataFrame:
+def read_records(spark: SparkSession, paths: Mapping[str, str], only: Sequence[str] | None = None) -> DataFrame:
     """The unparsed records of each table's file or folder, or ``only`` of some of its files, which may be damaged.
 
     Several lines make one record only if they are properly quoted as a whole, and if the field that the first leaves
     open is text within its declared length. So a stray quote or a cut-off record doesn't swallow the records after it.
     """
-    plain, joined = _cut(spark, paths, only, by_declared_lengths)
-    records = _as_records(plain, F.col("line_no").cast(INT))
-    if joined is None:
+    lines = _Lines(spark, paths, only)
+    records = _as_records(lines.numbered(may_join=False), F.col("line_no").cast(INT))
+    if not lines.tables_to_join:
         return records
-    counted = _over_earlier_lines(joined, {"before": F.lit(1)}, {})
+    counted = _over_earlier_lines(materialize(_join_damaged(lines.numbered(may_join=True))), {"before": F.lit(1)}, {})
     return records.unionByName(_as_records(counted, (F.col("before") + 1).cast(INT)))
 
 
-def read_csv(spark: SparkSession, paths: Mapping[str, str]) -> dict[str, DataFrame]:
-    """Read each table's file or folder by column position with its types. Empty fields are null.
+def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    """Read a file or folder by column position with the table's types. Empty fields are null.
 
     Headers and blank lines are skipped. Reading fails on any other record that isn't exactly in the format, with its
     file, its line and its flaw.
     """
-    lines = union_all(part for part in _cut(spark, paths, None, by_declared_lengths=False) if part is not None)
-    records = _as_records(lines.filter(~_is_blank("value")), F.col("line_no"))
-    complaint = F.format_string("%s, line %d: %s", "file_name", "record_no", "flaw")
-    is_sound = F.when(F.col("flaw").isNull(), True).otherwise(F.raise_error(complaint))
-
-    def rows_of(name: str) -> DataFrame:
-        parsed = parse_records(records, TABLES[name])
-        # Going through a generator keeps Spark from parsing each record a second time for the filter.
-        rows = parsed.select(F.inline(F.array(F.struct("file_name", "record_no", "flaw", *TABLES[name].columns))))
-        return rows.filter(is_sound).select(*TABLES[name].columns)
-
-    return {name: rows_of(name) for name in paths}
+    lines = _Lines(spark, {table.name: path})
+    whole = lines.numbered(may_join=False).select(*_LINE)
+    if lines.has_odd_lines:
+        whole = whole.unionByName(_join_sound(lines.numbered(may_join=True)))
+    parsed = parse_records(_as_records(whole.filter(~_is_blank("value")), F.col("line_no")), table)
+    complaint = F.raise_error(F.format_string("%s, line %d: %s", "file_name", "record_no", "flaw"))
+    # A generator checks every record, whichever columns are read, and unlike a filter doesn't parse it twice.
+    row = F.when(F.col("flaw").isNull(), F.array(F.struct(*table.columns))).otherwise(complaint)
+    return parsed.select(F.inline(row))
