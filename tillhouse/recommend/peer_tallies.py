@@ -177,7 +177,9 @@ def _best(bought: DataFrame, wholesalers: int, limit: int) -> DataFrame:
     entries = lists.unionByName(materialize(corrections))
     terms = union_all([readers.select("owner", "list", F.lit(1).alias("times")), set_terms, peer_terms])
     bounds = lists.drop("units") if crowds.isEmpty() else lists.drop("units").unionByName(_crowd_lists(crowds, entries))
-    searchers = searchers.withColumnRenamed("breadth", "exclusions")
+    # Numbers sort and join faster than arrays. Should two lists get the same one, they are still an upper bound.
+    bounds = bounds.withColumn("list", F.xxhash64("list"))
+    searchers = searchers.withColumn("list", F.xxhash64("list")).withColumnRenamed("breadth", "exclusions")
     score = partial(_score, terms, entries)
     return union_all([leading_items(bounds, searchers, shopped.select(*CANDIDATE), score, limit), *results])
 
