@@ -27,6 +27,7 @@ LAYOUTS = {
     f"<div id=comments>{f'<article><p>{CHATTER}</p></article>' * 9}</div>",
     "no hints": f"<div>{MENU}</div><div>Buy now, pay later.</div><div>{ARTICLE}</div><div><p>© Made up.</p></div>",
     "unmarked comments": f"<div><div>{ARTICLE}</div><div>{f'<div><b>Ann</b><p>{CHATTER}</p></div>' * 4}</div></div>",
+    "teaser": f"<div>{ARTICLE}</div><div><article><h3><a href=/more>Another story</a></h3></article></div>",
     "table": f"<table><tr><td>{MENU}</td><td>{ARTICLE}</td><td>Cheap flights here.</td></tr></table>",
     "inserts": f"<article>{ARTICLE.replace('<p>So.', f'<div class=ad>{CHATTER}</div><p>So.')}"
     f"<form><label>Your address</label><input></form><div>{MENU}</div></article>",

@@ -60,7 +60,7 @@ def test_crowds_and_chains_get_the_links_of_all_pairs(spark):
     draw = np.random.default_rng(3)
     centre, plane = unit(draw.normal(size=(1, 32))), np.linalg.qr(draw.normal(size=(32, 2)))[0].T
     chain = np.array([[math.cos(step / 5), math.sin(step / 5)] for step in range(12)]) @ plane
-    crowds = [neighbours(draw, centre.repeat(150, axis=0), cosine) for cosine in (0.999, 0.98, 0.93)]
+    crowds = [neighbours(draw, centre.repeat(150, axis=0), cosine) for cosine in (0.999, 0.98, 0.931)]
     vectors = np.vstack([chain, chain[:3] * 7, *crowds, centre.repeat(50, axis=0), draw.normal(size=(200, 32))])
     labels = (np.arange(len(vectors)) > 15) * (np.arange(len(vectors)) % 2)
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "300"}):

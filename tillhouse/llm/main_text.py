@@ -75,7 +75,12 @@ def _features(blocks: Column) -> Column:
         }
         return F.struct(*[values[name].cast("double").alias(name) for name in PRIOR_WEIGHTS])
 
-    has_main = F.exists(blocks, lambda block: block["in_main"] & ~block["furniture"])
+    def marks_article(block: Column) -> Column:
+        """A teaser may be marked up like an article, but it has neither the page's prose nor a plain heading."""
+        is_title = block["heading"] & (block["link_chars"] == 0)
+        return block["in_main"] & ~block["furniture"] & (block["in_core"] | is_title)
+
+    has_main = F.exists(blocks, marks_article)
     return F.zip_with(blocks, F.array_repeat(has_main, F.size(blocks)), describe)
 
 

@@ -144,9 +144,9 @@ def near_duplicate_groups(
     """Every row's ``doc_id``, ``fingerprint`` and ``component_id``: the lowest key that links lead to, or its own.
 
     Texts are linked if their fingerprints differ in at most ``radius`` bits, and no link is missed. Equal
-    fingerprints are compared once, however many texts have them. Null and empty texts share the fingerprint 0. Rows
-    with the same key count as linked. A row with a null key links nothing and has a null ``component_id``. An empty
-    table gives an empty one, and other columns are ignored.
+    fingerprints are compared once, however many texts have them. Null and empty texts share the fingerprint 0.
+    Repeated rows each get the same result, and groups whose lowest key is the same become one. A row with a null key
+    links nothing and has a null ``component_id``. An empty table gives an empty one, and other columns are ignored.
     """
     prints = materialize(docs.select(F.col(key).alias("doc_id"), fingerprint(text, shingle_words).alias("fingerprint")))
     nodes = materialize(prints.dropna().groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
