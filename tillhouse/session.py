@@ -67,8 +67,6 @@ def separate_session(spark: SparkSession) -> SparkSession:
     for name, value in spark.conf.getAll.items():
         if spark.conf.isModifiable(name):
             separate.conf.set(name, value)
-    # Opening a session makes it the current one, which is not for a library to decide.
-    SparkSession(spark.sparkContext, spark._jsparkSession)
     return separate
 
 
