@@ -23,6 +23,7 @@ from tillhouse.llm.product_code import ProductCode, design_code, unit
 from tillhouse.llm.tiles import into_tiles, merge_roots, whole_tiles
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import lookup, many_to_many
+from tillhouse.operators.ranking import top_per_key
 from tillhouse.session import materialize
 
 THRESHOLD = 0.93
@@ -33,8 +34,11 @@ CROWD = 64
 
 _BUCKET = ["family", "filter"]
 _BALL = ["ball", "weight", "radius", "family", "vector"]
+_DOUBLES = "array<double>"
 _MIN_FILTERS = 1024
 _DECODED_AT_ONCE = 512
+# As a share of the threshold's angle. Below a half, it leaves room to settle two balls of one crowd by their pivots.
+_MAX_RADIUS = 0.4
 # An angle that is far more than any rounding error, and is added to every ball's radius.
 _MARGIN = 1e-6
 
@@ -55,6 +59,16 @@ def _cosine(one: str, other: str) -> Column:
     return cosine.asNondeterministic()(one, other)
 
 
+def _centre(sample: str) -> Column:
+    """The middle of a few of a crowd's vectors. It is their median, so strangers among them don't pull it away."""
+
+    @F.arrow_udf(_DOUBLES)
+    def centre(samples: pa.Array) -> pa.Array:
+        return pa.array([np.median(_directions(own.values), axis=0) for own in samples], pa.list_(pa.float64()))
+
+    return centre(sample)
+
+
 def _nearest_filter(code: ProductCode) -> Column:
     @F.arrow_udf("long")
     def nearest_filter(vectors: pa.Array) -> pa.Array:
@@ -78,15 +92,16 @@ def _passed_filters(code: ProductCode) -> Column:
 def _gather_balls(points: DataFrame, threshold: float, crowd: int) -> tuple[DataFrame, DataFrame]:
     """The balls, each named after its lowest node, and the points with their ``ball``. Most points are their own."""
     home = ["family", "nearest"]
-    sizes = points.groupBy(*home).agg(F.count("*").alias("size"), F.min_by("node", F.xxhash64("node")).alias("node"))
-    pivots = materialize(lookup(points, sizes.filter(F.col("size") >= crowd), [*home, "node"], "left_semi"))
+    crowds = materialize(points.groupBy(*home).count().filter(F.col("count") >= crowd))
     alone = points.withColumns({"ball": F.col("node"), "radius": F.lit(0.0), "ball_weight": F.col("weight")})
-    if pivots.isEmpty():
+    if crowds.isEmpty():
         return alone.select(*_BALL), alone
 
-    near = lookup(points, pivots.groupBy(*home).agg(F.min("vector").alias("pivot")), home)
-    measured = near.withColumn("radius", F.acos(_cosine("vector", "pivot")) + _MARGIN)
-    members = materialize(measured.filter(F.col("radius") <= math.acos(threshold) / 4))
+    drawn = top_per_key(lookup(points, crowds, home, "left_semi"), home, crowd, ["digest"])
+    samples = drawn.groupBy(*home).agg(F.sort_array(F.collect_list("vector")).alias("sample"))
+    pivots = materialize(samples.select(*home, _centre("sample").cast(points.schema["vector"].dataType).alias("pivot")))
+    measured = lookup(points, pivots, home).withColumn("radius", F.acos(_cosine("vector", "pivot")) + _MARGIN)
+    members = materialize(measured.filter(F.col("radius") <= _MAX_RADIUS * math.acos(threshold)))
     totals = F.min("node").alias("ball"), F.sum("weight").alias("weight"), F.max("radius").alias("radius")
     balls = materialize(members.groupBy(*home, F.col("pivot").alias("vector")).agg(*totals))
     placed = lookup(members.drop("pivot"), balls.select(*home, "ball", F.col("weight").alias("ball_weight")), home)
@@ -192,7 +207,8 @@ def embedding_groups(
     """
     if not 0 < threshold <= 1 or not 0 < recall < 1:
         raise ValueError("need 0 < threshold <= 1 and 0 < recall < 1")
-    label, values = F.col(within) if within else F.lit(0), F.col(vector)
+    is_single = vectors.schema[vector].dataType.simpleString() == "array<float>"
+    label, values = F.col(within) if within else F.lit(0), F.col(vector) if is_single else F.col(vector).cast(_DOUBLES)
     finite = F.forall(values, lambda value: F.abs(value) < math.inf) & F.exists(values, lambda value: value != 0)
     usable = F.coalesce(finite & label.isNotNull() & F.col(key).isNotNull(), F.lit(False))
     family = F.concat_ws(" ", F.size(values), label.cast("string"))
