@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, documents, lowered, words_of
 from tests.support import assert_same_rows, rows_of
-from tillhouse.llm import pitman_yor, seating
+from tillhouse.llm import parcels, pitman_yor, seating, word_pairs
 from tillhouse.llm.parcels import Parcel, parcel
 from tillhouse.llm.perplexity import score_texts
 from tillhouse.llm.pitman_yor import LanguageModel, Prior, fit_language_model
@@ -110,6 +110,15 @@ def test_held_out_text_beats_the_baseline_and_shuffled_text_does_not(spark, mode
     assert ordered == [ordered[0]] * 3 and ordered[0][1] > 0.5 and unordered < 0
 
 
+def test_hubs_small_loads_and_other_partitions_change_no_score(spark, model, monkeypatch):
+    docs = documents(spark, HELD_OUT)
+    direct = rows_of(score_texts(docs, model), "doc_id", "score")
+    monkeypatch.setattr(word_pairs, "DIRECT_SLICES", 1)
+    monkeypatch.setattr(parcels, "LOAD", 100)
+    again = fit_language_model(documents(spark, TRAINING).repartition(5), burn_in=1, samples=2, slices=3)
+    assert_same_rows(rows_of(score_texts(docs, again), "doc_id", "score"), direct)
+
+
 def test_without_training_text_every_word_is_unknown(spark):
     nothing = documents(spark, [])
     blank = fit_language_model(nothing, burn_in=0, samples=1, slices=1)

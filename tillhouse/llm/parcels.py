@@ -1,7 +1,8 @@
 """Shuffling columns in compressed parcels instead of rows.
 
 A Spark row for every word pair of a corpus takes several times the room of its text. A parcel holds all that one
-task has for one receiver, column by column, in a few bytes per pair.
+task has for one receiver, column by column, in a few bytes per pair. Where receivers are so many that each would
+get next to nothing from a task, parcels go through hubs, which open them and pack them anew.
 """
 
 from __future__ import annotations
@@ -14,9 +15,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 SCHEMA = "receiver long, kind int, sweep int, total long, content array<binary>"
+# How many entries of parcels a task works on at once.
+LOAD = 1_000_000
 
 _ARROW_TYPES = (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.binary()))
 _WORDS = b"txt"
@@ -62,6 +66,32 @@ def parcel(receiver: int, kind: int, *columns: Values, sweep: int = 0, total: in
     return Parcel(int(receiver), int(kind), sweep, int(total), [_pack(column) for column in columns])
 
 
+def by_receiver(receivers: np.ndarray, hubs: int | None) -> Iterator[tuple[int, np.ndarray]]:
+    """Every receiver with the ascending positions that hold it.
+
+    With ``hubs``, a task addresses only so many hubs instead, each of which serves that share of the receivers for that
+    share of the tasks.
+    """
+    if hubs:
+        receivers = receivers % hubs + hubs * (TaskContext.get().partitionId() % hubs)
+    order = np.argsort(receivers.astype(np.min_scalar_type(receivers.max())), kind="stable")
+    for members in np.split(order, np.flatnonzero(np.diff(receivers[order])) + 1):
+        yield receivers[members[0]], members
+
+
+def loads(arrivals: Iterable[Parcel]) -> Iterator[list[list[Values]]]:
+    """The parcels, opened so many at a time that their totals make a bounded load."""
+    load, size = [], 0
+    for arrival in arrivals:
+        load.append(arrival.open())
+        size += arrival.total
+        if size >= LOAD:
+            yield load
+            load, size = [], 0
+    if load:
+        yield load
+
+
 def as_batches(parcels: Iterable[Parcel]) -> Iterator[pa.RecordBatch]:
     remaining = iter(parcels)
     while some := list(islice(remaining, _PARCELS_PER_BATCH)):

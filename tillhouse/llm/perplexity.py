@@ -29,6 +29,7 @@ from tillhouse.llm.pitman_yor import (
     PAIR_SAMPLE,
     PAIRS,
     PARENT_SAMPLE,
+    SUMS,
     TOKENS,
     WORD_COUNTS,
     LanguageModel,
@@ -43,7 +44,6 @@ from tillhouse.operators.joins import lookup
 SMOOTHING = 0.5
 
 _SUMS = "identity long, n_tokens long, n_known long, base_score double, score double"
-_SCORED_AT_ONCE = 1_000_000
 _NO_WORDS, _NO_NUMBERS = pa.array([], pa.binary()), np.zeros(0, dtype=np.int64)
 
 
@@ -51,14 +51,19 @@ _NO_WORDS, _NO_NUMBERS = pa.array([], pa.binary()), np.zeros(0, dtype=np.int64)
 class _Copies:
     """How many tasks serve a cell: ``usual``, or more for the ``crowded`` ones."""
 
-    cells: int
+    slices: int
     usual: int
     crowded: Mapping[int, int]
 
-    def receivers(self, cell: np.ndarray, identity: np.ndarray) -> np.ndarray:
-        copies = np.full(self.cells, self.usual, dtype=np.int32)
+    @property
+    def cells(self) -> int:
+        return self.slices**2
+
+    def receivers(self, pairs: Pairs, lots: np.ndarray) -> np.ndarray:
+        """For each pair, the copy of its cell that its text's lot picks."""
+        cell, copies = pairs.cells(self.slices), np.full(self.cells, self.usual, dtype=np.int32)
         copies[list(self.crowded)] = list(self.crowded.values())
-        return cell + self.cells * (identity % copies[cell])
+        return cell + self.cells * (lots % copies[cell])
 
 
 class _Cell:
@@ -112,64 +117,86 @@ def _scattered(identities: np.ndarray) -> np.ndarray:
     return (identities.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)).astype(np.int32)
 
 
-def _deal_tokens(slices: int, copies: _Copies, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def packed(chunk: pa.RecordBatch) -> Iterator[Parcel]:
-        (pairs, lengths), identities = word_pairs.tokenise(chunk["text"]), chunk["identity"].to_numpy()
-        text = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
-        for receiver, own in word_pairs.groups(copies.receivers(pairs.cells(slices), _scattered(identities)[text])):
-            texts, tokens = np.unique(text[own], return_counts=True)
-            yield parcel(receiver, TOKENS, *pairs.select(own), np.diff(identities[texts], prepend=0), tokens)
+def _token_parcels(
+    pairs: Pairs, identities: np.ndarray, lengths: np.ndarray, copies: _Copies, hubs: int | None
+) -> Iterator[Parcel]:
+    """Pack the pairs of some texts, each ``lengths`` long. Identities travel as the steps from one to the next."""
+    text = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
+    for receiver, own in parcels.by_receiver(copies.receivers(pairs, _scattered(identities)[text]), hubs):
+        texts, tokens = np.unique(text[own], return_counts=True)
+        steps = np.diff(identities[texts], prepend=0)
+        yield parcel(receiver, TOKENS, *pairs.select(own), steps, tokens, total=len(own))
+
 
-    for chunk in word_pairs.chunks(batches):
-        yield from parcels.as_batches(packed(chunk))
+def _token_loads(arrivals: Iterator[Parcel]) -> Iterator[tuple[Pairs, np.ndarray, np.ndarray]]:
+    for load in parcels.loads(arrivals):
+        pairs = word_pairs.concatenate([Pairs(*part[:-2]) for part in load])
+        yield pairs, *_joined([part[-2:] for part in load])
 
 
-def _loads(arrivals: Iterator[Parcel]) -> Iterator[list[tuple]]:
-    """The ``TOKENS`` parcels, opened a bounded number of tokens at a time."""
-    load, size = [], 0
-    for *columns, steps, tokens in map(Parcel.open, arrivals):
-        load.append((Pairs(*columns), steps.cumsum(), tokens))
-        size += tokens.sum()
-        if size >= _SCORED_AT_ONCE:
-            yield load
-            load, size = [], 0
-    if load:
-        yield load
+def _joined(load: Sequence[Sequence[np.ndarray]]) -> list[np.ndarray]:
+    """The identities and the other columns by text of several parcels."""
+    steps, *columns = zip(*load, strict=True)
+    return [np.concatenate([step.cumsum() for step in steps]), *map(np.concatenate, columns)]
 
 
-def _score_cell(
-    prior: Prior, train_tokens: int, samples: Sequence[ParentTotals], adders: int, _: int, arrivals: Iterator[Parcel]
-) -> Iterator[Parcel]:
-    received = defaultdict(list)
-    for kind, own in groupby(arrivals, lambda arrival: arrival.kind):
-        if kind != TOKENS:
-            received[kind] = [arrival.open() for arrival in own]
-            continue
-        cell = _Cell(prior, train_tokens, samples, received)
-        received.clear()
-        for load in _loads(own):
-            parts, identities, tokens = zip(*load, strict=True)
-            identities, tokens = np.concatenate(identities), np.concatenate(tokens)
-            measures = cell.measure(word_pairs.concatenate(parts))
-            sums = [tokens, *[np.add.reduceat(measure, tokens.cumsum() - tokens) for measure in measures]]
-            for adder, texts in word_pairs.groups(_scattered(identities) % adders):
-                yield parcel(adder, TOKENS, np.diff(identities[texts], prepend=0), *[column[texts] for column in sums])
-
-
-def _add_up(_: int, arrivals: Iterator[Parcel]) -> Iterator[pa.RecordBatch]:
-    steps, *columns = zip(*map(Parcel.open, arrivals), strict=True)
-    identities, position = np.unique(np.concatenate([step.cumsum() for step in steps]), return_inverse=True)
-    sums = [np.bincount(position, np.concatenate(parts)).astype(parts[0].dtype) for parts in columns]
-    yield pa.record_batch([identities, *sums], names=[field.split()[0] for field in _SUMS.split(",")])
+def _sum_parcels(columns: Sequence[np.ndarray], copies: _Copies, hubs: int | None) -> Iterator[Parcel]:
+    identities, *sums = columns
+    for adder, texts in parcels.by_receiver(_scattered(identities) % (copies.cells * copies.usual), hubs):
+        steps = np.diff(identities[texts], prepend=0)
+        yield parcel(adder, SUMS, steps, *[column[texts] for column in sums], total=len(texts))
+
+
+def _deal_tokens(texts: DataFrame, copies: _Copies, hubs: int | None) -> DataFrame:
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in word_pairs.chunks(batches):
+            pairs, lengths = word_pairs.tokenise(chunk["text"])
+            yield from parcels.as_batches(_token_parcels(pairs, chunk["identity"].to_numpy(), lengths, copies, hubs))
+
+    def forward(_: int, arrivals: Iterator[Parcel]) -> Iterator[Parcel]:
+        for load in _token_loads(arrivals):
+            yield from _token_parcels(*load, copies, None)
+
+    dealt = texts.mapInArrow(deal, parcels.SCHEMA)
+    return relay(dealt, forward) if hubs else dealt
+
+
+def _score_tokens(tokens: DataFrame, model: LanguageModel, copies: _Copies, hubs: int | None) -> DataFrame:
+    """Score the tokens in their cells, and add the cells' sums up to one row of ``_SUMS`` for each text."""
+    open_cell = partial(_Cell, model.prior, model.tokens, model.samples)
+
+    def score(_: int, arrivals: Iterator[Parcel]) -> Iterator[Parcel]:
+        received = defaultdict(list)
+        for kind, own in groupby(arrivals, lambda arrival: arrival.kind):
+            if kind != TOKENS:
+                received[kind] = [arrival.open() for arrival in own]
+                continue
+            cell = open_cell(received)
+            received.clear()
+            for pairs, identities, lengths in _token_loads(own):
+                sums = [np.add.reduceat(measure, lengths.cumsum() - lengths) for measure in cell.measure(pairs)]
+                yield from _sum_parcels([identities, lengths, *sums], copies, hubs)
+
+    def forward(_: int, arrivals: Iterator[Parcel]) -> Iterator[Parcel]:
+        for load in parcels.loads(arrivals):
+            yield from _sum_parcels(_joined(load), copies, None)
+
+    def add_up(_: int, arrivals: Iterator[Parcel]) -> Iterator[pa.RecordBatch]:
+        identities, *columns = _joined([arrival.open() for arrival in arrivals])
+        distinct, position = np.unique(identities, return_inverse=True)
+        sums = [np.bincount(position, column).astype(column.dtype) for column in columns]
+        yield pa.record_batch([distinct, *sums], names=[field.split()[0] for field in _SUMS.split(",")])
+
+    scored = relay(tokens.unionByName(_model_parcels(model, copies)), score)
+    return receive(relay(scored, forward) if hubs else scored, add_up, _SUMS)
 
 
 def _plan_copies(model: LanguageModel, size: int, task_bytes: int) -> _Copies:
     """Expect the texts' tokens to fall on the cells as the training tokens did."""
-    cells = model.slices**2
-    usual = max(1, math.ceil(size / cells / task_bytes))
+    usual = max(1, math.ceil(size / model.slices**2 / task_bytes))
     wanted = F.ceil(F.col("total") / max(model.tokens, 1) * size / task_bytes)
     crowded = of_kind(model.parcels, PAIRS).filter(wanted > 2 * usual).select("receiver", wanted)
-    return _Copies(cells, usual, dict(crowded.collect()))
+    return _Copies(model.slices, usual, dict(crowded.collect()))
 
 
 def _model_parcels(model: LanguageModel, copies: _Copies) -> DataFrame:
@@ -200,10 +227,8 @@ def score_texts(
     rows = stow(docs, identity=F.col(key).cast("long") if identifies else F.xxhash64(text), text=or_empty(text))
     texts = rows.select("identity", "text") if identifies else rows.select("identity", "text").distinct()
 
-    copies = _plan_copies(model, pitman_yor.text_bytes(rows), task_bytes)
-    tokens = texts.mapInArrow(partial(_deal_tokens, model.slices, copies), parcels.SCHEMA)
-    score = partial(_score_cell, model.prior, model.tokens, model.samples, copies.cells * copies.usual)
-    sums = receive(relay(tokens.unionByName(_model_parcels(model, copies)), score), _add_up, _SUMS)
+    copies, hubs = _plan_copies(model, pitman_yor.text_bytes(rows), task_bytes), word_pairs.hubs_for(model.slices)
+    sums = _score_tokens(_deal_tokens(texts, copies, hubs), model, copies, hubs)
     return unstow(
         lookup(rows.drop("text"), sums, "identity"),
         **{name: F.col(name) for name in sums.columns[1:]},

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import astuple, dataclass
 from functools import partial
 from itertools import count, islice
@@ -31,8 +31,6 @@ from tillhouse.session import materialize, short_lived_shuffles
 CELL_BYTES = 16_000_000
 MIN_SLICES = 8
 
-_MERGED_AT_ONCE = 1_000_000
-
 # The kinds of parcels, in the order in which a receiver reads them.
 (
     CONTEXT_COUNTS,  # words, how often each is a context, and of how many dishes
@@ -47,7 +45,8 @@ _MERGED_AT_ONCE = 1_000_000
     CONTEXT_TABLES,  # contexts, and their tables in a cell beyond one for each dish
     WORD_TABLES,  # the same by word
     TOKENS,  # pairs to be scored, with the keys of their texts and the number of pairs for each
-) = range(12)
+    SUMS,  # the keys of texts, and what one cell adds to their counts and scores
+) = range(13)
 
 
 @dataclass(frozen=True)
@@ -111,25 +110,38 @@ def _sums(number: np.ndarray, amounts: np.ndarray | None, size: int) -> np.ndarr
     return np.bincount(number, amounts, size).astype(np.int64)
 
 
-def _deal_pairs(slices: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in word_pairs.chunks(batches):
-        pairs, counts = word_pairs.tokenise(chunk["text"])[0].counted()
-        by_cell = word_pairs.groups(pairs.cells(slices))
-        yield from parcels.as_batches(parcel(cell, PAIRS, *pairs.select(own), counts[own]) for cell, own in by_cell)
+def _merged(parts: Sequence[Sequence]) -> tuple[Pairs, np.ndarray]:
+    """The distinct pairs of opened ``PAIRS`` parcels, and their counts."""
+    pairs = word_pairs.concatenate([Pairs(*part[:-1]) for part in parts])
+    return pairs.counted(np.concatenate([part[-1] for part in parts]))
+
+
+def _pair_parcels(pairs: Pairs, counts: np.ndarray, slices: int, hubs: int | None) -> Iterator[Parcel]:
+    for receiver, own in parcels.by_receiver(pairs.cells(slices), hubs):
+        yield parcel(receiver, PAIRS, *pairs.select(own), counts[own], total=len(own))
+
+
+def _deal_pairs(texts: DataFrame, slices: int) -> DataFrame:
+    """The pairs of all texts, counted chunk by chunk, in parcels for their cells."""
+    hubs = word_pairs.hubs_for(slices)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in word_pairs.chunks(batches):
+            yield from parcels.as_batches(_pair_parcels(*word_pairs.tokenise(chunk["text"])[0].counted(), slices, hubs))
+
+    def forward(_: int, arrivals: Iterator[Parcel]) -> Iterator[Parcel]:
+        for load in parcels.loads(arrivals):
+            yield from _pair_parcels(*_merged(load), slices, None)
+
+    dealt = texts.mapInArrow(deal, parcels.SCHEMA)
+    return relay(dealt, forward) if hubs else dealt
 
 
 def _count_cell(slices: int, cell: int, arrivals: Iterator[Parcel]) -> Iterator[Parcel]:
-    def merged(parts: list[tuple[Pairs, np.ndarray]]) -> tuple[Pairs, np.ndarray]:
-        all_pairs, all_times = zip(*parts, strict=True)
-        return word_pairs.concatenate(all_pairs).counted(np.concatenate(all_times))
-
-    held, waiting = [], 0
-    for *columns, times in map(Parcel.open, arrivals):
-        held.append((Pairs(*columns), times))
-        waiting += len(times)
-        if waiting > max(_MERGED_AT_ONCE, len(held[0][1])):
-            held, waiting = [merged(held)], 0
-    pairs, counts = merged(held)
+    so_far = []
+    for load in parcels.loads(arrivals):
+        pairs, counts = _merged([*so_far, *load])
+        so_far = [[*pairs, counts]]
     yield parcel(cell, PAIRS, *pairs, counts, total=counts.sum())
     if (counts > 1).any():
         yield parcel(cell, REPEATED_PAIRS, *pairs.select(counts > 1), counts[counts > 1])
@@ -152,7 +164,7 @@ def _count_slice(number: int, arrivals: Iterator[Parcel]) -> Iterator[Parcel]:
     for arrival in arrivals:
         parts = held[arrival.kind]
         parts.append(arrival.open())
-        if sum(len(part[0]) for part in parts[1:]) > max(_MERGED_AT_ONCE, len(parts[0][0])):
+        if sum(len(part[0]) for part in parts[1:]) > max(parcels.LOAD, len(parts[0][0])):
             parts[:] = [merged(parts)]
     for kind, parts in held.items():
         columns = merged(parts)
@@ -250,8 +262,7 @@ def fit_language_model(
     slices = slices or max(MIN_SLICES, math.ceil(math.sqrt(text_bytes(texts) / CELL_BYTES)))
 
     with short_lived_shuffles(docs.sparkSession):
-        dealt = texts.mapInArrow(partial(_deal_pairs, slices), parcels.SCHEMA)
-        cells = materialize(relay(dealt, partial(_count_cell, slices)))
+        cells = materialize(relay(_deal_pairs(texts, slices), partial(_count_cell, slices)))
         vocabulary = materialize(relay(of_kind(cells, CONTEXT_COUNTS, WORD_COUNTS), _count_slice))
         tokens, words = _totals(cells.unionByName(vocabulary), PAIRS, WORD_COUNTS)
         chain = _sweeps(cells, vocabulary, words, slices, prior, seed)

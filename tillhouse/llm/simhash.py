@@ -74,7 +74,7 @@ def near_pairs(
     # The counters start so high that they overflow exactly when a distance exceeds the radius.
     head_start = 2**digits - 1 - radius
     # A bucket agrees in whole bands, so planes are taken from all over the word in turn.
-    rounds = np.arange(BITS, dtype=np.uint64).reshape(_PLANES_BETWEEN_CHECKS, -1).T
+    plane_groups = np.arange(BITS, dtype=np.uint64).reshape(_PLANES_BETWEEN_CHECKS, -1).T
     asking = np.flatnonzero(first < last)
     for offset in range(0, len(asking), _QUERIES_AT_ONCE):
         rows = asking[offset : offset + _QUERIES_AT_ONCE]
@@ -84,7 +84,7 @@ def near_pairs(
         low, high = (np.clip(edge[query] - word * BITS, 0, BITS) for edge in (first, last))
         exceeded = ~_LANES_FROM[low] | _LANES_FROM[high]
         counters = [np.full(len(query), _ALL if head_start >> digit & 1 else 0, np.uint64) for digit in range(digits)]
-        for bits in rounds:
+        for bits in plane_groups:
             asked = fingerprints[query]
             for bit in bits:
                 carry = planes[bit][word] ^ (asked >> bit & np.uint64(1)) * _ALL

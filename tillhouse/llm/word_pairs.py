@@ -15,6 +15,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# A task reaches all cells of a grid with up to so many slices directly.
+DIRECT_SLICES = 32
+
 _CHUNK_BYTES = 12_000_000
 
 
@@ -51,6 +54,10 @@ class Pairs(NamedTuple):
         return row[self.context] * slices + column[self.word]
 
 
+def hubs_for(slices: int) -> int | None:
+    return slices if slices > DIRECT_SLICES else None
+
+
 def _slice_numbers(words: pa.Array, slices: int) -> np.ndarray:
     return (np.fromiter(map(zlib.crc32, words.to_numpy(zero_copy_only=False)), np.int64) % slices).astype(np.int32)
 
@@ -102,10 +109,3 @@ def tokenise(texts: pa.Array) -> tuple[Pairs, np.ndarray]:
     tokens = pc.ascii_split_whitespace(ended)
     words, word = sorted_dictionary(tokens.flatten().cast(pa.binary()))
     return Pairs(words, words, np.roll(word, 1), word), tokens.value_lengths().to_numpy()
-
-
-def groups(labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Every label with the ascending positions that hold it."""
-    order = np.argsort(labels.astype(np.min_scalar_type(labels.max())), kind="stable")
-    for members in np.split(order, np.flatnonzero(np.diff(labels[order])) + 1):
-        yield labels[members[0]], members
