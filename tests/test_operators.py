@@ -55,14 +55,14 @@ def test_balances_of_a_key_that_spans_many_slices(spark, many_slices, amounts):
 
 @pytest.mark.parametrize("opening", [0, 40, 10**6])
 @pytest.mark.parametrize("amounts", [[-1, -1, 3], [-1, -1, -1, 2], [-1, -6, 9]], ids=str)
-def test_a_refused_adjustment_in_every_slice_takes_few_rounds(spark, many_slices, opening, amounts):
+def test_a_refused_adjustment_in_every_slice_takes_few_passes(spark, many_slices, opening, amounts):
     dice = random.Random(3)
     changes = [-(10**8) if step % 150 == 75 else dice.choice(amounts) for step in range(4800)]
     rows = [("a", step, opening, change) for step, change in enumerate(changes)]
     sliced = sorted_slices(small_frame(spark, rows, "key string, step int, opening long, change long"), ["key", "step"])
-    with mock.patch.object(balances, "_describe_again", wraps=balances._describe_again) as further_rounds:
+    with mock.patch.object(balances, "_describe_again", wraps=balances._describe_again) as further_passes:
         actual = rows_of(add_balances(sliced, "key", "opening", "change", "before"), "step", "before")
-    assert actual == list(enumerate(balances_before(opening, changes))) and further_rounds.call_count <= 1
+    assert actual == list(enumerate(balances_before(opening, changes))) and further_passes.call_count <= 1
 
 
 def test_a_slice_that_inherits_a_balance_outside_its_ranges_is_read_again(spark, many_slices, monkeypatch):
@@ -70,9 +70,9 @@ def test_a_slice_that_inherits_a_balance_outside_its_ranges_is_read_again(spark,
     changes = random.Random(5).choices([-10, -20, -3, 10, 11], k=300)
     rows = [("a", step, 7, change) for step, change in enumerate(changes)]
     sliced = sorted_slices(small_frame(spark, rows, "key string, step int, opening long, change long"), ["key", "step"])
-    with mock.patch.object(balances, "_describe_again", wraps=balances._describe_again) as further_rounds:
+    with mock.patch.object(balances, "_describe_again", wraps=balances._describe_again) as further_passes:
         actual = rows_of(add_balances(sliced, "key", "opening", "change", "before"), "step", "before")
-    assert actual == list(enumerate(balances_before(7, changes))) and further_rounds.called
+    assert actual == list(enumerate(balances_before(7, changes))) and further_passes.called
 
 
 def test_no_pair_is_made_for_a_rare_item(spark):

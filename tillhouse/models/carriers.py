@@ -27,7 +27,7 @@ def fastest_carrier_routes(spark: SparkSession, source: Source) -> DataFrame:
 
     A leg is usable if its days and capacity are above 0, and the capacity of both its depots too. Of equally fast
     chains the one with the fewest legs wins, and then the one with the lowest leg ids. ``capacity`` is that of the
-    chain's narrowest leg or depot. Each round extends by one leg the chains that the round before improved.
+    chain's narrowest leg or depot. Each step extends by one leg the chains that the step before improved.
     """
     shop = Shop.open(spark, source)
     depots = shop["depots"].filter(F.col("capacity") > 0)
