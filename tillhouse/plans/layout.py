@@ -75,7 +75,7 @@ def _directory(store: Store) -> DataFrame:
 
 def _read_shares(store: Store, directory: DataFrame) -> DataFrame:
     """Try every kind of lookup on one arbitrary entry of each table, and measure the share of its rows that is read."""
-    lookups, entry = Lookups(Shop(store.spark, store=store)), F.struct("lookup_value", "month")
+    lookups, entry = Lookups(Shop(store.spark, tables=store)), F.struct("lookup_value", "month")
     ticket = F.when(F.col("lookup_value").isNotNull() & F.col("month").isNotNull(), F.xxhash64(entry))
     tables = directory.groupBy("table_name").agg(F.sum("row_count"), F.min_by(entry, ticket))
 

@@ -221,7 +221,7 @@ def read_records(spark: SparkSession, paths: Mapping[str, str], only: Sequence[s
     """
     lines = _Lines(spark, paths, only)
     records = _as_records(lines.numbered(may_join=False), F.col("line_no").cast(INT))
-    if not lines.tables_to_join:
+    if not lines.has_odd_lines:
         return records
     counted = _over_earlier_lines(materialize(_join_damaged(lines.numbered(may_join=True))), {"before": F.lit(1)}, {})
     return records.unionByName(_as_records(counted, (F.col("before") + 1).cast(INT)))

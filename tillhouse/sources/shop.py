@@ -28,21 +28,15 @@ def has_valid_amounts() -> Column:
 class Shop:
     """Gives each table of ``schema.TABLES`` by name: ``shop["order_items"]``.
 
-    Tables come from ``tables``, or else from the ``store`` or from ``<folder>/<name>.parquet``, which is read with
-    its declared schema.
+    Tables come from ``tables`` or else from ``<folder>/<name>.parquet``, read with their declared schemas.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str | None = None,
-        tables: Mapping[str, DataFrame] | None = None,
-        store: Store | None = None,
+        self, spark: SparkSession, folder: str | None = None, tables: Mapping[str, DataFrame] | Store | None = None
     ):
         self.spark = spark
         self._folder = folder and Folder(spark, folder)
-        self._given = dict(tables or {})
-        self._store = store
+        self._store, self._given = (tables, {}) if isinstance(tables, Store) else (None, dict(tables or {}))
         self._shared: dict[Hashable, object] = {}
         self._locks: dict[Hashable, threading.Lock] = {}
         self._reused: set[Callable] = set()
@@ -54,11 +48,13 @@ class Shop:
             return source
         if not Folder(spark, source).exists(VERSIONS):
             return cls(spark, str(source))
-        return cls(spark, store=Store(spark, source))
+        return cls(spark, tables=Store(spark, source))
 
     def with_tables(self, **tables: DataFrame) -> Shop:
         """The same shop with some tables replaced."""
-        return Shop(self.spark, self._folder and self._folder.path, {**self._given, **tables}, self._store)
+        changed = Shop(self.spark, self._folder and self._folder.path, self._store)
+        changed._given = {**self._given, **tables}
+        return changed
 
     def __contains__(self, name: str) -> bool:
         if name in self._given or self._is_stored(name):
