@@ -23,7 +23,6 @@ from tillhouse.llm.product_code import ProductCode, design_code, unit
 from tillhouse.llm.tiles import into_tiles, merge_roots, whole_tiles
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import lookup, many_to_many
-from tillhouse.operators.ranking import top_per_key
 from tillhouse.session import materialize
 
 THRESHOLD = 0.93
@@ -97,7 +96,8 @@ def _gather_balls(points: DataFrame, threshold: float, crowd: int) -> tuple[Data
     if crowds.isEmpty():
         return alone.select(*_BALL), alone
 
-    drawn = top_per_key(lookup(points, crowds, home, "left_semi"), home, crowd, ["digest"])
+    # About ``crowd`` points place each pivot. Every point of the crowd is then measured against it.
+    drawn = lookup(points, crowds, home).filter(F.pmod(F.xxhash64("digest"), "count") < crowd)
     samples = drawn.groupBy(*home).agg(F.sort_array(F.collect_list("vector")).alias("sample"))
     pivots = materialize(samples.select(*home, _centre("sample").cast(points.schema["vector"].dataType).alias("pivot")))
     measured = lookup(points, pivots, home).withColumn("radius", F.acos(_cosine("vector", "pivot")) + _MARGIN)

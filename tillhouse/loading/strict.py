@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import small_frame, union_all
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import flag_matches, lookup
 from tillhouse.quality.rules import DUPLICATE, INVALID, ORPHAN, is_accepted, reject_invalid, reject_orphans, tidied
 from tillhouse.schema import CUSTOMERS, LOAD_TIERS, LONG, PERSON, Table
 from tillhouse.session import in_parallel, materialize
@@ -28,16 +28,10 @@ class Sifted:
     rejected: Part
 
 
-def _keep_first(rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
-    """Mark all but the smallest row of each key as duplicates; None if no key is repeated.
-
-    Only the rows of repeated keys are shuffled, and equal ones are counted rather than listed.
-    """
-    repeated = materialize(rows.groupBy(*key).count().filter(F.col("count") > 1).select(*key))
-    if repeated.isEmpty():
-        return None
+def _keep_first(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Mark all but the smallest row of each key as duplicates. Equal rows are counted rather than listed."""
     whole = F.struct(*rows.columns)
-    variants = lookup(rows, repeated, key, "left_semi").groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    variants = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
     firsts = variants.groupBy(*key).agg(F.min(whole).alias("first"))
     surplus = lookup(variants, firsts, key).select(
         *rows.columns,
@@ -45,23 +39,34 @@ def _keep_first(rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
         F.lit(DUPLICATE).alias("outcome"),
         (F.col("copies") - (whole == F.col("first")).cast(LONG)).alias("copies"),
     )
-    kept = lookup(rows, repeated, key, "left_anti").unionByName(firsts.select("first.*"))
-    return surplus.filter(F.col("copies") > 0).unionByName(kept, allowMissingColumns=True)
+    return surplus.filter(F.col("copies") > 0).unionByName(firsts.select("first.*"), allowMissingColumns=True)
 
 
-def _sift(shop: Shop, store: Store, table: Table, parents: Mapping[str, DataFrame], one_row_per_person: bool) -> Sifted:
-    judged = reject_orphans(reject_invalid(tidied(shop[table.name], table), table), table, parents)
-    labelled = judged.select(*table.columns, "reason", "outcome", F.lit(1).cast(LONG).alias("copies"))
-    kept, *rejected = store.write_split(table.name, labelled, is_accepted())
+def _repeated_keys(rows: DataFrame, table: Table, one_row_per_person: bool) -> list[DataFrame]:
+    """For each of the table's keys that some rows share, the values that they do."""
     keys = [table.key] if table.key else []
     if table == CUSTOMERS and one_row_per_person:
         keys.append((PERSON,))
-    for key in keys:
-        marked = _keep_first(kept.narrowed(table.columns).read(shop.spark), key)
-        if marked is not None:
-            kept, duplicates = store.write_split(table.name, marked, is_accepted())
-            rejected.append(duplicates)
-    return Sifted(kept.narrowed(table.columns), Part.combined(rejected))
+    repeated = [materialize(rows.groupBy(*key).count().filter(F.col("count") > 1).select(*key)) for key in keys]
+    return [values for values in repeated if not values.isEmpty()]
+
+
+def _sift(shop: Shop, store: Store, table: Table, parents: Mapping[str, DataFrame], one_row_per_person: bool) -> Sifted:
+    """Write every row once. Only those of repeated keys are set apart, and read again to pick the ones to keep."""
+    rows, is_contested = tidied(shop[table.name], table), F.col("is_contested")
+    repeated = _repeated_keys(rows, table, one_row_per_person)
+    judged = reject_orphans(reject_invalid(rows, table), table, parents).withColumn("is_contested", F.lit(False))
+    for values in repeated:
+        flagged = flag_matches(judged, values, "is_repeated")
+        judged = flagged.withColumn("is_contested", is_contested | F.col("is_repeated")).drop("is_repeated")
+    labelled = judged.select(*table.columns, "reason", "outcome", F.lit(1).cast(LONG).alias("copies"), "is_contested")
+    contested, kept, broken = store.write_split(table.name, labelled, is_accepted() & is_contested, is_accepted())
+    rejected = [broken.narrowed(labelled.columns[:-1])]
+    for values in repeated:
+        marked = _keep_first(contested.narrowed(table.columns).read(shop.spark), values.columns)
+        contested, duplicates = store.write_split(table.name, marked, is_accepted())
+        rejected.append(duplicates)
+    return Sifted(Part.combined([kept, contested]).narrowed(table.columns), Part.combined(rejected))
 
 
 def sift_tables(shop: Shop, store: Store, one_row_per_person: bool = True) -> dict[str, Sifted]:
