@@ -22,9 +22,9 @@ def _work(config: pytest.Config, modules: Modules, parent: Connection) -> None:
     capture.stop_global_capturing()
     capture.start_global_capturing()
     while True:
-        number = parent.recv()
-        # Announcing a test of another module as the next one keeps the session's fixtures, and so Spark, alive.
-        for test, following in zip(modules[number], [*modules[number][1:], modules[number - 1][0]], strict=True):
+        tests = modules[parent.recv()]
+        # Announcing the session as what comes next tears down all but its own fixtures, and so keeps Spark alive.
+        for test, following in zip(tests, [*tests[1:], tests[0].session], strict=True):
             reports = runtestprotocol(test, log=False, nextitem=following)
             parent.send([config.hook.pytest_report_to_serializable(config=config, report=one) for one in reports])
         parent.send(None)
@@ -36,6 +36,8 @@ def run_side_by_side(session: pytest.Session) -> bool | None:
     count = min(int(os.environ.get("TEST_WORKERS", min(4, os.cpu_count() // 2))), len(modules))
     if count < 2 or session.testsfailed or config.option.collectonly or not hasattr(os, "fork"):
         return None
+    # Pytest empties the base of its temporary folders on first use, which must happen before any worker writes there.
+    config._tmp_path_factory.getbasetemp()
     context, waiting, workers = multiprocessing.get_context("fork"), list(range(len(modules))), {}
     for _ in range(count):
         own_end, other_end = context.Pipe()
