@@ -277,6 +277,13 @@ def test_two_stray_quotes_swallow_nothing_and_old_files_are_not_read_again(spark
     assert rows_of(receive_csv_files(spark, str(tmp_path / "inbox"), output_dir)) == counts
 
 
+def test_an_overlong_text_with_one_line_break_stays_one_record(spark, tmp_path):
+    records = ["header", f'a,1,"{"x" * 40}\n{"y" * 40}",QB', "b,2,Plain,QB"]
+    (tmp_path / "1.csv").write_text("\n".join(records))
+    found = read_records(spark, {"sellers": str(tmp_path)})
+    assert rows_of(found, "record_no", "record_text") == list(enumerate(records, 1))
+
+
 def test_a_working_copy_has_the_sources_orders_beside_placed_ones_and_outlives_the_source(spark, tmp_path, output_dir):
     parties = {"customer_id": "c", "seller_id": "s", "product_id": "a", "price": 1, "freight_value": 1}
     folder = write_shop(

@@ -133,7 +133,8 @@ def _links(lines: DataFrame) -> DataFrame:
             "line_no",
             (F.length(value) + 1).alias("length"),
             (F.length(F.replace(value, F.lit('""'), F.lit('"'))) + 1).alias("unquoted_length"),
-            F.when(value.rlike(_OPENS), _room_in_open_field() - length_of(_OPENS) - 1).alias("room_left"),
+            F.when(value.rlike(_OPENS), _room_in_open_field()).alias("room"),
+            (length_of(_OPENS) + 1).alias("room_used"),
             F.when(~value.rlike(rf"\A{_QUOTED_TEXT}\z"), length_of(rf"\A({_QUOTED_TEXT})")).alias("ends_field_after"),
             (~value.rlike(_STAYS_OPEN)).alias("ends_record"),
             value.rlike(_CLOSES).alias("closes"),
@@ -143,15 +144,17 @@ def _links(lines: DataFrame) -> DataFrame:
     quoted = materialize(_over_earlier_lines(measured, offsets, {}).dropna(subset="ends_field_after"))
 
     field_end = F.col("unquoted_offset") + F.col("ends_field_after")
-    field_limit = F.col("unquoted_offset") + F.col("unquoted_length") + F.col("room_left")
-    opener = F.when(F.col("ends_record"), F.struct("line_no", "offset", field_limit.alias("field_limit")))
+    field_limit = F.col("unquoted_offset") + F.col("unquoted_length") + F.col("room") - F.col("room_used")
+    opener = F.when(F.col("ends_record"), F.struct("line_no", "offset", "room", field_limit.alias("field_limit")))
+    swallows_nothing = (F.col("opener.room") > 0) & (F.col("line_no") == F.col("opener.line_no") + 1)
+    fits = (field_end <= F.col("opener.field_limit")) | swallows_nothing
     is_short = F.col("offset") + F.col("length") - F.col("opener.offset") <= MAX_JOINED_CHARACTERS
     closer = F.when(F.col("ends_record") & F.col("closes") & is_short, F.struct("line_no", "split"))
     return (
         _over_earlier_lines(quoted, {}, {"opener": opener})
         .filter(F.col("opener.field_limit").isNotNull())
         .groupBy("file_name", F.col("opener.line_no").alias("first_line"))
-        .agg(F.max(closer).alias("closer"), F.bool_or(field_end <= F.col("opener.field_limit")).alias("fits"))
+        .agg(F.max(closer).alias("closer"), F.bool_or(fits).alias("fits"))
         .filter(F.col("closer").isNotNull() & F.col("fits"))
         .select("file_name", "first_line", "closer.*")
     )
@@ -217,7 +220,8 @@ def read_records(spark: SparkSession, paths: Mapping[str, str], only: Sequence[s
     """The unparsed records of each table's file or folder, or ``only`` of some of its files, which may be damaged.
 
     Several lines make one record only if they are properly quoted as a whole, and if the field that the first leaves
-    open is text within its declared length. So a stray quote or a cut-off record doesn't swallow the records after it.
+    open is text that ends on the next line or within its declared length. So a stray quote or a cut-off record doesn't
+    swallow the records after it.
     """
     lines = _Lines(spark, paths, only)
     records = _as_records(lines.numbered(may_join=False), F.col("line_no").cast(INT))
