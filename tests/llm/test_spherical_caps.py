@@ -56,7 +56,10 @@ def test_pairs_at_the_threshold_are_found_and_none_below_it(spark):
     assert links[:600].mean() >= 0.96 and links.max() == 1 and not links[600:1200].any()
 
 
-def test_crowds_and_chains_get_the_links_of_all_pairs(spark):
+def test_crowds_and_chains_get_the_links_of_all_pairs_over_several_shifts(spark, monkeypatch):
+    tiled = mock.Mock(wraps=spherical_caps.into_tiles)
+    monkeypatch.setattr(spherical_caps, "into_tiles", tiled)
+    monkeypatch.setattr(spherical_caps, "SHIFT_ROWS", 15_000)
     draw = np.random.default_rng(3)
     centre, plane = unit(draw.normal(size=(1, 32))), np.linalg.qr(draw.normal(size=(32, 2)))[0].T
     chain = np.array([[math.cos(step / 5), math.sin(step / 5)] for step in range(12)]) @ plane
@@ -66,6 +69,7 @@ def test_crowds_and_chains_get_the_links_of_all_pairs(spark):
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "300"}):
         found = embedding_groups(frame(spark, vectors, labels), within="label", recall=0.9999, block_rows=40, crowd=8)
     assert rows_of(found) == all_pairs(vectors, labels)
+    assert tiled.call_count > 1 and all(call.args[0].count() < 20_000 for call in tiled.call_args_list)
 
 
 def test_a_huge_group_of_near_copies_is_not_compared_pair_by_pair(spark):

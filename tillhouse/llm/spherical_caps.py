@@ -4,6 +4,9 @@ Equal vectors are first made one weighted *point*, and a crowd of nearly equal p
 is so narrow that all its members are linked. By the triangle inequality its pivot also settles their links to anything
 that isn't near the threshold, so a huge group of near copies costs no more than its rows. Only the borderline cases are
 compared member by member.
+
+A vector travels to every filter that it passes, and those are dozens. So the filters are served in several *shifts*,
+each of which releases its shuffle files before the next begins, and only a few copies lie on disk at any time.
 """
 
 from __future__ import annotations
@@ -22,14 +25,18 @@ from tillhouse.functions.arithmetic import or_zero
 from tillhouse.llm.product_code import ProductCode, design_code, unit
 from tillhouse.llm.tiles import into_tiles, merge_roots, whole_tiles
 from tillhouse.operators.components import connected_components
+from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import lookup, many_to_many
-from tillhouse.session import materialize
+from tillhouse.session import materialize, short_lived_shuffles
 
 THRESHOLD = 0.93
 RECALL = 0.98
 BLOCK_ROWS = 512
 # So many points with the same nearest filter are a crowd.
 CROWD = 64
+# A shift shuffles about so many copies of the vectors, or so many rows if that is more: fewer aren't worth a job.
+SHIFT_COPIES = 4
+SHIFT_ROWS = 5_000_000
 
 _BUCKET = ["family", "filter"]
 _BALL = ["ball", "weight", "radius", "family", "vector"]
@@ -146,6 +153,11 @@ def _compare_tiles(threshold: float, batches: Iterator[pa.RecordBatch]) -> Itera
         yield from pa.concat_tables([sure, undecided]).to_batches()
 
 
+def _shifts(decoded: DataFrame) -> int:
+    balls, copies = decoded.agg(F.count("*"), F.sum(F.size("filters"))).first()
+    return math.ceil((copies or 1) / max(SHIFT_COPIES * balls, SHIFT_ROWS))
+
+
 def _compare_balls(balls: DataFrame, code: ProductCode, threshold: float, block_rows: int) -> DataFrame:
     """Compare the balls that share a filter, into rows that tie a ``ball`` to an ``other`` and count each link once.
 
@@ -155,9 +167,15 @@ def _compare_balls(balls: DataFrame, code: ProductCode, threshold: float, block_
     keyed = decoded.select("*", F.posexplode("filters").alias("position", "filter"))
     keyed = keyed.withColumn("earlier", F.slice("filters", 1, F.col("position"))).drop("filters", "position")
     schema = balls.select("ball", "ball", "weight").toDF("ball", "other", "links").schema.toNullable()
-    found = into_tiles(keyed, _BUCKET, "ball", block_rows).mapInArrow(partial(_compare_tiles, threshold), schema)
-    by_pair = found.groupBy("ball", "other", F.col("links").isNull().alias("is_borderline"))
-    return materialize(by_pair.agg(F.sum("links").alias("links")))
+    shifts = _shifts(decoded)
+
+    def compare(shift: int) -> DataFrame:
+        served = keyed.filter(F.pmod(F.xxhash64(*_BUCKET), shifts) == shift)
+        found = into_tiles(served, _BUCKET, "ball", block_rows).mapInArrow(partial(_compare_tiles, threshold), schema)
+        by_pair = found.groupBy("ball", "other", F.col("links").isNull().alias("is_borderline"))
+        return materialize(by_pair.agg(F.sum("links").alias("links")))
+
+    return union_all(map(compare, range(shifts)))
 
 
 def _compare_members(borderline: DataFrame, points: DataFrame, threshold: float) -> DataFrame:
@@ -221,8 +239,9 @@ def embedding_groups(
 
     copies = rows.dropna(subset="digest").groupBy("digest", "family", "vector")
     points = copies.agg(F.min("vec_id").alias("node"), F.count("*").alias("weight"))
-    points = materialize(points.withColumn("nearest", _nearest_filter(code)))
-    grouped = _group_points(points, code, threshold, block_rows, crowd)
+    with short_lived_shuffles(vectors.sparkSession):
+        points = materialize(points.withColumn("nearest", _nearest_filter(code)))
+        grouped = _group_points(points, code, threshold, block_rows, crowd)
     component = F.coalesce("component_id", "vec_id")
     return lookup(rows.select("vec_id", "digest"), grouped, "digest", "left").select(
         "vec_id",
