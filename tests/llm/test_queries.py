@@ -72,7 +72,7 @@ def test_all_token_ids_decode_to_their_text(results, texts):
 
 def test_secret_digests(results, texts):
     def digest(text: str) -> tuple:
-        spans = plain_strong_spans(text)
+        spans = plain_strong_spans(text, group=0)
         listed, kinds = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans), [span[0] for span in spans]
         return *map(kinds.count, ("assign", "access", "hex")), hashlib.sha256(listed.encode()).hexdigest()
 

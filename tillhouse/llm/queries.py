@@ -15,7 +15,7 @@ from tillhouse.llm.mixing import plan_mixture
 from tillhouse.llm.perplexity import score_texts
 from tillhouse.llm.pitman_yor import fit_language_model
 from tillhouse.llm.quality_rules import apply_quality_rules, learn_quality_rules
-from tillhouse.llm.secrets import STRONG_DETECTORS, scan_secrets
+from tillhouse.llm.secrets import DETECTORS, STRONG_DETECTORS, scan_secrets
 from tillhouse.llm.sentence_pieces import SentencePieces
 from tillhouse.llm.sharding import assign_shards
 from tillhouse.llm.simhash import near_duplicate_groups
@@ -65,10 +65,19 @@ def token_ids(spark: SparkSession, folder: str, model_path: str | None = None) -
 
 
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
-    """Where every document holds credentials: counts and a digest of the unmistakable ones, and all spans."""
+    """Where every document holds credentials: counts and a digest of the unmistakable ones, and all spans.
+
+    An unmistakable one is listed as its whole match, so an assignment starts at its name.
+    """
+    kinds = F.lit([detector.kind for detector in DETECTORS])
+
+    def entry(span: Column) -> Column:
+        start = F.when(span.strong, span.match_start).otherwise(span.start)
+        label = F.concat_ws(":", span.kind, start, span.end)
+        return F.struct(start.alias("start"), F.array_position(kinds, span.kind).alias("kind"), label.alias("label"))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+        return F.array_join(F.sort_array(F.transform(spans, entry))["label"], ",")
 
     def count(kind: str) -> Column:
         return F.size(F.filter("secrets", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")

@@ -78,7 +78,9 @@ SCOPE_BREAK = r"\n(?=[\x20\t\r]*+\n|\[[^\[\]\n]++\]|---)"
 REACH = 256
 
 _TEXT = "text_key"
-_SPAN = "struct<kind:string,role:string,strong:boolean,start:long,end:long,byte_start:long,byte_end:long>"
+_SPAN = (
+    "struct<kind:string,role:string,strong:boolean,start:long,end:long,byte_start:long,byte_end:long,match_start:long>"
+)
 
 
 def _is_suspect(detectors: Sequence[Detector]) -> Column:
@@ -92,11 +94,12 @@ def _is_suspect(detectors: Sequence[Detector]) -> Column:
 
 
 def _strides(lead: str, value: str) -> Column:
-    """Every match's value, beside the stride to it: the text from the previous match's end to its own."""
-    pattern = F.lit(rf"\G(?s:.*?){lead}({value})")
+    """Every whole match and its value, beside the stride to it: the text from the previous match's end to its own."""
+    pattern = F.lit(rf"\G(?s:.*?)({lead}({value}))")
     return F.arrays_zip(
         F.regexp_extract_all("text", pattern, 0).alias("stride"),
-        F.regexp_extract_all("text", pattern, 1).alias("value"),
+        F.regexp_extract_all("text", pattern, 1).alias("whole"),
+        F.regexp_extract_all("text", pattern, 2).alias("value"),
     )
 
 
@@ -111,6 +114,7 @@ def _candidates(texts: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
             "detector",
             "match_no",
             F.length("match.stride").alias("stride"),
+            F.length("match.whole").alias("match_length"),
             F.length("match.value").alias("length"),
             F.octet_length("match.stride").alias("byte_stride"),
             F.octet_length("match.value").alias("byte_length"),
@@ -127,7 +131,7 @@ def _candidates(texts: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
     return (
         strides.withColumns({"end": F.sum("stride").over(so_far), "byte_end": F.sum("byte_stride").over(so_far)})
         .withColumns({"start": F.col("end") - F.col("length"), "byte_start": F.col("byte_end") - F.col("byte_length")})
-        .withColumns({"scope": breaks_before, **described})
+        .withColumns({"match_start": F.col("end") - F.col("match_length"), "scope": breaks_before, **described})
         .filter(F.col("length") >= F.col("min_length"))
     )
 
@@ -158,7 +162,7 @@ def _spans(candidates: DataFrame, reach: int) -> DataFrame:
     """Each text's reported ``spans``. A weak one is left out where an earlier detector has the very same span."""
     reported = candidates.filter("strong").unionByName(_linked(candidates, reach)).repartition(_TEXT)
     first = F.col("detector") == F.min("detector").over(Window.partitionBy(_TEXT, "start", "end"))
-    span = F.struct("kind", "role", "strong", "start", "end", "byte_start", "byte_end").alias("span")
+    span = F.struct("kind", "role", "strong", "start", "end", "byte_start", "byte_end", "match_start").alias("span")
     in_order = F.sort_array(F.collect_set(F.struct("start", "detector", span)))
     shown = reported.withColumn("shown", F.col("strong") | first).filter("shown")
     return shown.groupBy(_TEXT).agg(in_order["span"].alias("spans"))
@@ -174,9 +178,10 @@ def scan_secrets(
     """Add ``secrets``: the spans found in the whole text, by start and then in the order of ``detectors``.
 
     A span has a ``kind``, a ``role``, whether it is ``strong``, and ``start`` and ``end`` in code points from 0, the
-    end exclusive; ``byte_start`` and ``byte_end`` count UTF-8 bytes. Null and empty texts have no spans. ``key`` only
-    spreads the work: rows with repeated or null keys each get the spans of their own text. An empty table gives an
-    empty one, and an input column named ``secrets`` is replaced.
+    end exclusive; ``byte_start`` and ``byte_end`` count UTF-8 bytes. These enclose the value alone. The whole match,
+    such as an assignment with its name, begins at the code point ``match_start``. Null and empty texts have no spans.
+    ``key`` only spreads the work: rows with repeated or null keys each get the spans of their own text. An empty table
+    gives an empty one, and an input column named ``secrets`` is replaced.
     """
     if reach < 1 or not detectors:
         raise ValueError("need a detector and a reach of at least 1")
