@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_definition, crash_when_publishing, items_of, rows_of, write_shop
+from tests.traffic import shuffles_per_id
 from tillhouse import Shop, Store
 from tillhouse.operators.frames import small_frame
 from tillhouse.recommend import peer_tallies, peers
@@ -157,3 +158,15 @@ def test_one_product_gets_the_suggestions_that_the_full_table_has_for_it(spark,
     for product in (for_all[0][0], for_all[len(for_all) // 2][0], for_all[-1][0], "unsold"):
         for_one = product_recommendations(spark, shop, product, both_ways=True)
         assert rows_of(for_one) == [row for row in for_all if row[0] == product]
+
+
+def test_peers_are_counted_without_carrying_their_ids_along(spark, tmp_path):
+    assert 1 < shuffles_per_id(spark, tmp_path, peers.customer_recommendations_all, "customer_unique_id") < 4
+
+
+def test_cutting_lists_up_changes_the_method_but_not_the_result(spark, odd_shop, monkeypatch):
+    monkeypatch.setattr(peer_tallies, "SHARD_ENTRIES", 4)
+    monkeypatch.setattr(peer_tallies, "TERM_ENTRIES", 1)
+    monkeypatch.setattr("tillhouse.operators.leaders.LONG_LIST", 20)
+    recommended = peers.customer_recommendations_all(spark, odd_shop)
+    assert_matches_definition(recommended, odd_shop, "customer_recommendations_all")

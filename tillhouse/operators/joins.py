@@ -24,12 +24,13 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how:
 
     Spark broadcasts the dimension if it measures it as small. Otherwise adaptive execution splits oversized
     partitions, but only where both inputs come straight from a shuffle and nothing later relies on the
-    join's partitioning: an aggregate on the key, before or after, silently turns that off. Adding the key's
-    hash to the join condition gives the join a partitioning of its own, so both conditions always hold.
+    join's partitioning: an aggregate on the key, before or after, silently turns that off. Adding a flag that
+    follows from the key to the join condition gives the join a partitioning of its own, so both conditions always
+    hold. The flag is nearly always false, so that it takes next to no room in a compressed shuffle.
     """
     keys = _as_list(on)
-    route = F.xxhash64(*[F.col(key).cast("string") for key in keys])
-    joined = facts.withColumn(_ROUTE, route).join(dimension.withColumn(_ROUTE, route), [_ROUTE, *keys], how)
+    route = F.xxhash64(*[F.col(key).cast("string") for key in keys]) == 0
+    joined = facts.withColumn(_ROUTE, route).join(dimension.withColumn(_ROUTE, route), [*keys, _ROUTE], how)
     return joined.drop(_ROUTE)
 
 
@@ -59,6 +60,11 @@ def not_yet_in(batch: DataFrame, history: DataFrame, on: str | Sequence[str]) ->
     return lookup(batch, repeated, keys, "left_anti").select(*batch.columns)
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle rows that are about to multiply. Spark would merge their partitions by how small they still are."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def many_to_many(left: DataFrame, right: DataFrame, on: str | Sequence[str], tile: int = TILE_ROWS) -> DataFrame:
     """The inner join of two frames that may both repeat a key often, with each key's output shared out over tasks.
 
@@ -70,17 +76,15 @@ def many_to_many(left: DataFrame, right: DataFrame, on: str | Sequence[str], til
     occurrences = union_all(rows.select(*keys, F.lit(side).alias("side")) for side, rows in sides.items())
     groups = [F.ceil(F.count_if(F.col("side") == side) / tile).alias(f"{side}_groups") for side in sides]
     busy = materialize(occurrences.groupBy(*keys).agg(*groups).filter(F.greatest("_left_groups", "_right_groups") > 1))
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def tiled(own: str, other: str) -> DataFrame:
         rows = sides[own]
         own_groups, other_groups = (F.greatest(f"{side}_groups", F.lit(1)) for side in (own, other))
-        return (
+        copies = (
             lookup(rows, busy, keys, "left")
             .withColumn(own, F.pmod(F.xxhash64(*rows.columns), own_groups))
             .withColumn(other, F.explode(F.sequence(F.lit(0), other_groups - 1)))
-            .select(*rows.columns, *sides)
-            .repartition(tasks, *keys, *sides)
         )
+        return spread(copies.select(*rows.columns, *sides), *keys, *sides)
 
     return tiled("_left", "_right").join(tiled("_right", "_left"), [*keys, *sides]).drop(*sides)

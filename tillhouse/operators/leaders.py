@@ -10,15 +10,17 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.arithmetic import or_zero
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, spread
 from tillhouse.operators.ranking import running_totals, sorted_slices, top_per_key
 from tillhouse.session import materialize
 
 PAGE_ENTRIES = 8
+# A list with more entries than this is sorted by several tasks.
+LONG_LIST = 10_000
 CANDIDATE = ["owner", "item"]
 
 
@@ -27,32 +29,53 @@ def best_items(scored: DataFrame, limit: int) -> DataFrame:
     return top_per_key(scored, ["owner"], limit, [F.desc("value"), "item"])
 
 
+def _cut_into_pages(placed: DataFrame) -> DataFrame:
+    entries = F.sort_array(F.collect_list(F.struct("place", "item", "value"))).alias("entries")
+    pages = placed.groupBy("list", F.floor((F.col("place") - 1) / PAGE_ENTRIES).alias("page")).agg(entries)
+    return pages.select("list", "page", F.col("entries.item").alias("items"), F.col("entries.value").alias("values"))
+
+
 def _pages(lists: DataFrame) -> DataFrame:
-    """Each list from its best entry down, as pages numbered from 0 with their ``entries`` and the ``first`` of them."""
-    ordered = sorted_slices(lists.select("list", "item", "value"), ["list", F.desc("value"), "item"])
-    entry = F.struct("item", "value")
-    return (
-        running_totals(ordered, "list", place=F.lit(1))
-        .groupBy("list", F.floor((F.col("place") - 1) / PAGE_ENTRIES).alias("page"))
-        .agg(F.collect_list(entry).alias("entries"), F.min_by(entry, "place").alias("first"))
-    )
+    """Each list from its best entry down, as pages numbered from 0 with their ``items`` and ``values``."""
+    lists, order = lists.select("list", "item", "value"), [F.desc("value"), "item"]
+    long = materialize(lists.groupBy("list").count().filter(F.col("count") > LONG_LIST))
+    place = F.row_number().over(Window.partitionBy("list").orderBy(*order))
+    short_pages = _cut_into_pages(lookup(lists, long, "list", "left_anti").withColumn("place", place))
+    if long.isEmpty():
+        return short_pages
+    ordered = sorted_slices(lookup(lists, long, "list", "left_semi"), ["list", *order])
+    return short_pages.unionByName(materialize(_cut_into_pages(running_totals(ordered, "list", place=F.lit(1)))))
 
 
 def _outlines(pages: DataFrame) -> DataFrame:
     """Each list's number of ``pages``, and the ``stops`` at which reading may end: the tops of pages 1, 2, 4, 8..."""
-    stop = F.when(F.bit_count("page") == 1, F.struct("page", "first.item", "first.value"))
+    top = F.struct("page", F.col("items")[0].alias("item"), F.col("values")[0].alias("value"))
+    stop = F.when(F.bit_count("page") == 1, top)
     return pages.groupBy("list").agg(F.count("*").alias("pages"), F.collect_list(stop).alias("stops"))
 
 
-def _read(readers: DataFrame, pages: DataFrame, depth: Column) -> DataFrame:
-    """One row per reader and entry in the first ``depth`` pages of its list, or in all pages if that is null."""
+def _read(readers: DataFrame, pages: DataFrame, depth: Column, excluded: DataFrame) -> DataFrame:
+    """One row per reader and entry in the first ``depth`` pages of its list, or in all pages if that is null.
+
+    Each ``excluded`` item adds a row without a ``value``. Pages travel to their owner whole and are opened only there,
+    so summing and ranking an owner's entries takes no further shuffle.
+    """
     wanted = readers.withColumn("page", F.explode(F.sequence(F.lit(0), F.least(depth, "pages") - 1)))
-    return lookup(wanted, pages, ["list", "page"]).select(*readers.columns, F.inline("entries"))
+    barred = excluded.select("owner", F.array("item").alias("items"))
+    delivered = spread(lookup(wanted, pages, ["list", "page"]).unionByName(barred, allowMissingColumns=True), "owner")
+    entries = delivered.select("*", F.posexplode("items").alias("place", "item"))
+    return entries.select(*readers.columns, "item", F.get("values", "place").alias("value"))
 
 
-def _to_reach_bar() -> Column:
-    """The score at which the row's item is level with the owner's bar or ahead of it; 0 without a bar."""
-    return or_zero(F.col("bar.value") + (F.col("item") > F.col("bar.item")).cast("int"))
+def _per_candidate(entries: DataFrame, total: Column) -> DataFrame:
+    """The ``total`` of the entries that were read, for each owner and item that isn't excluded."""
+    is_allowed = F.every(F.col("value").isNotNull()).alias("is_allowed")
+    return entries.groupBy(*CANDIDATE).agg(is_allowed, total).filter("is_allowed")
+
+
+def _to_reach(value: str, item: str) -> Column:
+    """The score at which the row's item is level with ``item`` at ``value`` or ahead of it; 0 without one."""
+    return or_zero(F.col(value) + (F.col("item") > F.col(item)).cast("int"))
 
 
 def _first_safe_stops(readers: DataFrame, bars: DataFrame) -> DataFrame:
@@ -61,29 +84,25 @@ def _first_safe_stops(readers: DataFrame, bars: DataFrame) -> DataFrame:
     An item has that much only if it ties with the top of that page in every list, and so sorts behind them all.
     """
     unread = (
-        readers.select("owner", F.inline("stops"))
+        spread(readers, "owner")
+        .select("owner", F.inline("stops"))
         .groupBy("owner", "page")
         .agg(F.sum("value").alias("value"), F.max("item").alias("item"))
     )
-    safe = F.when(F.col("value") < _to_reach_bar(), F.struct("page", "value"))
+    safe = F.when(F.col("value") < _to_reach("bar.value", "bar.item"), F.struct("page", "value"))
     return bars.join(unread, "owner", "left").groupBy("owner", "bar").agg(F.min(safe).alias("stop"))
 
 
-def _contenders(readers: DataFrame, pages: DataFrame) -> DataFrame:
+def _contenders(readers: DataFrame, pages: DataFrame, excluded: DataFrame) -> DataFrame:
     """The items that may reach the bar, if each list that doesn't show them has them right at its stop."""
     depth = F.col("stop.page")
     at_stop = F.get(F.filter("stops", lambda stop: stop.page == depth), 0)
-    entries = _read(readers.withColumn("at_stop", or_zero(at_stop.value)), pages, depth).select(
-        *CANDIDATE,
-        (F.col("value") - F.col("at_stop")).alias("surplus"),
-        (_to_reach_bar() - or_zero("stop.value")).alias("needed"),
-    )
-    return (
-        entries.filter((F.col("surplus") > 0) | (F.col("needed") <= 0))
-        .groupBy(*CANDIDATE)
-        .agg((F.sum("surplus") >= F.max("needed")).alias("may_lead"))
-        .filter("may_lead")
-    )
+    gap = or_zero("bar.value") - or_zero("stop.value")
+    readers = readers.withColumns({"at_stop": or_zero(at_stop.value), "gap": gap, "bar_item": F.col("bar.item")})
+    entries = _read(readers, pages, depth, excluded)
+    surplus, needed = F.col("value") - F.col("at_stop"), _to_reach("gap", "bar_item")
+    telling = entries.filter(surplus.isNull() | (surplus > 0) | (needed <= 0))
+    return _per_candidate(telling, (F.sum(surplus) >= F.max(needed)).alias("may_lead")).filter("may_lead")
 
 
 def leading_items(
@@ -94,6 +113,7 @@ def leading_items(
     ``lists`` has rows of ``list``, ``item`` and a positive whole ``value``. ``readers`` says which ``owner`` has which
     ``list``, and in ``exclusions`` how many items that owner excludes. ``score`` takes rows of ``owner`` and ``item``
     and adds their exact ``value``, which must not exceed the sum of the item's values in the owner's lists.
+    ``lists`` and ``excluded`` are read several times.
     """
 
     def scored(candidates: DataFrame) -> DataFrame:
@@ -101,10 +121,11 @@ def leading_items(
 
     pages = materialize(_pages(lists))
     readers = materialize(lookup(readers.select("owner", "list", "exclusions"), _outlines(pages), "list"))
-    heads = _read(readers, pages, F.ceil((F.col("exclusions") + limit) / PAGE_ENTRIES))
-    guesses = heads.groupBy(*CANDIDATE).agg(F.sum("value").alias("value")).join(excluded, CANDIDATE, "left_anti")
+    heads = _read(readers, pages, F.ceil((F.col("exclusions") + limit) / PAGE_ENTRIES), excluded)
+    guesses = materialize(scored(best_items(_per_candidate(heads, F.sum("value").alias("value")), limit)))
     worst = F.max_by(F.struct("value", "item"), F.struct(-F.col("value"), "item"))
-    bars = scored(best_items(guesses, limit)).groupBy("owner").agg(F.when(F.count("*") == limit, worst).alias("bar"))
+    bars = guesses.groupBy("owner").agg(F.when(F.count("*") == limit, worst).alias("bar"))
     stops = materialize(_first_safe_stops(readers, bars))
-    contenders = _contenders(lookup(readers, stops, "owner"), pages).join(excluded, CANDIDATE, "left_anti")
-    return best_items(scored(contenders), limit)
+    settled = excluded.select(*CANDIDATE).unionByName(guesses.select(*CANDIDATE))
+    contenders = _contenders(lookup(readers, stops, "owner"), pages, settled)
+    return best_items(guesses.unionByName(scored(contenders)), limit)

@@ -9,6 +9,7 @@ signed sum of lists, their *terms*:
   the others out, through the lists of product *sets*. An owner spends a bounded number of sets on each product, made
   from the *head* of its more popular partners. An ordinary history is all head.
 - The peers that a wide history meets only outside its heads, through its rarest pairs, are taken out one by one.
+- A history that is long for the few owners of a set isn't copied into that set's list. They read its own list instead.
 - Wholesalers stay out of these lists, where each would cost the square of their range, and have lists of their own.
 
 Products go by the number ``item`` here, which rises with their id. A list is named by an array: the items that its
@@ -20,12 +21,13 @@ from __future__ import annotations
 import math
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import flag_matches, lookup, many_to_many
 from tillhouse.operators.leaders import CANDIDATE, best_items, leading_items
+from tillhouse.operators.ranking import number_rows
 from tillhouse.schema import LONG, PERSON
 from tillhouse.session import materialize, materialize_all
 
@@ -38,6 +40,12 @@ HEAD_ROWS = 2048
 MIN_HEAD = 3
 # So many readers of a list with the same head are a crowd, and worth a version of the list of their own.
 CROWD = 1000
+# One more term for a reader costs about as much as so many entries of a list.
+TERM_ENTRIES = 4
+# A list is stored in rows of about so many entries, and is asked about at most so many candidates in one row.
+SHARD_ENTRIES = 512
+# So many of an owner's rows of candidates meet so many of their terms in one task.
+ASKING_TILE = 64
 
 _ENTRY = ["list", "item"]
 _HOLDING = ["owner", "product"]
@@ -48,17 +56,28 @@ def _tally(bought: DataFrame, *keys: str) -> DataFrame:
 
 
 def _set_list(partners: Column | str | None = None) -> Column:
-    return (F.array("product") if partners is None else F.array_prepend(partners, F.col("product"))).alias("list")
+    items = F.array("product") if partners is None else F.array_prepend(partners, F.col("product"))
+    return items.cast("array<long>").alias("list")
 
 
 def _owner_list(owners: Column) -> Column:
     return F.array_prepend(owners, F.lit(-1).cast(LONG)).alias("list")
 
 
+def _offers(members: DataFrame, bought: DataFrame) -> DataFrame:
+    offers = bought.filter("known").select(*CANDIDATE, "value", "units")
+    return many_to_many(members.select("list", "owner"), offers, "owner")
+
+
 def _lists_of(members: DataFrame, bought: DataFrame) -> DataFrame:
     """What the owners in each ``list`` bought of the known products."""
-    offers = bought.filter("known").select(*CANDIDATE, "value", "units")
-    return _tally(many_to_many(members.select("list", "owner"), offers, "owner"), *_ENTRY)
+    return _tally(_offers(members, bought), *_ENTRY)
+
+
+def _corrections(members: DataFrame, bought: DataFrame) -> DataFrame:
+    """Like ``_lists_of``, without a set's own products, which all its readers hold."""
+    is_held = (F.col("list")[0] >= 0) & F.array_contains("list", F.col("item"))
+    return _tally(_offers(members, bought).filter(~is_held), *_ENTRY)
 
 
 def _also_bought(shopped: DataFrame) -> DataFrame:
@@ -82,7 +101,7 @@ def _holdings(pairs: DataFrame, partners: DataFrame) -> DataFrame:
         .groupBy(*_HOLDING, "breadth")
         .agg(F.sort_array(F.collect_list(F.struct("owners", "item")), asc=False)["item"].alias("partners"))
         .withColumn("head", F.sort_array(F.slice("partners", 1, length)))
-        .select(*_HOLDING, "head", F.slice("partners", length + 1, F.size("partners")).alias("tail"))
+        .select(*_HOLDING, "breadth", "head", F.slice("partners", length + 1, F.size("partners")).alias("tail"))
     )
 
 
@@ -95,9 +114,27 @@ def _subsets(holdings: DataFrame, smallest: int) -> DataFrame:
 
 
 def _set_terms(holdings: DataFrame) -> DataFrame:
-    """The terms that take out every peer whose head meets the owner's. A set that nobody else has needs none."""
-    terms = _subsets(holdings, smallest=1).select("owner", "list", "times")
-    return lookup(terms, terms.groupBy("list").count().filter(F.col("count") > 1), "list", "left_semi")
+    """The terms that take out every peer whose head meets the owner's. A set that nobody else has needs none.
+
+    An owner ``is_apart`` from the list if their entries would cost more than a term for each of its readers. A list
+    that a crowd may read stays complete, because the crowd's version of a list is made from it.
+    """
+    terms = _subsets(holdings, smallest=1).select("owner", "list", "times", "breadth")
+    shared = lookup(terms, terms.groupBy("list").count().filter(F.col("count") > 1), "list")
+    is_apart = (F.col("breadth") > TERM_ENTRIES * F.col("count")) & (F.col("count") < CROWD)
+    return shared.select("owner", "list", "times", is_apart.alias("is_apart"))
+
+
+def _apart_terms(set_terms: DataFrame) -> DataFrame:
+    """The terms that make up for the peers who are apart from the owner's set lists, one for all sets they share."""
+    apart = set_terms.filter("is_apart").select("list", F.col("owner").alias("peer"))
+    return (
+        lookup(set_terms, apart, "list")
+        .filter(F.col("owner") != F.col("peer"))
+        .groupBy("owner", _owner_list(F.array("peer")))
+        .agg(F.sum("times").alias("times"))
+        .filter(F.col("times") != 0)
+    )
 
 
 def _peer_terms(holdings: DataFrame) -> DataFrame:
@@ -122,9 +159,37 @@ def _named_owners(terms: DataFrame) -> DataFrame:
     return lists.withColumn("owner", F.explode(F.slice("list", 2, F.size("list"))))
 
 
-def _score(terms: DataFrame, entries: DataFrame, candidates: DataFrame) -> DataFrame:
-    found = lookup(many_to_many(materialize(candidates), terms, "owner"), entries, _ENTRY)
-    return _tally(found.withColumns({name: F.col(name) * F.col("times") for name in ("value", "units")}), *CANDIDATE)
+def _shard_of(item: Column) -> Column:
+    return F.pmod(F.xxhash64(item), F.col("shards"))
+
+
+def _with_shards(rows: DataFrame, long_lists: DataFrame) -> DataFrame:
+    return lookup(rows, long_lists, "list", "left").fillna({"shards": 1})
+
+
+def _sharded(entries: DataFrame) -> DataFrame:
+    """Each list as one row per ``shard``, with arrays of its ``items`` and of their ``value`` and ``units``."""
+    placed = entries.withColumn("shard", _shard_of(F.col("item"))).repartition("list", "shard")
+    in_order = F.sort_array(F.collect_list(F.struct("value", "units", "item")))
+    packed = placed.groupBy("list", "shard").agg(in_order.alias("entries"))
+    return packed.select("list", "shard", F.col("entries.item").alias("items"), "entries.value", "entries.units")
+
+
+def _score(terms: DataFrame, shards: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The candidates' exact tallies. Most are in few of their owner's lists, so a shard is asked about many at once."""
+    block = F.floor(F.row_number().over(Window.partitionBy("owner").orderBy("item")) / SHARD_ENTRIES)
+    blocks = candidates.withColumn("block", block).groupBy("owner", "block").agg(F.collect_list("item").alias("asked"))
+    in_shard = F.filter("asked", lambda item: _shard_of(item) == F.col("shard"))
+    questions = (
+        many_to_many(materialize(blocks.drop("block")), terms, "owner", ASKING_TILE)
+        .withColumn("shard", F.explode(F.array_distinct(F.transform("asked", _shard_of))))
+        .select("list", "shard", "times", "owner", in_shard.alias("asked"))
+    )
+    answers = lookup(questions, shards, ["list", "shard"])
+    found = answers.withColumn("item", F.explode(F.array_intersect("items", "asked")))
+    place = F.array_position("items", F.col("item")).cast("int")
+    amounts = {name: F.element_at(name, place) * F.col("times") for name in ("value", "units")}
+    return _tally(found.withColumns(amounts), *CANDIDATE)
 
 
 def _crowd_lists(crowds: DataFrame, entries: DataFrame) -> DataFrame:
@@ -164,8 +229,8 @@ def _best(bought: DataFrame, wholesalers: int, limit: int) -> DataFrame:
 
     owned = shopped.withColumnRenamed("item", "product")
     readers = owned.select("owner", _set_list(), "breadth")
-    in_crowds = lookup(holdings, crowds, ["product", "head"], "left_semi")
-    own_version = _set_list(F.coalesce("head", F.array().cast("array<long>")))
+    in_crowds = lookup(holdings.drop("breadth"), crowds, ["product", "head"], "left_semi")
+    own_version = _set_list(F.coalesce("head", F.array().cast("array<int>")))
     searchers = owned.join(in_crowds, _HOLDING, "left").select("owner", own_version, "breadth")
     lists, results = partners.filter("known").select(_set_list(), "item", "value", "units"), []
     if wholesalers:
@@ -173,14 +238,21 @@ def _best(bought: DataFrame, wholesalers: int, limit: int) -> DataFrame:
         readers, searchers = readers.unionByName(circles), searchers.unionByName(circles)
         lists, results = lists.unionByName(materialize(_lists_of(_named_owners(circles), bought))), [own_best]
 
-    corrections = _lists_of(set_terms.drop("times").unionByName(_named_owners(peer_terms)), shopped)
-    entries = lists.unionByName(materialize(corrections))
-    terms = union_all([readers.select("owner", "list", F.lit(1).alias("times")), set_terms, peer_terms])
-    bounds = lists.drop("units") if crowds.isEmpty() else lists.drop("units").unionByName(_crowd_lists(crowds, entries))
+    peer_terms = peer_terms.unionByName(materialize(_apart_terms(set_terms)))
+    members = set_terms.filter(~F.col("is_apart")).select("list", "owner").unionByName(_named_owners(peer_terms))
+    entries = lists.unionByName(materialize(_corrections(members, shopped)))
+    sizes = entries.groupBy("list").agg(F.ceil(F.count("*") / SHARD_ENTRIES).alias("shards"))
+    long_lists = materialize(sizes.filter(F.col("shards") > 1))
+    plain_terms = readers.select("owner", "list", F.lit(1).alias("times"))
+    terms = union_all([plain_terms, set_terms.drop("is_apart"), peer_terms])
+    terms, shards = materialize_all(_with_shards(terms, long_lists), _sharded(_with_shards(entries, long_lists)))
+    bounds = lists.drop("units")
+    if not crowds.isEmpty():
+        bounds = bounds.unionByName(materialize(_crowd_lists(crowds, entries)))
     # Numbers sort and join faster than arrays. Should two lists get the same one, they are still an upper bound.
     bounds = bounds.withColumn("list", F.xxhash64("list"))
     searchers = searchers.withColumn("list", F.xxhash64("list")).withColumnRenamed("breadth", "exclusions")
-    score = partial(_score, terms, entries)
+    score = partial(_score, terms, shards)
     return union_all([leading_items(bounds, searchers, shopped.select(*CANDIDATE), score, limit), *results])
 
 
@@ -189,25 +261,23 @@ def best_peer_candidates(purchases: DataFrame, known_products: DataFrame, limit:
 
     ``purchases`` has the ``units`` per person and product. It is read several times, so it should be materialized.
     """
-    number = F.monotonically_increasing_id()
     sold = flag_matches(purchases.groupBy("product_id").agg(F.count("*").alias("buyers")), known_products, "known")
     # Equal sets of products are recognised by 128 bits of hash, so that no history is gathered in one place.
     signature = F.struct(*[F.bit_xor(F.xxhash64(F.lit(half), "product_id")) for half in range(2)]).alias("signature")
     products, persons = materialize_all(
-        sold.orderBy("product_id").withColumn("item", number),
+        number_rows(sold, ["product_id"], "item").withColumn("item", F.col("item").cast("int")),
         purchases.groupBy(PERSON).agg(signature, F.count("*").alias("breadth")),
     )
     alike = persons.groupBy("signature", "breadth").agg(F.count("*").alias("value"))
-    owners = materialize(alike.withColumn("owner", number))
+    owners = materialize(alike.withColumn("owner", F.monotonically_increasing_id()))
     # From this breadth on, an owner's own pairs would outnumber a list of all their peers.
     is_wholesaler = F.col("breadth") > max(SHOPPER_PRODUCTS, math.isqrt(owners.count()))
 
-    units = lookup(purchases, persons, PERSON).groupBy("signature", "product_id").agg(F.sum("units").alias("units"))
-    bought = lookup(lookup(units, products, "product_id"), owners, "signature").drop("signature", "product_id")
+    persons = materialize(lookup(persons.drop("breadth"), owners, "signature").select(PERSON, "owner"))
+    units = lookup(purchases, persons, PERSON).groupBy("owner", "product_id").agg(F.sum("units").alias("units"))
+    bought = lookup(lookup(units, products, "product_id"), owners, "owner").drop("signature", "product_id")
     bought = materialize(bought.withColumn("is_wholesaler", is_wholesaler))
     best = _best(bought, owners.filter(is_wholesaler).count(), limit)
 
-    suggestion = F.struct("rank", "product_id", F.col("value").alias("peers"), "units")
-    per_owner = lookup(best, products, "item").groupBy("owner").agg(F.collect_list(suggestion).alias("suggestions"))
-    per_set = per_owner.join(owners.select("owner", "signature"), "owner")
-    return lookup(persons, per_set, "signature").select(PERSON, F.inline("suggestions"))
+    suggestions = lookup(best, products, "item").withColumnRenamed("value", "peers")
+    return lookup(persons, suggestions, "owner").select(PERSON, "rank", "product_id", "peers", "units")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.arithmetic import rounded_ratio
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.numbering import Numbering
 from tillhouse.operators.ranking import top_ranked
 from tillhouse.recommend.peer_tallies import best_peer_candidates
 from tillhouse.schema import PERSON
@@ -26,9 +27,18 @@ def bought_units(shop: Shop) -> DataFrame:
     return lookup(shop["order_items"], shop.with_customers(shop["shop_orders"]), "order_id")
 
 
+def numbered_units(shop: Shop, persons: Numbering, products: Numbering) -> DataFrame:
+    """Like ``bought_units``, with numbers for the person and the product."""
+    return products.encode(bought_units(shop.with_tables(customers=persons.encode(shop["customers"]))))
+
+
+def _counted(units: DataFrame) -> DataFrame:
+    return materialize(units.groupBy(PERSON, "product_id").agg(F.count("*").alias("units")))
+
+
 def purchases(shop: Shop) -> DataFrame:
     """The ``units`` that each person bought of each product, materialized."""
-    return materialize(bought_units(shop).groupBy(PERSON, "product_id").agg(F.count("*").alias("units")))
+    return _counted(bought_units(shop))
 
 
 def _peer_columns() -> list[Column]:
@@ -70,6 +80,10 @@ def customer_recommendations_all(
     """Publish every buyer's best candidates, with the number of peers who bought each and their mean units."""
     shop = Shop.open(spark, source)
     store = Store.for_job(spark, output_dir, "peer-recommendations")
-    best = best_peer_candidates(shop.shared(purchases), shop["products"].select("product_id"), limit)
+    persons = Numbering.of(shop["customers"], PERSON)
+    products = Numbering.of(shop["order_items"], "product_id", in_order=True)
+    known = products.encode(shop["products"].select("product_id")).dropna()
+    best = best_peer_candidates(_counted(numbered_units(shop, persons, products)), known, limit)
+    best = persons.decode(products.decode(best))
     store.publish(Replace(RECOMMENDATIONS, best.select(PERSON, "rank", "product_id", *_peer_columns())))
     return store.read(RECOMMENDATIONS)
