@@ -12,6 +12,7 @@ from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, in_order, items_of, read_tables, rows_of, write_shop
+from tests.traffic import shuffles_per_id
 from tillhouse import Shop, Store
 from tillhouse.functions.dates import days, moment
 from tillhouse.models.demand import demand_forecast_week
@@ -202,6 +203,16 @@ def test_the_first_and_the_last_product_of_a_history_are_learned_together(spark,
     assert rows_of(lists.filter("customer_unique_id = 'new'"), "rank", "product_id") == list(enumerate("bcde", 1))
 
 
+def test_tastes_are_learned_without_carrying_the_ids_along(spark, tmp_path):
+    assert 1 < shuffles_per_id(spark, tmp_path, learned_customer_recommendations, "customer_unique_id") < 4
+
+
+def test_charts_give_the_same_lists_by_heads_and_by_blocks(spark, odd_shop, monkeypatch):
+    by_heads = rows_of(learned_customer_recommendations(spark, odd_shop))
+    monkeypatch.setattr("tillhouse.models.tastes.HEAD_PLACES", 0)
+    assert by_heads and by_heads == rows_of(learned_customer_recommendations(spark, odd_shop))
+
+
 def test_clusters_are_compact(spark, sample_shop, output_dir):
     members = rfm_clusters(spark, sample_shop, output_dir).toPandas()
     points = np.column_stack([members.recency, np.log(members.frequency), np.log1p(members.monetary.astype(float))])

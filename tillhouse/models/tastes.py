@@ -6,6 +6,8 @@ purchases of all its members. That is linear in the purchases, even for a wholes
 
 A person's score for a product is its highest share of buyers in one of their groups, or among all persons. Each
 group's chart is read only as deep as the exact top needs, so no person is compared with every product.
+
+Persons, products and groups go by numbers here. Only the published tables have their names.
 """
 
 from __future__ import annotations
@@ -16,8 +18,9 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import moment
 from tillhouse.models.training import CUTOFF, publish_with_metrics
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.numbering import Numbering
 from tillhouse.operators.ranking import running_totals, sorted_slices, top_per_key
-from tillhouse.recommend.peers import bought_units
+from tillhouse.recommend.peers import numbered_units
 from tillhouse.schema import PERSON, PURCHASED
 from tillhouse.session import materialize
 from tillhouse.sources.shop import Shop, Source
@@ -27,17 +30,22 @@ RECOMMENDATIONS, TASTES = "learned_recommendations", "group_tastes"
 
 HASH_FUNCTIONS = 12
 PRIOR_BUYERS = 10
+# Most persons need no more than so many places of a chart, and get them in one row.
+HEAD_PLACES = 64
 # A wholesaler reads far down a chart, in blocks of so many places that go to different tasks.
 BLOCK_PLACES = 10_000
 # The group that all persons are in. The others are named after a product.
 EVERYONE = "everyone"
+_EVERYONE_NO = -1
 
 
-def _persons(owned: DataFrame, hash_functions: int) -> DataFrame:
-    """Each person's ``breadth`` and ``groups``."""
-    lowest = [F.min_by("product_id", F.xxhash64(F.lit(seed), "product_id")) for seed in range(hash_functions)]
-    groups = F.array_distinct(F.array(F.lit(EVERYONE), *[F.concat(F.lit("around "), product) for product in lowest]))
-    return owned.groupBy(PERSON).agg(F.count("*").alias("breadth"), groups.alias("groups"))
+def _persons(owned: DataFrame, products: Numbering, hash_functions: int) -> DataFrame:
+    """Each person's ``breadth`` and ``groups``. The hashes are those of the ids, which are the same in every run."""
+    # An id is shorter than all its hashes, so the rows are shuffled first.
+    named = products.decode(owned.withColumn("name", F.col("product_id")), "name").repartition(PERSON)
+    lowest = [F.min_by("product_id", F.xxhash64(F.lit(seed), "name")) for seed in range(hash_functions)]
+    groups = F.array_distinct(F.array(F.lit(_EVERYONE_NO), *lowest))
+    return named.groupBy(PERSON).agg(F.count("*").alias("breadth"), groups.alias("groups"))
 
 
 def _by_group(rows: DataFrame) -> DataFrame:
@@ -52,20 +60,45 @@ def _charts(owned: DataFrame, persons: DataFrame, prior_buyers: int) -> DataFram
     """
     members = _by_group(persons).groupBy("group").agg(F.count("*").alias("members"))
     buyers = _by_group(lookup(owned, persons, PERSON)).groupBy("group", "product_id").agg(F.count("*").alias("buyers"))
-    score = (F.col("buyers") - (F.col("group") != EVERYONE).cast("int")) / (F.col("members") + prior_buyers)
+    score = (F.col("buyers") - (F.col("group") != _EVERYONE_NO).cast("int")) / (F.col("members") + prior_buyers)
     scored = lookup(buyers, members, "group").select("group", "product_id", score.alias("score"))
     ranked = running_totals(sorted_slices(scored, ["group", F.desc("score"), "product_id"]), "group", place=F.lit(1))
     return ranked.select("group", "place", "product_id", "score")
 
 
-def _best_new(memberships: DataFrame, charts: DataFrame, owned: DataFrame, limit: int) -> DataFrame:
-    """Read each chart as far as it may take to find ``limit`` products that the person doesn't own."""
-    # Every product has a positive score in the group of everyone, so a score of 0 elsewhere decides nothing.
-    charts = charts.filter(F.col("score") > 0)
+def _named_charts(charts: DataFrame, products: Numbering) -> DataFrame:
+    name = F.coalesce(F.concat(F.lit("around "), "group"), F.lit(EVERYONE))
+    return products.decode(products.decode(charts), "group").withColumn("group", name)
+
+
+def _best_in_heads(persons: DataFrame, charts: DataFrame, owned: DataFrame, limit: int) -> DataFrame:
+    """For short histories: the heads of a person's charts and all that they own fit into one row."""
+    entries = F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("cost"), "product_id"))).alias("entries")
+    heads = charts.filter(F.col("place") <= HEAD_PLACES).groupBy("group").agg(entries)
+    heads = heads.select("group", "entries.cost", "entries.product_id")
+    needed = [F.slice(name, 1, (F.col("breadth") + limit).cast("int")).alias(name) for name in ("cost", "product_id")]
+    offers = (
+        lookup(_by_group(persons), heads, "group")
+        .select(PERSON, *needed)
+        .repartition(PERSON)
+        .groupBy(PERSON)
+        .agg(F.sort_array(F.flatten(F.collect_list(F.arrays_zip("cost", "product_id")))).alias("entries"))
+        .select(PERSON, "entries.cost", F.col("entries.product_id").alias("offered"))
+    )
+    own = owned.join(persons, PERSON, "left_semi").groupBy(PERSON).agg(F.collect_list("product_id").alias("own"))
+    # This keeps the first, and so the best, of a product's entries.
+    new = F.array_except("offered", F.coalesce("own", F.array()))
+    best = offers.join(own, PERSON, "left").select("*", F.posexplode(F.slice(new, 1, limit)).alias("at", "product_id"))
+    cost = F.element_at("cost", F.array_position("offered", F.col("product_id")).cast("int"))
+    return best.select(PERSON, (F.col("at") + 1).alias("rank"), "product_id", (-cost).alias("score"))
+
+
+def _best_in_blocks(persons: DataFrame, charts: DataFrame, owned: DataFrame, limit: int) -> DataFrame:
+    """For histories of any length: one row per place, spread over the tasks."""
     lengths = charts.groupBy("group").agg(F.count("*").alias("length"))
     last = F.least(F.col("breadth") + limit, "length")
     firsts = F.explode(F.sequence(F.lit(1), last, F.lit(BLOCK_PLACES)))
-    blocks = lookup(memberships, lengths, "group").withColumn("first", firsts).repartition(PERSON, "first")
+    blocks = lookup(_by_group(persons), lengths, "group").withColumn("first", firsts).repartition(PERSON, "first")
     in_block = F.sequence("first", F.least(last, F.col("first") + BLOCK_PLACES - 1))
     places = blocks.withColumn("place", F.explode(in_block))
     scores = lookup(places, charts, ["group", "place"]).groupBy(PERSON, "product_id").agg(F.max("score").alias("score"))
@@ -74,6 +107,14 @@ def _best_new(memberships: DataFrame, charts: DataFrame, owned: DataFrame, limit
     return best.select(PERSON, "rank", "product_id", "score")
 
 
+def _best_new(persons: DataFrame, charts: DataFrame, owned: DataFrame, limit: int) -> DataFrame:
+    """Read each chart as far as it may take to find ``limit`` products that the person doesn't own."""
+    # Every product has a positive score in the group of everyone, so a score of 0 elsewhere decides nothing.
+    charts, is_short = charts.filter(F.col("score") > 0), F.col("breadth") + limit <= HEAD_PLACES
+    short = _best_in_heads(persons.filter(is_short), charts, owned, limit)
+    return short.unionByName(materialize(_best_in_blocks(persons.filter(~is_short), charts, owned, limit)))
+
+
 def _hits(lists: DataFrame, later: DataFrame, name: str) -> DataFrame:
     return lists.join(later, [PERSON, "product_id"], "left_semi").agg(F.lit(name), F.count_distinct(PERSON))
 
@@ -93,20 +134,24 @@ def learned_customer_recommendations(
     """
     shop = Shop.open(spark, source)
     store = Store.for_job(spark, output_dir, "learned-recommendations")
-    bought = bought_units(shop).groupBy(PERSON, "product_id").agg(F.min(PURCHASED).alias("first_bought"))
-    history = materialize(lookup(bought, shop["products"].select("product_id"), "product_id", "left_semi"))
-    is_early = F.col("first_bought") < moment(cutoff)
-    owned, later = history.filter(is_early), history.filter(~is_early)
-    persons = materialize(_persons(owned, hash_functions))
-
-    tastes = store.write(TASTES, _charts(owned, persons, prior_buyers))
-    lists = store.write(RECOMMENDATIONS, _best_new(_by_group(persons), tastes.read(spark), owned, limit))
+    buyers = Numbering.of(shop["customers"], PERSON)
+    products = Numbering.of(shop["products"], "product_id", in_order=True)
+    orders = shop["shop_orders"].withColumn("is_early", F.col(PURCHASED) < moment(cutoff))
+    bought = numbered_units(shop.with_tables(shop_orders=orders), buyers, products).dropna(subset="product_id")
+    history = materialize(bought.groupBy(PERSON, "product_id").agg(F.bool_or("is_early").alias("is_early")))
+    owned, later = history.filter("is_early"), history.filter(~F.col("is_early"))
+    persons = materialize(_persons(owned, products, hash_functions))
+    charts = materialize(_charts(owned, persons, prior_buyers))
+    best = materialize(_best_new(persons, charts, owned, limit))
+
+    tastes = store.write(TASTES, _named_charts(charts, products))
+    lists = store.write(RECOMMENDATIONS, buyers.decode(products.decode(best)))
 
     testers = persons.join(later.select(PERSON).distinct(), PERSON, "left_semi")
-    best_sellers = _best_new(testers.withColumn("group", F.lit(EVERYONE)), tastes.read(spark), owned, limit)
+    best_sellers = _best_new(testers.withColumn("groups", F.lit([_EVERYONE_NO])), charts, owned, limit)
     metrics = (
         testers.agg(F.lit("test_persons"), F.count("*"))
-        .union(_hits(lists.read(spark), later, "hits"))
+        .union(_hits(best, later, "hits"))
         .union(_hits(best_sellers, later, "best_seller_hits"))
     )
     publish_with_metrics(store, RECOMMENDATIONS, lists, dict(metrics.collect()), Replace(TASTES, tastes))
