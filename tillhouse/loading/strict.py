@@ -10,13 +10,22 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import small_frame, union_all
 from tillhouse.operators.joins import flag_matches, lookup
-from tillhouse.quality.rules import DUPLICATE, INVALID, ORPHAN, is_accepted, reject_invalid, reject_orphans, tidied
+from tillhouse.quality.rules import (
+    DUPLICATE,
+    INVALID,
+    ORPHAN,
+    is_accepted,
+    reject_invalid,
+    reject_orphans,
+    tidied,
+    unknown_references,
+)
 from tillhouse.schema import CUSTOMERS, LOAD_TIERS, LONG, PERSON, Table
 from tillhouse.session import in_parallel, materialize
 from tillhouse.sources.shop import Shop
 from tillhouse.sources.store import Part, Store
 
-_KEPT = "kept"
+_KEPT, _KEY_HASH = "kept", "key_hash"
 _OUTCOMES = (_KEPT, INVALID, ORPHAN, DUPLICATE)
 
 
@@ -32,7 +41,7 @@ def _keep_first(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Mark all but the smallest row of each key as duplicates. Equal rows are counted rather than listed."""
     whole = F.struct(*rows.columns)
     variants = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-    firsts = variants.groupBy(*key).agg(F.min(whole).alias("first"))
+    firsts = materialize(rows.groupBy(*key).agg(F.min(whole).alias("first")))
     surplus = lookup(variants, firsts, key).select(
         *rows.columns,
         F.lit(f"{', '.join(key)}: exists already").alias("reason"),
@@ -42,28 +51,35 @@ def _keep_first(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return surplus.filter(F.col("copies") > 0).unionByName(firsts.select("first.*"), allowMissingColumns=True)
 
 
-def _repeated_keys(rows: DataFrame, table: Table, one_row_per_person: bool) -> list[DataFrame]:
-    """For each of the table's keys that some rows share, the values that they do."""
+def _repeated_keys(rows: DataFrame, table: Table, one_row_per_person: bool) -> dict[tuple[str, ...], DataFrame]:
+    """For each of the table's keys that some rows may share, the hashes that they do.
+
+    Rows whose keys merely hash alike are only read again, and all kept.
+    """
     keys = [table.key] if table.key else []
     if table == CUSTOMERS and one_row_per_person:
         keys.append((PERSON,))
-    repeated = [materialize(rows.groupBy(*key).count().filter(F.col("count") > 1).select(*key)) for key in keys]
-    return [values for values in repeated if not values.isEmpty()]
+    counts = {key: rows.groupBy(F.xxhash64(*key).alias(_KEY_HASH)).count() for key in keys}
+    repeated = {key: materialize(found.filter(F.col("count") > 1).select(_KEY_HASH)) for key, found in counts.items()}
+    return {key: hashes for key, hashes in repeated.items() if not hashes.isEmpty()}
 
 
 def _sift(shop: Shop, store: Store, table: Table, parents: Mapping[str, DataFrame], one_row_per_person: bool) -> Sifted:
     """Write every row once. Only those of repeated keys are set apart, and read again to pick the ones to keep."""
     rows, is_contested = tidied(shop[table.name], table), F.col("is_contested")
     repeated = _repeated_keys(rows, table, one_row_per_person)
-    judged = reject_orphans(reject_invalid(rows, table), table, parents).withColumn("is_contested", F.lit(False))
-    for values in repeated:
-        flagged = flag_matches(judged, values, "is_repeated")
+    # Whole rows are joined to their first parent only.
+    unknown = {link.name: materialize(unknown_references(rows, link, parents)) for link in table.links[1:]}
+    judged = reject_orphans(reject_invalid(rows, table), table, parents, unknown)
+    judged = judged.withColumn("is_contested", F.lit(False))
+    for key, hashes in repeated.items():
+        flagged = flag_matches(judged.withColumn(_KEY_HASH, F.xxhash64(*key)), hashes, "is_repeated")
         judged = flagged.withColumn("is_contested", is_contested | F.col("is_repeated")).drop("is_repeated")
     labelled = judged.select(*table.columns, "reason", "outcome", F.lit(1).cast(LONG).alias("copies"), "is_contested")
     contested, kept, broken = store.write_split(table.name, labelled, is_accepted() & is_contested, is_accepted())
     rejected = [broken.narrowed(labelled.columns[:-1])]
-    for values in repeated:
-        marked = _keep_first(contested.narrowed(table.columns).read(shop.spark), values.columns)
+    for key in repeated:
+        marked = _keep_first(contested.narrowed(table.columns).read(shop.spark), key)
         contested, duplicates = store.write_split(table.name, marked, is_accepted())
         rejected.append(duplicates)
     return Sifted(Part.combined([kept, contested]).narrowed(table.columns), Part.combined(rejected))

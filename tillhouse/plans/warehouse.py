@@ -53,6 +53,7 @@ def warehouse_build(
     written = loaded + in_parallel(spark, store.written, opening)
     tables = {change.table: change.rows.read(spark) for change in written}
     built = Shop(spark, tables=tables)
+    built.expect_many_joins()
 
     logger.info("registering the SQL views and functions")
     register_sql(spark, built)

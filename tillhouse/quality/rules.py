@@ -75,12 +75,30 @@ def reject_invalid(rows: DataFrame, table: Table) -> DataFrame:
     return rejected_as(rows, INVALID, F.when(is_invalid(table), F.concat_ws(", ", *names)))
 
 
-def reject_orphans(rows: DataFrame, table: Table, parents: Mapping[str, DataFrame]) -> DataFrame:
-    """Reject the rows with a non-null reference that its table among ``parents`` lacks. Others aren't checked."""
+def _parent_keys(link: Field, parents: Mapping[str, DataFrame]) -> DataFrame:
+    return parents[link.parent].select(*TABLES[link.parent].key).toDF(link.name)
+
+
+def unknown_references(rows: DataFrame, link: Field, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """The distinct values of the column ``link`` that its table among ``parents`` lacks."""
+    found = flag_matches(rows.select(link.name).distinct(), _parent_keys(link, parents), "has_parent")
+    return found.filter(~F.col("has_parent")).select(link.name)
+
+
+def reject_orphans(
+    rows: DataFrame, table: Table, parents: Mapping[str, DataFrame], unknown: Mapping[str, DataFrame] | None = None
+) -> DataFrame:
+    """Reject the rows with a non-null reference that its table among ``parents`` lacks. Others aren't checked.
+
+    ``unknown`` may give a column's ``unknown_references``. If they are few, the rows needn't be shuffled for it.
+    """
     for link in table.links:
-        if link.parent in parents:
-            parent_keys = parents[link.parent].select(*TABLES[link.parent].key).toDF(link.name)
-            is_orphan = F.col(link.name).isNotNull() & ~F.col("has_parent")
-            reason = F.when(is_orphan, f"{link.name}: not in {link.parent}")
-            rows = rejected_as(flag_matches(rows, parent_keys, "has_parent"), ORPHAN, reason).drop("has_parent")
+        if link.parent not in parents:
+            continue
+        if unknown and link.name in unknown:
+            keys, is_orphan = unknown[link.name], F.col("is_listed")
+        else:
+            keys, is_orphan = _parent_keys(link, parents), F.col(link.name).isNotNull() & ~F.col("is_listed")
+        reason = F.when(is_orphan, f"{link.name}: not in {link.parent}")
+        rows = rejected_as(flag_matches(rows, keys, "is_listed"), ORPHAN, reason).drop("is_listed")
     return rows

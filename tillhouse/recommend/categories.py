@@ -22,6 +22,7 @@ CELL = ("category_a", "category_b")
 
 def category_pairs(shop: Shop) -> DataFrame:
     """The orders that hold each two different categories, in both directions, materialized."""
+    shop = shop.short("order_id", "product_id")
     mixes = (
         lookup(shop["order_items"], shop.catalog.filter(F.col("category").isNotNull()), "product_id")
         .groupBy("order_id")

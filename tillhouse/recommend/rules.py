@@ -50,17 +50,30 @@ def confidence(orders_of_first: str) -> Column:
     return percent("co_purchase_count", orders_of_first).alias("confidence_pct")
 
 
+def _under_full_ids(shop: Shop, pairs: DataFrame, orders: DataFrame) -> DataFrame:
+    """Pairs of shortened products with each side's ``orders``, under their own ids and the smaller one first."""
+    ids = shop["order_items"].select("product_id").distinct().withColumn("id", F.col("product_id"))
+    named = orders.join(shop.shorten(ids, "product_id"), "product_id")
+    both = for_both_products(pairs, named.select("product_id", F.struct("id", "orders").alias("side")))
+    first, second = F.least("side_a", "side_b"), F.greatest("side_a", "side_b")
+    return both.withColumns(
+        {"product_a": first["id"], "product_b": second["id"], "orders_a": first["orders"], "orders_b": second["orders"]}
+    )
+
+
 def pair_rules(shop: Shop, min_orders: int, product_id: str | None = None) -> DataFrame:
     """The frequent pairs, or those of one product, with ``MEASURES`` and each side's ``orders_a`` and ``orders_b``."""
-    baskets = shop.shared(order_baskets)
+    short = shop.short("order_id", "product_id") if product_id is None else shop
+    baskets = short.shared(order_baskets)
     if product_id is None:
-        pairs = shop.shared(frequent_pairs, min_orders)
+        pairs = short.shared(frequent_pairs, min_orders)
     else:
         pairs = baskets.frequent_pairs_with(F.lit(product_id), min_orders).toDF(*PAIR, "co_purchase_count")
     orders = baskets.item_counts().filter(F.col("count") >= min_orders).toDF("product_id", "orders")
+    counted = for_both_products(pairs, orders) if short is shop else _under_full_ids(shop, pairs, orders)
     together = F.col("co_purchase_count").cast("decimal(15,0)")
     by_chance = F.col("orders_a").cast("decimal(15,0)") * F.col("orders_b")
-    return for_both_products(pairs, orders).select(
+    return counted.select(
         *PAIR,
         "co_purchase_count",
         confidence("orders_a"),
@@ -73,6 +86,7 @@ def pair_rules(shop: Shop, min_orders: int, product_id: str | None = None) -> Da
 
 def well_reviewed_products(shop: Shop) -> DataFrame:
     """The products whose ``avg_score``, over all units sold and their orders' reviews, is good enough."""
+    shop = shop.short("order_id")
     return (
         lookup(shop["order_items"], order_review_totals(shop), "order_id")
         .groupBy("product_id")
@@ -121,7 +135,7 @@ def in_stock_pairs(spark: SparkSession, source: Source, min_orders: int = MIN_OR
 
 
 def _top_pairs(shop: Shop, measure: str, limit: int, min_orders: int) -> DataFrame:
-    named = for_both_products(pair_rules(shop, min_orders), shop.catalog.withColumnRenamed("category", "cat"))
+    named = for_both_products(shop.shared(pair_rules, min_orders), shop.catalog.withColumnRenamed("category", "cat"))
     return top_ranked(named, limit, [F.desc(measure), *PAIR])
 
 

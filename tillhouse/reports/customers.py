@@ -28,6 +28,7 @@ def buyer_measures(shop: Shop) -> DataFrame:
     Recency counts days back from the shop's latest order of any status; money leaves out freight.
     """
     latest = shop["shop_orders"].agg(F.max(PURCHASED)).scalar()
+    shop = shop.short("order_id", "customer_id")
     persons = (
         shop.with_customers(delivered_sales(shop))
         .groupBy(PERSON)
@@ -92,7 +93,7 @@ def rfm_label_totals(spark: SparkSession, source: Source) -> DataFrame:
 
 def repurchase_frequency(spark: SparkSession, source: Source) -> DataFrame:
     """How many persons had one delivered order, and how many came back, across all their customer ids."""
-    shop = Shop.open(spark, source)
+    shop = Shop.open(spark, source).short("customer_id")
     orders = F.col("count")
     frequency = (
         F.when(orders == 1, "One-time")

@@ -26,7 +26,7 @@ STAGES = {
 
 def delivery_time_by_state(spark: SparkSession, source: Source) -> DataFrame:
     """Shipping days, on-time rate and speed band per customer state. An order without an estimate isn't on time."""
-    shop = Shop.open(spark, source)
+    shop = Shop.open(spark, source).short("customer_id")
     on_time = F.count_if(F.col(DELIVERED) <= F.col("order_estimated_delivery_date"))
     mean = F.col("avg_shipping_days")
     band = F.when(mean < FAST_DAYS, "fast").when(mean < MEDIUM_DAYS, "medium").otherwise("slow")

@@ -28,7 +28,7 @@ CHART_FREIGHT_LIMIT = 200
 
 def category_sales(spark: SparkSession, source: Source) -> DataFrame:
     """Orders, items, revenue without freight and mean amounts per category. Uncategorised products form one group."""
-    shop = Shop.open(spark, source)
+    shop = Shop.open(spark, source).short("order_id", "product_id")
     return (
         lookup(shop.items, shop.catalog, "product_id")
         .groupBy(F.col("category").alias("category_en"))

@@ -22,13 +22,14 @@ def delivered_sales(shop: Shop) -> DataFrame:
 
 def delivered_amounts(shop: Shop) -> DataFrame:
     """The part of the wide order table that the sales trend and the state ranking read."""
-    delivered = order_full(shop.spark, shop).filter(F.col("order_status") == "delivered")
+    orders = order_full(shop.spark, shop.short("order_id", "customer_id"))
+    delivered = orders.filter(F.col("order_status") == "delivered")
     return delivered.select(month_of(PURCHASED).alias("month"), "customer_id", "customer_state", "total_amount")
 
 
 def monthly_revenue(spark: SparkSession, source: Source) -> DataFrame:
     """Revenue with freight per purchase month. ``avg_order_value`` is, by tradition, the mean per item."""
-    sales = delivered_sales(Shop.open(spark, source))
+    sales = delivered_sales(Shop.open(spark, source).short("order_id", "customer_id"))
     return (
         sales.groupBy(month_of(PURCHASED).alias("month"))
         .agg(

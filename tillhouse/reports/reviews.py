@@ -36,7 +36,7 @@ def review_score_distribution(spark: SparkSession, source: Source) -> DataFrame:
 
 def review_score_vs_shipping(spark: SparkSession, source: Source) -> DataFrame:
     """The scores of delivered orders beside their mean shipping days."""
-    shop = Shop.open(spark, source)
+    shop = Shop.open(spark, source).short("order_id")
     return (
         lookup(shop.reviews(), shop.delivered_orders, "order_id")
         .groupBy("review_score")

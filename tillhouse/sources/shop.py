@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import logging
 import threading
-from collections.abc import Callable, Hashable, Mapping
+from collections.abc import Callable, Hashable, Iterable, Mapping
 from datetime import datetime
 from typing import TypeVar
 
@@ -11,14 +12,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import moment
+from tillhouse.operators.fingerprints import fingerprint, fingerprints_differ
+from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import lookup
 from tillhouse.schema import TABLES
 from tillhouse.session import materialize
 from tillhouse.sources.files import Folder
 from tillhouse.sources.store import VERSIONS, Part, Store
 
+logger = logging.getLogger(__name__)
+
 Shared = TypeVar("Shared")
 
+# The ids that ``Shop.short`` can replace, each with the tables in which it does.
+SHORT_ID_TABLES = {
+    "order_id": ("shop_orders", "order_items", "order_reviews"),
+    "customer_id": ("customers", "shop_orders", "stock_requests"),
+    "product_id": ("products", "order_items"),
+}
+
 
 def has_valid_amounts() -> Column:
     """Whether price and freight are both present and not negative."""
@@ -40,6 +52,7 @@ class Shop:
         self._shared: dict[Hashable, object] = {}
         self._locks: dict[Hashable, threading.Lock] = {}
         self._reused: set[Callable] = set()
+        self._shortens_ids = False
 
     @classmethod
     def open(cls, spark: SparkSession, source: Source) -> Shop:
@@ -112,6 +125,21 @@ class Shop:
         """Have ``shared`` materialize these frames. That pays only if several reports are about to read them."""
         self._reused.update(builds)
 
+    def expect_many_joins(self) -> None:
+        """Let ``short`` use fingerprints. Checking them takes a pass over the ids, which only several reports repay."""
+        self._shortens_ids = True
+
+    def short(self, *ids: str) -> Shop:
+        """The shop for a report that only joins and counts by these ids, and only within ``SHORT_ID_TABLES``."""
+        return self.shared(_with_fingerprints, *safe) if (safe := self._safe_to_shorten(ids)) else self
+
+    def shorten(self, rows: DataFrame, *ids: str) -> DataFrame:
+        """Rows from this shop's tables, with these ids as ``short`` has them."""
+        return rows.withColumns({name: fingerprint(name) for name in self._safe_to_shorten(ids)})
+
+    def _safe_to_shorten(self, ids: Iterable[str]) -> list[str]:
+        return [name for name in ids if self._shortens_ids and self.shared(_is_told_apart, name)]
+
     @property
     def items(self) -> DataFrame:
         """The order items that count towards revenue."""
@@ -137,4 +165,21 @@ class Shop:
         return lookup(orders, self["customers"], "customer_id", how)
 
 
+def _is_told_apart(shop: Shop, name: str) -> bool:
+    """Whether the id's fingerprints all differ. A broken table is left to fail only the reports that read it."""
+    try:
+        ids = union_all(shop[table].select(name) for table in SHORT_ID_TABLES[name] if table in shop)
+        return fingerprints_differ(ids, name)
+    except Exception as error:
+        logger.warning("joining by the full %s, since it couldn't be checked: %s", name, error)
+        return False
+
+
+def _with_fingerprints(shop: Shop, *ids: str) -> Shop:
+    for name in ids:
+        tables = [table for table in SHORT_ID_TABLES[name] if table in shop]
+        shop = shop.with_tables(**{table: shop[table].withColumn(name, fingerprint(name)) for table in tables})
+    return shop
+
+
 Source = str | Shop
