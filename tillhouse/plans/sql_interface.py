@@ -34,6 +34,8 @@ REPORT_VIEWS = (
     inventory_status,
     inventory_turnover,
 )
+# So many report views at once repay checking the fingerprints of the ids.
+MANY_REPORTS = 4
 
 TABLE_FUNCTIONS = {
     "state_revenue(wanted_state STRING, wanted_year INT)": """
@@ -92,6 +94,8 @@ def _views(shop: Shop) -> dict[str, Callable[[], DataFrame]]:
 
 def _register(shop: Shop, wanted: Callable[[str], bool]) -> None:
     """Offer the ``wanted`` views and table functions. The two order functions come with ``order_days_and_total``."""
+    if sum(wanted(report.__name__) for report in REPORT_VIEWS) >= MANY_REPORTS:
+        shop.expect_many_joins()
     views = _views(shop)
     in_parallel(shop.spark, lambda name: views[name]().createOrReplaceTempView(name), filter(wanted, views))
     for signature, body in TABLE_FUNCTIONS.items():

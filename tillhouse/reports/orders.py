@@ -29,7 +29,8 @@ def order_full(spark: SparkSession, source: Source, repeat_per_review: bool = Tr
     The established reports count an order's amounts once for each of its reviews, and by default so does
     this table. ``repeat_per_review=False`` gives the amounts that were really charged.
     """
-    shop = Shop.open(spark, source)
+    given, ids = Shop.open(spark, source), ("order_id", "customer_id")
+    shop = given.short(*ids)
     items = shop.items.groupBy("order_id").agg(
         F.count_distinct("product_id").alias("products"),
         F.count_distinct("seller_id").alias("sellers"),
@@ -41,11 +42,12 @@ def order_full(spark: SparkSession, source: Source, repeat_per_review: bool = Tr
         .groupBy("order_id")
         .agg(F.count("*").alias("reviews"), F.avg("review_score").alias("avg_review_score"))
     )
-    orders = shop.with_customers(shop["shop_orders"]).join(items, "order_id", "left").join(reviews, "order_id", "left")
+    named = given.shorten(given["shop_orders"].withColumn("ids", F.struct(*ids)), *ids)
+    orders = shop.with_customers(named).join(items, "order_id", "left").join(reviews, "order_id", "left")
     repeats = F.coalesce("reviews", F.lit(1)) if repeat_per_review else F.lit(1)
     return orders.select(
-        "order_id",
-        "customer_id",
+        "ids.order_id",
+        "ids.customer_id",
         "customer_unique_id",
         "customer_city",
         "customer_state",
