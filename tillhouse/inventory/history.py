@@ -70,7 +70,7 @@ def alert_trend(spark: SparkSession, source: Source) -> DataFrame:
     """Low-stock and bad-review alerts raised per month, and how many of them are resolved by now."""
     resolved = F.count_if("is_resolved")
     return (
-        _all_alerts(Shop.open(spark, source))
+        _all_alerts(Shop.open(spark, source).short("order_id", "customer_id"))
         .groupBy(month_of("created_at").alias("month"), "alert_type")
         .agg(
             F.count("*").alias("alert_count"),

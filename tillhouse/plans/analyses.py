@@ -18,7 +18,7 @@ from tillhouse.inventory.reports import (
 )
 from tillhouse.operators.frames import small_frame
 from tillhouse.recommend.categories import cross_sell_cells, top_cross_sell
-from tillhouse.recommend.rules import top_pairs_by_count, top_pairs_by_lift
+from tillhouse.recommend.rules import pair_rules, top_pairs_by_count, top_pairs_by_lift
 from tillhouse.reports.customers import repurchase_frequency, rfm_label_totals, rfm_segment_summary
 from tillhouse.reports.delivery import delivery_time_by_state
 from tillhouse.reports.orders import hourly_order_pattern, order_status_mix, payment_preferences
@@ -93,12 +93,17 @@ def _write(shop: Shop, store: Store, table: str, report: Report) -> _Written:
     return _Written(table, part, part.read(shop.spark).count())
 
 
+def _share_work(shop: Shop) -> None:
+    shop.expect_reuse(delivered_amounts, turnover_ratios, pair_rules)
+    shop.expect_many_joins()
+
+
 def write_analyses(shop: Shop, store: Store) -> list[Replace]:
     """Write the sixteen analyses, and return the changes that publish them with their list.
 
     They run side by side and share what they have in common. No further one starts after a failure.
     """
-    shop.expect_reuse(delivered_amounts, turnover_ratios)
+    _share_work(shop)
 
     def run(number: int) -> tuple[_Written, tuple]:
         name, report = ANALYSES[number - 1]
@@ -130,7 +135,7 @@ def chart_data_export(spark: SparkSession, source: Source, output_dir: str | Non
     A chart that fails stops no other. Its error is logged and kept in the stored list, and its earlier export goes.
     """
     shop = Shop.open(spark, source)
-    shop.expect_reuse(delivered_amounts, turnover_ratios)
+    _share_work(shop)
     store = Store.for_job(spark, output_dir, "charts")
 
     def export(number: int) -> tuple[_Written | None, tuple]:
