@@ -170,3 +170,36 @@ def test_cutting_lists_up_changes_the_method_but_not_the_result(spark, odd_shop,
     monkeypatch.setattr("tillhouse.operators.leaders.LONG_LIST", 20)
     recommended = peers.customer_recommendations_all(spark, odd_shop)
     assert_matches_definition(recommended, odd_shop, "customer_recommendations_all")
+
+
+def test_a_pair_of_products_is_stored_once_and_searched_through_its_shards(spark):
+    bought = [(person, product, 1) for person, basket in {"u1": "ABCD", "u2": "ABE"}.items() for product in basket]
+    purchases = small_frame(spark, bought, "customer_unique_id string, product_id string, units long")
+    with (
+        mock.patch.object(peer_tallies, "_holdings", wraps=peer_tallies._holdings) as holdings,
+        mock.patch.object(peer_tallies, "leading_items", side_effect=InterruptedError) as search,
+        pytest.raises(InterruptedError),
+    ):
+        peer_tallies.best_peer_candidates(purchases, purchases.select("product_id").distinct(), 5)
+    pairs, partners = holdings.call_args.args
+    searched, (_, shards) = search.call_args.args[0], search.call_args.args[3].args
+    assert (pairs.count(), partners.count(), searched.count()) == (6 + 3, 8, len("ABCDE"))
+    assert set(searched.inputFiles()) == set(shards.inputFiles())
+
+
+def test_both_products_of_a_pair_keep_their_own_units_among_null_unknown_and_repeated_ids(spark):
+    baskets = {"u1": "AABBBX", "u2": ["A", None], "u3": "B", "u4": "X", "u5": [None], "nameless": "ABC", None: "AC"}
+    items = [(order, product) for order, basket in baskets.items() for product in basket]
+    customers = [(name, None if name == "nameless" else name) for name in baskets]
+    tables = {
+        "customers": small_frame(spark, customers, "customer_id string, customer_unique_id string"),
+        "shop_orders": small_frame(spark, zip(baskets, baskets), "order_id string, customer_id string"),
+        "order_items": small_frame(spark, items, "order_id string, product_id string"),
+        "products": small_frame(spark, [("A",), ("B",), ("C",), (None,)], "product_id string"),
+    }
+    assert rows_of(peers.customer_recommendations_all(spark, Shop(spark, tables=tables))) == [
+        ("u2", 1, "B", 1, 3.0),
+        ("u3", 1, "A", 1, 2.0),
+        ("u4", 1, "A", 1, 2.0),
+        ("u4", 2, "B", 1, 3.0),
+    ]

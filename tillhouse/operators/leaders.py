@@ -29,21 +29,33 @@ def best_items(scored: DataFrame, limit: int) -> DataFrame:
     return top_per_key(scored, ["owner"], limit, [F.desc("value"), "item"])
 
 
+def as_runs(lists: DataFrame) -> DataFrame:
+    """Rows that each hold some ``items`` of a ``list`` with their ``values``. A single entry becomes a run of one."""
+    if "items" in lists.columns:
+        return lists.select("list", "items", "values")
+    return lists.select("list", F.array("item").alias("items"), F.array("value").alias("values"))
+
+
+def _entries(runs: DataFrame) -> DataFrame:
+    return runs.select("list", F.inline(F.arrays_zip("items", "values")).alias("item", "value"))
+
+
 def _cut_into_pages(placed: DataFrame) -> DataFrame:
     entries = F.sort_array(F.collect_list(F.struct("place", "item", "value"))).alias("entries")
     pages = placed.groupBy("list", F.floor((F.col("place") - 1) / PAGE_ENTRIES).alias("page")).agg(entries)
     return pages.select("list", "page", F.col("entries.item").alias("items"), F.col("entries.value").alias("values"))
 
 
-def _pages(lists: DataFrame) -> DataFrame:
+def _pages(runs: DataFrame) -> DataFrame:
     """Each list from its best entry down, as pages numbered from 0 with their ``items`` and ``values``."""
-    lists, order = lists.select("list", "item", "value"), [F.desc("value"), "item"]
-    long = materialize(lists.groupBy("list").count().filter(F.col("count") > LONG_LIST))
+    sizes, order = runs.groupBy("list").agg(F.sum(F.size("items")).alias("count")), [F.desc("value"), "item"]
+    long = materialize(sizes.filter(F.col("count") > LONG_LIST))
     place = F.row_number().over(Window.partitionBy("list").orderBy(*order))
-    short_pages = _cut_into_pages(lookup(lists, long, "list", "left_anti").withColumn("place", place))
+    short = _entries(spread(lookup(runs, long, "list", "left_anti"), "list"))
+    short_pages = _cut_into_pages(short.withColumn("place", place))
     if long.isEmpty():
         return short_pages
-    ordered = sorted_slices(lookup(lists, long, "list", "left_semi"), ["list", *order])
+    ordered = sorted_slices(_entries(lookup(runs, long, "list", "left_semi")), ["list", *order])
     return short_pages.unionByName(materialize(_cut_into_pages(running_totals(ordered, "list", place=F.lit(1)))))
 
 
@@ -113,13 +125,13 @@ def leading_items(
     ``lists`` has rows of ``list``, ``item`` and a positive whole ``value``. ``readers`` says which ``owner`` has which
     ``list``, and in ``exclusions`` how many items that owner excludes. ``score`` takes rows of ``owner`` and ``item``
     and adds their exact ``value``, which must not exceed the sum of the item's values in the owner's lists.
-    ``lists`` and ``excluded`` are read several times.
+    ``lists`` and ``excluded`` are read several times, which costs less if the lists come ``as_runs`` of many entries.
     """
 
     def scored(candidates: DataFrame) -> DataFrame:
         return score(candidates.select(*CANDIDATE))
 
-    pages = materialize(_pages(lists))
+    pages = materialize(_pages(as_runs(lists)))
     readers = materialize(lookup(readers.select("owner", "list", "exclusions"), _outlines(pages), "list"))
     heads = _read(readers, pages, F.ceil((F.col("exclusions") + limit) / PAGE_ENTRIES), excluded)
     guesses = materialize(scored(best_items(_per_candidate(heads, F.sum("value").alias("value")), limit)))

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import flag_matches, lookup, many_to_many
-from tillhouse.operators.leaders import CANDIDATE, best_items, leading_items
+from tillhouse.operators.leaders import CANDIDATE, as_runs, best_items, leading_items
 from tillhouse.operators.ranking import number_rows
 from tillhouse.schema import LONG, PERSON
 from tillhouse.session import materialize, materialize_all
@@ -81,12 +81,25 @@ def _corrections(members: DataFrame, bought: DataFrame) -> DataFrame:
 
 
 def _also_bought(shopped: DataFrame) -> DataFrame:
-    """Each purchase once for every other ``product`` of its owner, marked if it ``is_more_popular``."""
-    popularity = F.struct("buyers", "item")
-    products = shopped.select("owner", "breadth", F.col("item").alias("product"), popularity.alias("popularity"))
-    pairs = many_to_many(products, shopped.select(*CANDIDATE, "value", "units", "known", "buyers"), "owner")
-    marked = pairs.withColumn("is_more_popular", popularity > F.col("popularity")).drop("buyers", "popularity")
-    return marked.filter(F.col("product") != F.col("item"))
+    """Every two purchases of an owner, once: the less popular is the ``product``, and the other the ``item``."""
+    sides = shopped.select(*CANDIDATE, "breadth", "value", "units", "known", "buyers")
+    names = {"item": "product", "units": "product_units", "known": "product_known", "buyers": "product_buyers"}
+    pairs = many_to_many(sides.drop("value").withColumnsRenamed(names), sides.drop("breadth"), "owner")
+    is_more_popular = F.struct("buyers", "item") > F.struct("product_buyers", "product")
+    return pairs.filter(is_more_popular).drop("buyers", "product_buyers")
+
+
+def _partners(pairs: DataFrame) -> DataFrame:
+    """The totals of each pair of products over its ``owners``."""
+    sums = [F.sum(name).alias(name) for name in ("value", "units", "product_units")]
+    return pairs.groupBy("product", "item", "known", "product_known").agg(*sums, F.count("*").alias("owners"))
+
+
+def _product_lists(partners: DataFrame) -> DataFrame:
+    """What each product's owners also bought of the known products. A pair is an entry in the lists of both."""
+    ways = F.stack(F.lit(2), "product", "item", "known", "units", "item", "product", "product_known", "product_units")
+    entries = partners.select("value", ways.alias("product", "item", "known", "units"))
+    return entries.filter("known").select(_set_list(), "item", "value", "units")
 
 
 def _holdings(pairs: DataFrame, partners: DataFrame) -> DataFrame:
@@ -94,10 +107,10 @@ def _holdings(pairs: DataFrame, partners: DataFrame) -> DataFrame:
 
     The most frequent ones are the ``head``, and any others the ``tail``.
     """
-    shared = partners.filter(F.col("is_more_popular") & (F.col("owners") > 1)).select("product", "item", "owners")
+    shared = partners.filter(F.col("owners") > 1).select("product", "item", "owners")
     length = F.greatest(F.floor(F.log2(HEAD_ROWS / F.col("breadth"))), F.lit(MIN_HEAD)).cast("int")
     return (
-        lookup(pairs.filter("is_more_popular"), shared, ["product", "item"])
+        lookup(pairs, shared, ["product", "item"])
         .groupBy(*_HOLDING, "breadth")
         .agg(F.sort_array(F.collect_list(F.struct("owners", "item")), asc=False)["item"].alias("partners"))
         .withColumn("head", F.sort_array(F.slice("partners", 1, length)))
@@ -139,10 +152,11 @@ def _apart_terms(set_terms: DataFrame) -> DataFrame:
 
 def _peer_terms(holdings: DataFrame) -> DataFrame:
     """The terms that take out the peers who share a partner with the owner although their heads don't meet."""
-    in_tail = holdings.select(*_HOLDING, "head", F.explode("tail").alias("item"))
-    anywhere = holdings.select(*_HOLDING, "head", F.explode(F.concat("head", "tail")).alias("item"))
-    peers = lookup(anywhere, in_tail.select("product", "item").distinct(), ["product", "item"], "left_semi")
-    peers = peers.withColumnsRenamed({"owner": "peer", "head": "peer_head"})
+    tail_pairs = holdings.select("product", F.explode("tail").alias("item")).distinct()
+    anywhere = holdings.select(*_HOLDING, "head", F.posexplode(F.concat("head", "tail")).alias("place", "item"))
+    sharing = materialize(lookup(anywhere, tail_pairs, ["product", "item"], "left_semi"))
+    in_tail = sharing.filter(F.col("place") >= F.size("head")).drop("place")
+    peers = sharing.drop("place").withColumnsRenamed({"owner": "peer", "head": "peer_head"})
     ways = F.array(F.struct("owner", "peer"), F.struct(F.col("peer").alias("owner"), F.col("owner").alias("peer")))
     return (
         many_to_many(in_tail, peers, ["product", "item"])
@@ -175,6 +189,13 @@ def _sharded(entries: DataFrame) -> DataFrame:
     return packed.select("list", "shard", F.col("entries.item").alias("items"), "entries.value", "entries.units")
 
 
+def _bounds(shards: DataFrame, other_lists: list[DataFrame]) -> DataFrame:
+    """The lists to look for candidates in. Those of products come as their shards, which can be passed over whole."""
+    of_products = shards.filter(F.size("list") == 1).withColumnRenamed("value", "values")
+    # Numbers sort and join faster than arrays. Should two lists get the same one, they are still an upper bound.
+    return union_all(map(as_runs, [of_products, *other_lists])).withColumn("list", F.xxhash64("list"))
+
+
 def _score(terms: DataFrame, shards: DataFrame, candidates: DataFrame) -> DataFrame:
     """The candidates' exact tallies. Most are in few of their owner's lists, so a shard is asked about many at once."""
     block = F.floor(F.row_number().over(Window.partitionBy("owner").orderBy("item")) / SHARD_ENTRIES)
@@ -221,8 +242,7 @@ def _wholesale(bought: DataFrame, wholesalers: int, limit: int) -> tuple[DataFra
 def _best(bought: DataFrame, wholesalers: int, limit: int) -> DataFrame:
     shopped = bought.filter(~F.col("is_wholesaler"))
     pairs = materialize(_also_bought(shopped.filter(F.col("breadth") > 1)))
-    sums = F.sum("value").alias("value"), F.sum("units").alias("units"), F.count("*").alias("owners")
-    partners = materialize(pairs.groupBy("product", "item", "known", "is_more_popular").agg(*sums))
+    partners = materialize(_partners(pairs))
     holdings = materialize(_holdings(pairs, partners))
     crowded = holdings.groupBy("product", "head").count().filter(F.col("count") >= CROWD).drop("count")
     set_terms, peer_terms, crowds = materialize_all(_set_terms(holdings), _peer_terms(holdings), crowded)
@@ -232,25 +252,23 @@ def _best(bought: DataFrame, wholesalers: int, limit: int) -> DataFrame:
     in_crowds = lookup(holdings.drop("breadth"), crowds, ["product", "head"], "left_semi")
     own_version = _set_list(F.coalesce("head", F.array().cast("array<int>")))
     searchers = owned.join(in_crowds, _HOLDING, "left").select("owner", own_version, "breadth")
-    lists, results = partners.filter("known").select(_set_list(), "item", "value", "units"), []
+    other_lists, results = [], []
     if wholesalers:
         circles, own_best = _wholesale(bought, wholesalers, limit)
         readers, searchers = readers.unionByName(circles), searchers.unionByName(circles)
-        lists, results = lists.unionByName(materialize(_lists_of(_named_owners(circles), bought))), [own_best]
+        other_lists, results = [materialize(_lists_of(_named_owners(circles), bought))], [own_best]
 
     peer_terms = peer_terms.unionByName(materialize(_apart_terms(set_terms)))
     members = set_terms.filter(~F.col("is_apart")).select("list", "owner").unionByName(_named_owners(peer_terms))
-    entries = lists.unionByName(materialize(_corrections(members, shopped)))
+    entries = union_all([_product_lists(partners), *other_lists, materialize(_corrections(members, shopped))])
     sizes = entries.groupBy("list").agg(F.ceil(F.count("*") / SHARD_ENTRIES).alias("shards"))
     long_lists = materialize(sizes.filter(F.col("shards") > 1))
     plain_terms = readers.select("owner", "list", F.lit(1).alias("times"))
     terms = union_all([plain_terms, set_terms.drop("is_apart"), peer_terms])
     terms, shards = materialize_all(_with_shards(terms, long_lists), _sharded(_with_shards(entries, long_lists)))
-    bounds = lists.drop("units")
     if not crowds.isEmpty():
-        bounds = bounds.unionByName(materialize(_crowd_lists(crowds, entries)))
-    # Numbers sort and join faster than arrays. Should two lists get the same one, they are still an upper bound.
-    bounds = bounds.withColumn("list", F.xxhash64("list"))
+        other_lists.append(materialize(_crowd_lists(crowds, entries)))
+    bounds = _bounds(shards, other_lists)
     searchers = searchers.withColumn("list", F.xxhash64("list")).withColumnRenamed("breadth", "exclusions")
     score = partial(_score, terms, shards)
     return union_all([leading_items(bounds, searchers, shopped.select(*CANDIDATE), score, limit), *results])
