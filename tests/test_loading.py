@@ -9,7 +9,7 @@ from decimal import Decimal
 from unittest import mock
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tests import brute_force
@@ -17,11 +17,12 @@ from tests.support import at, crash_when_publishing, in_order, read_tables, rows
 from tillhouse import Shop, Store
 from tillhouse.inventory.postings import inventory_close
 from tillhouse.loading import deliveries
-from tillhouse.loading.folders import load_csv_folders
+from tillhouse.loading.folders import column_profile, load_csv_folders
 from tillhouse.loading.intake import receive_csv_files
 from tillhouse.loading.order_updates import IGNORED, order_status_upsert
+from tillhouse.operators.frames import small_frame
 from tillhouse.schema import GEOLOCATION, ORDER_ITEMS, ORDER_REVIEWS, PRODUCTS, SELLERS, SHOP_ORDERS, SOURCE_TABLES
-from tillhouse.session import materialize
+from tillhouse.session import fixed_split_session, materialize
 from tillhouse.sources import csv_files
 from tillhouse.sources.csv_files import read_csv, read_records, write_csv
 from tillhouse.sources.records import parse_records
@@ -45,14 +46,18 @@ def records_of(table: str, *texts: str | None) -> list[dict]:
 
 def text_splits(size: str) -> AbstractContextManager:
     """Have CSV files, but not the Parquet tables made from them, read in splits of so many bytes."""
+    small = {"spark.sql.files.maxPartitionBytes": size, "spark.sql.files.openCostInBytes": "0"}
 
     def materialize_in_splits(rows: DataFrame) -> DataFrame:
         reads_text = not any(file.endswith(".parquet") for file in rows.inputFiles())
-        small = {"spark.sql.files.maxPartitionBytes": size, "spark.sql.files.openCostInBytes": "0"}
         with settings(rows.sparkSession, small if reads_text else {}):
             return materialize(rows)
 
-    return mock.patch.object(csv_files, "materialize", materialize_in_splits)
+    def session_in_splits(spark: SparkSession) -> SparkSession:
+        with settings(spark, small):
+            return fixed_split_session(spark)
+
+    return mock.patch.multiple(csv_files, materialize=materialize_in_splits, fixed_split_session=session_in_splits)
 
 
 def test_records_are_read_exactly_or_not_at_all(spark, tmp_path):
@@ -194,6 +199,43 @@ def test_a_large_file_is_read_in_splits(spark, odd_shop, tmp_path, table):
         assert rows_of(read_csv(spark, path, table)) == rows_of(rows)
 
 
+def test_files_are_parsed_without_a_copy_even_if_the_split_size_changes_meanwhile(spark, tmp_path):
+    header = "id,zip,city,state"
+    files = {
+        "plain.csv": ["", header, *["a,1,x,QB"] * 40, "", ",,,", header],
+        "broken lines.csv": [header, *['b,2,"x\n\ny",'] * 40],
+        "only a header.csv": [header],
+        "empty.csv": [],
+    }
+    for name, lines in files.items():
+        (tmp_path / name).write_text("\n".join(lines))
+    with text_splits("100"):
+        rows = read_csv(spark, str(tmp_path), SELLERS)
+    assert rows.sparkSession is spark
+    assert any(file.endswith("/plain.csv") for file in rows.inputFiles())
+    expected = [("a", "1", "x", "QB"), ("b", "2", "x\n\ny", None)] * 40 + [(None,) * 4, tuple(header.split(","))]
+    assert rows_of(rows) == in_order(expected)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "330", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert rows_of(rows.select("*")) == in_order(expected)
+
+
+def test_splits_are_fixed_against_the_number_of_cores_and_keep_the_file_system_settings(spark):
+    caller = spark.newSession()
+    caller.conf.set("fs.example.endpoint", "somewhere")
+    fixed = fixed_split_session(caller)
+    assert fixed.conf.get("fs.example.endpoint") == "somewhere"
+    assert int(fixed.conf.get("spark.sql.files.minPartitionNum")) == spark.sparkContext.defaultParallelism
+
+
+def test_all_numbers_of_a_table_are_measured_exactly_in_one_scan(spark):
+    highest = (2**31 - 1, Decimal("99999999.99"), Decimal("9999.99999999"))
+    close = (-(2**31), Decimal("99999999.98"), Decimal("9999.99999998"))
+    rows = small_frame(spark, [highest, highest, close, (None,) * 3], "n int, price decimal(10,2), lat decimal(12,8)")
+    profile = column_profile(spark, {"numbers": materialize(rows)})
+    assert profile._jdf.queryExecution().sparkPlan().toString().count("FileScan") == 1
+    assert rows_of(profile) == [("numbers", name, 4, 1, 2, None) for name in ("lat", "n", "price")]
+
+
 def test_raw_records_keep_their_line_breaks_and_numbers(spark, tmp_path):
     records = ["\N{BYTE ORDER MARK}a,b\r", '1,"two\n\nlines"\r', "", '"x\n""y""\n","z\n"', "last,one"]
     (tmp_path / "file.csv").write_bytes("\n".join(records).encode())

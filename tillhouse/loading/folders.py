@@ -7,15 +7,19 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from tillhouse.functions.arithmetic import or_zero
 from tillhouse.operators.frames import small_frame, union_all
 from tillhouse.quality.rules import trimmed
-from tillhouse.schema import SOURCE_TABLES, TEXT, Table
+from tillhouse.schema import DEGREES, INT, MONEY, SOURCE_TABLES, TEXT, Table
 from tillhouse.session import in_parallel
 from tillhouse.sources.csv_files import read_csv
 from tillhouse.sources.store import Replace, Store
 
+# This decimal holds each of these types exactly, and takes no more room in a row than they do.
+_MEASURED_AS = dict.fromkeys([INT, MONEY, DEGREES], DecimalType(18, 8))
+
 
 def _measures(cells: DataFrame) -> DataFrame:
     """The measures per ``column_no`` of cells whose ``value`` has one type."""
@@ -36,14 +40,16 @@ def _measures(cells: DataFrame) -> DataFrame:
 def column_profile(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, nulls, distinct values and, for text, characters of every column: enough to show that a copy is whole.
 
-    The columns of one type are measured together, so that no value has to be turned into text.
+    Texts, times and numbers each take one pass over their own columns, so no value has to be turned into text and no
+    task holds the distinct values of whole rows.
     """
     declared, cells = [], defaultdict(list)
     for name, rows in tables.items():
         of_type = defaultdict(list)
         for field in rows.schema:
-            cell = F.struct(F.lit(len(declared)).alias("column_no"), F.col(field.name).alias("value"))
-            of_type[field.dataType].append(cell)
+            data_type = _MEASURED_AS.get(field.dataType, field.dataType)
+            cell = F.struct(F.lit(len(declared)).alias("column_no"), F.col(field.name).cast(data_type).alias("value"))
+            of_type[data_type].append(cell)
             declared.append((len(declared), name, field.name, field.dataType == TEXT))
         for data_type, numbered in of_type.items():
             cells[data_type].append(rows.select(F.inline(F.array(*numbered))))

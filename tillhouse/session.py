@@ -23,6 +23,7 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 CONCURRENT_ACTIONS = 6
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_MIN_SPLITS = "spark.sql.files.minPartitionNum"
 _APPLICATION_SCRATCH = f"scratch-{uuid.uuid4().hex}"
 _BLOCK_SCRATCH: ContextVar[str | None] = ContextVar("block_scratch", default=None)
 
@@ -70,6 +71,18 @@ def separate_session(spark: SparkSession) -> SparkSession:
     return separate
 
 
+def fixed_split_session(spark: SparkSession) -> SparkSession:
+    """A session with the current settings, whose files are cut into the same splits every time a frame is read.
+
+    Spark sizes splits by the settings of the session that opened the files, and by the cores it has at the moment.
+    """
+    fixed = spark.newSession()
+    cores = spark.conf.get("spark.sql.leafNodeDefaultParallelism", None) or spark.sparkContext.defaultParallelism
+    for name, value in {_MIN_SPLITS: str(cores), **spark.conf.getAll}.items() - fixed.conf.getAll.items():
+        fixed.conf.set(name, value)
+    return fixed
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, named by ``spark.checkpoint.dir``.
 

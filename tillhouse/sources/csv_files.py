@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.arithmetic import or_zero
-from tillhouse.operators.frames import union_all
+from tillhouse.operators.frames import small_frame, union_all
 from tillhouse.operators.joins import flag_matches, lookup
 from tillhouse.schema import INT, LONG, SOURCE_TABLES, TEXT, TIME, Table
-from tillhouse.session import materialize
+from tillhouse.session import fixed_split_session, materialize
 from tillhouse.sources.records import parse_records
 
 # Lines are never joined into a record of more characters than this, so a stray quote can't fill a task's memory.
@@ -68,6 +68,13 @@ def _read_lines(spark: SparkSession, table: str, path: str, only: Sequence[str]
     )
 
 
+def _lines_in_place(spark: SparkSession, table: str, path: str) -> DataFrame:
+    """Like ``_read_lines``, but every pass sees the same splits and numbers, so the files needn't be copied."""
+    lines = _read_lines(fixed_split_session(spark), table, path, None)
+    # A union belongs to the session of its first frame, so all later steps run in the caller's.
+    return small_frame(spark, [], lines.schema).unionByName(lines)
+
+
 def _has_odd_quotes() -> Column:
     return (F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))) % 2 == 1
 
@@ -198,10 +205,10 @@ def _join_sound(lines: DataFrame) -> DataFrame:
 
 
 class _Lines:
-    """The lines of some tables' files, written once so that all later passes see the same splits."""
+    """The lines of some tables' files. All passes over ``lines`` must see the same splits."""
 
-    def __init__(self, spark: SparkSession, paths: Mapping[str, str], only: Sequence[str] | None = None):
-        self._lines = materialize(union_all(_read_lines(spark, table, path, only) for table, path in paths.items()))
+    def __init__(self, lines: DataFrame):
+        self._lines = lines
         self._splits = materialize(_describe_splits(self._lines))
         self.has_odd_lines = not self._splits.filter("may_join").isEmpty()
 
@@ -223,7 +230,7 @@ def read_records(spark: SparkSession, paths: Mapping[str, str], only: Sequence[s
     open is text that ends on the next line or within its declared length. So a stray quote or a cut-off record doesn't
     swallow the records after it.
     """
-    lines = _Lines(spark, paths, only)
+    lines = _Lines(materialize(union_all(_read_lines(spark, table, path, only) for table, path in paths.items())))
     records = _as_records(lines.numbered(may_join=False), F.col("line_no").cast(INT))
     if not lines.has_odd_lines:
         return records
@@ -235,9 +242,9 @@ def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """Read a file or folder by column position with the table's types. Empty fields are null.
 
     Headers and blank lines are skipped. Reading fails on any other record that isn't exactly in the format, with its
-    file, its line and its flaw.
+    file, its line and its flaw. The rows come straight from the files, which must not change until they are read.
     """
-    lines = _Lines(spark, {table.name: path})
+    lines = _Lines(_lines_in_place(spark, table.name, path))
     whole = lines.numbered(may_join=False).select(*_LINE)
     if lines.has_odd_lines:
         whole = whole.unionByName(_join_sound(lines.numbered(may_join=True)))
