@@ -72,6 +72,24 @@ def test_crowds_and_chains_get_the_links_of_all_pairs_over_several_shifts(spark,
     assert tiled.call_count > 1 and all(call.args[0].count() < 20_000 for call in tiled.call_args_list)
 
 
+def test_bundles_send_fewer_copies_for_the_same_links_also_with_null_and_repeated_keys(spark, monkeypatch):
+    draw = np.random.default_rng(5)
+    centres = unit(draw.normal(size=(300, 64)))
+    vectors = np.vstack([centres, neighbours(draw, centres, 0.9301), neighbours(draw, centres, 0.99)]).tolist()
+    rows = [(key, vector, 0) for key, vector in enumerate(vectors)]
+    odd = [rows[0], (1, vectors[2], 0), (None, vectors[3], 0), (900, vectors[4], None), (901, None, 0), (902, [], 0)]
+
+    def groups_and_copies() -> tuple[list[tuple], int]:
+        with mock.patch.object(spherical_caps, "into_tiles", wraps=spherical_caps.into_tiles) as tiled:
+            found = rows_of(embedding_groups(small_frame(spark, rows + odd, SCHEMA), within="label"))
+        return found, sum(call.args[0].count() for call in tiled.call_args_list)
+
+    bundled, bundled_copies = groups_and_copies()
+    monkeypatch.setattr(spherical_caps, "BUNDLE_PASSES", 1)
+    single, single_copies = groups_and_copies()
+    assert bundled == single and 3 * bundled_copies < single_copies
+
+
 def test_a_huge_group_of_near_copies_is_not_compared_pair_by_pair(spark):
     draw = np.random.default_rng(4)
     copies = neighbours(draw, unit(draw.normal(size=(1, 64))).repeat(20_000, axis=0), 0.9995)

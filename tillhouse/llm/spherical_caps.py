Send vectors once per bundle of filters in the embedding dedup

Symptom: The embedding dedup (embedding_duplicates) spent 2,068 CPU seconds a GB.
Evidence: Each vector was shuffled, sorted, passed to Python and normalised once for each of about 42 filters. That made 2,118,274 rows of 50,259, and the two costliest stages.
Fix: Send a vector once to each bundle of neighbouring filters and compare it filter by filter there, reading the earlier filters of near rows only. Crowded bundles fall apart into single filters and are tiled as before. The filters and links are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 365 -> 273 s, shuffle 1.12 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.19 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 18197 -> 3006 s, shuffle 190.40 -> 58.77 GB, spill 0.00 -> 0.00 GB, read 35.24 -> 13.65 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 105 -> 137 MB; with hot keys, at 0.6 GB of input CPU 298 -> 291 s, shuffle 1.00 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.17 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -5,8 +5,9 @@ is so narrow that all its members are linked. By the triangle inequality its piv
 that isn't near the threshold, so a huge group of near copies costs no more than its rows. Only the borderline cases are
 compared member by member.
 
-A vector travels to every filter that it passes, and those are dozens. So the filters are served in several *shifts*,
-each of which releases its shuffle files before the next begins, and only a few copies lie on disk at any time.
+A vector passes dozens of filters, and many of them differ only in their last codeword. So filters with neighbouring
+numbers form a *bundle*, to which a vector travels once. The bundles are served in several *shifts*, each of which
+releases its shuffle files before the next begins, and only a few copies lie on disk at any time.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from tillhouse.llm.product_code import ProductCode, design_code, unit
 from tillhouse.llm.tiles import into_tiles, merge_roots, whole_tiles
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.joins import lookup, many_to_many
+from tillhouse.operators.joins import flag_matches, lookup, many_to_many
 from tillhouse.session import materialize, short_lived_shuffles
 
 THRESHOLD = 0.93
@@ -34,11 +35,14 @@ RECALL = 0.98
 BLOCK_ROWS = 512
 # So many points with the same nearest filter are a crowd.
 CROWD = 64
+# A bundle's filters are passed about so many times in all. From twice as many on, they are served one by one.
+BUNDLE_PASSES = 10_000
 # A shift shuffles about so many copies of the vectors, or so many rows if that is more: fewer aren't worth a job.
 SHIFT_COPIES = 4
 SHIFT_ROWS = 5_000_000
 
-_BUCKET = ["family", "filter"]
+_BUNDLE = ["family", "bundle"]
+_BUCKET = ["family", "first_filter", "width"]
 _BALL = ["ball", "weight", "radius", "family", "vector"]
 _DOUBLES = "array<double>"
 _MIN_FILTERS = 1024
@@ -116,14 +120,30 @@ def _gather_balls(points: DataFrame, threshold: float, crowd: int) -> tuple[Data
     return alone.select(*_BALL).unionByName(balls.select(*_BALL)), alone.unionByName(placed)
 
 
-def _met_before(earlier: pa.ChunkedArray, left: slice, right: slice) -> np.ndarray:
-    """Whether two rows share one of their ``earlier`` filters, so that another bucket counts their link."""
-    filters, column = np.unique(pc.list_flatten(earlier).to_numpy(), return_inverse=True)
-    shared = np.bincount(column, minlength=len(filters)) > 1
-    passes = np.zeros((len(earlier), shared.sum()), dtype=np.float32)
-    row, counts = pc.list_parent_indices(earlier).to_numpy(), shared[column]
+def _met_before(passed: pa.ChunkedArray, current: int, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
+    """Whether two rows both ``passed`` a filter before the ``current`` one, so that their link is counted there."""
+    rows = np.union1d(lefts, rights)
+    own = passed.take(rows)
+    filters, column = np.unique(pc.list_flatten(own).to_numpy(), return_inverse=True)
+    shared = (np.bincount(column) > 1) & (filters < current)
+    passes = np.zeros((len(rows), shared.sum()), dtype=np.float32)
+    row, counts = pc.list_parent_indices(own).to_numpy(), shared[column]
     passes[row[counts], shared.cumsum()[column[counts]] - 1] = 1
-    return passes[left] @ passes[right].T > 0
+    return passes[rows.searchsorted(lefts)] @ passes[rows.searchsorted(rights)].T > 0
+
+
+def _by_filter(rows: pa.Table, bounds: np.ndarray) -> Iterator[tuple[int, np.ndarray, slice, slice]]:
+    """Each filter of each tile, with the rows that pass it and the two ranges of those that meet."""
+    filters, row = pc.list_flatten(rows["filters"]).to_numpy(), pc.list_parent_indices(rows["filters"]).to_numpy()
+    is_served = filters >= rows["first_filter"].to_numpy()[row]
+    filters, row = filters[is_served], row[is_served]
+    for start, left_end, right_start, end in bounds[bounds[:, 3] - bounds[:, 0] > 1].tolist():
+        left, right = slice(left_end - start), slice(right_start - start, None)
+        first, last = row.searchsorted([start, end])
+        order = first + np.argsort(filters[first:last], kind="stable")
+        for passing in np.split(order, np.flatnonzero(np.diff(filters[order])) + 1):
+            if len(passing) > 1:
+                yield filters[passing[0]], row[passing], left, left if right_start < left_end else right
 
 
 def _compare_tiles(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,29 +152,58 @@ def _compare_tiles(threshold: float, batches: Iterator[pa.RecordBatch]) -> Itera
         units, weights, radii = _directions(rows["vector"]), rows["weight"].to_numpy(), rows["radius"].to_numpy()
         least = math.cos(min(angle + 2 * radii.max(), math.pi)) - _MARGIN
         roots, links, borderline = np.arange(len(rows)), np.zeros(len(rows), dtype=np.int64), []
-        for start, left_end, right_start, end in bounds[bounds[:, 3] - bounds[:, 0] > 1].tolist():
-            left, right = slice(start, left_end), slice(right_start, end)
-            cosines = units[left] @ units[right].T
-            near = np.triu(cosines >= least, 1) if left == right else cosines >= least
+        for number, members, left, right in _by_filter(rows, bounds):
+            passing = units[members]
+            cosines, lefts, rights = passing[left] @ passing[right].T, members[left], members[right]
+            near = (cosines >= least) & (lefts[:, None] < rights)
             if not near.any():
                 continue
-            near &= ~_met_before(rows["earlier"][start:end], slice(left_end - start), slice(right_start - start, None))
-            blur = radii[left, None] + radii[right]
+            one, other = near.any(axis=1), near.any(axis=0)
+            lefts, rights, cosines = lefts[one], rights[other], cosines[one][:, other]
+            near = near[one][:, other] & ~_met_before(rows["filters"], number, lefts, rights)
+            if not near.any():
+                continue
+            blur = radii[lefts, None] + radii[rights]
             linked = near & (cosines >= np.where(blur > 0, np.cos(angle - blur), threshold))
-            links[left] += linked @ weights[right]
-            links[right] += weights[left] @ linked
+            links[lefts] += linked @ weights[rights]
+            links[rights] += weights[lefts] @ linked
             one, other = np.nonzero(linked)
-            roots[start:end] = start + merge_roots(np.arange(end - start), one, other + right_start - start)
-            unsure = near & ~linked & (blur > 0) & (cosines >= np.cos(angle + blur))
-            borderline.extend(np.argwhere(unsure) + (start, right_start))
+            roots = merge_roots(roots, lefts[one], rights[other])
+            one, other = np.nonzero(near & ~linked & (blur > 0) & (cosines >= np.cos(angle + blur)))
+            borderline.extend(zip(lefts[one], rights[other], strict=True))
         names, pairs = rows["ball"], np.array(borderline, dtype=np.int64).reshape(-1, 2)
         sure = pa.table({"ball": names, "other": names.take(roots), "links": links}).filter(links > 0)
         undecided = pa.table([*map(names.take, pairs.T), pa.nulls(len(pairs), pa.int64())], sure.column_names)
         yield from pa.concat_tables([sure, undecided]).to_batches()
 
 
-def _shifts(decoded: DataFrame) -> int:
-    balls, copies = decoded.agg(F.count("*"), F.sum(F.size("filters"))).first()
+def _into_bundles(decoded: DataFrame, width: int, block_rows: int) -> tuple[DataFrame, int]:
+    """A copy of each ball for every bundle of ``width`` filters of which it passes any, and the number of copies.
+
+    A copy has the ball's ``filters`` up to the end of the bundle. A bundle that is too full for one task, or has a
+    filter that must be cut into tiles, falls apart into single filters.
+    """
+    passes = decoded.select("*", F.posexplode("filters").alias("position", "filter"))
+    passes = passes.withColumn("bundle", F.col("filter") - F.col("filter") % width)
+    so_far = F.col("position") + 1
+    is_last = F.coalesce(F.get("filters", so_far) >= F.col("bundle") + width, F.lit(True))
+    filters = passes.groupBy(*_BUNDLE, "filter").agg(F.count("*").alias("passes"), F.count_if(is_last).alias("lasts"))
+    is_full = (F.max("passes") > block_rows) | (F.sum("passes") >= 2 * BUNDLE_PASSES)
+    copies = F.when(is_full, F.sum("passes")).otherwise(F.sum("lasts"))
+    bundles = materialize(filters.groupBy(*_BUNDLE).agg(is_full.alias("is_full"), copies.alias("copies")))
+
+    marked = flag_matches(passes, materialize(bundles.filter("is_full").select(*_BUNDLE)), "is_full")
+    sent = marked.filter(F.col("is_full") | is_last).select(
+        *_BALL,
+        "bundle",
+        F.when(F.col("is_full"), F.col("filter")).otherwise(F.col("bundle")).alias("first_filter"),
+        F.when(F.col("is_full"), 1).otherwise(width).cast("long").alias("width"),
+        F.slice("filters", 1, so_far).alias("filters"),
+    )
+    return sent, bundles.agg(F.sum("copies")).first()[0] or 0
+
+
+def _shifts(balls: int, copies: int) -> int:
     return math.ceil((copies or 1) / max(SHIFT_COPIES * balls, SHIFT_ROWS))
 
 
@@ -164,14 +213,16 @@ def _compare_balls(balls: DataFrame, code: ProductCode, threshold: float, block_
     A row whose ``links`` are null names a borderline pair instead.
     """
     decoded = materialize(balls.withColumn("filters", _passed_filters(code)))
-    keyed = decoded.select("*", F.posexplode("filters").alias("position", "filter"))
-    keyed = keyed.withColumn("earlier", F.slice("filters", 1, F.col("position"))).drop("filters", "position")
+    # There are as many filters as the largest family has rows, so a filter has about as many balls as a ball filters.
+    count, per_filter = decoded.agg(F.count("*"), F.avg(F.size("filters"))).first()
+    keyed, copies = _into_bundles(decoded, math.ceil(BUNDLE_PASSES / (per_filter or 1)), block_rows)
     schema = balls.select("ball", "ball", "weight").toDF("ball", "other", "links").schema.toNullable()
-    shifts = _shifts(decoded)
+    shifts = _shifts(count, copies)
 
     def compare(shift: int) -> DataFrame:
-        served = keyed.filter(F.pmod(F.xxhash64(*_BUCKET), shifts) == shift)
-        found = into_tiles(served, _BUCKET, "ball", block_rows).mapInArrow(partial(_compare_tiles, threshold), schema)
+        served = keyed.filter(F.pmod(F.xxhash64(*_BUNDLE), shifts) == shift).drop("bundle")
+        tiles = into_tiles(served, _BUCKET, "ball", block_rows * F.col("width"))
+        found = tiles.mapInArrow(partial(_compare_tiles, threshold), schema)
         by_pair = found.groupBy("ball", "other", F.col("links").isNull().alias("is_borderline"))
         return materialize(by_pair.agg(F.sum("links").alias("links")))
 

@@ -10,7 +10,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
@@ -19,7 +19,7 @@ from tillhouse.session import materialize
 _BLOCKS = ["low_block", "high_block"]
 
 
-def into_tiles(rows: DataFrame, bucket: Sequence[str], member: str, block_rows: int) -> DataFrame:
+def into_tiles(rows: DataFrame, bucket: Sequence[str], member: str, block_rows: int | Column) -> DataFrame:
     """Copy every row into its tiles, and lay each tile's rows side by side in one partition. ``rows`` is read twice."""
     sizes = rows.groupBy(*bucket).agg(F.ceil(F.count("*") / block_rows).cast("int").alias("blocks"))
     crowded = materialize(sizes.filter(F.col("blocks") > 1))
